@@ -44,7 +44,7 @@ def is_value(cell: Column) -> Column:
 
 def non_empty(text: Column) -> Column:
     """The text, or null if it is empty."""
-    return F.nullif(text, F.lit(""))
+    return F.when(text != "", text)
 
 
 def strip(text: Column) -> Column:

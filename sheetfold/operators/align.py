@@ -21,6 +21,8 @@ from sheetfold.sources.catalog import Catalog
 
 SHEET = ("file_path", "sheet_index")
 
+_NOWHERE = 2**31 - 1
+
 
 def holds_key_header(texts: Column | str, catalog: Catalog) -> Column:
     """Whether an array holds an alias of the order ID, the first name or the last name."""
@@ -58,9 +60,14 @@ def drop_unknown_columns(rows: DataFrame, catalog: Catalog) -> DataFrame:
     return placed.withColumns(kept).drop("_places")
 
 
-def _leftmost_place(aliases: Sequence[str]) -> str:
-    places = [f"nullif(array_position(headers, {literal(alias)}), 0)" for alias in aliases]
-    return f"least({', '.join(places)})" if len(places) > 1 else "".join(places) or "NULL"
+def _leftmost_cell(aliases: Sequence[str]) -> str:
+    """The cell under the first of the headers, or null.
+
+    The mask turns "not found" into an index beyond any row. Saying the same with ``nullif`` takes
+    the optimizer time that doubles with every alias of a key field.
+    """
+    places = [f"(array_position(headers, {literal(alias)}) - 1) & {_NOWHERE}" for alias in aliases]
+    return f"get(cells, int(least({', '.join(places)}, {_NOWHERE})))" if places else "string(NULL)"
 
 
 def align_sheets(rows: DataFrame, catalog: Catalog) -> DataFrame:
@@ -70,10 +77,7 @@ def align_sheets(rows: DataFrame, catalog: Catalog) -> DataFrame:
     keyless rows are dropped. Names stay as typed. Columns besides the two arrays are kept.
     """
     others = map(quoted, without(rows.columns, "headers", "cells"))
-    cells = [
-        f"try_element_at(cells, int({_leftmost_place(catalog.aliases_of(name))})) AS {quoted(name)}"
-        for name in catalog.fields
-    ]
+    cells = [f"{_leftmost_cell(catalog.aliases_of(f))} AS {quoted(f)}" for f in catalog.fields]
     records = skip_invalid_sheets(rows, catalog).selectExpr(*others, *cells)
     return drop_keyless_rows(null_tokens(records, catalog.fields))
 
