@@ -124,16 +124,22 @@ def _known_cells(rows: DataFrame, *ids: str) -> DataFrame:
     return cells.where(F.isnotnull("field_name") & is_value(F.col("cell_value")))
 
 
-def _arrangements(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """Each row as it is, and with its cells from any one place on moved a step without loss.
+def _lanes(catalog: Catalog) -> Column:
+    """The sequences of ``places`` along which a row's cells may have slid.
 
-    Cells slide along a lane of places: the sheet's columns as they stand or, where columns were
-    added or rearranged after the slip, the known columns in catalog order.
+    Columns may have been added or rearranged after the slip. So besides all columns as they stand,
+    the known ones are tried alone, with any one unknown column, and in catalog order.
     """
     template = text_array(dict.fromkeys(column.marker for column in catalog.columns))
-    in_catalog_order = F.transform(template, lambda one: F.array_position("markers", one) - 1)
+    leftmost = F.transform(template, lambda marker: F.array_position("markers", marker) - 1)
+    known = F.array_remove(leftmost.cast("array<int>"), -1)
+    with_one = F.transform("places", lambda one: F.sort_array(F.array_union(known, F.array(one))))
+    return F.array_distinct(F.concat(F.array("places", known), with_one))
+
+
+def _arrangements(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """Each row as it is, and with a lane's cells from one place on moved a step without loss."""
     width = F.greatest(F.size("headers"), F.size("cells"))
-    lanes = F.array("places", F.array_remove(in_catalog_order.cast("array<int>"), -1))
     start, step = F.col("start"), F.col("step")
 
     def moved(place: Column) -> Column:
@@ -145,7 +151,7 @@ def _arrangements(rows: DataFrame, catalog: Catalog) -> DataFrame:
     displaced = F.get("cells", F.get("lane", F.when(step > 0, F.size("lane") - 1).otherwise(start)))
     moves = (
         rows.withColumn("places", F.sequence(F.lit(0), width - 1))
-        .withColumn("lane", F.explode(F.array_distinct(lanes)))
+        .withColumn("lane", F.explode(_lanes(catalog)))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("lane") - 1)))
         .withColumn("step", F.explode(F.array(F.lit(-1), F.lit(1))))
         .where(~is_value(displaced))

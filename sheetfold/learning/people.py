@@ -6,10 +6,10 @@ A profile then follows only its single best match, which is always a more comple
 sparse entry that fits two people can therefore join one of them but never fuse the two.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetfold.functions.text import tuple_key
+from sheetfold.functions.text import full_name, tuple_key
 from sheetfold.functions.wide import count_where, packed
 from sheetfold.learning.matching import PROFILE_FIELDS, Matcher, profile
 from sheetfold.operators.clean import person_rows
@@ -42,6 +42,20 @@ def _with_profile(records: DataFrame) -> DataFrame:
     return profiled.withColumn("node", F.substring(F.sha2(F.to_json("profile"), 256), 1, 32))
 
 
+def _corroborated() -> Column:
+    """Whether two profiles have nearly the same name or else share a contact detail.
+
+    Clerks see only pairs that looked alike, so the matcher trusts an equal first name and birth
+    day. Among millions of people that alone happens by chance.
+    """
+    name, other = (full_name(f"{side}.first_name", f"{side}.last_name") for side in "ab")
+    return (
+        (F.levenshtein(name, other, 2) >= 0)
+        | (name == full_name("b.last_name", "b.first_name"))
+        | (count_where("a.{c} = b.{c}", ["phone", "email", "street_1"]) > 0)
+    )
+
+
 def _best_matches(profiles: DataFrame, matcher: Matcher) -> DataFrame:
     """An edge from each profile to the block leader that it matches best, if it matches any."""
     value = F.col("profile")
@@ -68,6 +82,7 @@ def _best_matches(profiles: DataFrame, matcher: Matcher) -> DataFrame:
         keyed_join(members, leaders.where("members > 1"), ["block"])
         .where("node != leader.node")
         .selectExpr("node", "leader.node AS leader", "profile AS a", "leader.profile AS b")
+        .where(_corroborated())
         .distinct()
         .groupBy("node")
         .agg(F.max(F.struct(matcher.score().alias("score"), "leader")).alias("best"))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetfold.functions.wide import each_named, packed, quoted, rewrite
+from sheetfold.functions.wide import each_named, packed, quoted
 from sheetfold.operators.clean import order_rows, person_rows
 from sheetfold.operators.joins import keyed_join
 from sheetfold.schema import FIELDS, NAME, ORDER_ID, without
@@ -115,10 +115,16 @@ def enrich_orders(orders: DataFrame, people: DataFrame, keys: Sequence[str] = NA
 
     Columns that only ``people`` has are added, and are null for an order without a person.
     """
-    shared = [name for name in without(people.columns, *keys) if name in orders.columns]
-    details = people.select(*without(people.columns, *shared), packed(shared).alias("_person"))
-    joined = keyed_join(orders, details, keys, "left")
-    return rewrite(joined, "coalesce({c}, _person.{c})", shared).drop("_person")
+    own = orders.columns
+    lent = {name: f"_person_{name}" for name in without(people.columns, *keys) if name in own}
+    details = people.toDF(*[lent.get(name, name) for name in people.columns])
+    filled = [
+        f"coalesce({quoted(name)}, {quoted(lent[name])}) AS {quoted(name)}"
+        if name in lent
+        else quoted(name)
+        for name in [*own, *without(people.columns, *own)]
+    ]
+    return keyed_join(orders, details, keys, "left").selectExpr(*filled)
 
 
 def side_by_side(key: str, **sides: DataFrame) -> DataFrame:

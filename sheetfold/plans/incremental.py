@@ -23,7 +23,7 @@ from sheetfold.operators.clean import (
     require_complete_keys,
     with_record_key,
 )
-from sheetfold.operators.joins import anti_join, keyed_join
+from sheetfold.operators.joins import anti_join
 from sheetfold.operators.merge import (
     BY_ARRIVAL,
     BY_FILE_ARRIVAL,
@@ -35,7 +35,7 @@ from sheetfold.operators.merge import (
     winning_cells,
 )
 from sheetfold.plans.report import sheet_records
-from sheetfold.schema import FIELDS, NAME, ORDER_ID, RECORD_SCHEMA, text_schema, without
+from sheetfold.schema import FIELDS, KEY_FIELDS, NAME, ORDER_ID, RECORD_SCHEMA, text_schema, without
 from sheetfold.sources.catalog import Catalog
 from sheetfold.sources.folders import list_files, read_files
 from sheetfold.sources.workbooks import data_rows, decode_workbooks, only_workbooks
@@ -192,13 +192,13 @@ class Ledger(_MergedTables):
         withdrawn = stage(self._rows.read().where(faulty), "withdrawn")
         remaining = self._rows.lookup(withdrawn.select(*RECORD_KEY)).where(~faulty)
         merged = consolidate(remaining, RECORD_KEY).withColumn("remains", F.lit(True))
-        touched = keyed_join(withdrawn.select(*RECORD_KEY).distinct(), merged, RECORD_KEY, "left")
-        compared = _beside_stored(touched, self._merged, withdrawn)
-        compared = rewrite(compared, "stored.{c}", [ORDER_ID])
-        compared = rewrite(compared, f"if(kind = '{PERSON}', stored.{{c}}, {{c}})", NAME)
+        names = each_named(f"if(kind = '{PERSON}', {{c}}, NULL)", NAME)
+        keys = withdrawn.selectExpr(*RECORD_KEY, f"struct({ORDER_ID}, {', '.join(names)}) AS key")
+        touched = keys.distinct().join(merged, list(RECORD_KEY), "left")
+        touched = rewrite(touched, "coalesce({c}, key.{c})", KEY_FIELDS)
 
         effect = F.when(F.isnull("remains"), "deleted").when(_differs_from_stored(), "changed")
-        effects = self._record(compared, effect)
+        effects = self._record(_beside_stored(touched, self._merged, withdrawn), effect)
         self._rows.upsert(withdrawn.withColumn(DELETED, F.lit(True)))
         return effects.select("kind", "effect", *FIELDS)
 

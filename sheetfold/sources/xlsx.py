@@ -51,11 +51,14 @@ class Workbook:
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         main = dict(self._links("").values()).get("officeDocument", "xl/workbook.xml")
-        self._book = fromstring(self._archive.read(main))
+        book = fromstring(self._archive.read(main))
+        self._tabs = book.findall("{*}sheets/{*}sheet")
+        if not self._tabs:
+            raise ValueError("the document has no sheets")
         self._book_links = self._links(main)
         parts = dict(self._book_links.values())
 
-        properties = self._book.find("{*}workbookPr")
+        properties = book.find("{*}workbookPr")
         self._from_1904 = properties is not None and properties.get("date1904") in ("1", "true")
         self._date_styles = self._read_date_styles(parts["styles"]) if "styles" in parts else set()
         items = self._elements(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
@@ -63,7 +66,7 @@ class Workbook:
 
     def sheets(self) -> Iterator[tuple[str, Iterator[Row]]]:
         """Each tab's name and its numbered rows, in tab order and hidden tabs included."""
-        for tab in self._book.iterfind("{*}sheets/{*}sheet"):
+        for tab in self._tabs:
             (link,) = (value for key, value in tab.items() if key.endswith("}id"))
             yield tab.attrib["name"], self._rows(self._book_links[link][1])
 

@@ -46,7 +46,7 @@ class Versions:
                     yield Version(f"{self._folder.uri}/{child}", name.removeprefix(_MARKER))
 
     def in_force(self) -> list[Version]:
-        """The newest snapshot and all that came after it, newest first. The rest is obsolete."""
+        """The newest snapshot and all that came after it, newest first."""
         versions = []
         for version in self.newest_first():
             versions.append(version)
@@ -54,6 +54,12 @@ class Versions:
                 break
         return versions
 
+    def obsolete(self) -> list[str]:
+        """The folders older than all versions in force, which a retention job may remove."""
+        paths = [f"{self._folder.uri}/version={number}" for number in self._numbers()]
+        in_force = self.in_force()
+        return paths[paths.index(in_force[-1].path) + 1 :] if in_force else []
+
     def current(self) -> str:
         """The folder of the newest committed version."""
         newest = next(self.newest_first(), None)
