@@ -12,9 +12,10 @@ from sheetfold.plans.folders import run_folder_report, run_folder_search, run_sc
 from sheetfold.plans.incremental import WorkbookStore
 from sheetfold.plans.report import run_report, sort_report
 from sheetfold.plans.search import run_search
-from sheetfold.schema import FILE_SCHEMA, RECORD_SCHEMA
+from sheetfold.schema import RECORD_SCHEMA
 from sheetfold.session import build_session
 from sheetfold.sources.catalog import Catalog, CatalogError
+from sheetfold.sources.folders import watch_folder
 from sheetfold.sources.requests import read_requests
 from sheetfold.sources.workbooks import read_workbook_files
 from sheetfold.storage.versions import Versions, publish
@@ -95,11 +96,11 @@ def stream_records(spark: SparkSession, feed: str, store: str, every: str | None
 
 
 def stream_workbooks(
-    spark: SparkSession, feed: str, catalog: str, store: str, every: str | None = None
+    spark: SparkSession, root: str, catalog: str, store: str, every: str | None = None
 ) -> str:
-    """Keep stored tables current from a Parquet feed of files, then publish their report."""
+    """Keep stored tables current as workbooks arrive in a folder, then publish their report."""
     job = WorkbookIngest(spark, store, Catalog.read(spark, catalog))
-    job.start(read_feed(spark, feed, FILE_SCHEMA), every=every).awaitTermination()
+    job.start(watch_folder(spark, root), every=every).awaitTermination()
     publish(sort_report(job.store.report()), f"{store}/report")
     return Versions(spark, f"{store}/report").current()
 

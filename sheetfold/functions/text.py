@@ -34,6 +34,7 @@ WHITE_SPACE = (
     "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
+_WORD = r"[^\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\p{Z}]+"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -54,7 +55,7 @@ def strip(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The runs of characters other than white space."""
-    return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0)
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
 def capitalize(text: Column) -> Column:
@@ -67,12 +68,6 @@ def capitalize(text: Column) -> Column:
     return F.concat(F.initcap(head), F.substr(F.lower(text), F.length(F.lower(head)) + 1))
 
 
-def normalize_name(name: Column) -> Column:
-    """A first or last name as it is matched: stripped and capitalized, null if blank."""
-    stripped = strip(name)
-    return F.when(stripped != "", capitalize(stripped))
-
-
 def full_name(first: Column | str = "first_name", last: Column | str = "last_name") -> Column:
     """First name, one space and last name. A null part counts as empty; the space stays."""
     return F.concat(F.coalesce(first, F.lit("")), F.lit(" "), F.coalesce(last, F.lit("")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sheetfold.functions.dates import parse_date
 from sheetfold.functions.text import fold_text, has_digit, is_value, non_empty, phone_digits
 from sheetfold.schema import NAME
+from sheetfold.storage.scratch import stage
 from sheetfold.storage.versions import publish
 
 PROFILE_FIELDS = (*NAME, "date_of_birth", "phone", "email", "zip", "street_1")
@@ -83,7 +84,7 @@ class Matcher:
         counts = patterns.groupBy(*patterns.columns).count().sortWithinPartitions(*patterns.columns)
         features = VectorAssembler(inputCols=list(SIGNALS), outputCol="features")
         regression = LogisticRegression(weightCol="count", regParam=0.003, maxIter=30)
-        model = regression.fit(features.transform(counts))
+        model = regression.fit(features.transform(stage(counts, "patterns")))
         return cls(model.intercept, dict(zip(SIGNALS, model.coefficients.toArray().tolist())))
 
     def score(self) -> Column:

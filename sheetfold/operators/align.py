@@ -70,15 +70,19 @@ def _leftmost_cell(aliases: Sequence[str]) -> str:
     return f"get(cells, int(least({', '.join(places)}, {_NOWHERE})))" if places else "string(NULL)"
 
 
+def cells_to_fields(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """Replace ``headers`` and ``cells`` by one column per field, null where a sheet lacks it."""
+    cells = [f"{_leftmost_cell(catalog.aliases_of(f))} AS {quoted(f)}" for f in catalog.fields]
+    return rows.selectExpr(*map(quoted, without(rows.columns, "headers", "cells")), *cells)
+
+
 def align_sheets(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """Turn raw sheet rows into records with one column per catalog field.
+    """Turn raw sheet rows into records with the catalog's fields.
 
     Unknown columns are dropped, missing ones are null, missing-value tokens become null and
-    keyless rows are dropped. Names stay as typed. Columns besides the two arrays are kept.
+    keyless rows are dropped. Names stay as typed.
     """
-    others = map(quoted, without(rows.columns, "headers", "cells"))
-    cells = [f"{_leftmost_cell(catalog.aliases_of(f))} AS {quoted(f)}" for f in catalog.fields]
-    records = skip_invalid_sheets(rows, catalog).selectExpr(*others, *cells)
+    records = cells_to_fields(skip_invalid_sheets(rows, catalog), catalog)
     return drop_keyless_rows(null_tokens(records, catalog.fields))
 
 

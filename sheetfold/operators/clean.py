@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetfold.functions.text import MISSING_TOKENS, normalize_name, tuple_key
+from sheetfold.functions.text import MISSING_TOKENS, capitalize, strip, tuple_key
 from sheetfold.functions.wide import literals, rewrite
 from sheetfold.schema import FIELDS, KEY_FIELDS, NAME, ORDER_ID
 
@@ -30,8 +30,12 @@ def drop_keyless_rows(records: DataFrame) -> DataFrame:
 
 
 def normalize_names(records: DataFrame) -> DataFrame:
-    """Strip and capitalize first and last names. No other field is ever stripped or recased."""
-    return records.withColumns({part: normalize_name(F.col(part)) for part in NAME})
+    """Strip and capitalize first and last names, and null blank ones. Other fields stay."""
+    names = {part: F.col(part) for part in NAME}
+    stripped = records.withColumns({part: strip(name) for part, name in names.items()})
+    return stripped.withColumns(
+        {part: F.when(name != "", capitalize(name)) for part, name in names.items()}
+    )
 
 
 def clean_records(

@@ -35,9 +35,9 @@ def within_one_edit(probes: DataFrame, probe: str, targets: DataFrame, target: s
     everywhere else, so a common first name makes no block, and the work per text is linear in
     its length. Probes get three times as many signatures, so pass the smaller side as ``probes``.
     """
-    candidates = _signatures(probes, probe, [-1, 0, 1]).join(
-        _signatures(targets, target, [0]), "_signature"
-    )
+    # Size estimates ignore the rows that exploding adds, and so must not decide on a broadcast.
+    index = _signatures(targets, target, [0]).hint("merge")
+    candidates = _signatures(probes, probe, [-1, 0, 1]).join(index, "_signature")
     return (
         candidates.select(probe, target)
         .distinct()

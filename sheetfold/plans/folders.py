@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetfold.operators.align import SHEET, header_markers, holds_key_header
+from sheetfold.operators.align import SHEET, cells_to_fields, header_markers, holds_key_header
+from sheetfold.operators.clean import clean_records
 from sheetfold.operators.joins import keyed_join
 from sheetfold.operators.merge import BY_PATH
 from sheetfold.operators.ordered import in_sequence
 from sheetfold.plans.export import export_report
-from sheetfold.plans.report import sheet_records, sheets_report
+from sheetfold.plans.report import build_report
 from sheetfold.plans.search import search_report
 from sheetfold.sources.catalog import Catalog
 from sheetfold.sources.folders import list_files
@@ -33,11 +34,19 @@ def discover_workbooks(spark: SparkSession, root: str) -> DataFrame:
     return in_sequence(listing, [], ["file_path"], "read_order")
 
 
-def _folder_rows(spark: SparkSession, root: str, output: str) -> DataFrame:
-    """Decode a folder's workbooks once, and publish the list of those that are unreadable."""
-    decoded = stage(decode_workbooks(read_workbook_files(spark, root)), "sheets")
-    publish(unreadable_files(decoded), f"{output}/unreadable")
-    return data_rows(decoded)
+def stage_workbooks(files: DataFrame, catalog: Catalog) -> DataFrame:
+    """Decode workbooks and match their headers once, for all the steps that follow.
+
+    Header rows and unreadable files stay, as keyless records that cleaning drops.
+    """
+    return stage(cells_to_fields(decode_workbooks(files), catalog), "records")
+
+
+def _folder_records(spark: SparkSession, root: str, catalog: Catalog, output: str) -> DataFrame:
+    """The cleaned records of a folder's workbooks. Publishes the list of the unreadable ones."""
+    staged = stage_workbooks(read_workbook_files(spark, root), catalog)
+    publish(unreadable_files(staged), f"{output}/unreadable")
+    return clean_records(staged, catalog.fields)
 
 
 def run_folder_report(spark: SparkSession, root: str, catalog_file: str, output: str) -> None:
@@ -46,7 +55,7 @@ def run_folder_report(spark: SparkSession, root: str, catalog_file: str, output:
     Workbooks that cannot be read do not stop the run and are listed in ``output/unreadable``.
     """
     catalog = Catalog.read(spark, catalog_file).checked()
-    report = sheets_report(_folder_rows(spark, root, output), catalog)
+    report = build_report(_folder_records(spark, root, catalog, output), catalog.fields, BY_PATH)
     export_report(report, catalog, f"{output}/report")
 
 
@@ -60,7 +69,7 @@ def run_folder_search(
     catalog = Catalog.read(spark, catalog_file).checked()
     requests = stage(read_requests(spark, request_file), "requests")
     publish(malformed_requests(requests), f"{output}/malformed_requests")
-    cleaned = sheet_records(_folder_rows(spark, root, output), catalog)
+    cleaned = _folder_records(spark, root, catalog, output)
     report = search_report(cleaned, requests, catalog.fields, BY_PATH)
     export_report(report, catalog, f"{output}/report")
 

@@ -10,7 +10,7 @@ Both keep orders and people as two partitions of one table, so one commit covers
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetfold.functions.dates import utc_day
@@ -19,6 +19,7 @@ from sheetfold.operators.clean import (
     ORDER,
     PERSON,
     RECORD_KEY,
+    clean_records,
     order_rows,
     require_complete_keys,
     with_record_key,
@@ -34,34 +35,29 @@ from sheetfold.operators.merge import (
     first_per_sheet,
     winning_cells,
 )
-from sheetfold.plans.report import sheet_records
+from sheetfold.plans.folders import stage_workbooks
 from sheetfold.schema import FIELDS, KEY_FIELDS, NAME, ORDER_ID, RECORD_SCHEMA, text_schema, without
 from sheetfold.sources.catalog import Catalog
 from sheetfold.sources.folders import list_files, read_files
-from sheetfold.sources.workbooks import data_rows, decode_workbooks, only_workbooks
+from sheetfold.sources.workbooks import only_workbooks
 from sheetfold.storage.scratch import stage
-from sheetfold.storage.tables import DELETED, KeyedTable
+from sheetfold.storage.tables import DELETED, FillingTable, KeyedTable
 
 _KEY_SCHEMA = text_schema(RECORD_KEY)
 
 
-def _beside_stored(merged: DataFrame, table: KeyedTable, keys: DataFrame) -> DataFrame:
-    """Add the stored row of each key as the struct ``stored``, null for a new key."""
-    stored = table.lookup(keys.select(*RECORD_KEY))
-    values = packed(without(stored.columns, *RECORD_KEY)).alias("stored")
-    return merged.join(stored.select(*RECORD_KEY, values), list(RECORD_KEY), "left")
-
-
 class _MergedTables:
     """Stored order and person tables, and the report that they give."""
 
+    _table_type: type[KeyedTable] | type[FillingTable]
+
     def __init__(self, spark: SparkSession, path: str, fields: Sequence[str] = FIELDS):
         self.fields = list(fields)
         schema = f"{_KEY_SCHEMA}, {text_schema(fields)}"
-        self._merged = KeyedTable(spark, f"{path}/merged", RECORD_KEY, schema, ["kind"])
+        self._merged = self._table_type(spark, f"{path}/merged", RECORD_KEY, schema, ["kind"])
 
     def read(self) -> DataFrame:
-        """Both tables, told apart by ``kind``."""
+        """Both tables, told apart by ``kind``. Later updates do not change this DataFrame."""
         return self._merged.read().select("kind", *self.fields)
 
     def orders(self) -> DataFrame:
@@ -76,11 +72,6 @@ class _MergedTables:
         """The report as the tables now stand."""
         return enrich_orders(require_complete_keys(self.orders()), self.people())
 
-    def _apply(self, effects: DataFrame) -> None:
-        changed = effects.where("effect != 'unchanged'")
-        deleted = (F.col("effect") == "deleted").alias(DELETED)
-        self._merged.upsert(changed.select(*RECORD_KEY, *self.fields, deleted))
-
 
 class RecordStore(_MergedTables):
     """Order and person tables in which a stored value never changes.
@@ -88,32 +79,12 @@ class RecordStore(_MergedTables):
     Folding the same load in twice changes nothing, so a stopped load is simply repeated.
     """
 
-    def effects(self, cleaned: DataFrame, precedence: Precedence = BY_SHEET) -> DataFrame:
-        """The rows for a load's keys as they would be after it, without storing anything.
-
-        ``effect`` is 'inserted', 'filled' or 'unchanged'.
-        """
-        keyed = with_record_key(cleaned)
-        load = consolidate(keyed, RECORD_KEY, self.fields, precedence)
-        if not self._merged.exists():
-            return load.withColumn("effect", F.lit("inserted"))
-        filled = count_where("stored.{c} IS NULL AND {c} IS NOT NULL", self.fields) > 0
-        effect = F.when(F.isnull("stored"), "inserted").when(filled, "filled")
-        compared = _beside_stored(load, self._merged, keyed)
-        compared = compared.withColumn("effect", effect.otherwise("unchanged"))
-        return rewrite(compared, "coalesce(stored.{c}, {c})", self.fields).drop("stored")
+    _table_type = FillingTable
 
     def fold_in(self, cleaned: DataFrame, precedence: Precedence = BY_SHEET) -> None:
         """Merge a load of cleaned records, then add its new keys and fill stored nulls."""
-        self._apply(self.effects(cleaned, precedence))
-
-    def fold_in_and_audit(self, cleaned: DataFrame, precedence: Precedence = BY_SHEET) -> DataFrame:
-        """As ``fold_in``; returns both whole tables with the load's ``effect`` on every row."""
-        before = self._merged.read().withColumn("effect", F.lit("unchanged"))
-        effects = stage(self.effects(cleaned, precedence), "effects")
-        self._apply(effects)
-        after = anti_join(before, effects, RECORD_KEY).unionByName(effects)
-        return after.select("kind", "effect", *self.fields)
+        load = consolidate(with_record_key(cleaned), RECORD_KEY, self.fields, precedence)
+        self._merged.upsert(load)
 
 
 class WorkbookStore(RecordStore):
@@ -132,9 +103,9 @@ class WorkbookStore(RecordStore):
 
         The files are listed as seen only afterwards, so a stopped run loses none of them.
         """
-        decoded = stage(decode_workbooks(files), "sheets")
-        self.fold_in(sheet_records(data_rows(decoded), self.catalog), BY_FILE_ARRIVAL)
-        self._files.upsert(decoded.groupBy("file_path").agg(F.max("problem").alias("problem")))
+        staged = stage_workbooks(files, self.catalog)
+        self.fold_in(clean_records(staged, self.fields), BY_FILE_ARRIVAL)
+        self._files.upsert(staged.groupBy("file_path").agg(F.max("problem").alias("problem")))
 
     def fold_in_folder(self, root: str) -> None:
         """Fold in the workbooks under ``root`` that are new, or were unreadable when last tried."""
@@ -154,34 +125,19 @@ class Ledger(_MergedTables):
     and they are ordered so that repeating a stopped update completes it.
     """
 
+    _table_type = KeyedTable
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         row_key = [*RECORD_KEY, "sheet_seq", "row_no"]
         self._rows = KeyedTable(spark, f"{path}/rows", row_key, f"{_KEY_SCHEMA}, {RECORD_SCHEMA}")
 
-    def add(self, cleaned: DataFrame) -> DataFrame:
-        """Add cleaned records at the rank of their sheets, and return both whole tables.
-
-        ``effect`` is 'inserted', 'overridden' (a stored value changed or went), 'filled' or
-        'unchanged'.
-        """
-        keyed = with_record_key(cleaned)
-        self._rows.upsert(keyed)
-        if not self._merged.exists():
-            self._merged.upsert(consolidate(self._rows.read(), RECORD_KEY))
-            return self.read().select("kind", F.lit("inserted").alias("effect"), *FIELDS)
-
-        overridden = count_where("stored.{c} IS NOT NULL AND NOT stored.{c} <=> {c}", FIELDS) > 0
-        effect = (
-            F.when(F.isnull("stored"), "inserted")
-            .when(overridden, "overridden")
-            .when(_differs_from_stored(), "filled")
-        )
-        before = self._merged.read().withColumn("effect", F.lit("unchanged"))
-        merged = consolidate(self._rows.lookup(keyed.select(*RECORD_KEY)), RECORD_KEY)
-        effects = self._record(_beside_stored(merged, self._merged, keyed), effect)
-        after = anti_join(before, effects, RECORD_KEY).unionByName(effects)
-        return after.select("kind", "effect", *FIELDS)
+    def add(self, cleaned: DataFrame) -> None:
+        """Add cleaned records at the rank of their sheets, which can override stored values."""
+        is_first_load = not self._rows.exists()
+        added = self._rows.upsert(with_record_key(cleaned))
+        rows = added if is_first_load else self._rows.lookup(added.select(*RECORD_KEY))
+        self._merged.upsert(consolidate(rows, RECORD_KEY))
 
     def withdraw(self, day: date) -> DataFrame:
         """Take back the rows received on a UTC day, and return the keys that had such rows.
@@ -190,27 +146,46 @@ class Ledger(_MergedTables):
         """
         faulty = utc_day("received_at") == day
         withdrawn = stage(self._rows.read().where(faulty), "withdrawn")
-        remaining = self._rows.lookup(withdrawn.select(*RECORD_KEY)).where(~faulty)
-        merged = consolidate(remaining, RECORD_KEY).withColumn("remains", F.lit(True))
-        names = each_named(f"if(kind = '{PERSON}', {{c}}, NULL)", NAME)
-        keys = withdrawn.selectExpr(*RECORD_KEY, f"struct({ORDER_ID}, {', '.join(names)}) AS key")
-        touched = keys.distinct().join(merged, list(RECORD_KEY), "left")
-        touched = rewrite(touched, "coalesce({c}, key.{c})", KEY_FIELDS)
-
-        effect = F.when(F.isnull("remains"), "deleted").when(_differs_from_stored(), "changed")
-        effects = self._record(_beside_stored(touched, self._merged, withdrawn), effect)
+        keys = withdrawn.select(*RECORD_KEY)
+        before = self._merged.lookup(keys)
+        merged = consolidate(self._rows.lookup(keys).where(~faulty), RECORD_KEY)
+
+        own = [ORDER_ID, *each_named(f"if(kind = '{PERSON}', {{c}}, NULL)", NAME)]
+        touched = withdrawn.selectExpr(*RECORD_KEY, f"struct({', '.join(own)}) AS own").distinct()
+        after = touched.join(merged.withColumn(DELETED, F.lit(False)), list(RECORD_KEY), "left")
+        after = rewrite(after.fillna(True, DELETED), "coalesce({c}, own.{c})", KEY_FIELDS)
+        written = self._merged.upsert(after.drop("own"))
         self._rows.upsert(withdrawn.withColumn(DELETED, F.lit(True)))
-        return effects.select("kind", "effect", *FIELDS)
 
-    def _record(self, compared: DataFrame, effect: Column) -> DataFrame:
-        effect = effect.otherwise("unchanged").alias("effect")
-        effects = stage(compared.select(*RECORD_KEY, effect, *FIELDS), "effects")
-        self._apply(effects)
-        return effects
+        effect = F.when(F.col(DELETED), "deleted").when(F.col("_differs"), "changed")
+        return _beside_stored(written, before).select(
+            "kind", effect.otherwise("unchanged").alias("effect"), *FIELDS
+        )
+
 
+def _beside_stored(after: DataFrame, before: DataFrame) -> DataFrame:
+    """Add each key's earlier row as ``stored``, null for a new key, and the flag ``_differs``."""
+    values = packed(without(before.columns, *RECORD_KEY))
+    stored = before.select(*RECORD_KEY, values.alias("stored"))
+    joined = after.join(stored, list(RECORD_KEY), "left")
+    return joined.withColumn("_differs", values != F.col("stored"))
 
-def _differs_from_stored() -> Column:
-    return count_where("NOT stored.{c} <=> {c}", FIELDS) > 0
+
+def load_effects(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The tables ``read`` after a load, with its ``effect`` on each row that was read before it.
+
+    That is 'inserted', 'overridden' (a stored value changed or went), 'filled' or 'unchanged'.
+    """
+    fields = without(after.columns, "kind")
+    overridden = count_where("stored.{c} IS NOT NULL AND NOT stored.{c} <=> {c}", fields) > 0
+    effect = (
+        F.when(F.isnull("stored"), "inserted")
+        .when(~F.col("_differs"), "unchanged")
+        .when(overridden, "overridden")
+        .otherwise("filled")
+    )
+    compared = _beside_stored(with_record_key(after), with_record_key(before))
+    return compared.select("kind", effect.alias("effect"), *fields)
 
 
 def order_history(cleaned: DataFrame) -> DataFrame:

@@ -81,14 +81,10 @@ def run_sources_report(sources: Sequence[Source], fields: Sequence[str], output:
     return publish(sort_report(build_report(cleaned, fields, BY_SOURCE)), output)
 
 
-def sheet_records(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """Raw sheet rows as cleaned records with the catalog's fields."""
-    return normalize_names(align_sheets(rows, catalog))
-
-
 def sheets_report(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """The report of raw sheet rows, with sheets ranked by path and then by position."""
-    return build_report(sheet_records(rows, catalog.checked()), catalog.fields, BY_PATH)
+    cleaned = normalize_names(align_sheets(rows, catalog.checked()))
+    return build_report(cleaned, catalog.fields, BY_PATH)
 
 
 def run_sheets_report(rows: DataFrame, catalog: Catalog, output: str) -> DataFrame | None:

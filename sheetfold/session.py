@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # By default Spark starts a task for every folder of a table that has one per request list.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # HotSpot never compiles a method above 8,000 bytes, which a 41-column stage can exceed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
@@ -27,6 +29,8 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        # One run generates more classes than the default of 100, and most of them recur.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording a call site for every column expression triples the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -11,15 +11,14 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from sheetfold.schema import FILE_SCHEMA
-from sheetfold.storage.files import Folder, task_file_system, whole_file
+from sheetfold.storage.files import Folder, task_file_system, unglobbed, whole_file
 from sheetfold.storage.scratch import stage
 
 FOLDERS_PER_TASK = 1_000
 BYTES_PER_TASK = 16 << 20
 
-_ENTRY_SCHEMA = "file_path string, received_at timestamp, size_bytes bigint, is_folder boolean"
 _ENTRY = pa.schema(
     {
         "file_path": pa.string(),
@@ -65,7 +64,7 @@ def list_files(spark: SparkSession, root: str, budget: int = FOLDERS_PER_TASK) -
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
     files = None
     while True:
-        entries = stage(folders.mapInArrow(walk, _ENTRY_SCHEMA), "listing")
+        entries = stage(folders.mapInArrow(walk, from_arrow_schema(_ENTRY)), "listing")
         found = entries.where("NOT is_folder").drop("is_folder")
         files = found if files is None else files.union(found)
         folders = entries.where("is_folder").select("file_path")
@@ -75,7 +74,7 @@ def list_files(spark: SparkSession, root: str, budget: int = FOLDERS_PER_TASK) -
 
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:
-    """Fetch listed files as ``file_bytes``. Only paths are shuffled, never contents."""
+    """Replace a listing's ``size_bytes`` by the ``file_bytes``. Contents are never shuffled."""
     spark = listing.sparkSession
     uri = Folder(spark, root).uri
 
@@ -89,8 +88,24 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
 
     total_bytes = listing.agg(F.sum("size_bytes")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
-    paths = listing.select("file_path", "received_at").repartition(tasks, "file_path")
-    return paths.mapInArrow(fetch, FILE_SCHEMA)
+    paths = listing.drop("size_bytes").repartition(tasks, "file_path")
+    return paths.mapInArrow(fetch, f"{paths.schema.toDDL()}, file_bytes binary")
+
+
+def watch_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The files that arrive at any depth under ``root``, as a streaming table of files.
+
+    This is Spark's own file source, so unlike ``list_files`` it passes over names that start
+    with '_' or '.'. Files must appear whole, for instance by being renamed from such a name.
+    """
+    uri = Folder(spark, root).uri
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema)
+    return reader.load(unglobbed(uri), recursiveFileLookup=True).select(
+        F.substr("path", F.lit(len(uri.rstrip("/")) + 2)).alias("file_path"),
+        F.col("modificationTime").alias("received_at"),
+        F.col("content").alias("file_bytes"),
+    )
 
 
 def spread(files: DataFrame) -> DataFrame:

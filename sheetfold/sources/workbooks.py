@@ -3,27 +3,25 @@
 import zipfile
 import zlib
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import batched, chain, islice
 from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
+from sheetfold.functions.wide import packed
+from sheetfold.schema import without
 from sheetfold.sources.folders import list_files, read_files
 from sheetfold.sources.xlsx import Workbook
 
 UNREADABLE_SHEET = -1
 
 _ROWS_PER_BATCH = 8_192
-_DECODED_SCHEMA = (
-    "file_path string, received_at timestamp, sheet_index bigint, sheet_name string, "
-    "row_no bigint, headers array<string>, cells array<string>, problem string"
-)
 _DECODED_ROW = pa.struct(
     {
-        "file_path": pa.string(),
-        "received_at": pa.timestamp("us", "UTC"),
         "sheet_index": pa.int64(),
         "sheet_name": pa.string(),
         "row_no": pa.int64(),
@@ -57,33 +55,30 @@ def read_workbook_files(spark: SparkSession, root: str) -> DataFrame:
     return read_files(only_workbooks(list_files(spark, root)), root)
 
 
-def _decoded_rows(file: tuple, content: bytes) -> Iterator[tuple]:
+def _decoded_rows(content: bytes) -> Iterator[tuple]:
     for index, (name, rows) in enumerate(Workbook(content).sheets()):
         top = list(islice(rows, 1))
         headers = top.pop()[1] if top and top[0][0] == 1 else []
         for row_no, cells in chain([(1, None)], top, rows):
-            yield *file, index, name, row_no, headers, cells, None
+            yield index, name, row_no, headers, cells, None
 
 
-def _decode_file(file: tuple, content: bytes) -> list[pa.StructArray]:
+def _decode_file(content: bytes) -> list[pa.StructArray]:
     """A workbook's rows, held back in Arrow form until its last sheet has proved readable."""
-    chunks, rows = [], _decoded_rows(file, content)
     try:
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            chunks.append(pa.array(chunk, _DECODED_ROW))
+        chunks = batched(_decoded_rows(content), _ROWS_PER_BATCH)
+        return [pa.array(chunk, _DECODED_ROW) for chunk in chunks]
     except _DAMAGE as error:
         # Only the kind of error is kept, because its message can quote a patient's data.
-        row = (*file, UNREADABLE_SHEET, None, None, None, None, type(error).__name__)
+        row = {"sheet_index": UNREADABLE_SHEET, "problem": type(error).__name__}
         return [pa.array([row], _DECODED_ROW)]
-    return chunks
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        arrivals = batch["received_at"].cast(pa.int64()).to_pylist()
-        files = zip(batch["file_path"].to_pylist(), arrivals)
-        for file, content in zip(files, batch["file_bytes"]):
-            yield from map(pa.RecordBatch.from_struct_array, _decode_file(file, content.as_py()))
+        for file, content in zip(batch["file"], batch["file_bytes"]):
+            for rows in _decode_file(content.as_py()):
+                yield pa.record_batch({"file": pa.repeat(file, len(rows)), "decoded": rows})
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
@@ -91,11 +86,15 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 
     Each sheet gives a row with ``row_no`` 1 and no cells, even if it is empty, and then its rows
     that have a value. A file that is no workbook or has a broken sheet gives just one row, which
-    names its ``problem``. Decoding is the costliest step of a run: write the result before
-    using it twice.
+    names its ``problem``. Every row keeps its file's columns other than ``file_bytes``.
+
+    Decoding is the costliest step of a run, and the optimizer cannot tell how much it gives.
+    Write the result before joining it or using it twice.
     """
-    workbooks = only_workbooks(files).select("file_path", "received_at", "file_bytes")
-    return workbooks.mapInArrow(_decode, _DECODED_SCHEMA)
+    file = packed(without(files.columns, "file_bytes")).alias("file")
+    workbooks = only_workbooks(files).select(file, "file_bytes")
+    schema = StructType([workbooks.schema["file"]]).add("decoded", from_arrow_type(_DECODED_ROW))
+    return workbooks.mapInArrow(_decode, schema).select("file.*", "decoded.*")
 
 
 def data_rows(decoded: DataFrame) -> DataFrame:

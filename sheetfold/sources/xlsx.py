@@ -21,11 +21,15 @@ Row = tuple[int, list[str | None]]
 def _joined_text(item: Element) -> str:
     """Plain or rich text, without phonetic guides."""
     namespace = item.tag[: item.tag.find("}") + 1]
-    runs = [item, *item.findall(namespace + "r")]
-    return _unescaped("".join(run.findtext(namespace + "t") or "" for run in runs))
+    text = item.findtext(namespace + "t", "")
+    for run in item.findall(namespace + "r"):
+        text += run.findtext(namespace + "t", "")
+    return _unescaped(text)
 
 
 def _unescaped(text: str) -> str:
+    if "_x" not in text:
+        return text
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
 
@@ -112,7 +116,7 @@ class Workbook:
             for cell in row.findall(namespace + "c"):
                 address = cell.get("r")
                 column = _column_index(address) if address else column + 1
-                if text := self._cell_text(cell, namespace):
+                if len(cell) and (text := self._cell_text(cell, namespace)):
                     values[column] = text
             if values:
                 yield row_no, [values.get(column) for column in range(max(values) + 1)]

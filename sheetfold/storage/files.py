@@ -43,11 +43,22 @@ class Folder:
         self._fs.mkdirs(self._location)
         return self
 
-    def create_temporary(self) -> None:
-        """Create the folder until the application ends. A folder that exists is left alone."""
-        if not self._fs.exists(self._location):
-            self.create()
-            self._fs.deleteOnExit(self._location)
+
+class TemporaryFolder(Folder):
+    """A new folder with a unique name, which is removed when the application ends at the latest.
+
+    It is the only kind of folder that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/sheetfold-{uuid.uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that is in it."""
+        self._fs.delete(self._location, True)
+        self._fs.cancelDeleteOnExit(self._location)
 
 
 def unglobbed(path: str) -> str:

@@ -2,13 +2,15 @@
 
 import re
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetfold.storage.files import Folder, unglobbed
+from sheetfold.storage.files import TemporaryFolder, unglobbed
 
-_RUN_FOLDER = f"sheetfold-{uuid.uuid4().hex}"
+_SCOPE: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -23,10 +25,23 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this run's own scratch folder, which lasts until the application ends."""
-    run_folder = Folder(spark, f"{_shared_root(spark)}/{_RUN_FOLDER}")
-    run_folder.create_temporary()
-    return f"{run_folder.uri}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path that lasts until the ``scratch_scope`` around it, or the application, ends."""
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    _SCOPE.get([]).append(folder)
+    return f"{folder.uri}/{label}"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch space taken within a block, as a long-running application must."""
+    taken: list[TemporaryFolder] = []
+    token = _SCOPE.set(taken)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in taken:
+            folder.remove()
 
 
 def stage(frame: DataFrame, label: str) -> DataFrame:

@@ -1,22 +1,25 @@
 """Parquet tables that incremental and streaming jobs change a little at a time."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetfold.operators.joins import anti_join, semi_join
+from sheetfold.operators.merge import Precedence, winning_values
+from sheetfold.schema import without
 from sheetfold.storage.versions import SNAPSHOT, Version, Versions
 
 DELETED = "deleted"
-_CHANGES = "changes"
 
 
-class KeyedTable:
-    """A table with one row per key, kept as a snapshot and the changes made since.
+class _UpsertTable(ABC):
+    """A table with one row per key, kept as a snapshot and the upserts made since.
 
-    An update writes only the rows it changes. After ``compact_after`` updates the changes are
-    folded into a new snapshot, which bounds the number of folders that a read has to open.
+    An upsert writes only its own rows and reads none, so its cost does not grow with the table.
+    Reads apply the upserts. After ``compact_after`` of them the result becomes the new snapshot,
+    which bounds the number of folders that a read has to open.
     """
 
     def __init__(
@@ -26,59 +29,80 @@ class KeyedTable:
         keys: Sequence[str],
         schema: str,
         partition_by: Sequence[str] = (),
-        compact_after: int = 20,
+        compact_after: int = 50,
     ):
         self.keys = list(keys)
         self._versions = Versions(spark, path)
-        self._schema = f"{schema}, {DELETED} boolean"
+        self._schema = schema
         self._partition_by = partition_by
         self._compact_after = compact_after
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """All current rows."""
+
     def exists(self) -> bool:
         """Whether anything has been committed yet."""
         return any(self._versions.newest_first())
 
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Commit rows with distinct keys, and return them as they were written."""
+        depth = len(self._versions.in_force())
+        written = self._write(rows, "upsert" if depth else SNAPSHOT)
+        if depth >= self._compact_after:
+            self._write(self.read(), SNAPSHOT)
+        return self._scan([written])
+
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        return self._versions.read(versions, self._schema)
+
+    def _write(self, rows: DataFrame, label: str) -> Version:
+        with self._versions.writing(label) as folder:
+            rows.write.partitionBy(*self._partition_by).parquet(folder)
+        return Version(folder, label)
+
+
+class FillingTable(_UpsertTable):
+    """An upsert adds new keys and fills nulls. It never changes a stored value."""
+
     def read(self) -> DataFrame:
-        """All current rows. While the changes are small, the snapshot is not shuffled."""
         versions = self._versions.in_force()
-        snapshot = self._scan(versions[-1:]).drop("version", DELETED)
+        rows = self._scan(versions)
         if len(versions) < 2:
-            return snapshot
-        changes = self._scan(versions[:-1])
-        return anti_join(snapshot, changes, self.keys).unionByName(self._newest(changes))
+            return rows.drop("version")
+        fields = without(rows.columns, "version", *self.keys)
+        return rows.groupBy(*self.keys).agg(*winning_values(fields, Precedence(("version",))))
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted``, whose columns are all key columns."""
-        rows = self._scan(self._versions.in_force())
-        return self._newest(semi_join(rows, wanted, wanted.columns))
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert or replace rows by key. A row with ``DELETED`` set removes its key."""
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        depth = len(self._versions.in_force())
-        if depth == 0:
-            self._write(changes.where(~F.col(DELETED)), SNAPSHOT)
-            return
-        self._write(changes, _CHANGES)
-        if depth >= self._compact_after:
-            self.compact()
+class KeyedTable(_UpsertTable):
+    """An upsert replaces whole rows. A row whose column ``DELETED`` is true removes its key."""
+
+    def read(self) -> DataFrame:
+        """All current rows. While the upserts are small, the snapshot is not shuffled."""
+        versions = self._versions.in_force()
+        snapshot = self._scan(versions[-1:])
+        if len(versions) < 2:
+            return self._live(snapshot)
+        upserts = self._scan(versions[:-1])
+        untouched = anti_join(snapshot, upserts, self.keys)
+        return self._live(untouched.unionByName(self._newest(upserts)))
 
-    def compact(self) -> None:
-        """Write the current rows as a new snapshot."""
-        self._write(self.read().withColumn(DELETED, F.lit(False)), SNAPSHOT)
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match a row of ``wanted``, whose columns are all key columns."""
+        versions = self._versions.in_force()
+        rows = semi_join(self._scan(versions), wanted, wanted.columns)
+        return self._live(rows if len(versions) < 2 else self._newest(rows))
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        return self._versions.read(versions, self._schema)
+        return self._versions.read(versions, f"{self._schema}, {DELETED} boolean")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-        newest = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return newest.where(~F.col(DELETED)).drop("_age", "version", DELETED)
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
-    def _write(self, rows: DataFrame, label: str) -> None:
-        with self._versions.writing(label) as folder:
-            rows.write.partitionBy(*self._partition_by).parquet(folder)
+    @staticmethod
+    def _live(rows: DataFrame) -> DataFrame:
+        return rows.where(f"{DELETED} IS NOT TRUE").drop("version", DELETED)
 
 
 class BatchLog:
@@ -92,10 +116,12 @@ class BatchLog:
         """All rows appended so far."""
         return self._versions.read(self._versions.in_force(), self._schema).drop("version")
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows, unless they went in just before the stream was restarted."""
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch's rows, unless they went in just before a restart; return them as stored."""
         label = f"batch-{batch_id}"
         newest = next(self._versions.newest_first(), None)
         if newest is None or newest.label != label:
             with self._versions.writing(label) as folder:
                 rows.write.parquet(folder)
+            newest = Version(folder, label)
+        return self._versions.read([newest], self._schema).drop("version")

@@ -77,9 +77,10 @@ class Versions:
     def read(self, versions: Sequence[Version], schema: str) -> DataFrame:
         """The rows of some versions in one scan, with the column ``version``."""
         reader = self.spark.read.schema(f"{schema}, version bigint")
-        if versions:
-            reader = reader.option("basePath", self._folder.uri)
-        return reader.parquet(*[unglobbed(version.path) for version in versions])
+        if not versions:
+            return reader.parquet().limit(0)
+        paths = [unglobbed(version.path) for version in versions]
+        return reader.option("basePath", self._folder.uri).parquet(*paths)
 
 
 def publish(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

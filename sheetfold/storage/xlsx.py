@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from sheetfold.functions.wide import literal, quoted
 from sheetfold.sources.folders import read_files
@@ -29,10 +30,6 @@ INDEX_FOLDER = "index"
 # A sheet is also closed at this size, well before it would need the ZIP64 extension.
 _MAX_SHEET_BYTES = 1 << 30
 _ROWS_PER_WRITE = 256
-_INDEX_SCHEMA = (
-    "folder_name string, group_value string, file_path string, size_bytes bigint, "
-    "row_count bigint, first_key string, last_key string"
-)
 _INDEX_ENTRY = pa.struct(
     {
         "folder_name": pa.string(),
@@ -44,6 +41,7 @@ _INDEX_ENTRY = pa.struct(
         "last_key": pa.string(),
     }
 )
+_INDEX_SCHEMA = from_arrow_type(_INDEX_ENTRY)
 
 # The fixed parts of a one-sheet workbook, as ECMA-376 names them.
 _XML = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
@@ -191,9 +189,9 @@ def export_index(spark: SparkSession, path: str) -> DataFrame:
 def read_export(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
     """Decode the current export again. ``report_row`` counts each folder's rows from 1."""
     uri = Versions(spark, path).current()
-    index = _index_at(spark, uri).withColumn("received_at", F.lit(None).cast("timestamp"))
     so_far = F.sum("row_count").over(Window.partitionBy("folder_name").orderBy("file_path"))
-    offsets = index.select("file_path", (so_far - F.col("row_count")).alias("skipped"))
-    rows = data_rows(decode_workbooks(read_files(index, uri))).join(offsets, "file_path")
+    skipped = (so_far - F.col("row_count")).alias("skipped")
+    listing = _index_at(spark, uri).select("file_path", "size_bytes", skipped)
+    rows = data_rows(decode_workbooks(read_files(listing, uri)))
     cells = [f"get(cells, {place}) AS {quoted(field)}" for place, field in enumerate(fields)]
     return rows.selectExpr("skipped + row_no - 1 AS report_row", *cells)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions.wide import count_where, each, each_named, packed
 from sheetfold.operators.clean import clean_records, order_rows, require_complete_keys
-from sheetfold.operators.joins import keyed_join, semi_join
+from sheetfold.operators.joins import keyed_join
 from sheetfold.operators.merge import BY_ARRIVAL, first_per_sheet, winning_cells
 from sheetfold.schema import KEY_FIELDS, NAME, ORDER_ID, text_schema
 from sheetfold.sources.requests import valid_requests
@@ -26,22 +26,22 @@ class NameWatch(StreamJob):
         super().__init__(path)
         watches = valid_requests(requests).groupBy("list_id", *NAME)
         self._watches = watches.agg(F.min("requested_at").alias("since"))
-        schema = (
-            f"list_id bigint, {text_schema(KEY_FIELDS)}, alerted_at timestamp, "
-            "sheet_seq bigint, row_no bigint"
-        )
-        self.alerts = BatchLog(requests.sparkSession, f"{path}/alerts", schema)
+        spark, key = requests.sparkSession, "list_id bigint, order_id string"
+        hit = f"{text_schema(NAME)}, alerted_at timestamp, sheet_seq bigint, row_no bigint"
+        self._sent = KeyedTable(spark, f"{path}/sent", ["list_id", ORDER_ID], key)
+        self.alerts = BatchLog(spark, f"{path}/alerts", f"{key}, {hit}")
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return require_complete_keys(clean_records(records)).select(*_ARRIVAL, *KEY_FIELDS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        alert = ["list_id", ORDER_ID]
+        alert = self._sent.keys
         hits = keyed_join(batch, self._watches, NAME).where("since <= received_at")
         firsts = hits.groupBy(*alert).agg(F.min(F.struct(*_ARRIVAL, *NAME)).alias("hit"))
-        sent = semi_join(self.alerts.read(), batch, [ORDER_ID])
+        sent = self._sent.lookup(batch.select(ORDER_ID))
         fresh = firsts.join(sent, alert, "left_anti").select(*alert, "hit.*")
-        self.alerts.append(fresh.withColumnRenamed("received_at", "alerted_at"), batch_id)
+        added = self.alerts.append(fresh.withColumnRenamed("received_at", "alerted_at"), batch_id)
+        self._sent.upsert(added.select(*alert))
 
 
 class OrderReadiness(StreamJob):

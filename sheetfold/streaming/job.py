@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sheetfold.storage.files import unglobbed
-from sheetfold.storage.scratch import scratch_path
+from sheetfold.storage.scratch import scratch_path, scratch_scope
 
 
 def read_feed(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -46,8 +46,13 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. Without an interval, it stops once it has caught up."""
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                self.process(batch, batch_id)
+
         writer = checkpointed(self.prepare(*streams), self.path, every)
-        return writer.outputMode(self.output_mode).foreachBatch(self.process).start()
+        return writer.outputMode(self.output_mode).foreachBatch(process).start()
 
 
 class History(NamedTuple):

@@ -61,6 +61,14 @@ def test_ingest_and_export(run):
     assert only_sheet(run("export", "store", "columns.txt", "out")) == [HEADER, ADA, BO]
 
 
+def test_a_watched_folder_completes_orders_across_restarts(spark, site, run):
+    run("stream-workbooks", "in", "columns.txt", "store")
+    (site / "in/_lab").rename(site / "in/lab [5%]")
+    run("stream-workbooks", "in", "columns.txt", "store")
+    assert sorted(rows(read_published(spark, f"{site}/store/report"))) == [(*ADA,), (*BO, None)]
+    assert rows(read_published(spark, f"{site}/store/files"))[0][0] == "lab [5%]/results.xlsx"
+
+
 def test_validate(spark, site, run):
     run("validate", "in", "columns.txt", "out")
     skipped = read_published(spark, f"{site}/out/skipped").select("sheet_index", "status")

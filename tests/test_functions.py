@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sheetfold.functions import dates, shapes, text, wide
+from sheetfold.operators.clean import normalize_names
 
 
 def apply(spark, function, values, kind="string"):
@@ -16,6 +17,11 @@ def apply(spark, function, values, kind="string"):
     return [row[0] for row in frame.select(function(F.col("value"))).collect()]
 
 
+def normalized(spark, names):
+    frame = spark.createDataFrame(zip(names, names), "first_name string, last_name string")
+    return [row.last_name for row in normalize_names(frame).collect()]
+
+
 def check(spark, function, cases, kind="string"):
     assert dict(zip(cases, apply(spark, function, cases, kind))) == cases
 
@@ -39,20 +45,20 @@ def test_names_are_stripped_and_capitalized(spark):
         "": None,
         None: None,
     }
-    check(spark, text.normalize_name, cases)
+    assert normalized(spark, cases) == list(cases.values())
 
 
 def test_every_cased_letter_capitalizes_as_in_python(spark):
     letters = [c for c in map(chr, range(sys.maxunicode + 1)) if c.lower() != c.upper()]
     names = [f"{letter}A{letter}" for letter in letters]
-    assert apply(spark, text.normalize_name, names) == [name.capitalize() for name in names]
+    assert normalized(spark, names) == [name.capitalize() for name in names]
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.text("aB'Σİß\N{ZERO WIDTH SPACE}" + text.WHITE_SPACE, max_size=8), min_size=50))
 def test_names_and_words_follow_python_on_any_padding(spark, lines):
     names = [line.strip().capitalize() or None for line in lines]
-    assert apply(spark, text.normalize_name, lines) == names
+    assert normalized(spark, lines) == names
     assert apply(spark, text.fold_text, lines) == [" ".join(x.lower().split()) for x in lines]
 
 

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from sheetfold.plans.incremental import Ledger, RecordStore, WorkbookStore
+from sheetfold.plans.incremental import Ledger, RecordStore, WorkbookStore, load_effects
 from sheetfold.sources.catalog import Catalog
 from sheetfold.storage.versions import Versions
 from tests.support.compare import rows
@@ -19,6 +19,13 @@ def by_order(frame, *columns):
     return {row[0]: row[1:] for row in rows(frame.select("order_id", *columns))}
 
 
+def effects_of(update, load):
+    tables = update.__self__
+    before = tables.read()
+    update(load)
+    return load_effects(before, tables.read())
+
+
 def test_a_load_only_fills_gaps_and_can_be_stopped_and_repeated(spark, tmp_path):
     store = RecordStore(spark, str(tmp_path))
     store.fold_in(records(spark, record(5, 1, "T1", city="Old"), record(5, 2, "T2", ADA)))
@@ -27,10 +34,10 @@ def test_a_load_only_fills_gaps_and_can_be_stopped_and_repeated(spark, tmp_path)
         store.fold_in(load)
     assert by_order(store.report(), "city", "zip") == {"T2": (None, None)}
 
-    effects = by_order(store.fold_in_and_audit(load), "effect")
+    effects = by_order(effects_of(store.fold_in, load), "effect")
     assert effects == {"T1": ("filled",), "T2": ("unchanged",), None: ("inserted",)}
     assert spark.read.parquet(Versions(spark, f"{tmp_path}/merged").current()).count() == 2
-    assert set(by_order(store.fold_in_and_audit(load), "effect").values()) == {("unchanged",)}
+    assert set(by_order(effects_of(store.fold_in, load), "effect").values()) == {("unchanged",)}
     assert by_order(store.report(), "city", "zip") == {"T1": ("Old", "1"), "T2": (None, "1")}
 
 
@@ -64,14 +71,14 @@ def test_late_rows_take_their_rank_even_after_a_stop_between_commits(spark, tmp_
         ledger.add(late)
     assert set(by_order(ledger.orders(), "city").values()) == {("Old",)}
 
-    assert by_order(ledger.add(late), "effect", "city") == {
+    assert by_order(effects_of(ledger.add, late), "effect", "city") == {
         "T0": ("overridden", "New"),
         "T1": ("overridden", None),
         "T2": ("filled", "Old"),
         "T3": ("unchanged", "Old"),
         "T4": ("inserted", None),
     }
-    assert set(by_order(ledger.add(late), "effect").values()) == {("unchanged",)}
+    assert set(by_order(effects_of(ledger.add, late), "effect").values()) == {("unchanged",)}
 
 
 def test_withdrawn_days_stay_withdrawn(spark, tmp_path):

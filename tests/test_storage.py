@@ -1,11 +1,12 @@
 """Versioned outputs, keyed tables and scratch space."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from sheetfold.storage.scratch import scratch_path, stage
-from sheetfold.storage.tables import BatchLog, KeyedTable
+from sheetfold.storage.scratch import scratch_path, scratch_scope, stage
+from sheetfold.storage.tables import BatchLog, FillingTable, KeyedTable
 from sheetfold.storage.versions import Versions, publish, read_published
 from tests.support.compare import bag, rows
 from tests.support.faults import Stopped, stop_at_commit
@@ -44,6 +45,13 @@ def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path)
     assert len(Versions(spark, path).in_force()) == 2
 
 
+def test_a_filling_table_keeps_first_values_through_compactions(spark, tmp_path):
+    table = FillingTable(spark, str(tmp_path), ["key"], SCHEMA, compact_after=2)
+    for changes in [{"a": 1, "b": None}, {"a": 2, None: 3}, {None: 4}, {"a": None, "b": 5}]:
+        table.upsert(spark.createDataFrame(list(changes.items()), SCHEMA))
+    assert dict(rows(table.read())) == {"a": 1, "b": 5, None: 3}
+
+
 def test_a_repeated_batch_is_appended_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "id bigint")
     for batch_id in (0, 1, 1, 2):
@@ -57,6 +65,14 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     assert all(root.removeprefix("file:") in file for file in staged.inputFiles())
 
 
+def test_a_scope_gives_back_only_its_own_scratch_space(spark):
+    kept = stage(spark.range(1), "kept")
+    with scratch_scope():
+        files = stage(spark.range(1), "passing").inputFiles()
+    assert not any(Path(file.removeprefix("file:")).exists() for file in files)
+    assert kept.count() == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
