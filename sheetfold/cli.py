@@ -1,4 +1,4 @@
-"""Command line: ``python -m sheetfold COMMAND ...``. Each command's arguments are its function's."""
+"""Command line: ``python -m sheetfold COMMAND ...``. A command takes its function's parameters."""
 
 import argparse
 import importlib
@@ -25,6 +25,10 @@ from sheetfold.streaming.job import read_feed
 _QUERY_MODULES = (
     "records sheets reports search workbooks incremental streams quality insights learned".split()
 )
+_OPTIONS = {
+    "files": {"type": int, "help": "number of workbooks to write (default: by the report's size)"},
+    "every": {"help": "keep running at an interval such as '5 minutes' (default: catch up, stop)"},
+}
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -38,15 +42,24 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def report(spark: SparkSession, root: str, catalog: str, output: str) -> str:
+def report(
+    spark: SparkSession, root: str, catalog: str, output: str, files: int | None = None
+) -> str:
     """Consolidate a folder tree of workbooks into a sorted XLSX report."""
-    run_folder_report(spark, root, catalog, output)
+    run_folder_report(spark, root, catalog, output, files)
     return Versions(spark, f"{output}/report").current()
 
 
-def search(spark: SparkSession, root: str, catalog: str, requests: str, output: str) -> str:
+def search(
+    spark: SparkSession,
+    root: str,
+    catalog: str,
+    requests: str,
+    output: str,
+    files: int | None = None,
+) -> str:
     """Build that report for only the people named in a request file."""
-    run_folder_search(spark, root, catalog, requests, output)
+    run_folder_search(spark, root, catalog, requests, output, files)
     return Versions(spark, f"{output}/report").current()
 
 
@@ -68,10 +81,12 @@ def ingest(spark: SparkSession, root: str, catalog: str, store: str) -> str:
     return store
 
 
-def export(spark: SparkSession, store: str, catalog: str, output: str) -> str:
+def export(
+    spark: SparkSession, store: str, catalog: str, output: str, files: int | None = None
+) -> str:
     """Write the XLSX report of stored order and person tables."""
     tables = WorkbookStore(spark, store, Catalog.read(spark, catalog))
-    export_report(tables.report(), tables.catalog, output)
+    export_report(tables.report(), tables.catalog, output, files=files)
     return Versions(spark, output).current()
 
 
@@ -136,15 +151,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("sheetfold", description="Consolidate spreadsheets on Spark.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
     for function in _COMMANDS:
-        name, purpose = function.__name__.replace("_", "-"), function.__doc__
-        command = commands.add_parser(name, help=purpose, description=purpose)
+        title, purpose = function.__name__.replace("_", "-"), function.__doc__
+        command = commands.add_parser(title, help=purpose, description=purpose)
         command.set_defaults(run=function)
-        for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            if parameter.default is None:
-                command.add_argument(f"--{parameter.name}")
+        for name in list(inspect.signature(function).parameters)[1:]:
+            if name in _OPTIONS:
+                command.add_argument(f"--{name}", **_OPTIONS[name])
             else:
-                choices = sorted(named_queries()) if parameter.name == "name" else None
-                command.add_argument(parameter.name, metavar=parameter.name.upper(), choices=choices)
+                choices = sorted(named_queries()) if name == "name" else None
+                command.add_argument(name, metavar=name.upper(), choices=choices)
     return parser
 
 

@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from sheetfold.functions.shapes import outline
 from sheetfold.functions.text import has_digit, is_value, strip
 from sheetfold.functions.wide import text_array
-from sheetfold.operators.align import SHEET, header_markers
+from sheetfold.operators.align import SHEET, align_sheets, header_markers
+from sheetfold.operators.clean import normalize_names
 from sheetfold.operators.joins import keyed_join, semi_join
+from sheetfold.operators.merge import BY_PATH
 from sheetfold.operators.ordered import in_sequence
 from sheetfold.plans.audits import filled_cells
+from sheetfold.plans.headers import recover_buried_headers
+from sheetfold.plans.report import build_report
 from sheetfold.schema import FIELDS
 from sheetfold.sources.catalog import Catalog
 from sheetfold.storage.scratch import stage
@@ -200,6 +204,17 @@ def repair_shifted_rows(rows: DataFrame, catalog: Catalog) -> DataFrame:
     return checked.drop("best", "fitting_before")
 
 
+def repaired_report(checked: DataFrame, catalog: Catalog) -> DataFrame:
+    """The report of rows after ``repair_shifted_rows``.
+
+    It leaves out the doubtful rows, and takes in the sheets whose header lies under a title.
+    """
+    rows = checked.where("status != 'doubtful'").select(*_ROW, "headers", "cells")
+    buried = recover_buried_headers(rows, catalog.checked()).drop("header_row_no")
+    cleaned = normalize_names(align_sheets(rows, catalog).unionByName(buried))
+    return build_report(stage(cleaned, "records"), catalog.fields, BY_PATH)
+
+
 def run_repair(rows: DataFrame, catalog: Catalog, output: str) -> DataFrame:
     """Publish the checked rows in one folder per ``status``, which sets the doubtful ones aside."""
     return publish(repair_shifted_rows(rows, catalog), output, partition_by=["status"])

@@ -105,6 +105,23 @@ def propose_markers(rows: DataFrame, catalog: Catalog, held_out_from: datetime)
     )
 
 
+def suggest_aliases(proposals: DataFrame) -> DataFrame:
+    """Per unknown header, the marker that its columns most look like, as a candidate alias.
+
+    ``support`` is the confidence given to that marker, averaged over all the header's columns.
+    """
+    votes = (
+        proposals.where("split = 'unknown' AND header_text IS NOT NULL")
+        .groupBy("header_text", "predicted_marker")
+        .agg(F.count("*").alias("columns"), F.sum("confidence").alias("weight"))
+    )
+    return votes.groupBy("header_text").agg(
+        F.max(F.struct("weight", "predicted_marker"))["predicted_marker"].alias("marker"),
+        F.sum("columns").alias("column_count"),
+        (F.max("weight") / F.sum("columns")).alias("support"),
+    )
+
+
 def held_out_accuracy(proposals: DataFrame) -> DataFrame:
     """One row with the share of held-out columns whose marker was predicted."""
     return proposals.where("split = 'test'").selectExpr(

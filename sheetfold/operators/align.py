@@ -130,8 +130,8 @@ class Source:
 
     def records(self, keep: Sequence[str]) -> DataFrame:
         """The renamed columns that are in ``keep``, with the row order as ``entry_id``."""
-        renames = {**self.renames, self.row_order: "entry_id"}
-        return rename_columns(self.table, renames, ["entry_id", *keep])
+        ordered = self.table.withColumn("entry_id", F.col(quoted(self.row_order)))
+        return rename_columns(ordered, self.renames, ["entry_id", *keep])
 
 
 def union_sources(

@@ -70,7 +70,7 @@ def person_rows(records: DataFrame) -> DataFrame:
 
 
 def require_complete_keys(orders: DataFrame) -> DataFrame:
-    """Keep rows with an order ID and both names. Apply it after merging, never before."""
+    """Keep rows with an order ID and both names. A report asks this of merged orders only."""
     return order_rows(orders).where(has_full_name())
 
 

@@ -44,24 +44,33 @@ def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
     return part * share.denominator >= whole * share.numerator
 
 
-def _overlapping_originals(members: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
-    """Pairs ``a < b`` of distinct sets that reach the share, with ``shared`` and ``union``."""
-    sizes = sets.where("set_id = original").select("set_id", "size")
-    members = keyed_join(members, sizes, ["set_id"])
+def _candidates(members: DataFrame, share: Fraction) -> DataFrame:
+    """The pairs ``a < b`` that could reach the share, with the sum of their ``sizes``.
+
+    An element's ``place`` counts from the common end of its set. Two sets can share no more
+    elements than the lower place of the rarest one they share. That bound is tested once per
+    element, size and place, so many sets that merely have a template in common are never paired.
+    """
     holders = members.groupBy("element").agg(F.count("*").alias("holders")).where("holders > 1")
-    # Counting from the common end lets the elements that only one set holds be left out.
     shared = keyed_join(members, holders, ["element"]).withColumn("rarity", -F.col("holders"))
-    shared = in_sequence(shared, ["set_id"], ["rarity", "element"], "place")
-    prefixes = shared.where(_reaches(F.col("place"), F.col("size"), share))
-
-    candidates = (
-        prefixes.selectExpr("element", "set_id AS a", "size AS a_size")
-        .join(prefixes.selectExpr("element", "set_id AS b", "size AS b_size"), "element")
-        .where("a < b")
-        .where(_reaches(F.least("a_size", "b_size"), F.greatest("a_size", "b_size"), share))
-        .selectExpr("a", "b", "a_size + b_size AS sizes")
-        .distinct()
+    placed = in_sequence(shared, ["set_id"], ["rarity", "element"], "place")
+    prefixes = stage(placed.where(_reaches(F.col("place"), F.col("size"), share)), "prefixes")
+    a, b = (
+        prefixes.selectExpr("element", f"size AS {x}_size", f"place AS {x}_place", f"set_id AS {x}")
+        for x in "ab"
     )
+    most = F.least("a_place", "b_place")
+    slots = a.drop("a").distinct().join(b.drop("b").distinct(), "element")
+    viable = slots.where(_reaches(most, F.col("a_size") + F.col("b_size") - most, share))
+    for side in (a, b):
+        viable = keyed_join(viable, side, side.columns[:-1])
+    return viable.where("a < b").selectExpr("a", "b", "a_size + b_size AS sizes").distinct()
+
+
+def _overlapping_originals(members: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
+    """Pairs ``a < b`` of distinct sets that reach the share, with ``shared`` and ``union``."""
+    sizes = sets.where("set_id = original").select("set_id", "size")
+    candidates = _candidates(keyed_join(members, sizes, ["set_id"]), share)
     offered = keyed_join(candidates, members.selectExpr("set_id AS a", "element"), ["a"])
     common = offered.join(members.selectExpr("set_id AS b", "element"), ["b", "element"])
     pairs = common.groupBy("a", "b", "sizes").agg(F.count("*").alias("shared"))

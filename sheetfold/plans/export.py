@@ -11,15 +11,19 @@ from sheetfold.storage.xlsx import export_index, export_workbooks
 
 
 def export_report(
-    report: DataFrame, catalog: Catalog, path: str, group_by: str | None = None
+    report: DataFrame,
+    catalog: Catalog,
+    path: str,
+    group_by: str | None = None,
+    files: int | None = None,
 ) -> None:
     """Write a report as sorted workbooks with the catalog's columns under their canonical names."""
     columns = pad_missing_columns(report, catalog.fields).select(*catalog.fields)
-    export_workbooks(columns, catalog.headers, REPORT_ORDER, path, group_by)
+    export_workbooks(columns, catalog.headers, REPORT_ORDER, path, group_by, files)
 
 
 def run_location_export(report: DataFrame, catalog: Catalog, output: str) -> DataFrame:
-    """Export ``workbooks`` in one folder per exact location, and publish the list of ``folders``."""
+    """Export ``workbooks`` in one folder per exact location, and publish the ``folders`` list."""
     export_report(report, catalog, f"{output}/workbooks", group_by="test_location")
     folders = (
         export_index(report.sparkSession, f"{output}/workbooks")

@@ -49,18 +49,26 @@ def _folder_records(spark: SparkSession, root: str, catalog: Catalog, output: st
     return clean_records(staged, catalog.fields)
 
 
-def run_folder_report(spark: SparkSession, root: str, catalog_file: str, output: str) -> None:
+def run_folder_report(
+    spark: SparkSession, root: str, catalog_file: str, output: str, files: int | None = None
+) -> None:
     """Consolidate all workbooks under ``root`` into the sorted XLSX export ``output/report``.
 
     Workbooks that cannot be read do not stop the run and are listed in ``output/unreadable``.
+    With ``files=1``, a report that fits on one sheet is a single workbook.
     """
     catalog = Catalog.read(spark, catalog_file).checked()
     report = build_report(_folder_records(spark, root, catalog, output), catalog.fields, BY_PATH)
-    export_report(report, catalog, f"{output}/report")
+    export_report(report, catalog, f"{output}/report", files=files)
 
 
 def run_folder_search(
-    spark: SparkSession, root: str, catalog_file: str, request_file: str, output: str
+    spark: SparkSession,
+    root: str,
+    catalog_file: str,
+    request_file: str,
+    output: str,
+    files: int | None = None,
 ) -> None:
     """As ``run_folder_report``, from only the rows that carry a name of the request file.
 
@@ -71,7 +79,7 @@ def run_folder_search(
     publish(malformed_requests(requests), f"{output}/malformed_requests")
     cleaned = _folder_records(spark, root, catalog, output)
     report = search_report(cleaned, requests, catalog.fields, BY_PATH)
-    export_report(report, catalog, f"{output}/report")
+    export_report(report, catalog, f"{output}/report", files=files)
 
 
 def run_scan(files: DataFrame, output: str) -> DataFrame:
@@ -111,7 +119,7 @@ def validate_workbooks(decoded: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def run_validation(files: DataFrame, catalog: Catalog, output: str) -> DataFrame:
-    """Publish the check of all ``sheets``, and the files and sheets a run would have ``skipped``."""
+    """Publish the check of all ``sheets``, and those that a run would have ``skipped``."""
     sheets = publish(validate_workbooks(decode_workbooks(files), catalog), f"{output}/sheets")
     publish(sheets.where("status != 'accepted'"), f"{output}/skipped")
     return sheets

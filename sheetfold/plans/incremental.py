@@ -8,12 +8,11 @@ Both keep orders and people as two partitions of one table, so one commit covers
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetfold.functions.dates import utc_day
 from sheetfold.functions.wide import count_where, each, each_named, packed, rewrite
 from sheetfold.operators.clean import (
     ORDER,
@@ -144,7 +143,8 @@ class Ledger(_MergedTables):
 
         ``effect`` is 'deleted' (only the key is left in the result), 'changed' or 'unchanged'.
         """
-        faulty = utc_day("received_at") == day
+        start, end = (datetime.combine(day, edge, UTC) for edge in (time.min, time.max))
+        faulty = F.col("received_at").between(start, end)
         withdrawn = stage(self._rows.read().where(faulty), "withdrawn")
         keys = withdrawn.select(*RECORD_KEY)
         before = self._merged.lookup(keys)

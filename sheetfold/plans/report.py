@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.functions.dates import parse_date
+from sheetfold.functions.text import fold_order_id
 from sheetfold.functions.wide import count_where, literal, packed, quoted, text_array
 from sheetfold.operators.align import Source, align_sheets, project_report_columns, union_sources
 from sheetfold.operators.clean import (
@@ -90,13 +91,13 @@ def sheets_report(rows: DataFrame, catalog: Catalog) -> DataFrame:
 def run_sheets_report(rows: DataFrame, catalog: Catalog, output: str) -> DataFrame | None:
     """Publish the sorted report of raw sheet rows as ``report``, under the canonical names.
 
-    An unusable catalog gives no report: its problems are logged and published as
-    ``catalog_problems`` instead.
+    The catalog's problems, if any, are published as ``catalog_problems`` and give no report.
     """
+    problems = F.explode(text_array(catalog.problems)).alias("problem")
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    publish(one_row.select(problems), f"{output}/catalog_problems")
     if catalog.problems:
         logger.error("the catalog cannot define a report: %s", "; ".join(catalog.problems))
-        problems = F.explode(text_array(catalog.problems)).alias("problem")
-        publish(rows.sparkSession.range(1).select(problems), f"{output}/catalog_problems")
         return None
     report = sort_report(sheets_report(rows, catalog))
     return publish(project_report_columns(report, catalog), f"{output}/report")
@@ -137,6 +138,17 @@ def latest_value_report(cleaned: DataFrame) -> DataFrame:
     return latest.select(*FIELDS, corrected.alias("corrected_fields"))
 
 
+def folded_id_report(cleaned: DataFrame) -> DataFrame:
+    """The report in which IDs that differ only in padding, case or leading zeros are one order.
+
+    It gains the results that a lab filed under a mistyped ID. An order shows the spelling of its
+    earliest sheet.
+    """
+    folded = F.coalesce(fold_order_id(F.col(ORDER_ID)), ORDER_ID)
+    orders = consolidate(order_rows(cleaned).withColumn("folded_id", folded), ["folded_id"])
+    return enrich_orders(require_complete_keys(orders).select(*FIELDS), consolidate_people(cleaned))
+
+
 def birth_date_report(cleaned: DataFrame) -> DataFrame:
     """The report in which a person is a name and a birth day, which keeps namesakes apart.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions.text import fold_text, full_name
 from sheetfold.functions.wide import count_where
-from sheetfold.operators.clean import clean_records, order_rows
+from sheetfold.operators.clean import clean_records, has_full_name, require_complete_keys
 from sheetfold.operators.joins import anti_join, keyed_join, semi_join
 from sheetfold.operators.merge import (
     BY_SHEET,
@@ -33,7 +33,7 @@ from sheetfold.storage.versions import publish
 
 def filter_by_names(records: DataFrame, requests: DataFrame) -> DataFrame:
     """The rows whose own name is requested. Repeated requests add no rows."""
-    return semi_join(records, valid_requests(requests), NAME)
+    return semi_join(records.where(has_full_name()), valid_requests(requests), NAME)
 
 
 def search_report(
@@ -69,7 +69,8 @@ def search_per_list(cleaned: DataFrame, requests: DataFrame) -> DataFrame:
     the same for every list that names them, and is merged once.
     """
     wanted = valid_requests(requests).select("list_id", *NAME).distinct()
-    orders = consolidate(keyed_join(order_rows(cleaned), wanted, NAME), ["list_id", ORDER_ID])
+    fragments = keyed_join(require_complete_keys(cleaned), wanted, NAME)
+    orders = consolidate(fragments, ["list_id", ORDER_ID])
     return enrich_orders(orders, consolidate_people(filter_by_names(cleaned, requests)))
 
 

@@ -80,16 +80,14 @@ def orders_awaiting_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     return analysis.orders_awaiting_results(Dataset(spark, sf_dir).records())
 
 
-_FOLDED_ID = f"""nullif(ltrim(translate({sql.stripped("order_id")},
-    'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '0'), '') AS folded_id"""
 ORDERS_AWAITING_RESULTS_SQL = f"""{sql.WITH_REPORT},
-    orphans AS (SELECT {_FOLDED_ID}, min(order_id) AS likely_order_id,
+    orphans AS (SELECT {sql.FOLDED_ID} AS folded_id, min(order_id) AS likely_order_id,
             arg_min(test_result, order_id) AS likely_result
         FROM merged_orders WHERE test_result IS NOT NULL AND NOT ({sql.NAMED}) GROUP BY ALL)
     SELECT order_id, first_name, last_name, test_location, first_seen_at,
         ((SELECT {sql.utc_day("max(received_at)")} FROM intake_records)
             - {sql.utc_day("first_seen_at")})::INT AS days_waiting, likely_order_id, likely_result
-    FROM (SELECT *, {_FOLDED_ID} FROM report WHERE test_result IS NULL)
+    FROM (SELECT *, {sql.FOLDED_ID} AS folded_id FROM report WHERE test_result IS NULL)
     NATURAL JOIN (SELECT order_id, min(received_at) AS first_seen_at FROM cleaned GROUP BY ALL)
     LEFT JOIN orphans USING (folded_id)"""
 

@@ -4,8 +4,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetfold.learning.dislocation import rank_dislocated_rows, run_repair
-from sheetfold.learning.headers import run_header_mapping
+from sheetfold.learning.dislocation import rank_dislocated_rows, repaired_report, run_repair
+from sheetfold.learning.headers import run_header_mapping, suggest_aliases
 from sheetfold.learning.matching import CAUTIOUS_MATCHER, Matcher, run_pair_scoring
 from sheetfold.learning.people import report_by_learned_people
 from sheetfold.queries.dataset import Dataset
@@ -23,6 +23,11 @@ def learned_header_mapping(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_header_mapping(rows, data.catalog(), SHEETS_HELD_OUT_FROM, output)
 
 
+def suggested_aliases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every header that the standard catalog lacks, the marker that its cells suggest."""
+    return suggest_aliases(learned_header_mapping(spark, sf_dir))
+
+
 def learned_person_matching(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every queued pair of entries, the probability that they are one person."""
     pairs = Dataset(spark, sf_dir).table("reviewed_pairs")
@@ -45,3 +50,8 @@ def repair_shifted_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every raw sheet row as intact, repaired by moving slid cells back, or doubtful."""
     data = Dataset(spark, sf_dir)
     return run_repair(data.table("sheet_rows"), data.catalog(), scratch_path(spark, "repair"))
+
+
+def repaired_sheets_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The report of the raw sheets once slid cells are moved back and buried headers are found."""
+    return repaired_report(repair_shifted_rows(spark, sf_dir), Dataset(spark, sf_dir).catalog())

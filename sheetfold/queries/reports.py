@@ -81,6 +81,16 @@ REPORT_BY_NAME_AND_BIRTH_DATE_SQL = f"""{WITH_REPORT},
             = coalesce(p.born::VARCHAR, '?')"""
 
 
+def report_by_folded_order_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The report with the fragments under mistyped spellings of an order's ID merged into it."""
+    return report.folded_id_report(Dataset(spark, sf_dir).cleaned())
+
+
+REPORT_BY_FOLDED_ORDER_ID_SQL = f"""{WITH_REPORT},
+    folded AS {sql.merged("cleaned", key=f"coalesce('#' || {sql.FOLDED_ID}, {sql.MERGE_KEY})")}
+    SELECT * FROM {sql.reported("folded")}"""
+
+
 def write_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report, exported as sorted workbooks and read back from them."""
     data, output = Dataset(spark, sf_dir), scratch_path(spark, "export")

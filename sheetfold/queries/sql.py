@@ -127,6 +127,9 @@ def aligned(source: str) -> str:
 
 ALL_FIELDS = listed()
 
+FOLDED_ID = f"""nullif(ltrim(translate({stripped("order_id")},
+    'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '0'), '')"""
+
 WITH_REPORT = f"""WITH RECURSIVE cleaned AS {cleaned("intake_records")},
     counted AS {counted("cleaned")},
     merged AS {merged("cleaned")},

@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sparse records compress some twentyfold, so a byte stands for much more work than usual.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "200k",
     # By default Spark starts a task for every folder of a table that has one per request list.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # HotSpot never compiles a method above 8,000 bytes, which a 41-column stage can exceed.
@@ -28,6 +32,7 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     """Start a tuned session. Without ``master``, the one given to ``spark-submit`` applies."""
     defaults = {
         "spark.ui.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.session.timeZone": "UTC",
         # One run generates more classes than the default of 100, and most of them recur.
         "spark.sql.codegen.cache.maxEntries": "2000",

@@ -88,7 +88,7 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
 
     total_bytes = listing.agg(F.sum("size_bytes")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
-    paths = listing.drop("size_bytes").repartition(tasks, "file_path")
+    paths = listing.drop("size_bytes").repartition(tasks)
     return paths.mapInArrow(fetch, f"{paths.schema.toDDL()}, file_bytes binary")
 
 
@@ -109,9 +109,10 @@ def watch_folder(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Deal a table of files out to all cores if its scan has too few partitions to use them."""
+    """Deal a small table of files out to all cores. A large one is left as it is scanned."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_path") if files.rdd.getNumPartitions() < cores else files
+    is_small = files.rdd.getNumPartitions() < 2 * cores
+    return files.repartition(cores, "file_path") if is_small else files
 
 
 def write_files(files: DataFrame, root: str) -> None:

@@ -6,9 +6,10 @@ import re
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 
 _SHEET_WIDTH = 16_384
+_CHUNK_BYTES = 1 << 14
 
 # Built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -65,7 +66,7 @@ class Workbook:
         properties = book.find("{*}workbookPr")
         self._from_1904 = properties is not None and properties.get("date1904") in ("1", "true")
         self._date_styles = self._read_date_styles(parts["styles"]) if "styles" in parts else set()
-        items = self._elements(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
+        items = self._children(parts["sharedStrings"], "*") if "sharedStrings" in parts else ()
         self._shared = [_joined_text(item) for item in items]
 
     def sheets(self) -> Iterator[tuple[str, Iterator[Row]]]:
@@ -88,14 +89,20 @@ class Workbook:
             for link in fromstring(self._archive.read(listing))
         }
 
-    def _elements(self, part: str, tag: str) -> Iterator[Element]:
-        """Stream a part's elements of one kind, without keeping their content in memory."""
-        suffix = "}" + tag
+    def _children(self, part: str, parent: str) -> Iterator[Element]:
+        """Stream the children of one element of a part, holding only a chunk of it in memory."""
+        builder = TreeBuilder()
+        document = builder.start("document", {})
+        parser = XMLParser(target=builder)
         with self._archive.open(part) as stream:
-            for _, element in iterparse(stream):
-                if element.tag.endswith(suffix):
-                    yield element
-                    element.clear()
+            while chunk := stream.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                for element in document.findall(parent):
+                    # The last child may still be open.
+                    yield from element[:-1]
+                    del element[:-1]
+        parser.close()
+        yield from document.findall(f"{parent}/*")
 
     def _read_date_styles(self, part: str) -> set[str]:
         styles = fromstring(self._archive.read(part))
@@ -109,7 +116,7 @@ class Workbook:
     def _rows(self, part: str) -> Iterator[Row]:
         """The rows that have a value, with cells by position and without trailing nulls."""
         row_no = 0
-        for row in self._elements(part, "row"):
+        for row in self._children(part, "*/{*}sheetData"):
             namespace = row.tag.removesuffix("row")
             row_no = int(row.get("r", row_no + 1))
             values, column = {}, -1
@@ -124,7 +131,8 @@ class Workbook:
     def _cell_text(self, cell: Element, namespace: str) -> str | None:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
-            return "".join(map(_joined_text, cell.findall(namespace + "is")))
+            item = cell.find(namespace + "is")
+            return None if item is None else _joined_text(item)
         stored = cell.findtext(namespace + "v")
         if not stored or kind == "e":
             return None

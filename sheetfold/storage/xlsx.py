@@ -73,7 +73,7 @@ _FIXED_PARTS = {
 }
 
 # Characters that XML cannot hold, and underscores that would be read as the escape for one.
-_NEEDS_ESCAPE = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
+_NEEDS_ESCAPE = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff_](?<!_(?!x[0-9A-Fa-f]{4}))")
 _XML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 _CELL_START, _CELL_END = '<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
 
@@ -152,6 +152,7 @@ def export_workbooks(
     order: Sequence[str],
     path: str,
     group_by: str | None = None,
+    files: int | None = None,
     max_rows: int = MAX_DATA_ROWS,
 ) -> None:
     """Make a table of text columns the current export at ``path``, replacing the one before.
@@ -159,10 +160,14 @@ def export_workbooks(
     Rows are sorted by ``order``, whose last column is their key, within and across files. With
     ``group_by``, each value of that column gets its own folder; a large group is still written
     by many tasks. Without it, an empty table gives one workbook that holds only the header.
+
+    Spark chooses the number of files unless ``files`` does. A full sheet always starts a new one.
     """
     spark, header = table.sparkSession, _header_xml(headers)
     group = F.col(group_by) if group_by else F.lit(None).cast("string")
-    rows = table.orderBy(*filter(None, [group_by]), *order).select(
+    keys = [group_by, *order] if group_by else order
+    ranges = table.repartitionByRange(files, *keys) if files else table.repartitionByRange(*keys)
+    rows = ranges.sortWithinPartitions(*keys).select(
         (_folder_name(group) if group_by else F.lit("")).alias("folder_name"),
         group.alias("group_value"),
         F.col(order[-1]).alias("key"),

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sheetfold.functions.dates import utc_day
 from sheetfold.operators.clean import has_full_name, has_key, normalize_names, null_tokens
@@ -9,6 +10,8 @@ from sheetfold.schema import ORDER_ID
 from sheetfold.storage.tables import KeyedTable
 from sheetfold.streaming.job import StreamJob
 
+_STATE_PARTITIONS = 4
+
 
 def _counted_rows() -> dict[str, Column]:
     is_order, kept = F.isnotnull(ORDER_ID), F.col("kept")
@@ -35,6 +38,16 @@ class IntakeCounts(StreamJob):
         schema = ", ".join(["received_on date", *[f"{name} bigint" for name in _counted_rows()]])
         self.days = KeyedTable(spark, f"{path}/days", ["received_on"], schema)
 
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A stream commits one state store per shuffle partition of the session it started in.
+        settings, key = streams[0].sparkSession.conf, "spark.sql.shuffle.partitions"
+        usual = settings.get(key)
+        settings.set(key, _STATE_PARTITIONS)
+        try:
+            return super().start(*streams, every=every)
+        finally:
+            settings.set(key, usual)
+
     def prepare(self, records: DataFrame) -> DataFrame:
         rows = normalize_names(null_tokens(records).withColumn("kept", has_key()))
         counts = [F.count_if(counted).alias(name) for name, counted in _counted_rows().items()]

@@ -50,6 +50,8 @@ def edit_distance(one: str, other: str) -> int:
     """The number of code points to insert, delete or substitute, with 2 standing for "more"."""
     if one == other:
         return 0
+    if abs(len(one) - len(other)) > 1:
+        return 2
     same = len(commonprefix([one, other]))
     one, other = one[same:], other[same:]
     return 1 if one[1:] in (other, other[1:]) or one == other[1:] else 2

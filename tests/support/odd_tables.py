@@ -16,7 +16,7 @@ from tests.support.workbooks import archive, raw_workbook, workbook
 
 NBSP, WIDE_SPACE = "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}"
 ORDER_IDS = [f"T{n}" for n in range(70)] + ["t1", "T2 ", "007", "7", "00", " ", "-", "N/A", "--"]
-FIRST_NAMES = ["ada", " ADA\t", "Adda", "bo", f"{NBSP}Cy", "mary ann", "Mary", "stone", "éLO", "Elo"]
+FIRST_NAMES = f"ada| ADA\t|Adda|bo|{NBSP}Cy|mary ann|Mary|stone|éLO|Elo".split("|")
 LAST_NAMES = ["Stone", f"STONE{WIDE_SPACE}", "stne", "ann frost", "Frost", "ada", " NA", "Жук"]
 NO_NAMES = [None, None, " ", "NA", ""]
 DATES = [
@@ -73,7 +73,7 @@ COLUMNS = {
 
 def table(name: str, rows: list[tuple]) -> pa.Table:
     """Rows as an Arrow table with the columns of the named table."""
-    schema = pa.schema({column: _TYPES.get(column, pa.string()) for column in COLUMNS[name].split()})
+    schema = pa.schema({field: _TYPES.get(field, pa.string()) for field in COLUMNS[name].split()})
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 

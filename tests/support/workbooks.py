@@ -89,7 +89,8 @@ def _sheets(content: bytes):
         if kind == "s":
             return shared[int(stored)]
         if kind or not stored:
-            return {"inlineStr": _texts(cell, "t"), "str": stored, "b": str(stored == "1")}.get(kind)
+            texts = {"inlineStr": _texts(cell, "t"), "str": stored, "b": str(stored == "1")}
+            return texts.get(kind)
         if style and styles[int(style)].getAttribute("numFmtId") in date_formats:
             return f"{epoch + timedelta(days=float(stored), seconds=0.5):%Y-%m-%d %H:%M:%S}"
         return str(float(stored)).removesuffix(".0")

@@ -23,8 +23,8 @@ def raw_rows(spark, *sheets):
 
 def test_a_catalog_file_keeps_its_line_order_and_gives_aliases_to_the_later_line(spark, tmp_path):
     path = tmp_path / "my [1] catalog.txt"
-    lines = "last-name: Last, Name\r\n\r\nfirst-name:First ,Name\t\r\ntube-number: ID\r\nins-ID: Ins"
-    path.write_bytes(lines.encode("utf-8-sig"))
+    lines = ["last-name: Last,Name", "", "first-name:First ,Name\t", "tube-number:ID", "ins-ID:Ins"]
+    path.write_bytes("\r\n".join(lines).encode("utf-8-sig"))
     catalog = Catalog.read(spark, str(path)).checked()
     assert catalog.fields == ["last_name", "first_name", "order_id", "ins_id"]
     assert catalog.headers == ["Last", "First", "ID", "Ins"]

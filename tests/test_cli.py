@@ -17,7 +17,7 @@ ADA, BO = ["007", "Negative", "Ada", "Stone", "1990-01-02"], ["T2", None, "Bo",
 def site(tmp_path):
     # The people and the lock file are made up.
     (tmp_path / "in/_lab").mkdir(parents=True)
-    orders = [["Order ID", "First Name", "Last Name"], ["T2", "BO", "reed"], ["007", "ada", "stone"]]
+    orders = [["Tube", "First Name", "Last Name"], ["T2", "BO", "reed"], ["007", "ada", "stone"]]
     roster = [["Last Name", "First Name", "Born"], ["Stone", "Ada", "1990-01-02"]]
     files = {
         "in/front.xlsx": workbook(orders, roster, [["City", "Total"], ["North", "2"]]),

@@ -35,6 +35,13 @@ def test_files_are_full_sheets_in_row_order(spark, tmp_path):
     assert [cells for _, sheet in sheets for cells in list(sheet.values())[1:]] == listed
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_single_workbook_can_be_asked_for(spark, tmp_path):
+    table = spark.createDataFrame([(str(number), "x") for number in range(100)], SCHEMA)
+    export_workbooks(table, HEADERS, ["id"], str(tmp_path), files=1)
+    assert [len(sheet) for _, sheet in sheets_in(current(spark, tmp_path))] == [101]
+
+
 def test_any_text_reads_back_unchanged(spark, tmp_path):
     notes = [chr(code) + "x0041_" for code in [*range(0xA1), 0x2028, 0xFFFE, 0xFFFF, 0x1F642]]
     notes += [None, " padded\t", "a\r\nb", "_x005F_", "_x0041\x01", "]]>&amp;", "w" * 32_000]

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from sheetfold.learning import dislocation, headers, matching
 from sheetfold.learning.people import report_by_learned_people
+from sheetfold.plans.headers import unknown_headers
 from sheetfold.queries import learned, sql
 from sheetfold.queries.dataset import Dataset
-from sheetfold.sources.catalog import Catalog
+from sheetfold.sources.catalog import KEY_MARKERS, Catalog
 from sheetfold.storage.versions import read_published
 from tests.support.compare import assert_same, bag, rows, run_sql
 from tests.support.odd_tables import table
@@ -35,6 +36,11 @@ def test_header_mapping_is_accurate_on_later_sheets(spark, data, medium_tables,
         WHERE cells[column_no] NOT IN ({sql.TOKENS})"""
     assert_same(proposals.select(*headers.COLUMN), run_sql(medium_tables, filled_columns))
 
+    by_cells = dict(rows(headers.suggest_aliases(proposals).select("header_text", "marker")))
+    misspelt = unknown_headers(sheets, data.catalog()).dropna().collect()
+    agreeing = [row for row in misspelt if by_cells.get(row.header_text) == row.suggested_marker]
+    assert len(agreeing) > 0.7 * len(misspelt) > 5
+
 
 def test_header_mapping_predicts_nothing_without_training_columns(spark, odd_tables):
     data = Dataset(spark, odd_tables)
@@ -51,7 +57,7 @@ def test_pair_scores_are_accurate_and_ignore_sides_and_held_out_labels(spark, da
     flipped = F.col("same_person") == (F.col("queued_at") < cutoff)
     changes = {"record_a": F.col("record_b"), "record_b": F.col("record_a"), "same_person": flipped}
     again = matching.score_pairs(pairs.withColumns(changes), cutoff)
-    assert bag(again.select("pair_id", "match_score")) == bag(scores.select("pair_id", "match_score"))
+    assert bag(again.drop("same_person")) == bag(scores.drop("same_person"))
 
 
 def test_pairs_get_no_score_from_a_single_label(data):
@@ -69,7 +75,7 @@ def test_unknown_values_never_agree(spark):
 
 def test_learned_people_split_namesakes_and_join_misspellings(spark, data):
     # The people are made up.
-    elder, younger, other = ({"date_of_birth": f"{y}"} for y in ("1/2/1960", "7/8/2011", "5/6/1984"))
+    elder, younger, other = ({"date_of_birth": day} for day in ("1/2/1960", "7/8/2011", "5/6/1984"))
     cleaned = records(
         spark,
         record(1, 1, None, ("Ada", "Stone"), **elder, phone="555-010-0001", city="Elder"),
@@ -139,6 +145,20 @@ def test_slid_cells_move_back_and_swapped_ones_stay_doubtful(spark):
     assert rows(found.orderBy("row_no").select("cells", "status")) == expected
 
 
+def test_the_repaired_report_skips_doubtful_rows_and_reads_buried_sheets(spark):
+    header = ["ID", "First", "Last"]
+    listed = [
+        ("a.xlsx", 0, "repaired", 2, march(1), header, ["T1", "ada", "stone"]),
+        ("a.xlsx", 0, "doubtful", 3, march(1), header, ["T2", "555-010-0001", "reed"]),
+        ("b.xlsx", 0, "intact", 2, march(1), ["A title"], header),
+        ("b.xlsx", 0, "intact", 3, march(1), ["A title"], ["T2", "bo", "reed"]),
+    ]
+    checked = spark.createDataFrame(table("sheet_rows", listed))
+    checked = checked.withColumnRenamed("sheet_name", "status")
+    report = dislocation.repaired_report(checked, Catalog(zip(KEY_MARKERS, zip(header))))
+    assert sorted(rows(report)) == [("T1", "Ada", "Stone"), ("T2", "Bo", "Reed")]
+
+
 def test_repairs_lose_no_row_and_no_value(spark, medium_tables):
     def values(frame):
         kept = f"sort_array(filter(cells, cell -> cell NOT IN ({sql.TOKENS})))"

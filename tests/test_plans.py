@@ -1,13 +1,16 @@
 """The physical plans keep the properties that large inputs depend on."""
 
 import re
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from sheetfold.cli import named_queries
 from sheetfold.operators.merge import enrich_orders
+from sheetfold.operators.similar_sets import digest, similar_sets
 from sheetfold.schema import NAME
+from sheetfold.session import SETTINGS, tune
 
 
 def plan_of(frame, capsys, mode="formatted"):
@@ -46,6 +49,22 @@ def test_columns_are_pruned_through_the_merge(spark, small_tables, capsys):
     assert scans and all(scan.count(":") == 8 for scan in scans)
 
 
+def test_sets_that_only_share_a_template_are_not_paired_up(spark):
+    # Pairing these sets would mean five billion comparisons.
+    own = F.col("id").cast("string")
+    elements = F.explode(F.array(own, *map(F.lit, "wxyz"))).alias("element")
+    members = spark.range(100_000).select(F.col("id").alias("set_id"), elements)
+    members = members.withColumn("element", digest(F.col("element")))
+    assert similar_sets(members, Fraction(4, 5), 3).isEmpty()
+
+
+def test_tuning_leaves_explicit_settings_alone(spark):
+    first, second = list(SETTINGS)[-2:]
+    session = spark.newSession()
+    session.conf.set(first, "7")
+    assert [tune(session).conf.get(key) for key in (first, second)] == ["7", SETTINGS[second]]
+
+
 def test_a_placeholder_name_is_split_over_tasks(spark, configure, many_partitions, capsys):
     configure(
         {

@@ -1,6 +1,7 @@
 """Every query that SQL can state, against its statement."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -21,9 +22,27 @@ def check(spark, name, folder):
     return expected
 
 
+def check_together(request, spark, folder):
+    """Check the queries of all selected tests that use a fixture. One alone leaves cores idle."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, name, folder) for name in names}
+
+
+@pytest.fixture(scope="module")
+def odd_checks(request, spark, odd_tables):
+    return check_together(request, spark, odd_tables)
+
+
+@pytest.fixture(scope="module")
+def empty_checks(request, spark, empty_tables):
+    return check_together(request, spark, empty_tables)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_tables, name):
-    assert len(check(spark, name, odd_tables)) > 0
+def test_on_odd_rows(odd_checks, name):
+    assert len(odd_checks[name].result()) > 0
 
 
 @pytest.mark.parametrize(
@@ -41,5 +60,5 @@ def test_on_realistic_rows_in_many_partitions(spark, small_tables, many_partitio
     streaming_ingest streaming_request_lookup streaming_result_matching write_report
     """.split(),
 )
-def test_on_empty_tables(spark, empty_tables, name):
-    check(spark, name, empty_tables)
+def test_on_empty_tables(empty_checks, name):
+    empty_checks[name].result()

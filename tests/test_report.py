@@ -9,6 +9,7 @@ from sheetfold.functions.text import MISSING_TOKENS
 from sheetfold.operators.align import Source
 from sheetfold.operators.clean import clean_records
 from sheetfold.plans import report, search
+from sheetfold.queries.dataset import Dataset
 from sheetfold.queries.reports import project_report_columns
 from sheetfold.schema import FIELDS, KEY_FIELDS, NAME
 from sheetfold.storage.versions import Versions, read_published
@@ -98,6 +99,15 @@ def test_the_written_report_equals_a_sequential_fold(spark, many_partitions, tmp
     assert rows(in_file_order) == fold_sheet_by_sheet(raw_rows)
 
 
+def test_each_request_list_has_its_own_sorted_folder(spark, odd_tables, tmp_path):
+    data = Dataset(spark, odd_tables)
+    reports = search.run_search_per_list(data.records(), data.requests(), str(tmp_path))
+    alone = spark.read.parquet(f"{Versions(spark, str(tmp_path)).current()}/list_id=1")
+    expected = rows(report.sort_report(reports.where("list_id = 1")).select(*FIELDS))
+    assert len(expected) > 5
+    assert rows(alone.orderBy("_metadata.file_name", "_metadata.row_index")) == expected
+
+
 def test_sending_all_sheets_again_changes_nothing(example):
     twice = example.union(example.withColumn("sheet_seq", 100 - F.col("sheet_seq")))
     once, again = (report.build_report(clean_records(sent), SHOWN) for sent in (example, twice))
