@@ -19,6 +19,8 @@ def keyed_join(
     Spark reuses its partitioning and sends every row of a placeholder name to one task. Joining
     on a hash of the keys as well gives both sides a shuffle of their own, and lets the join's
     sorts compare a number before they compare text.
+
+    Skew is measured in compressed bytes, where equal rows hardly count. Group those beforehand.
     """
     digest = f"xxhash64({', '.join(map(quoted, keys))})"
     twins = {key: f"_right_key_{position}" for position, key in enumerate(keys)}

@@ -27,13 +27,17 @@ TYPED_DATES = {
 PERCENTILES = (50, 90, 99)
 
 
+def outcome(result: Column) -> Column:
+    """A typed result as one of ``OUTCOMES``, as 'other', or as null if there is none."""
+    plain = F.lower(strip(result))
+    return F.when(plain.isin(*OUTCOMES), plain).when(result.isNotNull(), "other")
+
+
 def typed_report(report: DataFrame) -> DataFrame:
-    """The report's dates as dates and its result as one of ``OUTCOMES`` or 'other'.
+    """The report's dates as dates and its result as an ``outcome``.
 
     A bad value never drops a row: it gives null and is counted in ``unreadable_dates``.
     """
-    result = F.lower(strip(F.col("test_result")))
-    outcome = F.when(result.isin(*OUTCOMES), result).when(F.isnotnull("test_result"), "other")
     dates = {typed: parse_date(F.col(text)) for typed, text in TYPED_DATES.items()}
     present = "{c} IS NOT NULL"
     unreadable = count_where(present, TYPED_DATES.values()) - count_where(present, TYPED_DATES)
@@ -41,7 +45,7 @@ def typed_report(report: DataFrame) -> DataFrame:
         *KEY_FIELDS,
         "test_location",
         *dates,
-        outcome.alias("outcome"),
+        outcome(F.col("test_result")).alias("outcome"),
         unreadable.alias("unreadable_dates"),
     )
 

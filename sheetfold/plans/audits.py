@@ -138,7 +138,7 @@ def values_lost_to_duplicates(cleaned: DataFrame) -> DataFrame:
 
 
 def _coverage(cleaned: DataFrame) -> DataFrame:
-    """Per reported order, its name and three masks that tell where its fields got their values."""
+    """The ``count`` of reported orders per name and masks of where their fields got values."""
     rows = order_rows(cleaned).withColumn("mask", filled_mask(FIELDS))
     orders = (
         first_per_sheet(rows, [ORDER_ID])
@@ -149,9 +149,10 @@ def _coverage(cleaned: DataFrame) -> DataFrame:
             F.bit_or("mask").alias("own"),
         )
     )
-    people = _counted_masks(person_rows(cleaned), NAME)
-    return keyed_join(require_complete_keys(orders), people, NAME, "left").selectExpr(
+    alike = require_complete_keys(orders).groupBy(*NAME, "from_first_row", "own").count()
+    return keyed_join(alike, _counted_masks(person_rows(cleaned), NAME), NAME, "left").selectExpr(
         *NAME,
+        "count",
         "from_first_row",
         "own & ~from_first_row AS from_later_sheets",
         "coalesce(merged_mask, 0) & ~own AS from_person",
@@ -161,7 +162,7 @@ def _coverage(cleaned: DataFrame) -> DataFrame:
 def field_completeness(cleaned: DataFrame) -> DataFrame:
     """Per report column, how many orders have it from their first row, later sheets or a person."""
     origins = ["from_first_row", "from_later_sheets", "from_person"]
-    totals = _coverage(cleaned).groupBy(*origins).count()
+    totals = _coverage(cleaned).groupBy(*origins).agg(F.sum("count").alias("count"))
 
     def per_field(origin: str) -> str:
         sums = [f"coalesce(sum(count * getbit({origin}, {bit})), 0)" for bit in range(len(FIELDS))]
@@ -192,8 +193,8 @@ def namesake_conflicts(cleaned: DataFrame) -> DataFrame:
     )
     orders = _coverage(cleaned).groupBy(*NAME)
     counts = orders.agg(
-        F.count("*").alias("order_count"),
-        F.count_if(F.col("from_person") != 0).alias("filled_orders"),
+        F.sum("count").alias("order_count"),
+        F.sum(F.when(F.col("from_person") != 0, F.col("count"))).alias("filled_orders"),
     )
     shared = names.where(has_full_name() & (F.col("birth_days") > 1))
     return shared.join(counts, list(NAME), "left").fillna(0, ["order_count", "filled_orders"])

@@ -9,8 +9,8 @@ from sheetfold.operators.clean import has_full_name, person_rows
 from sheetfold.operators.components import shared_value_edges, with_component
 from sheetfold.operators.joins import keyed_join
 from sheetfold.operators.merge import Precedence, enrich_orders, first_per_sheet, winning_values
-from sheetfold.plans.analysis import typed_report
-from sheetfold.plans.report import build_report, named_people, reported_orders
+from sheetfold.plans.analysis import outcome
+from sheetfold.plans.report import named_people, reported_orders
 from sheetfold.schema import FIELDS, KEY_FIELDS, NAME, without
 from sheetfold.storage.scratch import stage
 
@@ -75,9 +75,15 @@ def report_by_identity(cleaned: DataFrame) -> DataFrame:
 
 def household_groups(cleaned: DataFrame) -> DataFrame:
     """Group roster people who share a phone or an address, with each group's positive tests."""
-    people = stage(named_people(cleaned, [*NAME, "phone", "street_1", "zip"]), "people")
-    positives = typed_report(build_report(cleaned)).where("outcome = 'positive'")
-    positives = stage(positives.groupBy(*NAME).count(), "positives")
+    contacts = [*NAME, "test_result", "phone", "street_1", "zip"]
+    people = stage(named_people(cleaned, contacts), "people")
+    results = reported_orders(cleaned).groupBy(*NAME, "test_result").count()
+    positives = (
+        enrich_orders(results, people)
+        .where(outcome(F.col("test_result")) == "positive")
+        .groupBy(*NAME)
+        .agg(F.sum("count").alias("count"))
+    )
     links = {
         "phone": phone_digits(F.col("phone")),
         "address": F.when(has_digit("street_1") & has_digit("zip"), tuple_key("street_1", "zip")),

@@ -7,11 +7,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sparse records compress some twentyfold, so a byte stands for much more work than usual.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "200k",
     # By default Spark starts a task for every folder of a table that has one per request list.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",

@@ -10,6 +10,7 @@ from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 
 _SHEET_WIDTH = 16_384
 _CHUNK_BYTES = 1 << 14
+_USUAL_PARTS = {"styles": "xl/styles.xml", "sharedStrings": "xl/sharedStrings.xml"}
 
 # Built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -61,7 +62,8 @@ class Workbook:
         if not self._tabs:
             raise ValueError("the document has no sheets")
         self._book_links = self._links(main)
-        parts = dict(self._book_links.values())
+        linked = _USUAL_PARTS | dict(self._book_links.values())
+        parts = {kind: path for kind, path in linked.items() if path in self._archive.namelist()}
 
         properties = book.find("{*}workbookPr")
         self._from_1904 = properties is not None and properties.get("date1904") in ("1", "true")

@@ -11,14 +11,15 @@ from tests.support import odd_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # A time zone far from UTC shows any result that leans on the session's.
+    # A time zone far from UTC shows any result that leans on the session's. Tasks get a second
+    # attempt, so that a test can lose them.
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

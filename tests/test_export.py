@@ -3,10 +3,12 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from sheetfold.plans.export import run_location_export
 from sheetfold.queries.dataset import Dataset
 from sheetfold.queries.reports import SORT_REPORT_SQL
+from sheetfold.storage import xlsx
 from sheetfold.storage.versions import Versions
 from sheetfold.storage.xlsx import export_workbooks, read_export
 from tests.support.compare import rows, run_sql
@@ -42,6 +44,25 @@ def test_a_single_workbook_can_be_asked_for(spark, tmp_path):
     assert [len(sheet) for _, sheet in sheets_in(current(spark, tmp_path))] == [101]
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_tasks_that_die_within_a_file_leave_no_row_missing_or_doubled(spark, tmp_path, monkeypatch):
+    write_sheet = xlsx._write_sheet
+
+    def dying(stream, header, sheet_rows):
+        contents = write_sheet(stream, header, sheet_rows)
+        if TaskContext.get().attemptNumber() == 0 and contents[0] < 5:
+            raise OSError("a failure that is made up for the test")
+        return contents
+
+    monkeypatch.setattr(xlsx, "_write_sheet", dying)
+    listed = [(f"{number:03}", "x") for number in range(101)]
+    table = spark.createDataFrame(listed, SCHEMA)
+    export_workbooks(table, HEADERS, ["id"], str(tmp_path), max_rows=5)
+    assert any(current(spark, tmp_path).glob(".*.partial"))
+    sheets = sheets_in(current(spark, tmp_path))
+    assert [(*cells,) for _, sheet in sheets for cells in list(sheet.values())[1:]] == listed
+
+
 def test_any_text_reads_back_unchanged(spark, tmp_path):
     notes = [chr(code) + "x0041_" for code in [*range(0xA1), 0x2028, 0xFFFE, 0xFFFF, 0x1F642]]
     notes += [None, " padded\t", "a\r\nb", "_x005F_", "_x0041\x01", "]]>&amp;", "w" * 32_000]
