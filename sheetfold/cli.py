@@ -1,17 +1,17 @@
 """Command line: ``python -m sheetfold COMMAND ...``. A command takes its function's parameters."""
 
 import argparse
-import importlib
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from sheetfold.plans.export import export_report
 from sheetfold.plans.folders import run_folder_report, run_folder_search, run_scan, run_validation
 from sheetfold.plans.incremental import WorkbookStore
 from sheetfold.plans.report import run_report, sort_report
 from sheetfold.plans.search import run_search
+from sheetfold.queries import named_queries
 from sheetfold.schema import RECORD_SCHEMA
 from sheetfold.session import build_session
 from sheetfold.sources.catalog import Catalog, CatalogError
@@ -22,26 +22,12 @@ from sheetfold.storage.versions import Versions, publish
 from sheetfold.streaming.ingest import RecordIngest, WorkbookIngest
 from sheetfold.streaming.job import read_feed
 
-_QUERY_MODULES = (
-    "records sheets reports search workbooks incremental streams quality insights learned".split()
-)
 _OPTIONS = {
     "files": {"type": int, "help": "number of workbooks to write (default: by the report's size)"},
     "every": {"help": "keep running at an interval such as '5 minutes' (default: catch up, stop)"},
 }
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The ready-made queries by name."""
-    modules = [importlib.import_module(f"sheetfold.queries.{name}") for name in _QUERY_MODULES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def report(
     spark: SparkSession, root: str, catalog: str, output: str, files: int | None = None
 ) -> str:

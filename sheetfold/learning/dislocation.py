@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions.shapes import outline
 from sheetfold.functions.text import has_digit, is_value, strip
-from sheetfold.functions.wide import text_array
+from sheetfold.functions.wide import filled_cells, text_array
 from sheetfold.operators.align import SHEET, align_sheets, header_markers
 from sheetfold.operators.clean import normalize_names
 from sheetfold.operators.joins import keyed_join, semi_join
 from sheetfold.operators.merge import BY_PATH
 from sheetfold.operators.ordered import in_sequence
-from sheetfold.plans.audits import filled_cells
 from sheetfold.plans.headers import recover_buried_headers
 from sheetfold.plans.report import build_report
 from sheetfold.schema import FIELDS

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.functions.dates import parse_date
-from sheetfold.functions.wide import filled_mask, names_where, text_array
+from sheetfold.functions.wide import filled_cells, filled_mask, names_where, text_array
 from sheetfold.operators.clean import (
     ORDER,
     PERSON,
@@ -33,12 +33,6 @@ from sheetfold.storage.scratch import stage
 CONTACT_FIELDS = (*NAME, "date_of_birth", "school", "grade_department", "phone", "email")
 
 
-def filled_cells(records: DataFrame, ids: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """One row per non-null cell: the ``ids`` columns, ``field_name`` and ``cell_value``."""
-    cells = records.unpivot(list(ids), list(fields), "field_name", "cell_value")
-    return cells.where("cell_value IS NOT NULL")
-
-
 def dedup_keep_first(cleaned: DataFrame) -> DataFrame:
     """Each order's and person's first row in each sheet, with the ``entry_count`` it stands for."""
     rows = with_record_key(cleaned.select("sheet_seq", "row_no", *FIELDS))

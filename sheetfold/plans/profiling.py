@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from sheetfold.functions.dates import utc_month
 from sheetfold.functions.shapes import named_shape
 from sheetfold.functions.text import full_name
-from sheetfold.functions.wide import each, packed, text_map
+from sheetfold.functions.wide import each, filled_cells, packed, text_map
 from sheetfold.operators.clean import has_full_name
 from sheetfold.operators.similar_sets import digest, equal_sets, similar_sets
-from sheetfold.plans.audits import filled_cells
 from sheetfold.schema import FIELDS, ORDER_ID
 
 EXPECTED_SHAPES = {

@@ -83,9 +83,8 @@ def run_search_per_list(records: DataFrame, requests: DataFrame, output: str) ->
 def request_match_status(cleaned: DataFrame, requests: DataFrame) -> DataFrame:
     """For every request line, how many rows and orders the search found, and a ``status``."""
     found = reported_orders(filter_by_names(cleaned, requests), KEY_FIELDS)
-    sightings = cleaned.select(*NAME, F.lit(False).alias("is_order")).unionByName(
-        found.select(*NAME, F.lit(True).alias("is_order"))
-    )
+    rows = cleaned.where(has_full_name()).select(*NAME, F.lit(False).alias("is_order"))
+    sightings = rows.unionByName(found.select(*NAME, F.lit(True).alias("is_order")))
     counts = sightings.groupBy(*NAME).agg(
         F.count_if(~F.col("is_order")).alias("source_rows"),
         F.count_if("is_order").alias("order_count"),

@@ -3,3 +3,22 @@
 A query binds one job to the tables that ``dataset`` describes. Where the job writes results, the
 query has it write to scratch space and returns what was written.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MODULES = "records sheets reports search workbooks incremental streams quality insights learned"
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The ready-made queries by name."""
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in _MODULES.split()]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -68,7 +68,7 @@ def streaming_request_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     report = run_report(data.records(), scratch_path(spark, "report"))
     job = RequestLookup(scratch_path(spark, "lookup"), report)
     replay(job.start, [History(data.table("name_requests"), REQUEST_SCHEMA, "requested_at")])
-    return job.answers()
+    return job.answers.read()
 
 
 STREAMING_REQUEST_LOOKUP_SQL = f"""{WITH_REPORT}

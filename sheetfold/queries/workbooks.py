@@ -43,7 +43,8 @@ DISCOVER_WORKBOOKS_SQL = f"""
 def scan_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every sheet of every readable workbook as rows of text, staged as a table."""
     files = spread(Dataset(spark, sf_dir).table("workbook_files"))
-    return folders.run_scan(files, scratch_path(spark, "scan")).drop("received_at")
+    rows = folders.run_scan(files, scratch_path(spark, "scan"))
+    return rows.select("file_path", "sheet_index", "sheet_name", "row_no", "headers", "cells")
 
 
 def validate_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:

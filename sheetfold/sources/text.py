@@ -32,6 +32,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
     )
+    if not lines.inputFiles() and Folder(spark, path).names():
+        raise ValueError(f"no text at {path}: Spark passes over names that start with '_' or '.'")
+
     # Spark gives the path as a URI, in which a plus sign is not a space.
     escaped = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
     file_name = F.url_decode(escaped)

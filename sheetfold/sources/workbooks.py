@@ -9,7 +9,7 @@ from xml.etree.ElementTree import ParseError
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from sheetfold.functions.wide import packed
@@ -20,13 +20,13 @@ from sheetfold.sources.xlsx import Workbook
 UNREADABLE_SHEET = -1
 
 _ROWS_PER_BATCH = 8_192
-_DECODED_ROW = pa.struct(
+_TEXTS = pa.list_(pa.string())
+_ROW = pa.struct({"row_no": pa.int64(), "cells": _TEXTS})
+_SHEET = pa.struct(
     {
         "sheet_index": pa.int64(),
         "sheet_name": pa.string(),
-        "row_no": pa.int64(),
-        "headers": pa.list_(pa.string()),
-        "cells": pa.list_(pa.string()),
+        "headers": _TEXTS,
         "problem": pa.string(),
     }
 )
@@ -55,30 +55,30 @@ def read_workbook_files(spark: SparkSession, root: str) -> DataFrame:
     return read_files(only_workbooks(list_files(spark, root)), root)
 
 
-def _decoded_rows(content: bytes) -> Iterator[tuple]:
+def _chunks(content: bytes) -> Iterator[tuple[tuple, pa.StructArray]]:
+    """A workbook's rows in compact Arrow chunks, each with the description of its sheet."""
     for index, (name, rows) in enumerate(Workbook(content).sheets()):
         top = list(islice(rows, 1))
         headers = top.pop()[1] if top and top[0][0] == 1 else []
-        for row_no, cells in chain([(1, None)], top, rows):
-            yield index, name, row_no, headers, cells, None
+        for chunk in batched(chain([(1, None)], top, rows), _ROWS_PER_BATCH):
+            yield (index, name, headers, None), pa.array(chunk, _ROW)
 
 
-def _decode_file(content: bytes) -> list[pa.StructArray]:
-    """A workbook's rows, held back in Arrow form until its last sheet has proved readable."""
+def _all_or_nothing(content: bytes) -> list[tuple[tuple, pa.StructArray]]:
+    """The chunks of a workbook whose every sheet has proved readable, or else its problem."""
     try:
-        chunks = batched(_decoded_rows(content), _ROWS_PER_BATCH)
-        return [pa.array(chunk, _DECODED_ROW) for chunk in chunks]
+        return list(_chunks(content))
     except _DAMAGE as error:
         # Only the kind of error is kept, because its message can quote a patient's data.
-        row = {"sheet_index": UNREADABLE_SHEET, "problem": type(error).__name__}
-        return [pa.array([row], _DECODED_ROW)]
+        return [((UNREADABLE_SHEET, None, None, type(error).__name__), pa.array([{}], _ROW))]
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file, content in zip(batch["file"], batch["file_bytes"]):
-            for rows in _decode_file(content.as_py()):
-                yield pa.record_batch({"file": pa.repeat(file, len(rows)), "decoded": rows})
+            for sheet, rows in _all_or_nothing(content.as_py()):
+                shared = [pa.repeat(value, len(rows)) for value in (file, pa.scalar(sheet, _SHEET))]
+                yield pa.record_batch([*shared, rows], ["file", "sheet", "row"])
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
@@ -93,8 +93,9 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     """
     file = packed(without(files.columns, "file_bytes")).alias("file")
     workbooks = only_workbooks(files).select(file, "file_bytes")
-    schema = StructType([workbooks.schema["file"]]).add("decoded", from_arrow_type(_DECODED_ROW))
-    return workbooks.mapInArrow(_decode, schema).select("file.*", "decoded.*")
+    added = from_arrow_schema(pa.schema({"sheet": _SHEET, "row": _ROW}))
+    decoded = workbooks.mapInArrow(_decode, StructType([workbooks.schema["file"], *added]))
+    return decoded.select("file.*", "sheet.*", "row.*")
 
 
 def data_rows(decoded: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ class NameWatch(StreamJob):
     def __init__(self, path: str, requests: DataFrame):
         super().__init__(path)
         watches = valid_requests(requests).groupBy("list_id", *NAME)
-        self._watches = watches.agg(F.min("requested_at").alias("since"))
+        self._watches = stage(watches.agg(F.min("requested_at").alias("since")), "watches")
         spark, key = requests.sparkSession, "list_id bigint, order_id string"
         hit = f"{text_schema(NAME)}, alerted_at timestamp, sheet_seq bigint, row_no bigint"
         self._sent = KeyedTable(spark, f"{path}/sent", ["list_id", ORDER_ID], key)

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from sheetfold.storage.files import unglobbed
 from sheetfold.storage.scratch import scratch_path, scratch_scope
@@ -18,12 +18,6 @@ def read_feed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(unglobbed(path))
 
 
-def checkpointed(stream: DataFrame, path: str, every: str | None) -> DataStreamWriter:
-    """A writer that resumes from ``path`` and runs at an interval, or else until caught up."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", f"{path}/checkpoint").trigger(**trigger)
-
-
 class StreamJob(ABC):
     """A stream whose micro-batches update tables.
 
@@ -51,8 +45,15 @@ class StreamJob(ABC):
             with scratch_scope():
                 self.process(batch, batch_id)
 
-        writer = checkpointed(self.prepare(*streams), self.path, every)
-        return writer.outputMode(self.output_mode).foreachBatch(process).start()
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
+            self.prepare(*streams)
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.path}/checkpoint")
+            .trigger(**trigger)
+            .foreachBatch(process)
+            .start()
+        )
 
 
 class History(NamedTuple):

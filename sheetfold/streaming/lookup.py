@@ -2,44 +2,43 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from sheetfold.operators.joins import anti_join, keyed_join
+from sheetfold.plans.search import filter_by_names
 from sheetfold.schema import NAME, ORDER_ID, text_schema
 from sheetfold.sources.requests import parse_requests
-from sheetfold.storage.files import unglobbed
-from sheetfold.streaming.job import checkpointed
+from sheetfold.storage.scratch import stage
+from sheetfold.storage.tables import BatchLog
+from sheetfold.streaming.job import StreamJob
 
 ANSWER_FIELDS = (ORDER_ID, "collection_date", "test_location", "test_result")
 
 
-def answer_requests(lines: DataFrame, report: DataFrame) -> DataFrame:
-    """One row per request line and order of that name, or one row that says why there is none.
+def answer_requests(requests: DataFrame, report: DataFrame) -> DataFrame:
+    """One row per parsed request and order of that name, or one row that says why there is none.
 
-    A left join would do, but Spark cannot split a hot name on the right side of one.
+    The report is scanned once. A left join would then do, but Spark cannot split a hot name on
+    the right side of one.
     """
-    requests = parse_requests(lines).select("list_id", "line_no", *NAME)
-    found = keyed_join(requests, report.select(*NAME, *ANSWER_FIELDS), NAME)
+    orders = stage(filter_by_names(report.select(*NAME, *ANSWER_FIELDS), requests), "orders")
+    asked = requests.select("list_id", "line_no", *NAME)
+    found = keyed_join(asked, orders, NAME).withColumn("status", F.lit("found"))
     why_not = F.when(F.isnull("first_name"), "malformed").otherwise("not_found")
-    return found.withColumn("status", F.lit("found")).unionByName(
-        anti_join(requests, report, NAME).withColumn("status", why_not), allowMissingColumns=True
-    )
+    unanswered = anti_join(asked, orders, NAME).withColumn("status", why_not)
+    return found.unionByName(unanswered, allowMissingColumns=True)
 
 
-class RequestLookup:
-    """Appends answers to a stream of request lines, exactly once through Spark's file sink."""
+class RequestLookup(StreamJob):
+    """Adds to ``answers`` the answer to each line of a stream of requests."""
 
     def __init__(self, path: str, report: DataFrame):
-        self.path = path
+        super().__init__(path)
         self._report = report
+        schema = f"list_id bigint, line_no bigint, {text_schema([*NAME, 'status', *ANSWER_FIELDS])}"
+        self.answers = BatchLog(report.sparkSession, f"{path}/answers", schema)
 
-    def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job. Without an interval, it stops once it has caught up."""
-        writer = checkpointed(answer_requests(lines, self._report), self.path, every)
-        return writer.format("parquet").start(f"{self.path}/answers")
+    def prepare(self, lines: DataFrame) -> DataFrame:
+        return parse_requests(lines)
 
-    def answers(self) -> DataFrame:
-        """All answers given so far."""
-        schema = f"list_id bigint, line_no bigint, {text_schema([*NAME, 'status', *ANSWER_FIELDS])}"
-        reader = self._report.sparkSession.read.schema(schema)
-        return reader.parquet(unglobbed(f"{self.path}/answers"))
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.answers.append(answer_requests(batch, self._report), batch_id)

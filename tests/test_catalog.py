@@ -94,3 +94,9 @@ def test_a_request_is_its_first_two_words(spark, tmp_path):
         (1, None),
         (3, "Mary Ann"),
     ]
+
+
+def test_a_request_file_that_spark_would_pass_over_is_refused(spark, tmp_path):
+    (tmp_path / "_wanted.txt").write_text("bo reed")
+    with pytest.raises(ValueError, match="passes over"):
+        read_requests(spark, str(tmp_path / "_wanted.txt"))

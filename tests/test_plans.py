@@ -6,9 +6,9 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from sheetfold.cli import named_queries
 from sheetfold.operators.merge import enrich_orders
 from sheetfold.operators.similar_sets import digest, similar_sets
+from sheetfold.queries import named_queries
 from sheetfold.schema import NAME
 from sheetfold.session import SETTINGS, tune
 

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from sheetfold.cli import named_queries
+from sheetfold.queries import named_queries
 from tests.support.compare import assert_same, run_sql
 
 QUERIES = named_queries()

@@ -3,12 +3,14 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sheetfold.plans.report import run_report
 from sheetfold.queries import streams
 from sheetfold.queries.dataset import Dataset, two_loads
-from sheetfold.schema import LAB_RESULT_SCHEMA, MANIFEST_SCHEMA, RECORD_SCHEMA
+from sheetfold.schema import LAB_RESULT_SCHEMA, MANIFEST_SCHEMA, RECORD_SCHEMA, REQUEST_SCHEMA
 from sheetfold.streaming.alerts import NameWatch, OrderReadiness
 from sheetfold.streaming.ingest import RecordIngest
 from sheetfold.streaming.job import History, read_feed, replay
+from sheetfold.streaming.lookup import RequestLookup
 from sheetfold.streaming.monitor import IntakeCounts
 from sheetfold.streaming.results import ResultMatching
 from tests.support.compare import assert_same, run_sql
@@ -20,7 +22,12 @@ def data(spark, odd_tables):
     return Dataset(spark, odd_tables)
 
 
-def replay_with_failures(job, table, data):
+@pytest.fixture
+def arrivals(data):
+    return History(data.records(), RECORD_SCHEMA)
+
+
+def replay_with_failures(job, table, history):
     """Let every batch fail just after it has committed to a table, and then restart the job."""
 
     def start(stream):
@@ -28,31 +35,38 @@ def replay_with_failures(job, table, data):
             job.start(stream).awaitTermination()
         return job.start(stream)
 
-    replay(start, [History(data.records(), RECORD_SCHEMA)], steps=3)
+    replay(start, [history], steps=3)
 
 
-def test_ingest(spark, data, odd_tables, tmp_path):
+def test_ingest(spark, arrivals, odd_tables, tmp_path):
     job = RecordIngest(spark, str(tmp_path))
-    replay_with_failures(job, "merged", data)
+    replay_with_failures(job, "merged", arrivals)
     assert_same(job.store.report(), run_sql(odd_tables, streams.STREAMING_INGEST_SQL))
 
 
-def test_name_watch(data, odd_tables, tmp_path):
+def test_name_watch(data, arrivals, odd_tables, tmp_path):
     job = NameWatch(str(tmp_path), data.requests())
-    replay_with_failures(job, "alerts", data)
+    replay_with_failures(job, "alerts", arrivals)
     assert_same(job.alerts.read(), run_sql(odd_tables, streams.STREAMING_NAME_WATCH_SQL))
 
 
 @pytest.mark.parametrize("table", ["ready", "known"])
-def test_order_readiness(spark, data, odd_tables, tmp_path, table):
+def test_order_readiness(spark, arrivals, odd_tables, tmp_path, table):
     job = OrderReadiness(spark, str(tmp_path))
-    replay_with_failures(job, table, data)
+    replay_with_failures(job, table, arrivals)
     assert_same(job.ready.read(), run_sql(odd_tables, streams.STREAMING_ORDER_READINESS_SQL))
 
 
-def test_intake_counts(spark, data, odd_tables, tmp_path):
+def test_request_lookup(data, odd_tables, tmp_path):
+    job = RequestLookup(str(tmp_path), run_report(data.records(), f"{tmp_path}/report"))
+    lines = History(data.table("name_requests"), REQUEST_SCHEMA, "requested_at")
+    replay_with_failures(job, "answers", lines)
+    assert_same(job.answers.read(), run_sql(odd_tables, streams.STREAMING_REQUEST_LOOKUP_SQL))
+
+
+def test_intake_counts(spark, arrivals, odd_tables, tmp_path):
     job = IntakeCounts(spark, str(tmp_path))
-    replay_with_failures(job, "days", data)
+    replay_with_failures(job, "days", arrivals)
     assert_same(job.days.read(), run_sql(odd_tables, streams.STREAMING_INTAKE_COUNTS_SQL))
 
 
