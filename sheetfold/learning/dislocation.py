@@ -29,9 +29,16 @@ from sheetfold.storage.versions import publish
 MODEL_SIZE = 5_000
 MIN_WORD_COUNT = 20
 
-# A cell misfits where its kind is ten times rarer than chance.
+# A cell is unusual where its kind is three times rarer than chance, and misfits at ten times.
+UNUSUAL = -math.log(3)
 MISFIT = -math.log(10)
 
+# A value beyond the last header is unusual, but may be just a note.
+_OVERFLOW_FIT = (UNUSUAL + MISFIT) / 2
+
+# Longer values are kinds of their own, which tells notes from names.
+_LONG_TEXT = 30
+
 # The weight, in cells, of the belief that a kind can stand anywhere. It keeps rare kinds neutral.
 _PRIOR_CELLS = 5
 _ROW = (*SHEET, "row_no")
@@ -40,7 +47,8 @@ _ROW = (*SHEET, "row_no")
 def _with_forms(cells: DataFrame) -> DataFrame:
     text = F.lower(strip(F.col("cell_value")))
     word = F.when(~has_digit("cell_value"), F.xxhash64(F.lit("word"), text))
-    return cells.withColumns({"word": word, "outline": F.xxhash64(outline(text))})
+    form = F.xxhash64(outline(text), F.length(text) > _LONG_TEXT)
+    return cells.withColumns({"word": word, "outline": form})
 
 
 class CellModel:
@@ -121,10 +129,13 @@ def rank_dislocated_rows(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def _known_cells(rows: DataFrame, *ids: str) -> DataFrame:
-    cells = rows.select(*ids, "cells", F.posexplode("markers").alias("place", "field_name"))
-    cells = cells.select(*ids, "field_name", F.get("cells", "place").alias("cell_value"))
-    return cells.where(F.isnotnull("field_name") & is_value(F.col("cell_value")))
+def _telling_cells(rows: DataFrame, *ids: str) -> DataFrame:
+    """The values under known headers and, with a null ``field_name``, beyond the last header."""
+    cells = rows.select(*ids, "markers", F.posexplode("cells").alias("place", "cell_value"))
+    field = F.get("markers", "place")
+    telling = field.isNotNull() | (F.col("place") >= F.size("markers"))
+    cells = cells.where(telling & is_value(F.col("cell_value")))
+    return cells.select(*ids, field.alias("field_name"), "cell_value")
 
 
 def _lanes(catalog: Catalog) -> Column:
@@ -168,39 +179,42 @@ def _arrangements(rows: DataFrame, catalog: Catalog) -> DataFrame:
 def repair_shifted_rows(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Raw sheet rows with slid cells moved back, a ``status`` and the ``step`` they were moved by.
 
-    A row without a misfit is 'intact'. Only the others are tried in all their arrangements. One is
-    'repaired' if a move leaves no misfit and makes more cells fit than before, so that hiding a
-    bad value under an unknown header does not count. The rest stay unchanged, as 'doubtful'.
+    Only rows with an unusual cell are tried in all their arrangements. One is 'repaired' if a move
+    leaves no such cell and makes more cells fit than before, so that hiding a bad value under an
+    unknown header does not count. The others stay unchanged: 'doubtful' if they have a misfit,
+    and otherwise 'intact'.
     """
     marked = rows.withColumn("markers", header_markers(catalog))
-    cells = _known_cells(marked, *_ROW)
-    model = CellModel(cells)
-    misfits = F.col("fit") < MISFIT
-    suspects = stage(semi_join(marked, model.judge(cells).where(misfits), _ROW), "suspects")
+    marked = marked.where(F.arrays_overlap("headers", text_array(catalog.markers)))
+    cells = _telling_cells(marked, *_ROW)
+    model = CellModel(cells.where("field_name IS NOT NULL"))
+    fit = F.when(F.isnull("field_name"), _OVERFLOW_FIT).otherwise(F.col("fit"))
+    suspects = stage(semi_join(marked, model.judge(cells).where(fit < UNUSUAL), _ROW), "suspects")
 
     tried = _arrangements(suspects, catalog).withColumn("move", F.struct("reach", "step", "cells"))
     judged = (
-        model.judge(_known_cells(tried, *_ROW, "move"))
+        model.judge(_telling_cells(tried, *_ROW, "move"))
         .groupBy(*_ROW, "move")
         .agg(
-            (-F.sum(_exact(F.col("fit")))).alias("strain"),
-            F.count_if(misfits).alias("misfits"),
-            F.count_if(~misfits).alias("fitting"),
+            (-F.sum(_exact(fit))).alias("strain"),
+            F.min(fit).alias("worst"),
+            F.count_if(fit >= UNUSUAL).alias("fitting"),
         )
     )
+    plausible, as_it_is = F.col("worst") >= UNUSUAL, F.col("move.step") == 0
     verdicts = judged.groupBy(*_ROW).agg(
-        F.expr("min(struct(strain, move, fitting)) FILTER (WHERE misfits = 0) AS best"),
-        F.expr("max(fitting) FILTER (WHERE move.step = 0) AS fitting_before"),
+        F.min(F.when(plausible, F.struct("strain", "move", "fitting"))).alias("best"),
+        F.min(F.when(as_it_is, F.struct("worst", "fitting"))).alias("before"),
     )
-    repaired = F.expr("best.fitting > fitting_before")
-    status = F.when(repaired, "repaired").when(F.isnull("fitting_before"), "intact")
+    repaired = F.expr("best.fitting > before.fitting")
+    status = F.when(repaired, "repaired").when(F.col("before.worst") < MISFIT, "doubtful")
     outcome = {
         "cells": F.when(repaired, F.col("best.move.cells")).otherwise(F.col("cells")),
         "step": F.when(repaired, F.col("best.move.step")).otherwise(0),
-        "status": status.otherwise("doubtful"),
+        "status": status.otherwise("intact"),
     }
     checked = keyed_join(rows, verdicts, _ROW, "left").withColumns(outcome)
-    return checked.drop("best", "fitting_before")
+    return checked.drop("best", "before")
 
 
 def repaired_report(checked: DataFrame, catalog: Catalog) -> DataFrame:

@@ -1,6 +1,7 @@
 """The learned models, on held-out data and on planted faults."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from sheetfold.learning import dislocation, headers, matching
 from sheetfold.learning.people import report_by_learned_people
 from sheetfold.plans.headers import unknown_headers
+from sheetfold.plans.report import build_report, reported_orders
 from sheetfold.queries import learned, sql
 from sheetfold.queries.dataset import Dataset
 from sheetfold.sources.catalog import KEY_MARKERS, Catalog
@@ -99,6 +101,21 @@ def test_learned_people_split_namesakes_and_join_misspellings(spark, data):
     }
 
 
+def test_learned_people_recover_hidden_patient_ids_better_than_names(data):
+    orders = reported_orders(data.cleaned()).where("patient_id RLIKE '[0-9]'")
+    hidden = dict(rows(orders.select("order_id", "patient_id")))
+    blind = data.cleaned().withColumn("patient_id", F.expr("nvl2(order_id, NULL, patient_id)"))
+
+    def verdicts(report):
+        filled = rows(report.select("order_id", "patient_id").dropna())
+        return Counter(hidden[order] == patient for order, patient in filled if order in hidden)
+
+    matcher = matching.Matcher.fit(data.table("reviewed_pairs"))
+    by_name = verdicts(build_report(blind))
+    by_person = verdicts(report_by_learned_people(blind, matcher))
+    assert by_person[True] >= by_name[True] and by_person[False] < by_name[False]
+
+
 def tidy_cells(count):
     """Made-up rows with the ``PLANTED_FIELDS`` in their places."""
     dice = random.Random(3)
@@ -138,6 +155,10 @@ def test_slid_cells_move_back_and_swapped_ones_stay_doubtful(spark):
     expected[2] = ([*cells[2][:2], None, *cells[2][2:]], "repaired")
     cells[3][2:4] = cells[3][3], cells[3][2]
     expected[3] = (cells[3], "doubtful")
+    cells[4].insert(5, None)
+    expected[4] = ([*expected[4][0], None], "repaired")
+    cells[5].append("a note in the margin")
+    expected[5] = (cells[5], "intact")
 
     listed = [("a.xlsx", 0, "Tab", n, march(1), PLANTED_FIELDS, row) for n, row in enumerate(cells)]
     sheet = spark.createDataFrame(table("sheet_rows", listed))
