@@ -1,4 +1,12 @@
-"""The tables of a testing programme, as Parquet files named ``<table>.parquet`` in one folder."""
+"""The tables of a testing programme, as Parquet files named ``<table>.parquet`` in one folder.
+
+- ``intake_records``: uncleaned rows of the sheets that were kept on the standard template.
+- ``sheet_rows``: rows of archived sheets, as ``cells`` under their sheet's own ``headers``.
+- ``workbook_files``: an archived folder tree, one row per file.
+- ``column_catalogs`` and ``name_requests``: the lines of archived text files.
+- ``order_manifests``, ``lab_results`` and ``patient_rosters``: entries of three source systems.
+- ``reviewed_pairs``: pairs of person entries, and whether a clerk took them for one person.
+"""
 
 from datetime import UTC, datetime
 

@@ -37,7 +37,7 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
         "spark.sql.session.timeZone": "UTC",
         # One run generates more classes than the default of 100, and most of them recur.
         "spark.sql.codegen.cache.maxEntries": "2000",
-        # Recording a call site for every column expression triples the time to build a plan.
+        # Recording a call site costs several calls into the JVM per column expression.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("sheetfold").config(map=defaults | (conf or {}))

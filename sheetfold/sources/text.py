@@ -4,8 +4,9 @@ A long text may be kept in parts named ``<name>.from-<n>.txt``, where n is the n
 part's first line. Many tasks can then write one text, and it still reads back as one.
 """
 
+import codecs
 from collections.abc import Iterator
-from itertools import chain, groupby
+from itertools import chain, count, groupby
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -68,13 +69,14 @@ def write_lines(lines: DataFrame, name: str, path: str) -> None:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = task_file_system(uri)
-        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-        runs = groupby(enumerate(rows), lambda pair: (pair[1][0], pair[1][1] - pair[0]))
-        for _, run in runs:
-            _, (text_name, line_no, line) = next(run)
-            with whole_file(system, f"{folder}/{_part_file(text_name, line_no)}") as stream:
-                stream.write(f"{line}\n".encode("utf-8-sig"))
-                stream.writelines(f"{row[2]}\n".encode() for _, row in run)
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        # Along consecutive lines, the line number keeps a fixed distance from a counter.
+        counter = count()
+        for _, run in groupby(rows, lambda row: (row[name], row["line_no"] - next(counter))):
+            first = next(run)
+            with whole_file(system, f"{folder}/{_part_file(first[name], first['line_no'])}") as out:
+                out.write(codecs.BOM_UTF8)
+                out.writelines(f"{row['line']}\n".encode() for row in chain([first], run))
         return iter(())
 
     texts = lines.select(

@@ -4,18 +4,20 @@ Spark sorts the rows and renders each as worksheet XML. Tasks only compress thei
 rows into files, so an export of any size is written in parallel and in constant memory.
 """
 
+import posixpath
 import re
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain, groupby, islice
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sheetfold.functions.wide import literal, quoted
 from sheetfold.sources.folders import read_files
@@ -30,7 +32,7 @@ INDEX_FOLDER = "index"
 # A sheet is also closed at this size, well before it would need the ZIP64 extension.
 _MAX_SHEET_BYTES = 1 << 30
 _ROWS_PER_WRITE = 256
-_INDEX_ENTRY = pa.struct(
+_INDEX_ENTRY = pa.schema(
     {
         "folder_name": pa.string(),
         "group_value": pa.string(),
@@ -41,7 +43,7 @@ _INDEX_ENTRY = pa.struct(
         "last_key": pa.string(),
     }
 )
-_INDEX_SCHEMA = from_arrow_type(_INDEX_ENTRY)
+_INDEX_SCHEMA = from_arrow_schema(_INDEX_ENTRY)
 
 # The fixed parts of a one-sheet workbook, as ECMA-376 names them.
 _XML = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
@@ -101,49 +103,61 @@ def _folder_name(value: Column) -> Column:
     return F.coalesce(F.ltrim(name, F.lit("-")), F.lit("unassigned"))
 
 
-def _write_sheet(stream: pa.NativeFile, header: str, rows: Iterator[tuple]) -> tuple:
-    """Write rows that end in their key and their XML; give their count, first and last key."""
-    count, size, first_key, last_key = 0, 0, None, None
+class _Row(NamedTuple):
+    """A rendered row as a task receives it."""
+
+    folder_name: str
+    group_value: str | None
+    key: str
+    xml: str
+
+
+def _encoded(xml: str) -> bytes:
+    return _NEEDS_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", xml).encode()
+
+
+def _write_sheet(stream: pa.NativeFile, header: str, rows: Iterator[_Row]) -> dict:
+    """Write rows as a workbook until they end or its sheet is full, and tell what it holds."""
+    contents, size = {"row_count": 0}, 0
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as archive:
         for name, content in _FIXED_PARTS.items():
             archive.writestr(name, _XML + content)
         with archive.open(_SHEET_PART, "w") as sheet:
-
-            def write(xml: str) -> int:
-                return sheet.write(_NEEDS_ESCAPE.sub(lambda m: f"_x{ord(m[0]):04X}_", xml).encode())
-
-            write(f'{_XML}<worksheet xmlns="{_MAIN}"><sheetData>{header}')
+            sheet.write(_encoded(f'{_XML}<worksheet xmlns="{_MAIN}"><sheetData>{header}'))
             while size < _MAX_SHEET_BYTES and (chunk := list(islice(rows, _ROWS_PER_WRITE))):
-                size += write("".join(row[-1] for row in chunk))
-                first_key, last_key = first_key if count else chunk[0][-2], chunk[-1][-2]
-                count += len(chunk)
-            write("</sheetData></worksheet>")
-    return count, first_key, last_key
+                size += sheet.write(_encoded("".join(row.xml for row in chunk)))
+                contents["row_count"] += len(chunk)
+                contents.setdefault("first_key", chunk[0].key)
+                contents["last_key"] = chunk[-1].key
+            sheet.write(b"</sheetData></worksheet>")
+    return contents
 
 
 def _write_workbook(
-    uri: str, header: str, group: tuple, part: int, rows: Iterator[tuple]
+    uri: str, header: str, folder: str, value: str | None, part: int, rows: Iterator[_Row]
 ) -> pa.RecordBatch:
     """Write one file, named so that files sort in row order, and give its index entry."""
     system, root = task_file_system(uri)
-    file_path = f"{group[0]}/part-{TaskContext.get().partitionId():07d}-{part:05d}.xlsx".lstrip("/")
-    with whole_file(system, f"{root}/{file_path}") as stream:
-        contents = _write_sheet(stream, header, rows)
-        entry = (*group, file_path, stream.tell(), *contents)
-    return pa.RecordBatch.from_struct_array(pa.array([entry], _INDEX_ENTRY))
+    path = posixpath.join(folder, f"part-{TaskContext.get().partitionId():07d}-{part:05d}.xlsx")
+    entry = {"folder_name": folder, "group_value": value, "file_path": path}
+    with whole_file(system, f"{root}/{path}") as stream:
+        entry |= _write_sheet(stream, header, rows)
+        entry["size_bytes"] = stream.tell()
+    return pa.RecordBatch.from_pylist([entry], _INDEX_ENTRY)
 
 
 def _write_partition(
     uri: str, header: str, max_rows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    all_rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-    for group, rows in groupby(all_rows, itemgetter(0, 1)):
+    all_rows = chain.from_iterable(map(_Row, *batch.to_pydict().values()) for batch in batches)
+    for group, rows in groupby(all_rows, attrgetter("folder_name", "group_value")):
+        # Each workbook draws on the same iterator, so the next starts where it stopped.
         for part, first in enumerate(rows):
-            yield _write_workbook(uri, header, group, part, islice(chain([first], rows), max_rows))
+            yield _write_workbook(uri, header, *group, part, islice(chain([first], rows), max_rows))
 
 
 def _write_header_only(uri: str, header: str, _: Iterator) -> Iterator[pa.RecordBatch]:
-    yield _write_workbook(uri, header, ("", None), 0, iter(()))
+    yield _write_workbook(uri, header, folder="", value=None, part=0, rows=iter(()))
 
 
 def export_workbooks(

@@ -50,7 +50,7 @@ def test_tasks_that_die_within_a_file_leave_no_row_missing_or_doubled(spark, tmp
 
     def dying(stream, header, sheet_rows):
         contents = write_sheet(stream, header, sheet_rows)
-        if TaskContext.get().attemptNumber() == 0 and contents[0] < 5:
+        if TaskContext.get().attemptNumber() == 0 and contents["row_count"] < 5:
             raise OSError("a failure that is made up for the test")
         return contents
 
