@@ -1,4 +1,4 @@
-"""Finding and repairing rows whose cells stand under the wrong headers.
+"""Finding rows whose cells stand under the wrong headers.
 
 Most cells are where they belong, so the data itself shows what each field holds. A cell's fit is
 the logarithm of how much more often its kind of value stands in its field than chance would have
@@ -11,19 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.functions.shapes import outline
-from sheetfold.functions.text import has_digit, is_value, strip
-from sheetfold.functions.wide import filled_cells, text_array
-from sheetfold.operators.align import SHEET, align_sheets, header_markers
-from sheetfold.operators.clean import normalize_names
-from sheetfold.operators.joins import keyed_join, semi_join
-from sheetfold.operators.merge import BY_PATH
+from sheetfold.functions.text import has_digit, strip
+from sheetfold.functions.wide import filled_cells
 from sheetfold.operators.ordered import in_sequence
-from sheetfold.plans.headers import recover_buried_headers
-from sheetfold.plans.report import build_report
 from sheetfold.schema import FIELDS
-from sheetfold.sources.catalog import Catalog
 from sheetfold.storage.scratch import stage
-from sheetfold.storage.versions import publish
 
 # The model keeps this many common words and this many kinds, which bounds its broadcast.
 MODEL_SIZE = 5_000
@@ -33,15 +25,11 @@ MIN_WORD_COUNT = 20
 UNUSUAL = -math.log(3)
 MISFIT = -math.log(10)
 
-# A value beyond the last header is unusual, but may be just a note.
-_OVERFLOW_FIT = (UNUSUAL + MISFIT) / 2
-
 # Longer values are kinds of their own, which tells notes from names.
 _LONG_TEXT = 30
 
 # The weight, in cells, of the belief that a kind can stand anywhere. It keeps rare kinds neutral.
 _PRIOR_CELLS = 5
-_ROW = (*SHEET, "row_no")
 
 
 def _with_forms(cells: DataFrame) -> DataFrame:
@@ -93,7 +81,7 @@ class CellModel:
         return known.select(*cells.columns, F.log(lift).alias("fit"), "likely_field")
 
 
-def _exact(fit: Column) -> Column:
+def exact(fit: Column) -> Column:
     """A fit as a decimal, whose sums do not depend on the order of adding."""
     return fit.cast("decimal(8, 4)")
 
@@ -113,7 +101,7 @@ def rank_dislocated_rows(cleaned: DataFrame) -> DataFrame:
         .judge(cells)
         .groupBy(*row)
         .agg(
-            F.sum(_exact(F.least(fit, F.lit(0.0)))).alias("strain"),
+            F.sum(exact(F.least(fit, F.lit(0.0)))).alias("strain"),
             F.count(worst).cast("int").alias("misfit_cells"),
             F.min(worst).alias("worst"),
         )
@@ -127,107 +115,3 @@ def rank_dislocated_rows(cleaned: DataFrame) -> DataFrame:
         "worst.cell_value AS worst_value",
         "worst.likely_field",
     )
-
-
-def _telling_cells(rows: DataFrame, *ids: str) -> DataFrame:
-    """The values under known headers and, with a null ``field_name``, beyond the last header."""
-    cells = rows.select(*ids, "markers", F.posexplode("cells").alias("place", "cell_value"))
-    field = F.get("markers", "place")
-    telling = field.isNotNull() | (F.col("place") >= F.size("markers"))
-    cells = cells.where(telling & is_value(F.col("cell_value")))
-    return cells.select(*ids, field.alias("field_name"), "cell_value")
-
-
-def _lanes(catalog: Catalog) -> Column:
-    """The sequences of ``places`` along which a row's cells may have slid.
-
-    Columns may have been added or rearranged after the slip. So besides all columns as they stand,
-    the known ones are tried alone, with any one unknown column, and in catalog order.
-    """
-    template = text_array(dict.fromkeys(column.marker for column in catalog.columns))
-    leftmost = F.transform(template, lambda marker: F.array_position("markers", marker) - 1)
-    known = F.array_remove(leftmost.cast("array<int>"), -1)
-    with_one = F.transform("places", lambda one: F.sort_array(F.array_union(known, F.array(one))))
-    return F.array_distinct(F.concat(F.array("places", known), with_one))
-
-
-def _arrangements(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """Each row as it is, and with a lane's cells from one place on moved a step without loss."""
-    width = F.greatest(F.size("headers"), F.size("cells"))
-    start, step = F.col("start"), F.col("step")
-
-    def moved(place: Column) -> Column:
-        at = (F.array_position("lane", place) - 1).cast("int")
-        source = F.when(at < start, place).when(at - step >= start, F.get("lane", at - step))
-        return F.get("cells", source)
-
-    # The cell that a move would push off the lane or write over.
-    displaced = F.get("cells", F.get("lane", F.when(step > 0, F.size("lane") - 1).otherwise(start)))
-    moves = (
-        rows.withColumn("places", F.sequence(F.lit(0), width - 1))
-        .withColumn("lane", F.explode(_lanes(catalog)))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("lane") - 1)))
-        .withColumn("step", F.explode(F.array(F.lit(-1), F.lit(1))))
-        .where(~is_value(displaced))
-        .withColumns({"cells": F.transform("places", moved), "reach": F.size("lane") - start})
-    )
-    kept = [*_ROW, "markers", "cells", "step", "reach"]
-    untouched = rows.withColumns({"step": F.lit(0), "reach": F.lit(0)})
-    return untouched.select(*kept).union(moves.select(*kept)).distinct()
-
-
-def repair_shifted_rows(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """Raw sheet rows with slid cells moved back, a ``status`` and the ``step`` they were moved by.
-
-    Only rows with an unusual cell are tried in all their arrangements. One is 'repaired' if a move
-    leaves no such cell and makes more cells fit than before, so that hiding a bad value under an
-    unknown header does not count. The others stay unchanged: 'doubtful' if they have a misfit,
-    and otherwise 'intact'.
-    """
-    marked = rows.withColumn("markers", header_markers(catalog))
-    marked = marked.where(F.arrays_overlap("headers", text_array(catalog.markers)))
-    cells = _telling_cells(marked, *_ROW)
-    model = CellModel(cells.where("field_name IS NOT NULL"))
-    fit = F.when(F.isnull("field_name"), _OVERFLOW_FIT).otherwise(F.col("fit"))
-    suspects = stage(semi_join(marked, model.judge(cells).where(fit < UNUSUAL), _ROW), "suspects")
-
-    tried = _arrangements(suspects, catalog).withColumn("move", F.struct("reach", "step", "cells"))
-    judged = (
-        model.judge(_telling_cells(tried, *_ROW, "move"))
-        .groupBy(*_ROW, "move")
-        .agg(
-            (-F.sum(_exact(fit))).alias("strain"),
-            F.min(fit).alias("worst"),
-            F.count_if(fit >= UNUSUAL).alias("fitting"),
-        )
-    )
-    plausible, as_it_is = F.col("worst") >= UNUSUAL, F.col("move.step") == 0
-    verdicts = judged.groupBy(*_ROW).agg(
-        F.min(F.when(plausible, F.struct("strain", "move", "fitting"))).alias("best"),
-        F.min(F.when(as_it_is, F.struct("worst", "fitting"))).alias("before"),
-    )
-    repaired = F.expr("best.fitting > before.fitting")
-    status = F.when(repaired, "repaired").when(F.col("before.worst") < MISFIT, "doubtful")
-    outcome = {
-        "cells": F.when(repaired, F.col("best.move.cells")).otherwise(F.col("cells")),
-        "step": F.when(repaired, F.col("best.move.step")).otherwise(0),
-        "status": status.otherwise("intact"),
-    }
-    checked = keyed_join(rows, verdicts, _ROW, "left").withColumns(outcome)
-    return checked.drop("best", "before")
-
-
-def repaired_report(checked: DataFrame, catalog: Catalog) -> DataFrame:
-    """The report of rows after ``repair_shifted_rows``.
-
-    It leaves out the doubtful rows, and takes in the sheets whose header lies under a title.
-    """
-    rows = checked.where("status != 'doubtful'").select(*_ROW, "headers", "cells")
-    buried = recover_buried_headers(rows, catalog.checked()).drop("header_row_no")
-    cleaned = normalize_names(align_sheets(rows, catalog).unionByName(buried))
-    return build_report(stage(cleaned, "records"), catalog.fields, BY_PATH)
-
-
-def run_repair(rows: DataFrame, catalog: Catalog, output: str) -> DataFrame:
-    """Publish the checked rows in one folder per ``status``, which sets the doubtful ones aside."""
-    return publish(repair_shifted_rows(rows, catalog), output, partition_by=["status"])

@@ -4,10 +4,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetfold.learning.dislocation import rank_dislocated_rows, repaired_report, run_repair
+from sheetfold.learning.dislocation import rank_dislocated_rows
 from sheetfold.learning.headers import run_header_mapping, suggest_aliases
 from sheetfold.learning.matching import CAUTIOUS_MATCHER, Matcher, run_pair_scoring
 from sheetfold.learning.people import report_by_learned_people
+from sheetfold.learning.repair import repaired_report, run_repair
 from sheetfold.queries.dataset import Dataset
 from sheetfold.storage.scratch import scratch_path
 

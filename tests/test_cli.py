@@ -7,6 +7,7 @@ import pytest
 from sheetfold.cli import main
 from sheetfold.storage.versions import read_published
 from tests.support.compare import rows
+from tests.support.records import record, records
 from tests.support.workbooks import read_workbook, workbook
 
 HEADER = ["Order ID", "Result", "First Name", "Last Name", "DOB"]
@@ -75,6 +76,24 @@ def test_validate(spark, site, run):
     assert sorted(rows(skipped)) == [(-1, "unreadable"), (2, "no_key_header")]
 
 
+def test_commands_on_tables(spark, site, run):
+    arrivals = records(spark, record(1, 2, "T1", ("ada", "stone")), record(1, 3, "T2", BO[2:]))
+    arrivals.write.parquet(str(site / "records"))
+    results = [
+        run("table-report", "records", "report"),
+        run("table-search", "records", "wanted.txt", "search"),
+        run("stream-records", "records", "store"),
+    ]
+    assert [spark.read.parquet(str(result)).count() for result in results] == [2, 1, 2]
+
+
+def test_a_rerun_of_a_query_makes_its_first_result_obsolete(site, run, odd_tables, capsys):
+    for _ in range(2):
+        main(["query", "alias_lookup", odd_tables, str(site / "out")])
+    assert capsys.readouterr().out.endswith("version=2\n")
+    assert run("obsolete", "out") == site / "out/version=1"
+
+
 def test_an_unusable_catalog_ends_the_run_with_its_problems(run, capsys):
     with pytest.raises(SystemExit):
         run("report", "in", "wanted.txt", "out")

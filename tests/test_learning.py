@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from sheetfold.learning import dislocation, headers, matching
+from sheetfold.learning import dislocation, headers, matching, repair
 from sheetfold.learning.people import report_by_learned_people
 from sheetfold.plans.headers import unknown_headers
 from sheetfold.plans.report import build_report, reported_orders
@@ -157,12 +157,12 @@ def test_slid_cells_move_back_and_swapped_ones_stay_doubtful(spark):
     expected[3] = (cells[3], "doubtful")
     cells[4].insert(5, None)
     expected[4] = ([*expected[4][0], None], "repaired")
-    cells[5].append("a note in the margin")
+    cells[5] += [None] * 16_000 + ["a note far out in the margin"]
     expected[5] = (cells[5], "intact")
 
     listed = [("a.xlsx", 0, "Tab", n, march(1), PLANTED_FIELDS, row) for n, row in enumerate(cells)]
     sheet = spark.createDataFrame(table("sheet_rows", listed))
-    found = dislocation.repair_shifted_rows(sheet, Catalog((f, [f]) for f in PLANTED_FIELDS))
+    found = repair.repair_shifted_rows(sheet, Catalog((f, [f]) for f in PLANTED_FIELDS))
     assert rows(found.orderBy("row_no").select("cells", "status")) == expected
 
 
@@ -176,7 +176,7 @@ def test_the_repaired_report_skips_doubtful_rows_and_reads_buried_sheets(spark):
     ]
     checked = spark.createDataFrame(table("sheet_rows", listed))
     checked = checked.withColumnRenamed("sheet_name", "status")
-    report = dislocation.repaired_report(checked, Catalog(zip(KEY_MARKERS, zip(header))))
+    report = repair.repaired_report(checked, Catalog(zip(KEY_MARKERS, zip(header))))
     assert sorted(rows(report)) == [("T1", "Ada", "Stone"), ("T2", "Bo", "Reed")]
 
 
