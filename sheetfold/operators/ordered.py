@@ -52,11 +52,11 @@ def in_sequence(
 
 
 def first_at_or_after(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], since: Column, at: str, tie: str
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], since: Column, at: str, *ties: str
 ) -> DataFrame:
     """As-of join: add to each probe its key's first event whose time ``at`` is ``since`` or later.
 
-    Events of one time are ordered by the integer column ``tie``. The event comes as the struct
+    Events of one time are ordered by the integer columns ``ties``. The event comes as the struct
     ``event``, null if there is none. Probes and events are sorted together, latest first, and
     each probe takes the last event it passed, so a key that is hot on both sides is not paired up.
     """
@@ -64,14 +64,14 @@ def first_at_or_after(
         *keys,
         (-F.unix_micros(since)).alias("_ago"),
         F.lit(True).alias("_is_probe"),
-        F.xxhash64(*probes.columns).alias("_tie"),
+        F.array(F.xxhash64(*probes.columns)).alias("_tie"),
         packed(without(probes.columns, *keys)).alias("_probe"),
     )
     event_marks = events.select(
         *keys,
         (-F.unix_micros(at)).alias("_ago"),
         F.lit(False).alias("_is_probe"),
-        F.bitwise_not(tie).alias("_tie"),
+        F.array(*map(F.bitwise_not, ties)).alias("_tie"),
         packed(without(events.columns, *keys)).alias("event"),
     )
     marks = probe_marks.unionByName(event_marks, allowMissingColumns=True)

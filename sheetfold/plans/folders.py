@@ -98,7 +98,7 @@ def validate_workbooks(decoded: DataFrame, catalog: Catalog) -> DataFrame:
     headers = decoded.withColumn("headers", F.when(is_header, F.array_compact("headers")))
     sheets = headers.groupBy(*SHEET, "sheet_name").agg(
         F.any_value("headers", True).alias("headers"),
-        F.sum((~is_header).cast("long")).alias("data_rows"),
+        F.sum((F.col("row_no") > 1).cast("long")).alias("data_rows"),
     )
     status = (
         F.when(F.col("sheet_index") == UNREADABLE_SHEET, "unreadable")

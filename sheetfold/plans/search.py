@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetfold.functions.text import fold_text, full_name
-from sheetfold.functions.wide import count_where
-from sheetfold.operators.clean import clean_records, has_full_name, require_complete_keys
+from sheetfold.functions.wide import count_where, filled_mask
+from sheetfold.operators.clean import clean_records, has_full_name, order_rows
 from sheetfold.operators.joins import anti_join, keyed_join, semi_join
 from sheetfold.operators.merge import (
     BY_SHEET,
@@ -15,6 +15,7 @@ from sheetfold.operators.merge import (
     consolidate,
     consolidate_people,
     enrich_orders,
+    first_per_sheet,
     side_by_side,
 )
 from sheetfold.operators.near_text import within_one_edit
@@ -62,16 +63,33 @@ def complete_records(cleaned: DataFrame, requests: DataFrame) -> DataFrame:
     return enrich_orders(orders, consolidate_people(filter_by_names(cleaned, requests)))
 
 
+def _deciding_rows(fragments: DataFrame) -> DataFrame:
+    """The order rows that can win a field under some choice of names.
+
+    Where a sheet has an order under just one name, its first row counts for every list with that
+    name, and so makes later such rows with the same filled fields needless.
+    """
+    entry = ["sheet_seq", ORDER_ID]
+    names = fragments.groupBy(*entry).agg(F.count_distinct(*NAME).alias("names"))
+    contested = names.where("names > 1").selectExpr(*entry, "sheet_seq AS contested_sheet")
+    firsts = keyed_join(first_per_sheet(fragments, KEY_FIELDS), contested, entry, "left")
+    alike = Window.partitionBy(*KEY_FIELDS, filled_mask(FIELDS), "contested_sheet")
+    numbered = firsts.withColumn("place", F.row_number().over(alike.orderBy("sheet_seq")))
+    return numbered.where("place = 1").select(*fragments.columns)
+
+
 def search_per_list(cleaned: DataFrame, requests: DataFrame) -> DataFrame:
     """For each ``list_id`` of the requests, the search report of that list alone.
 
-    Orders are merged per list, since each list can see other fragments of one order. A person is
-    the same for every list that names them, and is merged once.
+    Orders are merged per list, since each list can see other fragments of one order. These are
+    thinned out before they are repeated per list. A person is the same for every list that names
+    them, and is merged once.
     """
     wanted = valid_requests(requests).select("list_id", *NAME).distinct()
-    fragments = keyed_join(require_complete_keys(cleaned), wanted, NAME)
+    rows = filter_by_names(cleaned, requests)
+    fragments = keyed_join(_deciding_rows(order_rows(rows)), wanted, NAME)
     orders = consolidate(fragments, ["list_id", ORDER_ID])
-    return enrich_orders(orders, consolidate_people(filter_by_names(cleaned, requests)))
+    return enrich_orders(orders, consolidate_people(rows))
 
 
 def run_search_per_list(records: DataFrame, requests: DataFrame, output: str) -> DataFrame:

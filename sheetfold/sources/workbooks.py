@@ -1,5 +1,7 @@
 """Workbooks as tables of raw sheet rows."""
 
+import lzma
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -35,6 +37,8 @@ _SHEET = pa.struct(
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
+    struct.error,
     ParseError,
     ArithmeticError,
     EOFError,

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions.wide import count_where, each, each_named, packed
 from sheetfold.operators.clean import clean_records, order_rows, require_complete_keys
-from sheetfold.operators.joins import keyed_join
+from sheetfold.operators.joins import keyed_join, semi_join
 from sheetfold.operators.merge import BY_ARRIVAL, first_per_sheet, winning_cells
+from sheetfold.operators.ordered import first_at_or_after
 from sheetfold.schema import KEY_FIELDS, NAME, ORDER_ID, text_schema
 from sheetfold.sources.requests import valid_requests
 from sheetfold.storage.scratch import stage
@@ -36,8 +37,12 @@ class NameWatch(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         alert = self._sent.keys
-        hits = keyed_join(batch, self._watches, NAME).where("since <= received_at")
-        firsts = hits.groupBy(*alert).agg(F.min(F.struct(*_ARRIVAL, *NAME)).alias("hit"))
+        # Watches meet orders rather than rows, of which a placeholder order can have any number.
+        rows = semi_join(batch, self._watches, NAME)
+        orders = rows.groupBy(*KEY_FIELDS).agg(F.max("received_at").alias("last_at"))
+        due = keyed_join(orders, self._watches, NAME).where("since <= last_at")
+        hits = first_at_or_after(due, rows, KEY_FIELDS, F.col("since"), *_ARRIVAL)
+        firsts = hits.groupBy(*alert).agg(F.min(F.struct("event.*", *NAME)).alias("hit"))
         sent = self._sent.lookup(batch.select(ORDER_ID))
         fresh = firsts.join(sent, alert, "left_anti").select(*alert, "hit.*")
         added = self.alerts.append(fresh.withColumnRenamed("received_at", "alerted_at"), batch_id)

@@ -25,9 +25,9 @@ def match_results(results: DataFrame, manifests: DataFrame) -> DataFrame:
         results.select(*_ENTRY, ORDER_ID, "test_result"),
         manifests.select(*_ENTRY, *KEY_FIELDS),
         [ORDER_ID],
-        since=F.timestamp_micros(instant - _WINDOW_MICROS),
-        at="received_at",
-        tie="entry_id",
+        F.timestamp_micros(instant - _WINDOW_MICROS),
+        "received_at",
+        "entry_id",
     )
     return paired.where(F.unix_micros("event.received_at") <= instant + _WINDOW_MICROS).selectExpr(
         "entry_id AS result_entry_id",

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from sheetfold.operators.merge import enrich_orders
 from sheetfold.operators.similar_sets import digest, similar_sets
+from sheetfold.plans.search import search_per_list
 from sheetfold.queries import named_queries
 from sheetfold.schema import NAME
 from sheetfold.session import SETTINGS, tune
+from sheetfold.streaming.alerts import NameWatch
+from tests.support.records import record, records, requests
 
 
 def plan_of(frame, capsys, mode="formatted"):
@@ -58,6 +61,28 @@ def test_sets_that_only_share_a_template_are_not_paired_up(spark):
     assert similar_sets(members, Fraction(4, 5), 3).isEmpty()
 
 
+@pytest.fixture
+def one_order_on_every_list(spark):
+    # Repeating each of these rows for each of these lists would make a billion rows.
+    row = records(spark, record(1, 2, "PENDING", ("Anonymous", "Walkin")))
+    line = requests(spark, "anonymous walkin")
+    return (
+        row.withColumn("sheet_seq", F.expr("explode(sequence(1L, 100000L))")),
+        line.withColumn("list_id", F.expr("explode(sequence(1L, 10000L))")),
+    )
+
+
+def test_a_placeholder_order_is_thinned_out_before_it_meets_the_lists(one_order_on_every_list):
+    assert search_per_list(*one_order_on_every_list).count() == 10_000
+
+
+def test_a_placeholder_order_meets_each_watch_once(one_order_on_every_list, tmp_path):
+    arrivals, lists = one_order_on_every_list
+    job = NameWatch(str(tmp_path), lists)
+    job.process(job.prepare(arrivals), 0)
+    assert job.alerts.read().where("sheet_seq = 1").count() == 10_000
+
+
 def test_tuning_leaves_explicit_settings_alone(spark):
     first, second = list(SETTINGS)[-2:]
     session = spark.newSession()
