@@ -6,7 +6,6 @@ length. Before each pass, tasks collapse the edges they happen to hold, which sa
 """
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,26 +16,48 @@ from pyspark.sql import functions as F
 from sheetfold.operators.joins import keyed_join
 from sheetfold.storage.scratch import stage
 
-_EDGE_SCHEMA = "node string, parent string"
-_BATCHES_PER_BLOCK = 50
+EDGES_PER_BLOCK = 500_000
 
 
-def _collapse(edges: pa.Table) -> pa.Table:
-    """Replace a block of edges by one edge from each node to the lowest node it can reach."""
-    nodes = pc.unique(pa.chunked_array(edges["node"].chunks + edges["parent"].chunks)).sort()
-    left, right = (pc.index_in(column, nodes).to_numpy() for column in edges.columns)
-    root = np.arange(len(nodes))
+def merged_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Join pairs of nodes, given as positions in ``root``, which holds each one's lowest fellow."""
     while not np.array_equal(ends := root[left], others := root[right]):
         np.minimum.at(root, np.maximum(ends, others), np.minimum(ends, others))
         while not np.array_equal(root, above := root[root]):
             root = above
+    return root
+
+
+def star_edges(nodes: pa.Array, root: np.ndarray) -> pa.RecordBatch:
+    """One edge of ``node`` and ``parent`` for each of the nodes that is not its own root."""
     children = np.flatnonzero(root != np.arange(len(nodes)))
-    return pa.table({"node": nodes.take(children), "parent": nodes.take(root[children])})
+    return pa.record_batch({"node": nodes.take(children), "parent": nodes.take(root[children])})
+
+
+def _collapse(edges: pa.Table) -> pa.RecordBatch:
+    """Replace a block of edges by one edge from each node to the lowest node it can reach."""
+    nodes = pc.unique(pa.chunked_array(edges["node"].chunks + edges["parent"].chunks)).sort()
+    left, right = (pc.index_in(column, nodes).to_numpy() for column in edges.columns)
+    return star_edges(nodes, merged_roots(np.arange(len(nodes)), left, right))
+
+
+def _collapsed(edges: DataFrame, block_size: int) -> tuple[DataFrame, bool]:
+    """Collapse the edges in blocks that are as full as can be; tell if one block held them all."""
 
+    def collapse_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = []
+        for batch in batches:
+            block.append(batch)
+            if sum(map(len, block)) >= block_size:
+                yield _collapse(pa.Table.from_batches(block))
+                block = []
+        if block:
+            yield _collapse(pa.Table.from_batches(block))
 
-def _collapse_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while block := list(islice(batches, _BATCHES_PER_BLOCK)):
-        yield from _collapse(pa.Table.from_batches(block)).to_batches()
+    edges = stage(edges, "edges")
+    blocks = edges.count() // block_size + 1
+    stars = edges.coalesce(blocks).mapInArrow(collapse_blocks, edges.schema)
+    return stage(stars, "stars"), blocks == 1
 
 
 def _with_lowest(edges: DataFrame) -> DataFrame:
@@ -65,16 +86,16 @@ def _settled(edges: DataFrame) -> bool:
     return roles.where("roles > 1").isEmpty()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label nodes with the lowest node of their component, from two string columns of edges.
+def connected_components(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) -> DataFrame:
+    """Label nodes with the lowest node of their component, from two like columns of edges.
 
     The result has the columns ``node`` and ``component``. A node that is the lowest of its
-    component has no row.
+    component has no row. A task holds about ``block_size`` edges at a time.
     """
-    edges = edges.toDF("node", "parent").where("node != parent").distinct()
+    edges = edges.toDF("node", "parent").where("node != parent")
     while True:
-        edges = stage(edges.mapInArrow(_collapse_blocks, _EDGE_SCHEMA), "edges")
-        if _settled(edges):
+        edges, is_whole = _collapsed(edges, block_size)
+        if is_whole or _settled(edges):
             return edges.toDF("node", "component")
         edges = _small_star(_large_star(edges))
 

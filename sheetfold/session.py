@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # HotSpot never compiles a method above 8,000 bytes, which a 41-column stage can exceed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A Python worker holds several times its batch, and whole files or texts make large rows.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 

@@ -79,6 +79,11 @@ def whole_file(system: arrow_fs.FileSystem, path: str) -> Iterator[pa.NativeFile
     folder = path.rpartition("/")[0]
     attempt = f"{folder}/.{uuid.uuid4().hex}.partial"
     system.create_dir(folder)
-    with system.open_output_stream(attempt, compression=None) as stream:
-        yield stream
+    stream = system.open_output_stream(attempt, compression=None)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        system.delete_file(attempt)
+        raise
     system.move(attempt, path)
