@@ -33,18 +33,20 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, load: str) -> DataFrame:
     ``BROADCAST_ROWS`` keys are broadcast, so their rows stay where they are. Only the rows of
     lighter keys are shuffled, and none of those keys can be hot.
     """
+    table = table.withColumnRenamed(key, "_key")
+    equal = F.col(key).eqNullSafe(F.col("_key"))
     if table.count() <= BROADCAST_ROWS:
-        return keyed_join(rows, F.broadcast(table), [key], "left")
-    heavy = stage(table.orderBy(F.desc(load), key).limit(BROADCAST_ROWS), "heavy_keys")
-    light_rows = keyed_join(rows, F.broadcast(heavy.select(key)), [key], "left_anti")
-    return keyed_join(rows, F.broadcast(heavy), [key]).unionByName(
-        keyed_join(light_rows, table, [key], "left")
-    )
+        return rows.join(F.broadcast(table), equal, "left").drop("_key")
+    heavy = stage(table.orderBy(F.desc(load), "_key").limit(BROADCAST_ROWS), "heavy_keys")
+    heavy_rows = rows.join(F.broadcast(heavy), equal)
+    light_rows = rows.join(F.broadcast(heavy.select("_key")), equal, "left_anti")
+    return heavy_rows.unionByName(light_rows.join(table, equal, "left")).drop("_key")
 
 
-def join_ids(docs: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
-    """Join documents to a staged table of numbers, moving no text if the table is small enough."""
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, key, how)
+def join_ids(docs: DataFrame, ids: DataFrame, key: str | list[str], how: str) -> DataFrame:
+    """Join documents to a narrow staged table, moving no text if the table is small enough."""
+    is_small = ids.count() <= (BROADCAST_IDS if len(ids.columns) == 1 else BROADCAST_ROWS)
+    return docs.join(F.broadcast(ids) if is_small else ids, key, how)
 
 
 def with_totals_before(

@@ -8,20 +8,49 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetfold.llm.expressions import text_of
+from sheetfold.llm.bpe import Tokenizer, Vocabulary
+from sheetfold.llm.capture_index import capture_index
+from sheetfold.llm.expressions import fold_of, text_of
+from sheetfold.llm.language_model import score_texts, train_language_model
+from sheetfold.llm.licences import scan_licences
 from sheetfold.llm.mixing import cycled_weights, plan_mix
+from sheetfold.llm.near_duplicates import BottomK, near_duplicate_groups
 from sheetfold.llm.quality import BASE_RULES, judge_documents
 from sheetfold.llm.sharding import assign_shards
+from sheetfold.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+from sheetfold.llm.warc import Collection
 from sheetfold.queries.dataset import Dataset
+from sheetfold.storage.scratch import scratch_path
 
 SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
+TOXIC_FROM = 0.3
+VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+
+# The number of folds, and the one that a model does not learn from.
+_LANGUAGE_HOLD_OUT = (10, 0)
+_TOXICITY_HOLD_OUT = (4, 2)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return Dataset(spark, folder).table("documents")
 
 
+def _with_held_out(table: DataFrame, folds: int, fold: int) -> DataFrame:
+    return table.withColumn("held_out", fold_of(F.col("doc_id"), folds).eqNullSafe(fold))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model of the folder's labels, with a quarter of the documents held out to judge it."""
+    labels = _with_held_out(Dataset(spark, folder).table("labels"), *_TOXICITY_HOLD_OUT)
+    return train_toxicity_model(_documents(spark, folder), labels.where("NOT held_out"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under links of 80% shared word pairs."""
+    return near_duplicate_groups(_documents(spark, folder), BottomK(shingle_words=2))
+
+
 def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in shards of equal row counts, compact in source, language and size."""
     text = text_of("text")
@@ -37,6 +66,25 @@ def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log-probability under a model of nine tenths of the corpus."""
+    docs = _with_held_out(_documents(spark, folder), *_LANGUAGE_HOLD_OUT)
+    model = train_language_model(docs.where("NOT held_out"))
+    return score_texts(model, docs, ["doc_id", "held_out"]).select(
+        *"doc_id held_out n_tokens n_known".split(),
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether that is enough to reject it."""
+    docs = _with_held_out(_documents(spark, folder), *_TOXICITY_HOLD_OUT)
+    scored = score_toxicity(toxicity_model(spark, folder), docs, ["doc_id", "held_out"])
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words taken of each document for a mix as large as the corpus, in up to three epochs."""
     plan = plan_mix(_documents(spark, folder), cycled_weights(*SOURCE_WEIGHTS))
@@ -51,3 +99,31 @@ def host_quality(spark: SparkSession, folder: str) -> DataFrame:
         F.arrays_overlap("failed_rules", F.lit(list(BASE_RULES))).alias("base_failed"),
         *"kept failed_rules host_failure_rate host_rejected".split(),
     )
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its IDs and of what they decode to."""
+    tokenizer = Tokenizer(spark, Vocabulary.read(VOCABULARY_FILE))
+    return tokenizer.encode(_documents(spark, folder), round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's canonical digest, and the licences that it is or carries a notice of."""
+    return scan_licences(_documents(spark, folder))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page as read back from WARC archives, with its place in the merged capture index."""
+    pages = Dataset(spark, folder).table("pages")
+    collection = Collection(spark, scratch_path(spark, "archives")).write(pages)
+    history = ["url_key", "capture_no", "position"]
+    index = capture_index(collection).select("archive", "offset", *history)
+    records = collection.records(with_payloads=False).join(index, ["archive", "offset"])
+    return records.select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", *history
+    )
