@@ -12,7 +12,8 @@ import numpy as np
 # The symbol that ends a text, and so also stands before the next one.
 BOUNDARY = 0
 
-_NOISE_SAMPLES = 12
+_NOISE_SAMPLES = 8
+_GROUP = 16
 _LEARNING_RATE = 0.2
 
 
@@ -60,28 +61,36 @@ class LogBilinear:
         return np.stack(sums, axis=1, dtype=np.float32)
 
     def learn(self, near: np.ndarray, far: np.ndarray, true: np.ndarray, rng: np.random.Generator):
-        """Take one step towards telling the true symbols from a shared sample of noise."""
+        """Take one step towards telling the true symbols from noise.
+
+        A group of examples shares its noise samples, which makes their scores a matrix product.
+        """
         weights, squares = np.split(self.state, 2)
         embeddings, targets, positions, biases = self._parts(weights)
+        offsets = biases - np.float32(np.log(_NOISE_SAMPLES))
+        size, groups = len(true), -(-len(true) // _GROUP)
         near_table, far_table = embeddings @ positions
-        predicted = near_table.take(near, axis=0) + far_table.take(far, axis=0)
-        strata = (np.arange(_NOISE_SAMPLES) + rng.random(_NOISE_SAMPLES)) / _NOISE_SAMPLES
-        false = np.searchsorted(np.cumsum(self.noise)[:-1], strata)
+        grouped = np.zeros((groups, _GROUP, self.width), np.float32)
+        predicted = grouped.reshape(-1, self.width)[:size]
+        np.add(near_table.take(near, axis=0), far_table.take(far, axis=0), out=predicted)
 
-        offsets, true_vectors = biases - np.float32(np.log(_NOISE_SAMPLES)), targets.take(true, axis=0)
+        false = np.searchsorted(np.cumsum(self.noise)[:-1], rng.random((groups, _NOISE_SAMPLES)))
+        true_vectors, false_vectors = targets.take(true, axis=0), targets.take(false, axis=0)
         pull = _sigmoid(-np.einsum("ij,ij->i", predicted, true_vectors) - offsets[true])
-        push = _sigmoid(predicted @ targets[false].T + offsets[false])
-        correction = pull[:, None] * true_vectors - push @ targets[false]
+        push = _sigmoid(grouped @ false_vectors.mT + offsets[false][:, None])
+        push.reshape(-1, _NOISE_SAMPLES)[size:] = 0
+        away = (push @ false_vectors).reshape(-1, self.width)[:size]
+        correction = pull[:, None] * true_vectors - away
 
         gradient = np.empty_like(weights)
         of_embeddings, of_targets, of_positions, of_biases = self._parts(gradient)
         of_tables = np.stack([self._by_symbol(near, correction), self._by_symbol(far, correction)])
-        of_embeddings[:] = (of_tables @ positions.transpose(0, 2, 1)).sum(axis=0)
-        of_positions[:] = embeddings.T @ of_tables / len(true)
+        of_embeddings[:] = (of_tables @ positions.mT).sum(axis=0)
+        of_positions[:] = embeddings.T @ of_tables / size
         of_targets[:] = self._by_symbol(true, pull[:, None] * predicted)
+        of_targets -= self._by_symbol(false.ravel(), (push.mT @ grouped).reshape(-1, self.width))
         of_biases[:] = np.bincount(true, pull, len(biases))
-        np.subtract.at(of_targets, false, push.T @ predicted)
-        np.subtract.at(of_biases, false, push.sum(axis=0))
+        of_biases -= np.bincount(false.ravel(), push.sum(axis=1).ravel(), len(biases))
         squares += gradient * gradient
         weights += _LEARNING_RATE * gradient / np.sqrt(squares)
 
