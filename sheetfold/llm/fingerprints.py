@@ -15,14 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.functions.wide import quoted
-from sheetfold.llm.expressions import let, text_of, words
+from sheetfold.llm.expressions import constant_array, let, text_of, words
 
 # A sample is stored as so many hexadecimal digits; unequal ones agree once in 65,536 times.
 _DIGITS = 4
 _CODES = 16**_DIGITS
 # The least a of a text is exponential with mean 1 / words. It exceeds this many times that mean
-# once in nine million samples, far less often than two codes agree by chance.
-_HORIZON = 16
+# once in 160,000 samples, less often than two codes agree by chance.
+_HORIZON = 12
+# The bits of one hash that make each of four uniform numbers: the lowest, and how many.
+_UNIFORMS = {"u": (36, 28), "v": (24, 12), "x": (12, 12), "y": (0, 12)}
 
 
 def _weighted_terms(terms: Column) -> Column:
@@ -45,24 +47,28 @@ def _weighted_terms(terms: Column) -> Column:
     return let(F.array_compact(F.transform(terms, end_of_run)), runs)
 
 
-def _draw(sample: int) -> str:
-    """SQL for a term's entry in a sample: a in the high bits, a code for (term, t) in the low.
+def _entries(terms: DataFrame, samples: int) -> DataFrame:
+    """Each term's ``entry`` in each ``sample``: a in the high bits, a code for (term, t) below.
 
-    One hash yields the uniforms u, v, x and y. Then r = -ln(u v) and c = -ln(x y) are Gamma(2, 1),
-    and b = ln(v) / ln(u v) is uniform and independent of r, which makes a = c u (u v) ** t.
-    Logarithms are slow, so they are taken only if a lower bound of a is within the horizon.
+    Of the uniforms, r = -ln(u v) and c = -ln(x y) are Gamma(2, 1), and b = ln(v) / ln(u v) is
+    uniform and independent of r, which makes a = c u (u v) ** t. Logarithms are slow, so they are
+    taken only where a lower bound of a is within the horizon.
     """
-    bits = f"xxhash64({sample}, term)"
-    u, v, x, y = (
-        f"(((shiftrightunsigned({bits}, {shift}) & {2**width - 1}) + 0.5D) * {2.0**-width!r}D)"
-        for shift, width in ((36, 28), (24, 12), (12, 12), (0, 12))
+    bits = F.xxhash64(F.col("term").bitwiseXOR(F.col("sample")))
+    uniforms = {
+        name: (F.shiftright(bits, lowest).bitwiseAND(2**width - 1) + 0.5) * 2.0**-width
+        for name, (lowest, width) in _UNIFORMS.items()
+    }
+    draws = terms.withColumn("sample", F.explode(constant_array(range(samples), "int")))
+    # With p = x y, c is at least 2 (1 - p) / (1 + p); and (u v) ** t is at least v / weight.
+    may_win = "2 * (1 - x * y) * u * if(weight * u < 1, weight, v) < horizon * weight * (1 + x * y)"
+    a = "-ln(x * y) * u * pow(u * v, t)"
+    return (
+        draws.withColumns(uniforms)
+        .where(f"term IS NULL OR {may_win}")
+        .withColumn("t", F.expr("if(weight * u < 1, 0L, floor(log(u * v, v / weight)))"))
+        .withColumn("entry", F.expr(f"floor({a} * {2**42}D) * {_CODES} + pmod(term ^ t, {_CODES})"))
     )
-    t_is_zero = f"weight * {u} < 1"
-    at_least = f"(1 - {x} * {y}) * {u} * if({t_is_zero}, 1D, {v} / weight)"
-    t = f"if({t_is_zero}, 0L, floor(log({u} * {v}, {v} / weight)))"
-    a = f"-ln({x} * {y}) * {u} * pow({u} * {v}, {t})"
-    code = f"(term ^ {t}) & {_CODES - 1}"
-    return f"if({at_least} < horizon, floor({a} * {2**42}D) * {_CODES} + ({code}), NULL)"
 
 
 def fingerprint_texts(
@@ -79,26 +85,22 @@ def fingerprint_texts(
     ``keep`` and text give one row, and an empty table gives none.
 
     Terms are counted within their row and reduced before the shuffle, which carries one row per
-    text. Input that is partitioned by some of ``keep`` is not shuffled at all.
+    text and sample. Input that is partitioned by some of ``keep`` is not shuffled at all.
     """
     keys = {f"key_{at}": name for at, name in enumerate(keep) if name.lower() != "fingerprint"}
     hashed = F.transform(words(text_of(text)), lambda word: F.xxhash64(F.lit(seed), word))
     bags = docs.select(
         *[F.col(quoted(name)).alias(key) for key, name in keys.items()],
         F.xxhash64(text_of(text)).alias("content"),
-        let(F.sort_array(hashed), _weighted_terms).alias("bag"),
-    )
-    terms = bags.select(*keys, "content", F.inline_outer("bag"))
-    winners = F.expr(f"array({', '.join(f'min({_draw(sample)})' for sample in range(samples))})")
-    sampled = terms.groupBy(*keys, "content").agg(winners.alias("winners"))
-
-    def digits(winner: Column) -> Column:
-        return F.lpad(F.hex(F.coalesce(winner % _CODES, F.lit(0))), _DIGITS, "0")
-
-    return sampled.select(
-        *[F.col(key).alias(name) for key, name in keys.items()],
-        F.lower(F.concat_ws("", F.transform("winners", digits))).alias("fingerprint"),
+        F.sort_array(hashed).alias("terms"),
     )
+    terms = bags.select(*keys, "content", F.inline_outer(_weighted_terms(F.col("terms"))))
+    code = F.coalesce(F.min("entry") % _CODES, F.lit(0))
+    winners = _entries(terms, samples).groupBy(*keys, "content", "sample").agg(code.alias("code"))
+    in_order = F.sort_array(F.collect_list(F.col("sample") * _CODES + F.col("code")))
+    digits = F.transform(in_order, lambda placed: F.lpad(F.hex(placed % _CODES), _DIGITS, "0"))
+    prints = winners.groupBy(*keys, "content").agg(F.lower(F.concat_ws("", digits)))
+    return prints.drop("content").toDF(*keys.values(), "fingerprint")
 
 
 def likeness(one: Column, other: Column) -> Column:
