@@ -1,4 +1,8 @@
-"""Gradient-boosted trees for the logistic loss, with isotonic calibration."""
+"""Gradient-boosted trees for the logistic loss, with isotonic calibration.
+
+Features are signs of the label 1, so a split is made only where more of one raises the odds. With
+few examples, that rules out half of the patterns that chance could offer.
+"""
 
 from dataclasses import dataclass
 
@@ -9,7 +13,7 @@ _DEPTH = 3
 _LEARNING_RATE = 0.2
 _RIDGE = 2.0
 # The least curvature on either side of a split, so that no leaf is fitted to one wrong label.
-_MIN_CURVATURE = 1.0
+_MIN_CURVATURE = 0.25
 _FEATURE_SHARE = 0.5
 
 
@@ -35,10 +39,10 @@ def _best_splits(
         return total_slope**2 / (total_curvature + _RIDGE)
 
     left = np.stack([up_to_bin(slope), up_to_bin(curvature)])
-    both = left[..., -1:]
-    gain = worth(*left) + worth(*(both - left)) - worth(*both)
-    gain[np.minimum(left[1], (both - left)[1]) < _MIN_CURVATURE] = 0
-    gain = gain.reshape(nodes, -1)
+    right = left[..., -1:] - left
+    rises = right[0] * left[1] > left[0] * right[1]
+    allowed = rises & (np.minimum(left[1], right[1]) >= _MIN_CURVATURE)
+    gain = (allowed * (worth(*left) + worth(*right) - worth(*(left + right)))).reshape(nodes, -1)
     row, last_left = np.divmod(gain.argmax(axis=1), _BINS)
     return row, np.where(gain.max(axis=1) > 0, last_left, _BINS - 1)
 

@@ -161,7 +161,7 @@ def train_language_model(
     n_tokens, n_types = int(tokens.sum()), int(types.sum())
     own_counts, own_endings = frequent.counts[: frequent.own], _endings(frequent.words[: frequent.own])
     np.subtract.at(tokens, own_endings, own_counts)
-    np.subtract.at(types, own_endings, 1)
+    np.subtract.at(types, own_endings, own_counts > 0)
     masses = np.concatenate([own_counts, tokens + SMOOTHING * types]) + SMOOTHING
 
     model = LogBilinear.untrained(masses / masses.sum(), width, seed)

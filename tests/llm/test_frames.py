@@ -1,0 +1,35 @@
+"""Running totals and lookups under a hot key."""
+
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from sheetfold.llm.expressions import cuts_below
+from sheetfold.llm.frames import lookup, with_totals_before
+from tests.support.compare import bag, rows
+
+
+def test_totals_continue_over_the_slices_of_a_hot_key(spark, many_partitions):
+    data = [(["hot", "hot", None, f"k{n % 7}"][n % 4], n, n % 5) for n in range(400)]
+    frame = spark.createDataFrame(data, "key string, n long, amount long")
+    summed = with_totals_before(frame, ["key"], ["n"], before=F.col("amount"))
+    totals, expected = Counter(), Counter()
+    for key, n, amount in data:
+        expected[key, n, amount, totals[key]] += 1
+        totals[key] += amount
+    placed = bag(summed.withColumn("task", F.spark_partition_id()))
+    assert Counter(row[:-1] for row in placed) == expected
+    assert len({row[-1] for row in placed if row[0] == "hot"}) > 1
+
+
+def test_lookup_is_a_left_join_beyond_the_broadcast_limit(spark, tiny_broadcasts):
+    table = spark.createDataFrame([("a", 9), (None, 8), ("b", 2), ("c", 1)], "key string, load long")
+    keys = spark.createDataFrame([("a",), ("a",), (None,), ("b",), ("z",)], "key string")
+    expected = {("a", 9): 2, (None, 8): 1, ("b", 2): 1, ("z", None): 1}
+    assert bag(lookup(keys, table, "key", "load")) == expected
+
+
+def test_cuts_below(spark):
+    values = spark.createDataFrame([(n,) for n in (None, 0, 2, 3, 5, 8, 9)], "n long")
+    counted = values.select(*[cuts_below(F.col("n"), cuts, "long") for cuts in ([2, 5, 5, 8], [])])
+    assert rows(counted) == [(n, 0) for n in (0, 0, 0, 1, 1, 3, 4)]
