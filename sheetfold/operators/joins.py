@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions.wide import quoted
 from sheetfold.schema import without
+from sheetfold.storage.scratch import stage
+
+# The most rows of a narrow table that are ever marked for broadcast.
+BROADCAST_ROWS = 200_000
 
 
 def keyed_join(
@@ -43,3 +47,57 @@ def semi_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
 def anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The left rows whose key does not occur on the right."""
     return keyed_join(left, right.select(*keys).distinct(), keys, "left_anti")
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, load: str) -> DataFrame:
+    """Left-join a staged table with one row per ``key``.
+
+    ``load`` is the table's measure of how much of ``rows`` has that key. The heaviest
+    ``BROADCAST_ROWS`` keys are broadcast, so their rows stay where they are. Only the rows of
+    lighter keys are shuffled, and none of those keys can be hot.
+    """
+    table = table.withColumnRenamed(key, "_key")
+    equal = F.col(key).eqNullSafe(F.col("_key"))
+    if table.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), equal, "left").drop("_key")
+    heavy = stage(table.orderBy(F.desc(load), "_key").limit(BROADCAST_ROWS), "heavy_keys")
+    heavy_rows = rows.join(F.broadcast(heavy), equal)
+    light_rows = rows.join(F.broadcast(heavy.select("_key")), equal, "left_anti")
+    return heavy_rows.unionByName(light_rows.join(table, equal, "left")).drop("_key")
+
+
+def fan_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = 500
+) -> DataFrame:
+    """An inner join for keys that can have many rows on both sides, each of which is read twice.
+
+    Adaptive execution splits a partition by what it reads, not by what it makes. Here both sides
+    of a key are cut into blocks, and each pair of blocks is dealt to a task of its own.
+    """
+    digest = F.xxhash64(*map(quoted, keys)).alias("_digest")
+    sides = {"_left": left, "_right": right}
+    marks = [side.select(digest, F.lit(name).alias("side")) for name, side in sides.items()]
+    blocks = [F.ceil(F.count_if(F.col("side") == name) / block_rows).alias(name) for name in sides]
+    grids = DataFrame.union(*marks).groupBy("_digest").agg(*blocks)
+    grids = stage(grids.selectExpr("*", "_left * _right AS _tiles").where("_tiles > 1"), "grids")
+    if grids.isEmpty():
+        return keyed_join(left, right, keys)
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(own: str, other: str) -> DataFrame:
+        columns = list(map(quoted, sides[own].columns))
+        placed = lookup(sides[own].select("*", digest), grids, "_digest", load="_tiles").select(
+            *columns,
+            F.pmod(F.xxhash64(*columns), F.coalesce(own, F.lit(1))).alias(own),
+            F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)).alias(other),
+        )
+        tile = F.xxhash64(*map(quoted, keys), *sides)
+        return placed.withColumn("_tile", tile).repartition(tasks, "_tile").alias(own)
+
+    equal = [F.expr(f"_left.{quoted(name)} <=> _right.{quoted(name)}") for name in (*keys, *sides)]
+    # Only the tile is a join key, so that the join keeps the partitions it is given.
+    condition = F.expr("_left._tile = _right._tile") & F.least(*equal)
+    return dealt("_left", "_right").join(dealt("_right", "_left"), condition).select(
+        *[f"_left.{quoted(name)}" for name in left.columns],
+        *[f"_right.{quoted(name)}" for name in without(right.columns, *keys)],
+    )

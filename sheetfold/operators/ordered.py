@@ -51,6 +51,35 @@ def in_sequence(
     return joined.withColumns(columns).drop("_slice", "_carry")
 
 
+def with_totals_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **amounts: Column
+) -> DataFrame:
+    """Add for each keyword the sum of its amount over the key's earlier rows by ``order``.
+
+    As in ``in_sequence``, even slices of the sorted rows are summed apart and carry their totals
+    over. Sorting reads ``rows`` twice.
+    """
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = stage(ranged, "slices")
+    piece = ["_slice", *keys]
+    earlier = (Window.unboundedPreceding, -1)
+
+    totals = sliced.groupBy(*piece).agg(*[F.sum(of).alias(name) for name, of in amounts.items()])
+    by_slice = Window.partitionBy(*keys).orderBy("_slice")
+    carried = [F.sum(name).over(by_slice.rowsBetween(*earlier)).alias(name) for name in amounts]
+    continued = F.when(F.row_number().over(by_slice) > 1, F.struct(*carried))
+    carry = totals.select(*piece, continued.alias("_carry")).where("_carry IS NOT NULL")
+
+    rows_before = Window.partitionBy(*piece).orderBy(*order).rowsBetween(*earlier)
+    sums = {
+        name: F.coalesce(F.sum(amount).over(rows_before), F.lit(0))
+        + F.coalesce(F.col("_carry")[name], F.lit(0))
+        for name, amount in amounts.items()
+    }
+    joined = keyed_join(sliced, F.broadcast(carry), piece, "left")
+    return joined.withColumns(sums).drop("_slice", "_carry")
+
+
 def first_at_or_after(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], since: Column, at: str, *ties: str
 ) -> DataFrame:

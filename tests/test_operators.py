@@ -8,10 +8,11 @@ from itertools import combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from sheetfold.operators import joins
 from sheetfold.operators.components import connected_components
-from sheetfold.operators.joins import anti_join, keyed_join, semi_join
+from sheetfold.operators.joins import anti_join, fan_join, keyed_join, lookup, semi_join
 from sheetfold.operators.near_text import within_one_edit
-from sheetfold.operators.ordered import first_at_or_after, in_sequence
+from sheetfold.operators.ordered import first_at_or_after, in_sequence, with_totals_before
 from sheetfold.operators.similar_sets import digest, similar_sets
 from tests.support.compare import bag, edit_distance, rows
 from tests.support.records import march
@@ -80,12 +81,46 @@ def test_no_pair_within_one_edit_is_missed(spark, dice):
     assert bag(found) == Counter(pair for pair in pairs if pair[2] <= 1)
 
 
-def test_components_span_long_chains_and_large_stars(spark, dice):
+def test_totals_continue_over_the_slices_of_a_hot_key(spark):
+    data = [(["hot", "hot", None, f"k{n % 7}"][n % 4], n, n % 5) for n in range(400)]
+    frame = spark.createDataFrame(data, "key string, n long, amount long")
+    summed = with_totals_before(frame, ["key"], ["n"], before=F.col("amount"))
+    totals, expected = Counter(), Counter()
+    for key, n, amount in data:
+        expected[key, n, amount, totals[key]] += 1
+        totals[key] += amount
+    placed = bag(summed.withColumn("task", F.spark_partition_id()))
+    assert Counter(row[:-1] for row in placed) == expected
+    assert len({row[-1] for row in placed if row[0] == "hot"}) > 1
+
+
+@pytest.mark.parametrize("limit", [2, 100])
+def test_lookup_is_a_left_join_on_either_side_of_the_broadcast_limit(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", limit)
+    table = spark.createDataFrame([("a", 9), (None, 8), ("b", 2), ("c", 1)], "key string, n long")
+    keys = spark.createDataFrame([("a",), ("a",), (None,), ("b",), ("z",)], "key string")
+    expected = {("a", 9): 2, (None, 8): 1, ("b", 2): 1, ("z", None): 1}
+    assert bag(lookup(keys, table, "key", load="n")) == expected
+
+
+def test_a_key_that_is_hot_on_both_sides_is_spread_over_tasks(spark):
+    key = "CASE WHEN id % 4 > 0 THEN 'hot' WHEN id % 3 > 0 THEN string(id % 40) END AS key"
+    left = spark.range(200, numPartitions=1).selectExpr(key, "id AS line")
+    right = spark.range(100, numPartitions=1).selectExpr(key, "id div 2 AS answer")
+    joined = fan_join(left, right, ["key"], block_rows=10)
+    assert bag(joined) == bag(keyed_join(left, right, ["key"]))
+    loads = bag(joined.select(F.spark_partition_id()))
+    assert len(loads) == 8 and max(loads.values()) < loads.total() / 4
+
+
+@pytest.mark.parametrize("block_size", [100, 10_000])
+def test_components_span_long_chains_and_large_stars(spark, dice, block_size):
     nodes = dice.sample([f"{number:04}" for number in range(900)], 900)
     chain, star, couples = nodes[:500], nodes[500:800], nodes[800:]
     groups = [chain, star, *zip(couples[::2], couples[1::2])]
     edges = [*zip(chain, chain[1:]), *[(star[0], node) for node in star], *groups[2:]]
-    found = connected_components(spark.createDataFrame(edges + edges[:9], "a string, b string"))
+    frame = spark.createDataFrame(edges + edges[:9], "a string, b string")
+    found = connected_components(frame, block_size)
     labels = [(node, min(group)) for group in groups for node in group if node != min(group)]
     assert bag(found) == Counter(labels)
 
