@@ -1,16 +1,14 @@
-"""Joins and running totals that stay even when one key holds much of a corpus."""
+"""Passing a caller's columns through an operator, and joining its verdicts back to documents."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.functions.wide import quoted
-from sheetfold.operators.joins import keyed_join
-from sheetfold.storage.scratch import stage
+from sheetfold.operators import joins
 
-# The most rows of a narrow table, and the most bare IDs, that are ever broadcast.
-BROADCAST_ROWS = 200_000
+# The most bare IDs that are ever marked for broadcast.
 BROADCAST_IDS = 4_000_000
 
 
@@ -26,56 +24,7 @@ def unpacked(frame: DataFrame, *results: str) -> DataFrame:
     return frame.select(*[F.col("row")[name].alias(name) for name in kept], *results)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, load: str) -> DataFrame:
-    """Left-join a staged table with one row per ``key``, in which null is a key like any other.
-
-    ``load`` is the table's measure of how much of ``rows`` has that key. The heaviest
-    ``BROADCAST_ROWS`` keys are broadcast, so their rows stay where they are. Only the rows of
-    lighter keys are shuffled, and none of those keys can be hot.
-    """
-    table = table.withColumnRenamed(key, "_key")
-    equal = F.col(key).eqNullSafe(F.col("_key"))
-    if table.count() <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), equal, "left").drop("_key")
-    heavy = stage(table.orderBy(F.desc(load), "_key").limit(BROADCAST_ROWS), "heavy_keys")
-    heavy_rows = rows.join(F.broadcast(heavy), equal)
-    light_rows = rows.join(F.broadcast(heavy.select("_key")), equal, "left_anti")
-    return heavy_rows.unionByName(light_rows.join(table, equal, "left")).drop("_key")
-
-
 def join_ids(docs: DataFrame, ids: DataFrame, key: str | list[str], how: str) -> DataFrame:
     """Join documents to a narrow staged table, moving no text if the table is small enough."""
-    is_small = ids.count() <= (BROADCAST_IDS if len(ids.columns) == 1 else BROADCAST_ROWS)
+    is_small = ids.count() <= (BROADCAST_IDS if len(ids.columns) == 1 else joins.BROADCAST_ROWS)
     return docs.join(F.broadcast(ids) if is_small else ids, key, how)
-
-
-def with_totals_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **amounts: Column
-) -> DataFrame:
-    """Add for each keyword the sum of its amount over the key's earlier rows by ``order``.
-
-    The rows are range-sorted into even slices, whatever their keys. Each slice sums its own rows,
-    and a key that continues from earlier slices starts from their totals. Only the first key of a
-    slice can continue, so at most one row per slice is broadcast. Sorting reads ``rows`` twice.
-    """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    sliced = stage(ranged, "slices")
-    piece = ["_slice", *keys]
-    earlier = (Window.unboundedPreceding, -1)
-
-    totals = sliced.groupBy(*piece).agg(*[F.sum(sum_).alias(name) for name, sum_ in amounts.items()])
-    slices_before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*earlier)
-    carry = totals.select(
-        *piece,
-        F.lag("_slice").over(Window.partitionBy(*keys).orderBy("_slice")).alias("_continues"),
-        F.struct(*[F.sum(name).over(slices_before).alias(name) for name in amounts]).alias("_carry"),
-    ).where("_continues IS NOT NULL")
-
-    rows_before = Window.partitionBy(*piece).orderBy(*order).rowsBetween(*earlier)
-    sums = {
-        name: F.coalesce(F.sum(amount).over(rows_before), F.lit(0))
-        + F.coalesce(F.col("_carry")[name], F.lit(0))
-        for name, amount in amounts.items()
-    }
-    joined = keyed_join(sliced, F.broadcast(carry), piece, "left")
-    return joined.withColumns(sums).drop("_slice", "_continues", "_carry")

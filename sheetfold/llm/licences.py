@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions.wide import text_map
 from sheetfold.llm.expressions import let, text_of
-from sheetfold.llm.frames import BROADCAST_ROWS, carried, unpacked
+from sheetfold.llm.frames import carried, unpacked
 from sheetfold.llm.licence_texts import known_texts
+from sheetfold.operators.joins import BROADCAST_ROWS
 from sheetfold.storage.files import unglobbed
 from sheetfold.storage.scratch import stage
 

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.llm.expressions import text_of, words
-from sheetfold.llm.frames import carried, lookup, unpacked, with_totals_before
+from sheetfold.llm.frames import carried, unpacked
+from sheetfold.operators.joins import lookup
+from sheetfold.operators.ordered import with_totals_before
 from sheetfold.storage.scratch import stage
 
 # Adds ``weight`` to a table with one row per ``source`` and its ``source_size``.

@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions.wide import quoted
 from sheetfold.llm.batches import Words, bounds_of, chunks, list_array, map_texts, text_rows
-from sheetfold.llm.frames import join_ids, lookup
+from sheetfold.llm.frames import join_ids
 from sheetfold.llm.tiles import links_within_groups
 from sheetfold.operators.components import connected_components, merged_roots
+from sheetfold.operators.joins import lookup
 from sheetfold.storage.scratch import stage
 
 _BITMAP_BITS = 1024

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.llm.expressions import WORD, let, text_of, words
-from sheetfold.llm.frames import carried, lookup, unpacked
+from sheetfold.llm.frames import carried, unpacked
+from sheetfold.operators.joins import lookup
 from sheetfold.storage.scratch import stage
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")

@@ -13,7 +13,8 @@ from pyspark.sql.types import NumericType, TimestampType
 
 from sheetfold.functions.wide import quoted
 from sheetfold.llm.expressions import constant_array, cuts_below, let
-from sheetfold.llm.frames import carried, unpacked, with_totals_before
+from sheetfold.llm.frames import carried, unpacked
+from sheetfold.operators.ordered import with_totals_before
 from sheetfold.storage.files import unglobbed
 from sheetfold.storage.scratch import stage
 

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetfold.llm.frames import lookup
 from sheetfold.operators.components import connected_components, star_edges
+from sheetfold.operators.joins import lookup
 from sheetfold.storage.scratch import stage
 
 # Takes the rows of whole tiles, the bounds of the tiles, and each row's label, counted from 0.

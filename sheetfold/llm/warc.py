@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sheetfold.llm.expressions import text_of
-from sheetfold.llm.frames import lookup
+from sheetfold.operators.joins import lookup
 from sheetfold.storage.files import Folder, task_file_system, unglobbed, whole_file
 from sheetfold.storage.scratch import stage
 

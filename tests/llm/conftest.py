@@ -3,10 +3,11 @@
 import pytest
 
 from sheetfold.llm import frames
+from sheetfold.operators import joins
 
 
 @pytest.fixture
 def tiny_broadcasts(monkeypatch, many_partitions):
     """Let just two keys be broadcast, so that all others are joined by a shuffle."""
-    monkeypatch.setattr(frames, "BROADCAST_ROWS", 2)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 2)
     monkeypatch.setattr(frames, "BROADCAST_IDS", 2)
