@@ -27,12 +27,19 @@ class Folder:
         self._location = self._fs.makeQualified(location)
         self.uri: str = self._location.toString()
 
-    def names(self, child: str = ".") -> list[str]:
-        """The names in the folder or in one of its subfolders; none if that does not exist."""
-        location = self._new_path(self._location, child)
-        if not self._fs.exists(location):
-            return []
-        return [status.getPath().getName() for status in self._fs.listStatus(location)]
+    def names(self) -> list[str]:
+        """The names in the folder; none if it does not exist."""
+        entries = self._fs.listStatus(self._location) if self._fs.exists(self._location) else ()
+        return [status.getPath().getName() for status in entries]
+
+    def matching(self, child: str, pattern: str) -> list[str]:
+        """The names in a subfolder that match a glob pattern. The others stay in the JVM."""
+        entries = self._fs.globStatus(self._new_path(f"{unglobbed(self.uri)}/{child}/{pattern}"))
+        return [status.getPath().getName() for status in entries or ()]
+
+    def has(self, child: str) -> bool:
+        """Whether a file or folder of that name is in the folder."""
+        return self._fs.exists(self._new_path(self._location, child))
 
     def touch(self, child: str) -> None:
         """Create an empty file, and fail if it exists."""

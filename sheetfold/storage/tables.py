@@ -2,8 +2,9 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetfold.operators.joins import anti_join, semi_join
@@ -13,6 +14,12 @@ from sheetfold.storage.versions import SNAPSHOT, Version, Versions
 
 DELETED = "deleted"
 
+# A lookup key hashes to one of the slots. Each folder of a version holds a range of them, in order.
+_SLOTS = 1 << 24
+_BUCKETS = 8
+# Up to so many slots are named to the Parquet reader, which then skips all other pages.
+_NAMED_SLOTS = 2_000
+
 
 class _UpsertTable(ABC):
     """A table with one row per key, kept as a snapshot and the upserts made since.
@@ -66,16 +73,32 @@ class FillingTable(_UpsertTable):
     """An upsert adds new keys and fills nulls. It never changes a stored value."""
 
     def read(self) -> DataFrame:
+        """All current rows. Only the keys that an upsert touched are merged."""
         versions = self._versions.in_force()
-        rows = self._scan(versions)
+        snapshot = self._scan(versions[-1:])
         if len(versions) < 2:
-            return rows.drop("version")
-        fields = without(rows.columns, "version", *self.keys)
-        return rows.groupBy(*self.keys).agg(*winning_values(fields, Precedence(("version",))))
+            return snapshot.drop("version")
+        upserts = self._scan(versions[:-1])
+        touched = semi_join(snapshot, upserts, self.keys).unionByName(upserts)
+        fields = without(snapshot.columns, "version", *self.keys)
+        merged = touched.groupBy(*self.keys).agg(*winning_values(fields, Precedence(("version",))))
+        return merged.unionByName(anti_join(snapshot, upserts, self.keys).drop("version"))
 
 
 class KeyedTable(_UpsertTable):
-    """An upsert replaces whole rows. A row whose column ``DELETED`` is true removes its key."""
+    """An upsert replaces whole rows. A row whose column ``DELETED`` is true removes its key.
+
+    With ``lookup_by``, some of the keys, rows are laid out by a hash of these, so that ``lookup``
+    reads only the folders and pages that can hold what it is asked for.
+    """
+
+    def __init__(self, *args, lookup_by: Sequence[str] = (), **options):
+        super().__init__(*args, **options)
+        self._lookup_by = lookup_by
+        self._schema += f", {DELETED} boolean"
+        if lookup_by:
+            self._schema += ", hash_slot int, hash_bucket int"
+            self._partition_by = [*self._partition_by, "hash_bucket"]
 
     def read(self) -> DataFrame:
         """All current rows. While the upserts are small, the snapshot is not shuffled."""
@@ -87,14 +110,34 @@ class KeyedTable(_UpsertTable):
         untouched = anti_join(snapshot, upserts, self.keys)
         return self._live(untouched.unionByName(self._newest(upserts)))
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted``, whose columns are all key columns."""
+    def lookup(self, wanted: DataFrame, among: Column | None = None) -> DataFrame:
+        """The current rows that match a row of ``wanted``, whose columns are all key columns.
+
+        ``among`` is a condition on key columns that narrows the scan further.
+        """
         versions = self._versions.in_force()
-        rows = semi_join(self._scan(versions), wanted, wanted.columns)
+        rows = self._scan(versions)
+        if among is not None:
+            rows = rows.where(among)
+        if versions and self._lookup_by:
+            slots = [slot for (slot,) in wanted.select(self._slot()).distinct().take(_NAMED_SLOTS)]
+            if len(slots) < _NAMED_SLOTS:
+                buckets = {slot * _BUCKETS // _SLOTS for slot in slots}
+                for column, values in {"hash_bucket": buckets, "hash_slot": slots}.items():
+                    rows = rows.where(f"{column} IN ({', '.join(map(str, values)) or 'NULL'})")
+        rows = semi_join(rows, wanted, wanted.columns)
         return self._live(rows if len(versions) < 2 else self._newest(rows))
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        return self._versions.read(versions, f"{self._schema}, {DELETED} boolean")
+    def _slot(self) -> Column:
+        return F.pmod(F.xxhash64(*self._lookup_by), _SLOTS).cast("int")
+
+    def _write(self, rows: DataFrame, label: str) -> Version:
+        if self._lookup_by:
+            bucket = (self._slot() / (_SLOTS // _BUCKETS)).cast("int")
+            hashed = rows.withColumns({"hash_slot": self._slot(), "hash_bucket": bucket})
+            together = hashed.hint("rebalance", *self._partition_by)
+            rows = together.sortWithinPartitions(*self._partition_by, "hash_slot")
+        return super()._write(rows, label)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
@@ -102,26 +145,48 @@ class KeyedTable(_UpsertTable):
 
     @staticmethod
     def _live(rows: DataFrame) -> DataFrame:
-        return rows.where(f"{DELETED} IS NOT TRUE").drop("version", DELETED)
+        live = rows.where(f"{DELETED} IS NOT TRUE")
+        return live.drop("version", "hash_slot", "hash_bucket", DELETED)
 
 
 class BatchLog:
-    """An append-only table to which each micro-batch of one stream adds its rows exactly once."""
+    """An append-only table to which each micro-batch of one stream adds its rows exactly once.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    Every ``merge_after`` folders of one level are merged into one of the next, so both the folders
+    that a read opens and the times that a row is rewritten grow with the logarithm of the batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge_after: int = 16):
         self._versions = Versions(spark, path)
         self._schema = schema
+        self._merge_after = merge_after
 
     def read(self) -> DataFrame:
         """All rows appended so far."""
-        return self._versions.read(self._versions.in_force(), self._schema).drop("version")
+        return self._scan(self._versions.in_force())
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch's rows, unless they went in just before a restart; return them as stored."""
         label = f"batch-{batch_id}"
         newest = next(self._versions.newest_first(), None)
         if newest is None or newest.label != label:
+            self._merge_full_levels()
             with self._versions.writing(label) as folder:
                 rows.write.parquet(folder)
             newest = Version(folder, label)
-        return self._versions.read([newest], self._schema).drop("version")
+        return self._scan([newest])
+
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        return self._versions.read(versions, self._schema).drop("version")
+
+    def _merge_full_levels(self) -> None:
+        def level(version: Version) -> int:
+            kind, number = version.label.split("-")[:2]
+            return int(number) if kind == "level" else 0
+
+        while True:
+            top = list(islice(self._versions.newest_first(), self._merge_after))
+            if len(top) < self._merge_after or level(top[0]) != level(top[-1]):
+                return
+            with self._versions.writing(f"level-{level(top[0]) + 1}-from-{top[-1].first}") as folder:
+                self._scan(top).write.parquet(folder)

@@ -20,11 +20,21 @@ _MARKER = "_COMMITTED_"
 
 
 class Version(NamedTuple):
-    """A committed folder, and the label that tells what kind of write it holds."""
+    """A committed folder, and the label that tells what kind of write it holds.
+
+    A snapshot stands for all versions before it, and a label ending in ``-from-N`` for those from N.
+    """
 
     path: str
     label: str
 
+    @property
+    def first(self) -> int:
+        """The number of the earliest version that this one stands for."""
+        if self.label == SNAPSHOT:
+            return 0
+        return int(self.label.partition("-from-")[2] or self.path.rpartition("=")[2])
+
 
 class Versions:
     """The numbered folders of one output."""
@@ -32,33 +42,42 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
+        self._span: list[int] = []
 
-    def _numbers(self) -> list[int]:
+    def _listed(self) -> list[int]:
         matches = (re.fullmatch(r"version=(\d+)", name) for name in self._folder.names())
-        return sorted((int(match[1]) for match in matches if match), reverse=True)
+        return sorted(int(match[1]) for match in matches if match)
+
+    def _bounds(self) -> tuple[int, int]:
+        """The lowest and highest number. All are listed once; later ones are found by probing."""
+        if not self._span or not self._folder.has(f"version={self._span[-1]}"):
+            numbers = self._listed()
+            self._span = numbers[:1] + numbers[-1:] or [1, 0]
+        while self._folder.has(f"version={self._span[-1] + 1}"):
+            self._span[-1] += 1
+        return self._span[0], self._span[-1]
 
     def newest_first(self) -> Iterator[Version]:
-        """The committed versions. Folders that a stopped job left behind are passed over."""
-        for number in self._numbers():
+        """The versions in force. Folders that a stopped job left behind are passed over."""
+        lowest, number = self._bounds()
+        while number >= lowest:
             child = f"version={number}"
-            for name in self._folder.names(child):
-                if name.startswith(_MARKER):
-                    yield Version(f"{self._folder.uri}/{child}", name.removeprefix(_MARKER))
+            for marker in self._folder.matching(child, f"{_MARKER}*"):
+                version = Version(f"{self._folder.uri}/{child}", marker.removeprefix(_MARKER))
+                yield version
+                number = version.first
+            number -= 1
 
     def in_force(self) -> list[Version]:
-        """The newest snapshot and all that came after it, newest first."""
-        versions = []
-        for version in self.newest_first():
-            versions.append(version)
-            if version.label == SNAPSHOT:
-                break
-        return versions
+        """The committed versions that no later one stands for, newest first."""
+        return list(self.newest_first())
 
     def obsolete(self) -> list[str]:
-        """The folders older than all versions in force, which a retention job may remove."""
-        paths = [f"{self._folder.uri}/version={number}" for number in self._numbers()]
-        in_force = self.in_force()
-        return paths[paths.index(in_force[-1].path) + 1 :] if in_force else []
+        """The folders that will never be read again, which a retention job may remove."""
+        paths = [f"{self._folder.uri}/version={number}" for number in reversed(self._listed())]
+        needed = [version.path for version in self.newest_first()]
+        older = paths[paths.index(needed[0]) :] if needed else []
+        return [path for path in older if path not in needed]
 
     def current(self) -> str:
         """The folder of the newest committed version."""
@@ -70,7 +89,7 @@ class Versions:
     @contextmanager
     def writing(self, label: str = SNAPSHOT) -> Iterator[str]:
         """Give a new folder to write to, and commit it if the block ends without an error."""
-        child = f"version={max(self._numbers(), default=0) + 1}"
+        child = f"version={self._bounds()[1] + 1}"
         yield f"{self._folder.uri}/{child}"
         self._folder.touch(f"{child}/{_MARKER}{label}")
 

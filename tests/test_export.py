@@ -46,11 +46,12 @@ def test_a_single_workbook_can_be_asked_for(spark, tmp_path):
 
 @pytest.mark.usefixtures("many_partitions")
 def test_tasks_that_die_within_a_file_leave_no_row_missing_or_doubled(spark, tmp_path, monkeypatch):
-    write_sheet = xlsx._write_sheet
+    write_sheet, deaths = xlsx._write_sheet, tmp_path / "deaths"
 
     def dying(stream, header, sheet_rows):
         contents = write_sheet(stream, header, sheet_rows)
         if TaskContext.get().attemptNumber() == 0 and contents["row_count"] < 5:
+            deaths.touch()
             raise OSError("a failure that is made up for the test")
         return contents
 
@@ -58,7 +59,7 @@ def test_tasks_that_die_within_a_file_leave_no_row_missing_or_doubled(spark, tmp
     listed = [(f"{number:03}", "x") for number in range(101)]
     table = spark.createDataFrame(listed, SCHEMA)
     export_workbooks(table, HEADERS, ["id"], str(tmp_path), max_rows=5)
-    assert any(current(spark, tmp_path).glob(".*.partial"))
+    assert deaths.exists() and not any(current(spark, tmp_path).glob(".*.partial"))
     sheets = sheets_in(current(spark, tmp_path))
     assert [(*cells,) for _, sheet in sheets for cells in list(sheet.values())[1:]] == listed
 

@@ -2,9 +2,12 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
+from sheetfold.storage.files import Folder
 from sheetfold.storage.scratch import scratch_path, scratch_scope, stage
 from sheetfold.storage.tables import BatchLog, FillingTable, KeyedTable
 from sheetfold.storage.versions import Versions, publish, read_published
@@ -31,9 +34,10 @@ def test_reading_before_publishing_fails_clearly(spark, tmp_path):
         read_published(spark, str(tmp_path))
 
 
-def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
-    path = str(tmp_path / "table {a}")
-    table, expected = KeyedTable(spark, path, ["key"], SCHEMA, compact_after=2), {}
+@pytest.mark.parametrize("lookup_by", [[], ["key"]])
+def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path, lookup_by):
+    path, expected = str(tmp_path / "table {a}"), {}
+    table = KeyedTable(spark, path, ["key"], SCHEMA, compact_after=2, lookup_by=lookup_by)
     assert table.read().isEmpty()
     for changes in [{"a": 1, "b": 2, "c": 0}, {"a": 3, None: 4}, {"b": 0}, {"b": 5, None: 0}]:
         listed = [(key, value, value == 0) for key, value in changes.items()]
@@ -45,6 +49,25 @@ def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path)
     assert len(Versions(spark, path).in_force()) == 2
 
 
+def test_a_lookup_of_one_key_opens_only_its_own_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, lookup_by=["key"])
+    table.upsert(spark.range(500).selectExpr("string(id) AS key", "int(id) AS value"))
+    files = {file: pq.read_table(file)["key"].to_pylist() for file in tmp_path.rglob("*.parquet")}
+    others = [file for file, keys in files.items() if "7" not in keys]
+    assert len(others) >= 7
+    for file in others:
+        file.write_bytes(b"made up: damage that any read of this file would meet")
+    assert rows(table.lookup(spark.createDataFrame([("7",)], "key string"))) == [("7", 7)]
+
+
+def test_a_filling_table_aggregates_only_touched_keys(spark, tmp_path):
+    # The repeated key would come out once if it passed through the aggregation.
+    table = FillingTable(spark, str(tmp_path), ["key"], SCHEMA)
+    table.upsert(spark.createDataFrame([("a", None), ("untouched", 1), ("untouched", 1)], SCHEMA))
+    table.upsert(spark.createDataFrame([("a", 2)], SCHEMA))
+    assert bag(table.read()) == {("a", 2): 1, ("untouched", 1): 2}
+
+
 def test_a_filling_table_keeps_first_values_through_compactions(spark, tmp_path):
     table = FillingTable(spark, str(tmp_path), ["key"], SCHEMA, compact_after=2)
     for changes in [{"a": 1, "b": None}, {"a": 2, None: 3}, {None: 4}, {"a": None, "b": 5}]:
@@ -52,11 +75,18 @@ def test_a_filling_table_keeps_first_values_through_compactions(spark, tmp_path)
     assert dict(rows(table.read())) == {"a": 1, "b": 5, None: 3}
 
 
-def test_a_repeated_batch_is_appended_once(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path), "id bigint")
+def test_a_log_takes_each_batch_once_and_stays_in_few_folders(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "id bigint", merge_after=3)
     for batch_id in (0, 1, 1, 2):
         log.append(spark.range(batch_id, batch_id + 1), batch_id)
-    assert sorted(rows(log.read())) == [(0,), (1,), (2,)]
+    with stop_at_commit(after=True), pytest.raises(Stopped):
+        log.append(spark.range(3, 4), 3)
+    with mock.patch.object(Folder, "names", side_effect=AssertionError("listed all versions")):
+        for batch_id in (3, *range(3, 11)):
+            assert rows(log.append(spark.range(batch_id, batch_id + 1), batch_id)) == [(batch_id,)]
+    assert sorted(rows(log.read())) == [(batch_id,) for batch_id in range(11)]
+    versions = Versions(spark, str(tmp_path))
+    assert (len(versions.in_force()), len(versions.obsolete())) == (3, 12)
 
 
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
