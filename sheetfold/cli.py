@@ -2,20 +2,21 @@
 
 import argparse
 import inspect
+import time
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import SparkSession
 
 from sheetfold.plans.export import export_report
 from sheetfold.plans.folders import run_folder_report, run_folder_search, run_scan, run_validation
-from sheetfold.plans.incremental import WorkbookStore
+from sheetfold.plans.incremental import WorkbookStore, run_folder_ingest
 from sheetfold.plans.report import run_report, sort_report
 from sheetfold.plans.search import run_search
 from sheetfold.queries import named_queries
 from sheetfold.schema import RECORD_SCHEMA
 from sheetfold.session import build_session
 from sheetfold.sources.catalog import Catalog, CatalogError
-from sheetfold.sources.folders import watch_folder
 from sheetfold.sources.requests import read_requests
 from sheetfold.sources.workbooks import read_workbook_files
 from sheetfold.storage.versions import Versions, publish
@@ -62,7 +63,7 @@ def scan(spark: SparkSession, root: str, output: str) -> str:
 
 
 def ingest(spark: SparkSession, root: str, catalog: str, store: str) -> str:
-    """Fold a folder's new workbooks into stored order and person tables."""
+    """Fold a folder's new and edited workbooks into stored order and person tables."""
     WorkbookStore(spark, store, Catalog.read(spark, catalog)).fold_in_folder(root)
     return store
 
@@ -76,6 +77,14 @@ def export(
     return Versions(spark, output).current()
 
 
+def refresh(
+    spark: SparkSession, root: str, catalog: str, store: str, output: str, files: int | None = None
+) -> str:
+    """Ingest a folder and export the report of its store in one run."""
+    run_folder_ingest(spark, root, catalog, store, output, files)
+    return Versions(spark, f"{output}/report").current()
+
+
 def table_report(spark: SparkSession, records: str, output: str) -> str:
     """Consolidate a Parquet table of records into a sorted Parquet report."""
     run_report(spark.read.parquet(records), output)
@@ -100,8 +109,11 @@ def stream_workbooks(
     spark: SparkSession, root: str, catalog: str, store: str, every: str | None = None
 ) -> str:
     """Keep stored tables current as workbooks arrive in a folder, then publish their report."""
-    job = WorkbookIngest(spark, store, Catalog.read(spark, catalog))
-    job.start(watch_folder(spark, root), every=every).awaitTermination()
+    job = WorkbookIngest(spark, store, Catalog.read(spark, catalog), root)
+    job.catch_up()
+    while every:
+        time.sleep(pd.Timedelta(every).total_seconds())
+        job.catch_up()
     publish(sort_report(job.store.report()), f"{store}/report")
     return Versions(spark, f"{store}/report").current()
 
@@ -124,6 +136,7 @@ _COMMANDS = (
     scan,
     ingest,
     export,
+    refresh,
     table_report,
     table_search,
     stream_records,

@@ -7,13 +7,15 @@ place and a faulty delivery can be withdrawn.
 Both keep orders and people as two partitions of one table, so one commit covers the two.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetfold.functions.wide import count_where, each, each_named, packed, rewrite
+from sheetfold.operators.align import pad_missing_columns
 from sheetfold.operators.clean import (
     ORDER,
     PERSON,
@@ -27,6 +29,7 @@ from sheetfold.operators.joins import anti_join
 from sheetfold.operators.merge import (
     BY_ARRIVAL,
     BY_FILE_ARRIVAL,
+    BY_PATH,
     BY_SHEET,
     Precedence,
     consolidate,
@@ -34,13 +37,15 @@ from sheetfold.operators.merge import (
     first_per_sheet,
     winning_cells,
 )
+from sheetfold.plans.export import export_report
 from sheetfold.plans.folders import stage_workbooks
 from sheetfold.schema import FIELDS, KEY_FIELDS, NAME, ORDER_ID, RECORD_SCHEMA, text_schema, without
 from sheetfold.sources.catalog import Catalog
 from sheetfold.sources.folders import list_files, read_files
-from sheetfold.sources.workbooks import only_workbooks
+from sheetfold.sources.workbooks import only_workbooks, unreadable_files
 from sheetfold.storage.scratch import stage
 from sheetfold.storage.tables import DELETED, FillingTable, KeyedTable
+from sheetfold.storage.versions import publish
 
 _KEY_SCHEMA = text_schema(RECORD_KEY)
 
@@ -48,12 +53,10 @@ _KEY_SCHEMA = text_schema(RECORD_KEY)
 class _MergedTables:
     """Stored order and person tables, and the report that they give."""
 
-    _table_type: type[KeyedTable] | type[FillingTable]
-
-    def __init__(self, spark: SparkSession, path: str, fields: Sequence[str] = FIELDS):
+    def __init__(self, spark: SparkSession, path: str, fields: Sequence[str], table_type: Callable):
         self.fields = list(fields)
         schema = f"{_KEY_SCHEMA}, {text_schema(fields)}"
-        self._merged = self._table_type(spark, f"{path}/merged", RECORD_KEY, schema, ["kind"])
+        self._merged = table_type(spark, f"{path}/merged", RECORD_KEY, schema, ["kind"])
 
     def read(self) -> DataFrame:
         """Both tables, told apart by ``kind``. Later updates do not change this DataFrame."""
@@ -78,7 +81,8 @@ class RecordStore(_MergedTables):
     Folding the same load in twice changes nothing, so a stopped load is simply repeated.
     """
 
-    _table_type = FillingTable
+    def __init__(self, spark: SparkSession, path: str, fields: Sequence[str] = FIELDS):
+        super().__init__(spark, path, fields, FillingTable)
 
     def fold_in(self, cleaned: DataFrame, precedence: Precedence = BY_SHEET) -> None:
         """Merge a load of cleaned records, then add its new keys and fill stored nulls."""
@@ -93,28 +97,53 @@ class WorkbookStore(RecordStore):
         super().__init__(spark, path, catalog.checked().fields)
         self.catalog = catalog
         self._spark = spark
-        self._files = KeyedTable(
-            spark, f"{path}/files", ["file_path"], "file_path string, problem string"
-        )
+        schema = "file_path string, problem string, stamp string"
+        self._files = KeyedTable(spark, f"{path}/files", ["file_path"], schema)
 
-    def fold_in_workbooks(self, files: DataFrame) -> None:
-        """Fold in a table of files by arrival, then path. Unreadable files add nothing.
+    def fold_in_workbooks(self, files: DataFrame, precedence: Precedence = BY_FILE_ARRIVAL) -> None:
+        """Fold in a table of files, by default by arrival, then path. Unreadable ones add nothing.
 
         The files are listed as seen only afterwards, so a stopped run loses none of them.
         """
-        staged = stage_workbooks(files, self.catalog)
-        self.fold_in(clean_records(staged, self.fields), BY_FILE_ARRIVAL)
-        self._files.upsert(staged.groupBy("file_path").agg(F.max("problem").alias("problem")))
+        staged = stage_workbooks(pad_missing_columns(files, ["stamp"]), self.catalog)
+        self.fold_in(clean_records(staged, self.fields), precedence)
+        latest = F.max_by(F.struct("problem", "stamp"), "received_at").alias("latest")
+        self._files.upsert(staged.groupBy("file_path").agg(latest).select("file_path", "latest.*"))
+
+    def unseen(self, root: str) -> DataFrame:
+        """The listing of the workbooks under ``root`` that are new or edited. None is opened.
+
+        A file's ``stamp`` is its size and modification time; any change of it counts as an edit.
+        """
+        stamp = F.format_string("%d@%d", "size_bytes", F.unix_micros("received_at"))
+        listing = only_workbooks(list_files(self._spark, root)).withColumn("stamp", stamp)
+        return stage(anti_join(listing, self._files.read(), ["file_path", "stamp"]), "unseen")
 
     def fold_in_folder(self, root: str) -> None:
-        """Fold in the workbooks under ``root`` that are new, or were unreadable when last tried."""
-        done = self._files.read().where("problem IS NULL")
-        waiting = anti_join(only_workbooks(list_files(self._spark, root)), done, ["file_path"])
-        self.fold_in_workbooks(read_files(waiting, root))
+        """Fold in the ``unseen`` workbooks by path. Rows that have left a file stay stored."""
+        self.fold_in_workbooks(read_files(self.unseen(root), root, missing_ok=True), BY_PATH)
 
     def unreadable(self) -> DataFrame:
         """The ``file_path`` and ``problem`` of the workbooks that could not be read."""
-        return self._files.read().where("problem IS NOT NULL")
+        return unreadable_files(self._files.read())
+
+
+def run_folder_ingest(
+    spark: SparkSession,
+    root: str,
+    catalog_file: str,
+    store: str,
+    output: str,
+    files: int | None = None,
+) -> None:
+    """Fold a folder's new and edited workbooks into ``store``, and export ``output/report`` anew.
+
+    Workbooks that cannot be read do not stop the run and are listed in ``output/unreadable``.
+    """
+    tables = WorkbookStore(spark, store, Catalog.read(spark, catalog_file))
+    tables.fold_in_folder(root)
+    publish(tables.unreadable(), f"{output}/unreadable")
+    export_report(tables.report(), tables.catalog, f"{output}/report", files=files)
 
 
 class Ledger(_MergedTables):
@@ -124,12 +153,11 @@ class Ledger(_MergedTables):
     and they are ordered so that repeating a stopped update completes it.
     """
 
-    _table_type = KeyedTable
-
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
+        table_type = partial(KeyedTable, lookup_by=RECORD_KEY)
+        super().__init__(spark, path, FIELDS, table_type)
         row_key = [*RECORD_KEY, "sheet_seq", "row_no"]
-        self._rows = KeyedTable(spark, f"{path}/rows", row_key, f"{_KEY_SCHEMA}, {RECORD_SCHEMA}")
+        self._rows = table_type(spark, f"{path}/rows", row_key, f"{_KEY_SCHEMA}, {RECORD_SCHEMA}")
 
     def add(self, cleaned: DataFrame) -> None:
         """Add cleaned records at the rank of their sheets, which can override stored values."""

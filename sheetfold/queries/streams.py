@@ -4,15 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetfold.plans.report import run_report, sort_report
 from sheetfold.queries import sql
-from sheetfold.queries.dataset import SOURCE_FIELDS, Dataset
+from sheetfold.queries.dataset import SOURCE_FIELDS, Dataset, two_loads
 from sheetfold.queries.sql import WITH_REPORT
-from sheetfold.schema import (
-    FILE_SCHEMA,
-    LAB_RESULT_SCHEMA,
-    MANIFEST_SCHEMA,
-    RECORD_SCHEMA,
-    REQUEST_SCHEMA,
-)
+from sheetfold.schema import LAB_RESULT_SCHEMA, MANIFEST_SCHEMA, RECORD_SCHEMA, REQUEST_SCHEMA
+from sheetfold.sources.folders import write_files
 from sheetfold.storage.scratch import scratch_path
 from sheetfold.storage.versions import publish
 from sheetfold.streaming.alerts import NameWatch, OrderReadiness
@@ -42,9 +37,11 @@ STREAMING_INGEST_SQL = f"""{WITH_REPORT}, arrived AS {sql.merged("cleaned", shee
 
 def streaming_workbook_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report of the order and person tables that a stream of workbooks has kept current."""
-    data = Dataset(spark, sf_dir)
-    job = WorkbookIngest(spark, scratch_path(spark, "ingest"), data.catalog())
-    replay(job.start, [History(data.table("workbook_files"), FILE_SCHEMA)])
+    data, root = Dataset(spark, sf_dir), scratch_path(spark, "inbox")
+    job = WorkbookIngest(spark, scratch_path(spark, "ingest"), data.catalog(), root)
+    for files in two_loads(data.table("workbook_files")):
+        write_files(files, root)
+        job.catch_up(deliveries=files)
     return publish(sort_report(job.store.report()), f"{job.path}/report")
 
 

@@ -29,7 +29,6 @@ def text_schema(fields: Iterable[str]) -> str:
 
 
 RECORD_SCHEMA = f"sheet_seq bigint, row_no bigint, received_at timestamp, {text_schema(FIELDS)}"
-FILE_SCHEMA = "file_path string, received_at timestamp, file_bytes binary"
 REQUEST_SCHEMA = "list_id bigint, line_no bigint, requested_at timestamp, line_text string"
 MANIFEST_SCHEMA = (
     "entry_id bigint, received_at timestamp, order_id string, first_name string, last_name string"

@@ -30,7 +30,7 @@ MAX_COLUMNS = 16_384
 # Columns that travel beside the fields, and that a marker must therefore not be named after.
 _RESERVED = frozenset(
     "cells deleted effect file_path header_row_no headers kind problem record_key received_at "
-    "row_no sheet_index sheet_name sheet_seq stored version".split()
+    "row_no sheet_index sheet_name sheet_seq stamp stored version".split()
 )
 
 

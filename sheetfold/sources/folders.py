@@ -5,7 +5,10 @@ folder such as ``_old``. The tree is therefore listed and read by ordinary tasks
 """
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -13,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sheetfold.storage.files import Folder, task_file_system, unglobbed, whole_file
+from sheetfold.storage.files import Folder, task_file_system, whole_file
 from sheetfold.storage.scratch import stage
 
-FOLDERS_PER_TASK = 1_000
+ENTRIES_PER_TASK = 20_000
 BYTES_PER_TASK = 16 << 20
 
+# The walk begins in a single task, which hands its subfolders on after so many entries.
+_FIRST_ENTRIES = 100
+_ENTRIES_PER_BATCH = 10_000
 _ENTRY = pa.schema(
     {
         "file_path": pa.string(),
@@ -29,40 +35,38 @@ _ENTRY = pa.schema(
 )
 
 
-def _walk(uri: str, start: list[str], budget: int) -> Iterator[pa.RecordBatch]:
-    """List the given folders and up to ``budget`` below them; hand back those not reached."""
+def _entries(uri: str, start: Iterable[str], budget: int) -> Iterator[tuple]:
+    """List folders and those below them until ``budget`` entries are seen; hand back the rest."""
     system, root = task_file_system(uri)
     prefix = root.rstrip("/") + "/"
-    waiting = deque(start)
-    for _ in range(len(start) + budget):
-        if not waiting:
-            break
-        files = []
+    waiting, seen = deque(start), 0
+    while waiting and seen <= budget:
         for entry in system.get_file_info(arrow_fs.FileSelector(prefix + waiting.popleft())):
+            seen += 1
             path = entry.path.removeprefix(prefix)
             if entry.is_file:
-                files.append(dict(zip(_ENTRY.names, (path, entry.mtime, entry.size, False))))
+                yield path, entry.mtime, entry.size, False
             elif entry.type == arrow_fs.FileType.Directory:
                 waiting.append(path)
-        yield pa.RecordBatch.from_pylist(files, _ENTRY)
-    unvisited = [{"file_path": path, "is_folder": True} for path in waiting]
-    yield pa.RecordBatch.from_pylist(unvisited, _ENTRY)
+    yield from ((path, None, None, True) for path in waiting)
 
 
-def list_files(spark: SparkSession, root: str, budget: int = FOLDERS_PER_TASK) -> DataFrame:
+def _walk(uri: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        entries = _entries(uri, batch["file_path"].to_pylist(), budget)
+        for chunk in batched(entries, _ENTRIES_PER_BATCH):
+            yield pa.record_batch(list(zip(*chunk)), schema=_ENTRY)
+
+
+def list_files(spark: SparkSession, root: str, budget: int = ENTRIES_PER_TASK) -> DataFrame:
     """Every file at any depth: its relative ``file_path``, ``received_at`` and ``size_bytes``.
 
-    ``received_at`` is the modification time. A task stops after ``budget`` subfolders and Spark
-    deals out the rest, so a small tree takes one pass and a large one fans out over the cluster.
+    ``received_at`` is the modification time. A task opens no further folder once it has seen
+    ``budget`` entries, and Spark deals out the folders that are left.
     """
     uri = Folder(spark, root).uri
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _walk(uri, batch["file_path"].to_pylist(), budget)
-
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
-    files = None
+    files, walk = None, partial(_walk, uri, min(budget, _FIRST_ENTRIES))
     while True:
         entries = stage(folders.mapInArrow(walk, from_arrow_schema(_ENTRY)), "listing")
         found = entries.where("NOT is_folder").drop("is_folder")
@@ -71,20 +75,26 @@ def list_files(spark: SparkSession, root: str, budget: int = FOLDERS_PER_TASK) -
         if folders.isEmpty():
             return files
         folders = folders.repartition(spark.sparkContext.defaultParallelism, "file_path")
+        walk = partial(_walk, uri, budget)
+
 
+def read_files(listing: DataFrame, root: str, missing_ok: bool = False) -> DataFrame:
+    """Replace a listing's ``size_bytes`` by the ``file_bytes``. Contents are never shuffled.
 
-def read_files(listing: DataFrame, root: str) -> DataFrame:
-    """Replace a listing's ``size_bytes`` by the ``file_bytes``. Contents are never shuffled."""
+    With ``missing_ok``, a file that has gone since it was listed reads as empty.
+    """
     spark = listing.sparkSession
     uri = Folder(spark, root).uri
+    excused = FileNotFoundError if missing_ok else ()
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = task_file_system(uri)
         for batch in batches:
             for at, path in enumerate(batch["file_path"].to_pylist()):
-                with system.open_input_file(f"{folder}/{path}") as stream:
-                    content = pa.array([stream.read()], pa.binary())
-                yield batch.slice(at, 1).append_column("file_bytes", content)
+                content = b""
+                with suppress(excused), system.open_input_file(f"{folder}/{path}") as stream:
+                    content = stream.read()
+                yield batch.slice(at, 1).append_column("file_bytes", pa.array([content]))
 
     total_bytes = listing.agg(F.sum("size_bytes")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
@@ -92,22 +102,6 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
     return paths.mapInArrow(fetch, f"{paths.schema.toDDL()}, file_bytes binary")
 
 
-def watch_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files that arrive at any depth under ``root``, as a streaming table of files.
-
-    This is Spark's own file source, so unlike ``list_files`` it passes over names that start
-    with '_' or '.'. Files must appear whole, for instance by being renamed from such a name.
-    """
-    uri = Folder(spark, root).uri
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.format("binaryFile").schema(schema)
-    return reader.load(unglobbed(uri), recursiveFileLookup=True).select(
-        F.substr("path", F.lit(len(uri.rstrip("/")) + 2)).alias("file_path"),
-        F.col("modificationTime").alias("received_at"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
 def spread(files: DataFrame) -> DataFrame:
     """Deal a small table of files out to all cores. A large one is left as it is scanned."""
     cores = files.sparkSession.sparkContext.defaultParallelism

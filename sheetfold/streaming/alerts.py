@@ -29,7 +29,9 @@ class NameWatch(StreamJob):
         self._watches = stage(watches.agg(F.min("requested_at").alias("since")), "watches")
         spark, key = requests.sparkSession, "list_id bigint, order_id string"
         hit = f"{text_schema(NAME)}, alerted_at timestamp, sheet_seq bigint, row_no bigint"
-        self._sent = KeyedTable(spark, f"{path}/sent", ["list_id", ORDER_ID], key)
+        self._sent = KeyedTable(
+            spark, f"{path}/sent", ["list_id", ORDER_ID], key, lookup_by=[ORDER_ID]
+        )
         self.alerts = BatchLog(spark, f"{path}/alerts", f"{key}, {hit}")
 
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ class OrderReadiness(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
         schema = f"{text_schema([ORDER_ID, *self.NEEDED])}, first_seen_at timestamp"
-        self._known = KeyedTable(spark, f"{path}/known", [ORDER_ID], schema)
+        self._known = KeyedTable(spark, f"{path}/known", [ORDER_ID], schema, lookup_by=[ORDER_ID])
         self.ready = BatchLog(spark, f"{path}/ready", f"{schema}, ready_at timestamp")
 
     def prepare(self, records: DataFrame) -> DataFrame:

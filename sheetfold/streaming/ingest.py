@@ -5,14 +5,18 @@ Keys never expire. A fold that only fills nulls is idempotent, which makes resta
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheetfold.operators.clean import clean_records
 from sheetfold.operators.merge import BY_ARRIVAL
 from sheetfold.plans.incremental import RecordStore, WorkbookStore
 from sheetfold.sources.catalog import Catalog
-from sheetfold.sources.folders import spread
-from sheetfold.sources.workbooks import only_workbooks
-from sheetfold.streaming.job import StreamJob
+from sheetfold.sources.folders import read_files
+from sheetfold.storage.files import Folder
+from sheetfold.storage.scratch import scratch_scope
+from sheetfold.streaming.job import StreamJob, read_feed
+
+_ARRIVAL_SCHEMA = "file_path string, received_at timestamp, size_bytes bigint, stamp string"
 
 
 class RecordIngest(StreamJob):
@@ -30,14 +34,37 @@ class RecordIngest(StreamJob):
 
 
 class WorkbookIngest(StreamJob):
-    """Folds a stream of files into ``store``. Unreadable ones are listed and do not stop it."""
+    """Folds the workbooks that arrive or change under ``root`` into ``store``.
+
+    Spark's file source would pass over empty files and names that start with '_' or '.'. Arrivals
+    are therefore found by listing the tree and announced in a feed, which is what is streamed.
+    Unreadable workbooks are listed and do not stop the stream.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, catalog: Catalog):
+    def __init__(self, spark: SparkSession, path: str, catalog: Catalog, root: str):
         super().__init__(path)
         self.store = WorkbookStore(spark, path, catalog)
+        self._spark, self._root = spark, root
+        self._feed = Folder(spark, f"{path}/arrivals").create().uri
+
+    def catch_up(self, deliveries: DataFrame | None = None) -> None:
+        """Announce the workbooks not seen yet, and run the stream until all are folded in.
+
+        A file arrived when it was last modified, unless a log of ``deliveries`` gives its
+        ``file_path`` another ``received_at``.
+        """
+        with scratch_scope():
+            arrivals = self.store.unseen(self._root)
+            if deliveries is not None:
+                logged = deliveries.groupBy("file_path").agg(F.max("received_at").alias("logged"))
+                arrivals = arrivals.join(logged, "file_path", "left")
+                arrivals = arrivals.withColumn("received_at", F.coalesce("logged", "received_at"))
+            if not arrivals.isEmpty():
+                arrivals.drop("logged").write.mode("append").parquet(self._feed)
+        self.start(read_feed(self._spark, self._feed, _ARRIVAL_SCHEMA)).awaitTermination()
 
-    def prepare(self, files: DataFrame) -> DataFrame:
-        return only_workbooks(files)
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.fold_in_workbooks(spread(batch))
+        self.store.fold_in_workbooks(read_files(batch, self._root, missing_ok=True))

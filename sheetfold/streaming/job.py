@@ -12,10 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from sheetfold.storage.files import unglobbed
 from sheetfold.storage.scratch import scratch_path, scratch_scope
 
+# By default Spark ignores a file that is dated over a week before the newest one it has seen.
+_NO_AGE_LIMIT = "1000000d"
+
 
 def read_feed(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A folder into which Parquet files keep arriving, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).parquet(unglobbed(path))
+    """A folder into which Parquet files of any age keep arriving, as a stream with a schema."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", _NO_AGE_LIMIT)
+    return reader.parquet(unglobbed(path))
 
 
 class StreamJob(ABC):
@@ -25,8 +29,6 @@ class StreamJob(ABC):
     keys; per-key state functions would pass all rows of a placeholder key through one task.
     """
 
-    output_mode = "append"
-
     def __init__(self, path: str):
         self.path = path
 
@@ -48,8 +50,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.path}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(process)
             .start()

@@ -3,42 +3,44 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetfold.operators.joins import anti_join, keyed_join
-from sheetfold.plans.search import filter_by_names
-from sheetfold.schema import NAME, ORDER_ID, text_schema
-from sheetfold.sources.requests import parse_requests
-from sheetfold.storage.scratch import stage
-from sheetfold.storage.tables import BatchLog
+from sheetfold.operators.joins import anti_join, fan_join
+from sheetfold.schema import KEY_FIELDS, NAME, ORDER_ID, text_schema
+from sheetfold.sources.requests import parse_requests, valid_requests
+from sheetfold.storage.scratch import scratch_path, stage
+from sheetfold.storage.tables import BatchLog, KeyedTable
 from sheetfold.streaming.job import StreamJob
 
 ANSWER_FIELDS = (ORDER_ID, "collection_date", "test_location", "test_result")
 
 
-def answer_requests(requests: DataFrame, report: DataFrame) -> DataFrame:
-    """One row per parsed request and order of that name, or one row that says why there is none.
-
-    The report is scanned once. A left join would then do, but Spark cannot split a hot name on
-    the right side of one.
-    """
-    orders = stage(filter_by_names(report.select(*NAME, *ANSWER_FIELDS), requests), "orders")
+def answer_requests(requests: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per parsed request and order of that name, or one row that says why there is none."""
     asked = requests.select("list_id", "line_no", *NAME)
-    found = keyed_join(asked, orders, NAME).withColumn("status", F.lit("found"))
+    found = fan_join(asked, orders, NAME).withColumn("status", F.lit("found"))
     why_not = F.when(F.isnull("first_name"), "malformed").otherwise("not_found")
     unanswered = anti_join(asked, orders, NAME).withColumn("status", why_not)
     return found.unionByName(unanswered, allowMissingColumns=True)
 
 
 class RequestLookup(StreamJob):
-    """Adds to ``answers`` the answer to each line of a stream of requests."""
+    """Adds to ``answers`` the answer to each line of a stream of requests.
+
+    The report is laid out by name once per start, so that a batch reads only the names it asks for.
+    """
 
     def __init__(self, path: str, report: DataFrame):
         super().__init__(path)
-        self._report = report
+        spark, shown = report.sparkSession, [*NAME, *ANSWER_FIELDS]
+        self._orders = KeyedTable(
+            spark, scratch_path(spark, "orders"), KEY_FIELDS, text_schema(shown), lookup_by=NAME
+        )
+        self._orders.upsert(report.select(*shown))
         schema = f"list_id bigint, line_no bigint, {text_schema([*NAME, 'status', *ANSWER_FIELDS])}"
-        self.answers = BatchLog(report.sparkSession, f"{path}/answers", schema)
+        self.answers = BatchLog(spark, f"{path}/answers", schema)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         return parse_requests(lines)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.answers.append(answer_requests(batch, self._report), batch_id)
+        orders = stage(self._orders.lookup(valid_requests(batch).select(*NAME)), "asked_for")
+        self.answers.append(answer_requests(batch, orders), batch_id)

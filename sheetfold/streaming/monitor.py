@@ -2,16 +2,14 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from sheetfold.functions.dates import utc_day
 from sheetfold.operators.clean import has_full_name, has_key, normalize_names, null_tokens
+from sheetfold.operators.joins import semi_join
 from sheetfold.schema import ORDER_ID
-from sheetfold.storage.tables import KeyedTable
+from sheetfold.storage.tables import BatchLog, KeyedTable
 from sheetfold.streaming.job import StreamJob
 
-_STATE_PARTITIONS = 4
-
 
 def _counted_rows() -> dict[str, Column]:
     is_order, kept = F.isnotnull(ORDER_ID), F.col("kept")
@@ -28,30 +26,24 @@ def _counted_rows() -> dict[str, Column]:
 class IntakeCounts(StreamJob):
     """Keeps ``days`` current with the counts of each UTC day of arrival.
 
-    The state is one row per day, so it needs no watermark and no row is dropped for being late.
+    Each batch's own counts are logged once, and the days it touches are summed up again from that
+    log. There is no watermark, and no row is dropped for being late.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
         schema = ", ".join(["received_on date", *[f"{name} bigint" for name in _counted_rows()]])
+        self._batches = BatchLog(spark, f"{path}/batches", schema)
         self.days = KeyedTable(spark, f"{path}/days", ["received_on"], schema)
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        # A stream commits one state store per shuffle partition of the session it started in.
-        settings, key = streams[0].sparkSession.conf, "spark.sql.shuffle.partitions"
-        usual = settings.get(key)
-        settings.set(key, _STATE_PARTITIONS)
-        try:
-            return super().start(*streams, every=every)
-        finally:
-            settings.set(key, usual)
-
     def prepare(self, records: DataFrame) -> DataFrame:
         rows = normalize_names(null_tokens(records).withColumn("kept", has_key()))
-        counts = [F.count_if(counted).alias(name) for name, counted in _counted_rows().items()]
-        return rows.groupBy(utc_day("received_at").alias("received_on")).agg(*counts)
+        flags = [counted.alias(name) for name, counted in _counted_rows().items()]
+        return rows.select(utc_day("received_at").alias("received_on"), *flags)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.days.upsert(batch)
+        names = list(_counted_rows())
+        counts = batch.groupBy("received_on").agg(*[F.count_if(name).alias(name) for name in names])
+        added = self._batches.append(counts, batch_id)
+        touched = semi_join(self._batches.read(), added, ["received_on"]).groupBy("received_on")
+        self.days.upsert(touched.agg(*[F.sum(name).alias(name) for name in names]))

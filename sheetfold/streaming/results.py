@@ -44,7 +44,8 @@ class ResultMatching(StreamJob):
 
     A stream-to-stream join would pair every result under a placeholder ID with every manifest
     entry under it. Here a batch stores its entries and matches again just the results it can
-    affect, which also stays right when one feed lags behind the other.
+    affect, which also stays right when one feed lags behind the other. Entries are stored in
+    periods as long as the window, and a batch reads only the periods within its reach.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -52,8 +53,10 @@ class ResultMatching(StreamJob):
         self._entries = KeyedTable(
             spark,
             f"{path}/entries",
-            [ORDER_ID, "is_result", *_ENTRY],
-            f"is_result boolean, entry_id bigint, received_at timestamp, {_VALUE_SCHEMA}",
+            [ORDER_ID, "is_result", *_ENTRY, "period"],
+            f"is_result boolean, entry_id bigint, received_at timestamp, {_VALUE_SCHEMA}, "
+            "period bigint",
+            partition_by=["period"],
         )
         self.matches = KeyedTable(
             spark,
@@ -76,8 +79,10 @@ class ResultMatching(StreamJob):
         first, last = batch.agg(F.min(instant), F.max(instant)).first()
         if first is None:
             return
-        self._entries.upsert(batch.distinct())
-        entries = self._entries.lookup(batch.select(ORDER_ID))
+        dated = batch.distinct().withColumn("period", F.floor(instant / _WINDOW_MICROS))
+        self._entries.upsert(dated.hint("rebalance", "period"))
+        in_reach = F.col("period").between(first // _WINDOW_MICROS - 2, last // _WINDOW_MICROS + 2)
+        entries = self._entries.lookup(batch.select(ORDER_ID), among=in_reach)
 
         def within(margin: int) -> DataFrame:
             bounds = [F.timestamp_micros(F.lit(end)) for end in (first - margin, last + margin)]

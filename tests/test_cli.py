@@ -1,5 +1,7 @@
 """The command line, end to end on a real folder."""
 
+import os
+import time
 from pathlib import Path
 
 import pytest
@@ -62,12 +64,43 @@ def test_ingest_and_export(run):
     assert only_sheet(run("export", "store", "columns.txt", "out")) == [HEADER, ADA, BO]
 
 
-def test_a_watched_folder_completes_orders_across_restarts(spark, site, run):
+def test_refresh(spark, site, run):
+    (site / "in/_lab").rename(site / "held back")
+    assert only_sheet(run("refresh", "in", "columns.txt", "store", "out"))[1][1] is None
+    (site / "held back").rename(site / "in/_lab")
+    assert only_sheet(run("refresh", "in", "columns.txt", "store", "out")) == [HEADER, ADA, BO]
+    assert rows(read_published(spark, f"{site}/out/unreadable")) == [("~$front.xlsx", "BadZipFile")]
+
+
+def backdate(*files):
+    for file in files:
+        os.utime(file, (time.time() - 60 * 86_400,) * 2)
+
+
+def test_a_watched_folder_takes_old_hidden_and_empty_files_after_a_restart(spark, site, run):
+    (site / "in/_lab").rename(site / "held back")
     run("stream-workbooks", "in", "columns.txt", "store")
-    (site / "in/_lab").rename(site / "in/lab [5%]")
+    (site / "held back").rename(site / "in/_old [5%]")
+    (site / "in/.b.xlsx").write_bytes(workbook([["Tube", "DOB"], ["T2", "2001-02-03"]]))
+    (site / "in/empty.xlsx").touch()
+    backdate(site / "in/_old [5%]/results.xlsx", site / "in/.b.xlsx")
     run("stream-workbooks", "in", "columns.txt", "store")
-    assert sorted(rows(read_published(spark, f"{site}/store/report"))) == [(*ADA,), (*BO, None)]
-    assert rows(read_published(spark, f"{site}/store/files"))[0][0] == "lab [5%]/results.xlsx"
+    report = read_published(spark, f"{site}/store/report")
+    assert sorted(rows(report)) == [(*ADA,), (*BO, "2001-02-03")]
+    assert dict(rows(read_published(spark, f"{site}/store/files").drop("stamp"))) == {
+        "_old [5%]/results.xlsx": None,
+        ".b.xlsx": None,
+        "empty.xlsx": "BadZipFile",
+    }
+
+
+def test_a_feed_takes_old_files_after_a_restart(spark, site, run):
+    records(spark, record(1, 2, "T1", ADA[2:4])).write.parquet(str(site / "feed"))
+    run("stream-records", "feed", "store")
+    on_time = set((site / "feed").iterdir())
+    records(spark, record(2, 2, "T2", BO[2:])).write.mode("append").parquet(str(site / "feed"))
+    backdate(*set((site / "feed").iterdir()) - on_time)
+    assert spark.read.parquet(str(run("stream-records", "feed", "store"))).count() == 2
 
 
 def test_validate(spark, site, run):

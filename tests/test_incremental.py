@@ -1,5 +1,6 @@
 """Stored tables through repeated, stopped, late and withdrawn loads."""
 
+import os
 from datetime import date
 
 import pytest
@@ -41,20 +42,32 @@ def test_a_load_only_fills_gaps_and_can_be_stopped_and_repeated(spark, tmp_path)
     assert by_order(store.report(), "city", "zip") == {"T1": ("Old", "1"), "T2": (None, "1")}
 
 
-def test_a_folder_is_read_only_for_new_and_mended_workbooks(spark, tmp_path):
+def test_a_folder_is_read_only_for_new_mended_and_edited_workbooks(spark, tmp_path):
     catalog = Catalog([("tube-number", ["ID"]), ("first-name", ["F"]), ("last-name", ["L"])])
     store, root = WorkbookStore(spark, str(tmp_path / "store"), catalog), tmp_path / "in"
     root.mkdir()
-    (root / "b.xlsx").write_bytes(workbook([["ID", "F"], ["T1", "ada"]]))
     (root / "a.xlsx").write_bytes(b"made up: an upload that has not finished")
+    (root / "b.xlsx").write_bytes(workbook([["ID", "F"], ["T1", "ada"], ["Gone", "cy"]]))
+    (root / "c.xlsx").write_bytes(workbook([["ID"], ["Unchanged"]]))
     store.fold_in_folder(str(root))
     assert rows(store.unreadable()) == [("a.xlsx", "BadZipFile")]
 
-    (root / "b.xlsx").write_bytes(workbook([["ID"], ["Not read again"]]))
     (root / "a.xlsx").write_bytes(workbook([["ID", "F", "L"], ["T1", "bo", "stone"]]))
+    (root / "b.xlsx").write_bytes(workbook([["ID", "F"], ["T1", "edited"], ["Appended", "di"]]))
+    # Made-up damage under the old size and time, which shows only if the file is opened again.
+    unchanged = (root / "c.xlsx").stat()
+    (root / "c.xlsx").write_bytes(bytes(unchanged.st_size))
+    os.utime(root / "c.xlsx", ns=(unchanged.st_atime_ns, unchanged.st_mtime_ns))
+    with stop_at_commit("files"), pytest.raises(Stopped):
+        store.fold_in_folder(str(root))
     store.fold_in_folder(str(root))
-    assert rows(store.orders()) == [("T1", "Ada", "Stone")]
-    assert store.unreadable().isEmpty()
+    assert by_order(store.orders(), "first_name", "last_name") == {
+        "T1": ("Ada", "Stone"),
+        "Gone": ("Cy", None),
+        "Appended": ("Di", None),
+        "Unchanged": (None, None),
+    }
+    assert store.unreadable().isEmpty() and store.unseen(str(root)).isEmpty()
 
 
 def test_late_rows_take_their_rank_even_after_a_stop_between_commits(spark, tmp_path):

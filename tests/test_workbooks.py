@@ -104,6 +104,17 @@ def test_a_folder_tree_reads_back_whole(spark, odd_tables, tmp_path, budget):
     assert bag(found.drop("received_at")) == bag(files.drop("received_at"))
 
 
+def test_a_wide_tree_is_listed_by_several_tasks(spark, tmp_path):
+    for folder in range(500):
+        (tmp_path / str(folder)).mkdir()
+        for file in range(6):
+            (tmp_path / f"{folder}/{file}.xlsx").touch()
+    # Each task writes its own part of the listing.
+    by_task = bag(list_files(spark, str(tmp_path)).selectExpr("input_file_name()"))
+    assert by_task.total() == 3_000
+    assert len(by_task) == spark.sparkContext.defaultParallelism
+
+
 def test_restored_files_cannot_leave_their_root(spark, tmp_path):
     with pytest.raises(PythonException, match="not a plain relative path"):
         write_files(file_table(spark, {"../outside.xlsx": b""}), str(tmp_path / "root"))
