@@ -2,23 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.functions.text import fold_text, full_name
 from sheetfold.functions.wide import count_where, filled_mask
 from sheetfold.operators.clean import clean_records, has_full_name, order_rows
-from sheetfold.operators.joins import anti_join, keyed_join, semi_join
+from sheetfold.operators.joins import anti_join, fan_join, keyed_join, semi_join
 from sheetfold.operators.merge import (
     BY_SHEET,
     Precedence,
     consolidate,
     consolidate_people,
     enrich_orders,
-    first_per_sheet,
     side_by_side,
 )
 from sheetfold.operators.near_text import within_one_edit
+from sheetfold.operators.ordered import with_totals_before
 from sheetfold.plans.report import (
     REPORT_ORDER,
     build_report,
@@ -63,33 +63,54 @@ def complete_records(cleaned: DataFrame, requests: DataFrame) -> DataFrame:
     return enrich_orders(orders, consolidate_people(filter_by_names(cleaned, requests)))
 
 
+def _name_code() -> Column:
+    """A number per name, whose sum stands for a set of names."""
+    return F.xxhash64(*NAME).cast("decimal(19)")
+
+
 def _deciding_rows(fragments: DataFrame) -> DataFrame:
-    """The order rows that can win a field under some choice of names.
+    """The order rows that can win a field under some choice of names, or keep such a row from it.
 
-    Where a sheet has an order under just one name, its first row counts for every list with that
-    name, and so makes later such rows with the same filled fields needless.
+    A row counts for the lists that have its name but none of its ``rivals``, the names under which
+    its sheet has the order further up. Of the rows with one order, name and set of filled fields,
+    one is needless if an earlier sheet has such a row with the same rivals or with none.
     """
-    entry = ["sheet_seq", ORDER_ID]
-    names = fragments.groupBy(*entry).agg(F.count_distinct(*NAME).alias("names"))
-    contested = names.where("names > 1").selectExpr(*entry, "sheet_seq AS contested_sheet")
-    firsts = keyed_join(first_per_sheet(fragments, KEY_FIELDS), contested, entry, "left")
-    alike = Window.partitionBy(*KEY_FIELDS, filled_mask(FIELDS), "contested_sheet")
-    numbered = firsts.withColumn("place", F.row_number().over(alike.orderBy("sheet_seq")))
-    return numbered.where("place = 1").select(*fragments.columns)
+    entry, alike = ["sheet_seq", ORDER_ID], [*KEY_FIELDS, "filled"]
+    firsts = fragments.groupBy(*entry, *NAME).agg(
+        F.min("row_no").alias("row_no"), F.min_by(filled_mask(FIELDS), "row_no").alias("filled")
+    )
+    placed = with_totals_before(firsts, entry, ["row_no"], rivals=_name_code())
+    earliest = placed.groupBy(*alike, "rivals").agg(
+        F.min("sheet_seq").alias("sheet_seq"), F.min_by("row_no", "sheet_seq").alias("row_no")
+    )
+    unrivalled = earliest.where("rivals = 0").selectExpr(*alike, "sheet_seq AS settled_at")
+    needed = keyed_join(earliest, unrivalled, alike, "left").where(
+        "sheet_seq <= coalesce(settled_at, sheet_seq)"
+    )
+    depths = needed.groupBy(*entry).agg(F.max("row_no").alias("depth"))
+    with_rivals = keyed_join(firsts, depths, entry).where("row_no <= depth")
+    return semi_join(fragments, with_rivals, ["sheet_seq", "row_no"])
 
 
 def search_per_list(cleaned: DataFrame, requests: DataFrame) -> DataFrame:
     """For each ``list_id`` of the requests, the search report of that list alone.
 
-    Orders are merged per list, since each list can see other fragments of one order. These are
-    thinned out before they are repeated per list. A person is the same for every list that names
-    them, and is merged once.
+    What a list sees of an order depends only on its ``choice``, the set of the order's names that
+    it asks for. An order is merged and filled once per choice, and only then repeated per list.
     """
-    wanted = valid_requests(requests).select("list_id", *NAME).distinct()
-    rows = filter_by_names(cleaned, requests)
-    fragments = keyed_join(_deciding_rows(order_rows(rows)), wanted, NAME)
-    orders = consolidate(fragments, ["list_id", ORDER_ID])
-    return enrich_orders(orders, consolidate_people(rows))
+    wanted = stage(valid_requests(requests).select("list_id", *NAME).distinct(), "wanted")
+    rows = stage(semi_join(cleaned, wanted, NAME), "requested")
+    fragments = stage(_deciding_rows(order_rows(rows)), "fragments")
+
+    asked = fan_join(fragments.select(*KEY_FIELDS).distinct(), wanted, NAME)
+    choices = asked.groupBy("list_id", ORDER_ID).agg(F.sum(_name_code()).alias("choice"))
+    choices, version = stage(choices, "choices"), [ORDER_ID, "choice"]
+    examples = choices.groupBy(*version).agg(F.min("list_id").alias("list_id"))
+    chosen = keyed_join(asked, examples, ["list_id", ORDER_ID]).drop("list_id")
+
+    orders = consolidate(keyed_join(fragments, chosen, KEY_FIELDS), version)
+    reports = stage(enrich_orders(orders, consolidate_people(rows)), "versions")
+    return keyed_join(choices, reports, version).select("list_id", *FIELDS)
 
 
 def run_search_per_list(records: DataFrame, requests: DataFrame, output: str) -> DataFrame:
@@ -164,7 +185,7 @@ def tolerant_search(report: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy("line_text", *NAME)
         .agg(F.min("edit_distance").alias("edit_distance"))
     )
-    answers = keyed_join(orders, keyed_join(lines, matches, ["line_text"]), NAME)
+    answers = fan_join(orders, stage(keyed_join(lines, matches, ["line_text"]), "matches"), NAME)
     return answers.select("list_id", "line_no", *KEY_FIELDS, "test_result", "edit_distance")
 
 

@@ -13,6 +13,7 @@ from sheetfold.queries import named_queries
 from sheetfold.schema import NAME
 from sheetfold.session import SETTINGS, tune
 from sheetfold.streaming.alerts import NameWatch
+from tests.support.compare import bag
 from tests.support.records import record, records, requests
 
 
@@ -76,6 +77,29 @@ def test_a_placeholder_order_is_thinned_out_before_it_meets_the_lists(one_order_
     assert search_per_list(*one_order_on_every_list).count() == 10_000
 
 
+def test_a_placeholder_order_is_thinned_out_under_two_names(spark):
+    # Every list asks for both names and for one of its own, so no two lists make the same choice.
+    names = [("Anonymous", "Walkin"), ("Ada", "Stone")]
+    pair = records(spark, *[record(1, n, "PENDING", name) for n, name in enumerate(names)])
+    everywhere = pair.withColumn("sheet_seq", F.expr("explode(sequence(1L, 100000L))"))
+    sheet = F.col("sheet_seq")
+    own = everywhere.where("row_no = 1 AND sheet_seq <= 10000").withColumns(
+        {"sheet_seq": sheet + 100_000, "last_name": sheet.cast("string"), "city": F.lit("Own")}
+    )
+    lines = requests(spark, "anonymous walkin", "ada stone", "ada own")
+    lines = lines.withColumn("list_id", F.expr("explode(sequence(1L, 10000L))"))
+    lines = lines.withColumn("last_name", F.expr("if(line_no = 3, string(list_id), last_name)"))
+    found = search_per_list(everywhere.union(own), lines).select("first_name", "city")
+    assert bag(found) == {("Anonymous", "Own"): 10_000}
+
+
+def test_a_needless_row_still_hides_the_rows_below_it(spark):
+    ada, bo = ("Ada", "Stone"), ("Bo", "Reed")
+    listed = [record(1, 1, "T1", ada), record(2, 1, "T1", ada), record(2, 2, "T1", bo, city="Elm")]
+    found = search_per_list(records(spark, *listed), requests(spark, "ada stone", "bo reed"))
+    assert bag(found.select("first_name", "city")) == {("Ada", None): 1}
+
+
 def test_a_placeholder_order_meets_each_watch_once(one_order_on_every_list, tmp_path):
     arrivals, lists = one_order_on_every_list
     job = NameWatch(str(tmp_path), lists)
