@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from sheetfold.functions.shapes import outline
 from sheetfold.functions.text import has_digit, strip
 from sheetfold.functions.wide import filled_cells
+from sheetfold.operators.joins import keyed_join
 from sheetfold.operators.ordered import in_sequence
 from sheetfold.schema import FIELDS
 from sheetfold.storage.scratch import stage
 
-# The model keeps this many common words and this many kinds, which bounds its broadcast.
-MODEL_SIZE = 5_000
+# A word is common, and a kind of its own, from this many cells on.
 MIN_WORD_COUNT = 20
 
 # A cell is unusual where its kind is three times rarer than chance, and misfits at ten times.
@@ -47,9 +47,8 @@ class CellModel:
 
     def __init__(self, cells: DataFrame):
         forms = stage(_with_forms(cells).groupBy("field_name", "word", "outline").count(), "forms")
-        words = forms.groupBy("word").agg(F.sum("count").alias("cells")).dropna()
-        words = words.where(F.col("cells") >= MIN_WORD_COUNT).orderBy(F.desc("cells"), "word")
-        self._words = stage(words.limit(MODEL_SIZE).selectExpr("word", "word AS common"), "words")
+        words = forms.groupBy("word").agg(F.sum("count").alias("word_cells")).dropna()
+        self._words = stage(words.where(F.col("word_cells") >= MIN_WORD_COUNT), "words")
 
         all_cells = forms.select(F.sum("count")).scalar()
         fields = forms.groupBy("field_name").agg(F.sum("count").alias("cells"))
@@ -65,20 +64,27 @@ class CellModel:
                 F.expr("map_from_entries(collect_list((field_name, cells / chance))) AS weights"),
             )
         )
-        largest = kinds.orderBy(F.desc("kind_cells"), "value_kind").limit(MODEL_SIZE)
-        self._kinds = stage(largest, "kinds")
+        self._kinds = stage(kinds, "kinds")
 
     def _with_kind(self, forms: DataFrame) -> DataFrame:
-        marked = forms.join(F.broadcast(self._words), "word", "left")
-        return marked.withColumn("value_kind", F.coalesce("common", "outline"))
+        kind = F.when(F.isnull("word_cells"), F.col("outline")).otherwise(F.col("word"))
+        return keyed_join(forms, self._words, ["word"], "left").withColumn("value_kind", kind)
+
+    def recall(self, cells: DataFrame) -> DataFrame:
+        """Add what is known of each ``cell_value``'s kind, from which ``fit_in`` follows."""
+        known = keyed_join(self._with_kind(_with_forms(cells)), self._kinds, ["value_kind"], "left")
+        return known.select(*cells.columns, "kind_cells", "weights", "likely_field")
+
+    @staticmethod
+    def fit_in(field: Column) -> Column:
+        """The fit of a recalled cell in a field; 0 for an unknown kind."""
+        weight = F.coalesce(F.col("weights")[field], F.lit(0.0))
+        return F.log((weight + _PRIOR_CELLS) / (F.coalesce("kind_cells", F.lit(0)) + _PRIOR_CELLS))
 
     def judge(self, cells: DataFrame) -> DataFrame:
-        """Add each cell's ``fit``, 0 for an unknown kind, and its kind's ``likely_field``."""
-        kinds = self._with_kind(_with_forms(cells))
-        known = kinds.join(F.broadcast(self._kinds), "value_kind", "left")
-        weight = F.coalesce(F.col("weights")[F.col("field_name")], F.lit(0.0))
-        lift = (weight + _PRIOR_CELLS) / (F.coalesce("kind_cells", F.lit(0)) + _PRIOR_CELLS)
-        return known.select(*cells.columns, F.log(lift).alias("fit"), "likely_field")
+        """Add each cell's ``fit`` in its own field, and its kind's ``likely_field``."""
+        fit = self.fit_in(F.col("field_name")).alias("fit")
+        return self.recall(cells).select(*cells.columns, fit, "likely_field")
 
 
 def exact(fit: Column) -> Column:

@@ -8,10 +8,12 @@ columns whose header the catalog knows. It never sees a header, a path or a shee
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sheetfold.functions.shapes import outline
 from sheetfold.functions.text import has_digit, is_value, strip
@@ -23,11 +25,10 @@ from sheetfold.storage.scratch import stage
 from sheetfold.storage.versions import publish
 
 COLUMN = (*SHEET, "column_no")
-VOCABULARY_SIZE = 1_000
 
-# Shares are measured in steps of 1/20. A rarer trait drops out, which bounds a description's
-# length however many rows the column has.
-_STEPS = 20
+# Every trait is hashed to one of this many features, which bounds a description's length however
+# many rows the column has.
+FEATURES = 8_192
 
 
 def _traits(cell: Column) -> Column:
@@ -45,16 +46,22 @@ def _traits(cell: Column) -> Column:
 
 
 def describe_columns(rows: DataFrame) -> DataFrame:
-    """One row per sheet column that has a value, with each of its ``traits`` once per step."""
+    """One row per sheet column that has a value, with its traits' shares as ``features``."""
     cells = rows.select(*SHEET, F.posexplode("cells").alias("place", "cell"))
     cells = cells.where(is_value(F.col("cell"))).withColumn("column_no", F.col("place") + 1)
-    sizes = cells.groupBy(*COLUMN).agg(F.count("*").alias("cells"))
-    traits = cells.select(*COLUMN, F.explode(_traits(F.col("cell"))).alias("trait"))
-    counts = traits.where("trait IS NOT NULL").groupBy(*COLUMN, "trait").count()
-    steps = (F.col("count") * _STEPS / F.col("cells") + 0.5).cast("int")
-    repeated = F.when(steps > 0, F.array_repeat(F.col("trait").cast("string"), steps))
-    described = keyed_join(counts, sizes, COLUMN).groupBy(*COLUMN)
-    return described.agg(F.flatten(F.collect_list(repeated)).alias("traits"))
+    traits = cells.select(*COLUMN, F.explode(_traits(F.col("cell"))).alias("trait")).dropna()
+    counts = traits.groupBy(*COLUMN, F.pmod("trait", FEATURES).alias("feature")).count()
+    described = counts.groupBy(*COLUMN).agg(
+        F.sort_array(F.collect_list(F.struct("feature", "count"))).alias("traits")
+    )
+    # JSON is the one way from arrays to a sparse vector that stays within the JVM.
+    sparse = F.expr(
+        f"struct(struct(0 AS type, {FEATURES} AS size, traits.feature AS indices, "
+        "traits.count AS values) AS counts)"
+    )
+    vector = F.from_json(F.to_json(sparse), StructType().add("counts", VectorUDT()))["counts"]
+    counted = described.select(*COLUMN, vector.alias("counts"))
+    return Normalizer(inputCol="counts", outputCol="features").transform(counted).drop("counts")
 
 
 def _labelled_columns(rows: DataFrame, catalog: Catalog, held_out_from: datetime) -> DataFrame:
@@ -69,17 +76,10 @@ def _labelled_columns(rows: DataFrame, catalog: Catalog, held_out_from: datetime
         .join(rows.groupBy(*SHEET).agg(top), list(SHEET))
         .withColumn("header_text", F.try_element_at("top.headers", "column_no"))
         .withColumn("known_marker", text_map(catalog.markers)[F.col("header_text")])
-        .select(*COLUMN, "header_text", "known_marker", split.alias("split"), "traits")
+        .select(*COLUMN, "header_text", "known_marker", split.alias("split"), "features")
     )
 
 
-def _vocabulary(training: DataFrame) -> list[str]:
-    """The traits that most training columns show, with ties broken the same way in every run."""
-    traits = training.select(F.explode(F.array_distinct("traits")).alias("trait"))
-    common = traits.groupBy("trait").count().orderBy(F.desc("count"), "trait")
-    return [row.trait for row in common.take(VOCABULARY_SIZE)] or [""]
-
-
 def propose_markers(rows: DataFrame, catalog: Catalog, held_out_from: datetime) -> DataFrame:
     """Predict every column's marker, learning from known columns that arrived before an instant."""
     columns = stage(_labelled_columns(rows, catalog, held_out_from), "columns")
@@ -88,18 +88,15 @@ def propose_markers(rows: DataFrame, catalog: Catalog, held_out_from: datetime)
     if len(markers) < 2:
         only = F.get(text_array(markers), 0)
         certain = {"predicted_marker": only, "confidence": F.when(only.isNotNull(), 1.0)}
-        return columns.withColumns(certain).drop("traits")
+        return columns.withColumns(certain).drop("features")
 
-    vocabulary = _vocabulary(columns.where(is_training))
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "steps").transform(columns)
-    described = Normalizer(inputCol="steps", outputCol="features").transform(counted)
     label = F.array_position(text_array(markers), F.col("known_marker")) - 1
     regression = LogisticRegression(
         family="multinomial", standardization=False, regParam=1e-5, maxIter=40
     )
-    model = regression.fit(described.where(is_training).withColumn("label", label))
-    return model.transform(described).select(
-        *columns.drop("traits").columns,
+    model = regression.fit(columns.where(is_training).withColumn("label", label))
+    return model.transform(columns).select(
+        *columns.drop("features").columns,
         F.get(text_array(markers), F.col("prediction").cast("int")).alias("predicted_marker"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )

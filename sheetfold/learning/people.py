@@ -1,11 +1,14 @@
 """The report on learned people, in which namesakes are apart and misspellings are together.
 
-Equal entries collapse into one profile. Profiles meet in blocks of equal key fields, where each
-is compared with the block's most complete one, so the work is linear even for a placeholder name.
-A profile then follows only its single best match, which is always a more complete profile. A
-sparse entry that fits two people can therefore join one of them but never fuse the two.
+Equal entries collapse into one profile. Profiles meet in blocks of equal key fields, where each is
+compared with every other. A crowded block, such as a placeholder name's, is split by parts of
+further fields until its pieces are small, so the work per profile stays bounded. A profile then
+follows only its single best match, which is always a more complete profile. A sparse entry that
+fits two people can therefore join one of them but never fuse the two.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +36,9 @@ BLOCKS = (
     ("date_of_birth", "street_1"),
 )
 
+# A block with more profiles than this is split.
+CROWD = 24
+
 _DETAILS = without(PROFILE_FIELDS, *NAME)
 
 
@@ -56,8 +62,11 @@ def _corroborated() -> Column:
     )
 
 
-def _best_matches(profiles: DataFrame, matcher: Matcher) -> DataFrame:
-    """An edge from each profile to the block leader that it matches best, if it matches any."""
+def _first_blocks(profiles: DataFrame) -> DataFrame:
+    """Each profile's ``rank`` in each of its blocks, with the ``parts`` that can split those.
+
+    A part is the start or the end of a detail. A typo spoils only one of the two.
+    """
     value = F.col("profile")
     names = [value[part] for part in NAME]
     either_order = [F.least(*names), F.greatest(*names), value["date_of_birth"]]
@@ -66,24 +75,58 @@ def _best_matches(profiles: DataFrame, matcher: Matcher) -> DataFrame:
         F.when(F.concat(*parts).isNotNull(), F.xxhash64(F.lit(number), *parts))
         for number, parts in enumerate(keys)
     ]
-    members = profiles.select("node", "profile", F.explode(F.array(*blocks)).alias("block"))
-    members = members.where("block IS NOT NULL")
-
+    details = [F.substring_index(value[field], "@", 1) for field in _DETAILS]
+    parts = [end(detail, F.lit(5)) for detail in details for end in (F.left, F.right)]
     completeness = F.struct(
-        value["date_of_birth"].isNotNull(),
-        count_where("profile.{c} IS NOT NULL", PROFILE_FIELDS),
+        value["date_of_birth"].isNotNull().alias("born"),
+        count_where("profile.{c} IS NOT NULL", PROFILE_FIELDS).alias("fields"),
         "node",
     )
-    leaders = members.groupBy("block").agg(
-        F.max_by(F.struct("node", "profile"), completeness).alias("leader"),
-        F.count("*").alias("members"),
+    return profiles.select(
+        F.explode(F.array_compact(F.array(*blocks))).alias("block"),
+        completeness.alias("rank"),
+        F.array(*parts).alias("parts"),
+        F.lit(0).cast("long").alias("outer_size"),
     )
+
+
+def candidate_pairs(profiles: DataFrame) -> DataFrame:
+    """Each ``node`` with every more complete ``leader`` that it shares a small block with.
+
+    A crowded block is split once by every part that comes after those already used, so two of its
+    profiles stay together in each piece whose parts they share. Its members also meet its most
+    complete one, which serves those that no part tells apart.
+    """
+    members, pairs = _first_blocks(profiles), []
+    while True:
+        blocks = members.groupBy("block").agg(F.count("*").alias("size"), F.max("rank").alias("top"))
+        members = stage(keyed_join(members, blocks.where("size > 1"), ["block"]), "blocks")
+        small, crowded = members.where(F.col("size") <= CROWD), members.where(F.col("size") > CROWD)
+        fellows = small.select("block", "rank").join(small.selectExpr("block", "rank AS top"), "block")
+        pairs += [
+            met.where("rank < top").selectExpr("rank.node", "top.node AS leader")
+            for met in (fellows, crowded)
+        ]
+        # A piece as large as the block it came from would only repeat that block's other pieces.
+        crowded = crowded.where("size != outer_size")
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, pairs).distinct()
+        pieces = crowded.select("*", F.posexplode("parts").alias("at", "part")).dropna(subset="part")
+        members = pieces.selectExpr(
+            "xxhash64(block, at, part) AS block",
+            "rank",
+            "slice(parts, at + 2, size(parts)) AS parts",
+            "size AS outer_size",
+        )
+
+
+def _best_matches(profiles: DataFrame, matcher: Matcher) -> DataFrame:
+    """An edge from each profile to the candidate that it matches best, if it matches any."""
+    pairs = candidate_pairs(profiles)
+    for key, side in {"node": "a", "leader": "b"}.items():
+        pairs = keyed_join(pairs, profiles.select("node", "profile").toDF(key, side), [key])
     return (
-        keyed_join(members, leaders.where("members > 1"), ["block"])
-        .where("node != leader.node")
-        .selectExpr("node", "leader.node AS leader", "profile AS a", "leader.profile AS b")
-        .where(_corroborated())
-        .distinct()
+        pairs.where(_corroborated())
         .groupBy("node")
         .agg(F.max(F.struct(matcher.score().alias("score"), "leader")).alias("best"))
         .where("best.score >= 0.5")

@@ -1,10 +1,10 @@
 """Moving cells that slid sideways back under their headers.
 
 Inserting or deleting one cell pushes the rest of its row a step aside. Every way to undo that is
-tried on a suspect row, and the one under which its cells fit their columns best is taken.
+weighed on a suspect row, and the one under which its cells fit their columns best is carried out.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetfold.functions.text import is_value
@@ -12,7 +12,7 @@ from sheetfold.functions.wide import text_array
 from sheetfold.learning.dislocation import MISFIT, UNUSUAL, CellModel, exact
 from sheetfold.operators.align import SHEET, align_sheets, header_markers
 from sheetfold.operators.clean import normalize_names
-from sheetfold.operators.joins import keyed_join, semi_join
+from sheetfold.operators.joins import keyed_join
 from sheetfold.operators.merge import BY_PATH
 from sheetfold.plans.headers import recover_buried_headers
 from sheetfold.plans.report import build_report
@@ -20,18 +20,35 @@ from sheetfold.sources.catalog import Catalog
 from sheetfold.storage.scratch import stage
 from sheetfold.storage.versions import publish
 
-# A value beyond the last header is unusual, but may be just a note.
+# Stands for the field of a value beyond the last header. That is unusual, but may be just a note.
+_OVERFLOW = ":overflow"
 _OVERFLOW_FIT = (UNUSUAL + MISFIT) / 2
 _ROW = (*SHEET, "row_no")
 
 
-def _telling_cells(rows: DataFrame, *ids: str) -> DataFrame:
-    """The values under known headers and, with a null ``field_name``, beyond the last header."""
-    cells = rows.select(*ids, "markers", F.posexplode("cells").alias("place", "cell_value"))
-    field = F.get("markers", "place")
-    telling = field.isNotNull() | (F.col("place") >= F.size("markers"))
-    cells = cells.where(telling & is_value(F.col("cell_value")))
-    return cells.select(*ids, field.alias("field_name"), "cell_value")
+def _field_at(place: Column) -> Column:
+    """The field under whose header a place lies; null under an unknown header."""
+    return F.when(place >= F.size("markers"), _OVERFLOW).otherwise(F.get("markers", place))
+
+
+def _fit(field: Column) -> Column:
+    return F.when(field == _OVERFLOW, _OVERFLOW_FIT).when(field.isNotNull(), CellModel.fit_in(field))
+
+
+def _tallies(fit: Column) -> dict[str, Column]:
+    """What a cell adds to the measures of its row; nothing if it has no fit."""
+    return {
+        "strain": -exact(F.coalesce(fit, F.lit(0.0))),
+        "unusual": F.when(fit < UNUSUAL, 1).otherwise(0),
+        "fitting": F.when(fit >= UNUSUAL, 1).otherwise(0),
+    }
+
+
+def _telling_cells(rows: DataFrame) -> DataFrame:
+    """The values under known headers and beyond the last header."""
+    cells = rows.select(*_ROW, "markers", F.posexplode("cells").alias("place", "cell_value"))
+    cells = cells.select(*_ROW, _field_at(F.col("place")).alias("field_name"), "cell_value")
+    return cells.where(F.isnotnull("field_name") & is_value(F.col("cell_value")))
 
 
 def _places() -> Column:
@@ -69,72 +86,94 @@ def _lanes(catalog: Catalog) -> Column:
     return F.array_distinct(F.concat(F.array("places", known), with_one))
 
 
-def _arrangements(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """Each row as it is, and with a lane's cells from one place on moved a step without loss."""
-    start, step = F.col("start"), F.col("step")
-
-    def moved(place: Column) -> Column:
-        at = (F.array_position("lane", place) - 1).cast("int")
-        source = F.when(at < start, place).when(at - step >= start, F.get("lane", at - step))
-        return F.get("cells", source)
+def _hops(suspects: DataFrame) -> DataFrame:
+    """One row per lane, ``step`` and place: the ``cell_value``, and the field ``now`` and ``then``.
 
-    # The cell that a move would push off the lane or write over.
-    displaced = F.get("cells", F.get("lane", F.when(step > 0, F.size("lane") - 1).otherwise(start)))
-    moves = (
-        rows.withColumn("places", _places())
-        .withColumn("lane", F.explode(_lanes(catalog)))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("lane") - 1)))
+    A move takes a lane's cells from one ``start`` on a step aside. ``is_free`` tells whether the one
+    from here would push no value off the lane and write over none.
+    """
+    place, start, step = F.col("place"), F.col("start"), F.col("step")
+    displaced = F.get("lane", F.when(step > 0, F.size("lane") - 1).otherwise(start))
+    return (
+        suspects.select("*", F.posexplode("lanes").alias("lane_no", "lane"))
+        .select("*", F.posexplode("lane").alias("start", "place"))
         .withColumn("step", F.explode(F.array(F.lit(-1), F.lit(1))))
-        .where(~is_value(displaced))
-        .withColumns({"cells": F.transform("places", moved), "reach": F.size("lane") - start})
+        .select(
+            *_ROW,
+            "before",
+            "lane_no",
+            "step",
+            (F.size("lane") - start).alias("reach"),
+            (~is_value(F.get("cells", displaced))).alias("is_free"),
+            F.get("cells", place).alias("cell_value"),
+            _field_at(place).alias("now"),
+            _field_at(F.get("lane", start + step)).alias("then"),
+        )
+    )
+
+
+def _best_moves(suspects: DataFrame, model: CellModel) -> DataFrame:
+    """Per row that has one, the best-fitting ``move`` of those that leave no unusual cell.
+
+    What a move changes is the sum over its cells, so all starts on a lane share one running sum.
+    """
+    is_cell = is_value(F.col("cell_value"))
+    now, then = (_tallies(F.when(is_cell, _fit(F.col(field)))) for field in ("now", "then"))
+    from_the_end = Window.partitionBy(*_ROW, "lane_no", "step").orderBy("reach")
+    after = {
+        name: F.col("before")[name] + F.sum(then[name] - now[name]).over(from_the_end) for name in now
+    }
+    return (
+        model.recall(_hops(suspects))
+        .withColumns(after)
+        .where("is_free AND unusual = 0")
+        .groupBy(*_ROW)
+        .agg(F.min(F.struct("strain", "reach", "step", "lane_no", "fitting")).alias("move"))
     )
-    kept = [*_ROW, "markers", "cells", "step", "reach"]
-    untouched = rows.withColumns({"step": F.lit(0), "reach": F.lit(0)})
-    return untouched.select(*kept).union(moves.select(*kept)).distinct()
+
+
+def _moved_cell(place: Column) -> Column:
+    """The cell that a row's ``move`` brings to a place."""
+    lane, step = F.get("lanes", "move.lane_no"), F.col("move.step")
+    at, start = (F.array_position(lane, place) - 1).cast("int"), F.size(lane) - F.col("move.reach")
+    return F.get("cells", F.when(at < start, place).when(at - step >= start, F.get(lane, at - step)))
 
 
 def repair_shifted_rows(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Raw sheet rows with slid cells moved back, a ``status`` and the ``step`` they were moved by.
 
-    Only rows with an unusual cell are tried in all their arrangements. One is 'repaired' if a move
-    leaves no such cell and makes more cells fit than before, so that hiding a bad value under an
-    unknown header does not count. The others stay unchanged: 'doubtful' if they have a misfit,
-    and otherwise 'intact'.
+    Moves are weighed only for rows with an unusual cell, at a cost of at most the square of their
+    width. One is 'repaired' if a move leaves no such cell and makes more cells fit than before, so
+    that hiding a bad value under an unknown header does not count. The others stay unchanged:
+    'doubtful' if they have a misfit, and otherwise 'intact'.
     """
     marked = rows.withColumn("markers", header_markers(catalog))
     marked = marked.where(F.arrays_overlap("headers", text_array(catalog.markers)))
-    cells = _telling_cells(marked, *_ROW)
-    model = CellModel(cells.where("field_name IS NOT NULL"))
-    fit = F.when(F.isnull("field_name"), _OVERFLOW_FIT).otherwise(F.col("fit"))
-    suspects = stage(semi_join(marked, model.judge(cells).where(fit < UNUSUAL), _ROW), "suspects")
-
-    move = F.struct("reach", "step", "cells")
-    tried = _arrangements(_narrowed(suspects), catalog).withColumn("move", move)
-    judged = (
-        model.judge(_telling_cells(tried, *_ROW, "move"))
-        .groupBy(*_ROW, "move")
-        .agg(
-            (-F.sum(exact(fit))).alias("strain"),
-            F.min(fit).alias("worst"),
-            F.count_if(fit >= UNUSUAL).alias("fitting"),
-        )
-    )
-    plausible, as_it_is = F.col("worst") >= UNUSUAL, F.col("move.step") == 0
-    verdicts = judged.groupBy(*_ROW).agg(
-        F.min(F.when(plausible, F.struct("strain", "move", "fitting"))).alias("best"),
-        F.min(F.when(as_it_is, F.struct("worst", "fitting"))).alias("before"),
-    )
-    repaired = F.expr("best.fitting > before.fitting")
+    cells = _telling_cells(marked)
+    model = CellModel(cells.where(F.col("field_name") != _OVERFLOW))
+    fit = _fit(F.col("field_name"))
+    totals = [F.sum(tally).alias(name) for name, tally in _tallies(fit).items()]
+    before = F.struct(*totals, F.min(fit).alias("worst")).alias("before")
+    unusual = model.recall(cells).groupBy(*_ROW).agg(before).where("before.unusual > 0")
+    suspects = _narrowed(keyed_join(marked, unusual, _ROW)).withColumn("places", _places())
+    suspects = stage(suspects.withColumn("lanes", _lanes(catalog)), "suspects")
+
+    repaired = F.expr("move.fitting > before.fitting")
     status = F.when(repaired, "repaired").when(F.col("before.worst") < MISFIT, "doubtful")
-    moved = F.when(repaired, F.map_from_arrays(_used_places(), "best.move.cells"))
+    moved = F.map_from_arrays("used", F.transform("places", _moved_cell))
+    verdicts = keyed_join(suspects, _best_moves(suspects, model), _ROW, "left").select(
+        *_ROW,
+        status.alias("status"),
+        F.when(repaired, F.col("move.step")).alias("step"),
+        F.when(repaired, moved).alias("moved"),
+    )
     widened = F.transform(_places(), lambda at: F.col("moved")[at])
-    outcome = {
-        "cells": F.when(repaired, widened).otherwise(F.col("cells")),
-        "step": F.when(repaired, F.col("best.move.step")).otherwise(0),
-        "status": status.otherwise("intact"),
-    }
-    checked = keyed_join(rows, verdicts, _ROW, "left").withColumn("moved", moved)
-    return checked.withColumns(outcome).drop("best", "before", "moved")
+    return (
+        keyed_join(rows, verdicts, _ROW, "left")
+        .withColumn("cells", F.when(F.isnull("moved"), F.col("cells")).otherwise(widened))
+        .fillna({"step": 0, "status": "intact"})
+        .select(*rows.columns, "step", "status")
+    )
 
 
 def repaired_report(checked: DataFrame, catalog: Catalog) -> DataFrame:

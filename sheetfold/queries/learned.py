@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheetfold.learning.dislocation import rank_dislocated_rows
 from sheetfold.learning.headers import run_header_mapping, suggest_aliases
@@ -36,10 +37,14 @@ def learned_person_matching(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def learned_person_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The report on the people that a learned matcher finds, with each order's ``person_id``."""
+    """The report on the people that a matcher finds, with each order's ``person_id``.
+
+    ``matcher`` is 'learned', or 'cautious' while the reviewed pairs lack one of the two labels.
+    """
     data = Dataset(spark, sf_dir)
-    matcher = Matcher.fit(data.table("reviewed_pairs")) or CAUTIOUS_MATCHER
-    return report_by_learned_people(data.cleaned(), matcher)
+    learned = Matcher.fit(data.table("reviewed_pairs"))
+    report = report_by_learned_people(data.cleaned(), learned or CAUTIOUS_MATCHER)
+    return report.withColumn("matcher", F.lit("learned" if learned else "cautious"))
 
 
 def learned_row_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:

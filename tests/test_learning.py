@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetfold.learning import dislocation, headers, matching, repair
-from sheetfold.learning.people import report_by_learned_people
+from sheetfold.learning.people import candidate_pairs, report_by_learned_people
 from sheetfold.plans.headers import unknown_headers
 from sheetfold.plans.report import build_report, reported_orders
 from sheetfold.queries import learned, sql
@@ -101,6 +101,46 @@ def test_learned_people_split_namesakes_and_join_misspellings(spark, data):
     }
 
 
+@pytest.mark.parametrize("namesakes", [1, 300])
+def test_entries_with_typos_match_beside_more_complete_namesakes(spark, data, namesakes):
+    # The people are made up.
+    name = ("Ada", "Stone")
+    others = [
+        record(
+            3,
+            n,
+            None,
+            name,
+            date_of_birth=f"{1900 + n % 59}-11-{20 + n % 9}",
+            phone=f"777-{n:03}-{n * 31:04}",
+            email=f"other{n}@example.org",
+            zip=f"{20_000 + n}",
+        )
+        for n in range(namesakes)
+    ]
+    cleaned = records(
+        spark,
+        record(1, 1, None, name, date_of_birth="1960-01-02", phone="555-010-0001", city="Own"),
+        record(2, 1, "typos", name, date_of_birth="1960-01-03", phone="555-010-0007"),
+        *others,
+    )
+    report = report_by_learned_people(cleaned, matching.Matcher.fit(data.table("reviewed_pairs")))
+    assert rows(report.select("order_id", "city")) == [("typos", "Own")]
+
+
+def test_a_placeholder_name_gives_few_candidates_per_profile(spark):
+    # Pairing these made-up profiles would mean five billion comparisons.
+    details = dict.fromkeys(matching.PROFILE_FIELDS, "string(NULL)") | {
+        "first_name": "'anonymous'",
+        "last_name": "'walkin'",
+        "date_of_birth": "string(date_add('1930-01-01', pmod(hash(id), 30000)))",
+        "phone": "string(5550000000 + pmod(hash(id, 1), 10000000))",
+    }
+    profile = F.struct(*[F.expr(value).alias(field) for field, value in details.items()])
+    profiles = spark.range(100_000).select(F.col("id").cast("string"), profile)
+    assert candidate_pairs(profiles.toDF("node", "profile")).count() < 20 * 100_000
+
+
 def test_learned_people_recover_hidden_patient_ids_better_than_names(data):
     orders = reported_orders(data.cleaned()).where("patient_id RLIKE '[0-9]'")
     hidden = dict(rows(orders.select("order_id", "patient_id")))
@@ -146,6 +186,18 @@ def test_slid_rows_rank_first(spark):
     assert [row.misfit_cells > 0 for row in found] == [True] * 3 + [False] * 397
 
 
+def test_misplaced_words_are_flagged_however_many_are_commoner(spark):
+    def made_up(field, count, word):
+        spelt = f"translate(string({word}), '0123456789', 'abcdefghij') AS cell_value"
+        return spark.range(count).selectExpr(f"'{field}' AS field_name", spelt)
+
+    misplaced = made_up("last_name", 6_000, "id")
+    towns, surnames = made_up("city", 180_000, "id % 6000"), made_up("last_name", 180_000, "id + 6000")
+    model = dislocation.CellModel(towns.union(surnames).union(misplaced))
+    flagged = model.judge(misplaced).where(F.col("fit") < dislocation.UNUSUAL)
+    assert bag(flagged.select("likely_field")) == {("city",): 6_000}
+
+
 def test_slid_cells_move_back_and_swapped_ones_stay_doubtful(spark):
     cells = tidy_cells(400)
     expected = [(row.copy(), "intact") for row in cells]
