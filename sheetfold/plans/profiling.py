@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions.dates import utc_month
 from sheetfold.functions.shapes import named_shape
-from sheetfold.functions.text import full_name
+from sheetfold.functions.text import full_name, tuple_key
 from sheetfold.functions.wide import each, filled_cells, packed, text_map
 from sheetfold.operators.clean import has_full_name
+from sheetfold.operators.joins import keyed_join
 from sheetfold.operators.similar_sets import digest, equal_sets, similar_sets
-from sheetfold.schema import FIELDS, ORDER_ID
+from sheetfold.schema import FIELDS, NAME, ORDER_ID
+from sheetfold.storage.scratch import stage
 
 EXPECTED_SHAPES = {
     "collection_date": "date",
@@ -22,6 +24,13 @@ EXPECTED_SHAPES = {
     "zip": "zip",
 }
 
+# The fields that tie a row to one person.
+PERSONAL_FIELDS = tuple(
+    "order_id patient_id student_employee_id date_of_birth phone email ins_id state_id ssn".split()
+)
+# The row whose name a cell is tried with, relative to its own.
+_NEIGHBOURS = {"own_fits": 0, "above_fits": -1, "below_fits": 1}
+
 # 2**14 registers give a standard error of 0.8% in 8 KB.
 _SKETCH_BITS = 14
 
@@ -34,6 +43,39 @@ def misplaced_cells(cleaned: DataFrame) -> DataFrame:
     return shaped.where(~F.col("looks_like").eqNullSafe(expected))
 
 
+def mispasted_columns(cleaned: DataFrame, min_fits: int = 3) -> DataFrame:
+    """The sheet columns whose cells belong to the names one row up or down rather than their own.
+
+    A cell fits a name if another sheet has that name with the same value in the same field. A
+    column is listed if ``above_fits`` or ``below_fits`` reaches ``min_fits`` and is over twice its
+    ``own_fits``. Only rows with a full name take part.
+    """
+    row, claim = ["sheet_seq", "row_no"], ["name", "field_name", "cell_value"]
+    named = cleaned.where(has_full_name())
+    # Each row sends its name to its neighbours' places, so no window over a whole sheet is needed.
+    sent = named.select(
+        "sheet_seq",
+        F.explode(F.sequence(F.col("row_no") - 1, F.col("row_no") + 1)).alias("to"),
+        "row_no",
+        tuple_key(*NAME).alias("name"),
+    ).selectExpr("sheet_seq", "to AS row_no", "row_no - to AS offset", "name")
+    tried = named.select(*row, *PERSONAL_FIELDS).join(sent, row)
+
+    tallies = [F.count_if(F.col("offset") == at).alias(fits) for fits, at in _NEIGHBOURS.items()]
+    cells = filled_cells(tried, ["sheet_seq", "offset", "name"], PERSONAL_FIELDS)
+    claims = stage(cells.groupBy("sheet_seq", *claim).agg(*tallies), "claims")
+    made = claims.where("own_fits > 0").groupBy(*claim)
+    witnesses = made.agg(F.min("sheet_seq").alias("first"), F.max("sheet_seq").alias("last"))
+    shifted = F.greatest("above_fits", "below_fits")
+    return (
+        keyed_join(claims, witnesses, claim)
+        .where("first != sheet_seq OR last != sheet_seq")
+        .groupBy("sheet_seq", "field_name")
+        .agg(*[F.sum(fits).alias(fits) for fits in _NEIGHBOURS])
+        .where((shifted >= min_fits) & (shifted > 2 * F.col("own_fits")))
+    )
+
+
 def field_cardinality(cleaned: DataFrame) -> DataFrame:
     """Per field and month of arrival, and for 'all' months: fill counts and a distinct estimate.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.functions.dates import parse_date
-from sheetfold.functions.text import fold_order_id
+from sheetfold.functions.text import fold_order_id, strip, tuple_key
 from sheetfold.functions.wide import count_where, literal, packed, quoted, text_array
 from sheetfold.operators.align import Source, align_sheets, project_report_columns, union_sources
 from sheetfold.operators.clean import (
@@ -141,12 +141,24 @@ def latest_value_report(cleaned: DataFrame) -> DataFrame:
 def folded_id_report(cleaned: DataFrame) -> DataFrame:
     """The report in which IDs that differ only in padding, case or leading zeros are one order.
 
-    It gains the results that a lab filed under a mistyped ID. An order shows the spelling of its
-    earliest sheet.
+    It gains the results that a lab filed under a mistyped ID. An order shows its best spelling:
+    unpadded, then in upper case, then with the most zeros. ``names_disagree`` warns that several
+    spellings carry full names and that these differ, so that two orders may have been fused.
     """
-    folded = F.coalesce(fold_order_id(F.col(ORDER_ID)), ORDER_ID)
-    orders = consolidate(order_rows(cleaned).withColumn("folded_id", folded), ["folded_id"])
-    return enrich_orders(require_complete_keys(orders).select(*FIELDS), consolidate_people(cleaned))
+    order_id = F.col(ORDER_ID)
+    rows = order_rows(cleaned).withColumn("folded_id", F.coalesce(fold_order_id(order_id), order_id))
+    flaws = F.struct(
+        order_id != strip(order_id), order_id.rlike("[a-z]"), -F.length(order_id), order_id
+    )
+    named = [F.when(has_full_name(), value) for value in (order_id, tuple_key(*NAME))]
+    several_ids, several_names = (F.min(value) != F.max(value) for value in named)
+    spellings = rows.groupBy("folded_id").agg(
+        F.min_by(order_id, flaws).alias(ORDER_ID),
+        (several_ids & several_names).alias("names_disagree"),
+    )
+    merged = consolidate(rows, ["folded_id"], without(FIELDS, ORDER_ID))
+    orders = require_complete_keys(merged.join(spellings, "folded_id"))
+    return enrich_orders(orders.select(*FIELDS, "names_disagree"), consolidate_people(cleaned))
 
 
 def birth_date_report(cleaned: DataFrame) -> DataFrame:

@@ -166,6 +166,27 @@ MISPLACED_CELLS_SQL = rf"""{WITH_REPORT}
         AND looks_like IS DISTINCT FROM if(field_name LIKE '%date%', 'date', field_name)"""
 
 
+def mispasted_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sheet columns pasted one row off, which give people their neighbour's identifiers."""
+    return profiling.mispasted_columns(Dataset(spark, sf_dir).cleaned())
+
+
+MISPASTED_COLUMNS_SQL = f"""{WITH_REPORT},
+    named AS (FROM cleaned WHERE {sql.NAMED}),
+    cells AS {
+        sql.cells_of("named", "sheet_seq, row_no, first_name, last_name", profiling.PERSONAL_FIELDS)
+    }
+    SELECT sheet_seq, field_name, count(*) FILTER (n.row_no = c.row_no) AS own_fits,
+        count(*) FILTER (n.row_no < c.row_no) AS above_fits,
+        count(*) FILTER (n.row_no > c.row_no) AS below_fits
+    FROM cells c JOIN named n USING (sheet_seq)
+    WHERE abs(n.row_no - c.row_no) <= 1 AND EXISTS (FROM cells e
+        WHERE e.sheet_seq <> c.sheet_seq AND e.field_name = c.field_name
+            AND e.cell_value = c.cell_value AND e.first_name = n.first_name
+            AND e.last_name = n.last_name)
+    GROUP BY ALL HAVING greatest(above_fits, below_fits) > greatest(2, 2 * own_fits)"""
+
+
 def approx_field_cardinality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each field's fill count and estimated distinct values, by month of arrival and in all."""
     return profiling.field_cardinality(Dataset(spark, sf_dir).cleaned())

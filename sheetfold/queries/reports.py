@@ -87,8 +87,15 @@ def report_by_folded_order_id(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 REPORT_BY_FOLDED_ORDER_ID_SQL = f"""{WITH_REPORT},
-    folded AS {sql.merged("cleaned", key=f"coalesce('#' || {sql.FOLDED_ID}, {sql.MERGE_KEY})")}
-    SELECT * FROM {sql.reported("folded")}"""
+    folded AS {sql.merged("cleaned", key=f"coalesce('#' || {sql.FOLDED_ID}, {sql.MERGE_KEY})")},
+    spellings AS (SELECT coalesce({sql.FOLDED_ID}, order_id) AS folded_id,
+            first(order_id ORDER BY order_id <> {sql.stripped("order_id")},
+                regexp_matches(order_id, '[a-z]'), length(order_id) DESC, order_id) AS best,
+            least(count(DISTINCT order_id) FILTER ({sql.NAMED}),
+                count(DISTINCT (first_name, last_name)) FILTER ({sql.NAMED})) > 1 AS names_disagree
+        FROM cleaned GROUP BY folded_id)
+    SELECT r.* REPLACE (best AS order_id), names_disagree FROM {sql.reported("folded")} r
+    JOIN spellings ON folded_id = coalesce({sql.FOLDED_ID}, order_id)"""
 
 
 def write_report(spark: SparkSession, sf_dir: str) -> DataFrame:

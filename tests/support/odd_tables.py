@@ -125,6 +125,13 @@ def _records(dice: random.Random) -> list[tuple]:
     ]
     sheets += [sheet[dice.choice([0, 0, 1, 2, 3]) :] for sheet in dice.choices(sheets[:8], k=16)]
     dice.shuffle(sheets)
+    # One roster twice, the second time with its patient IDs pasted a row too low.
+    for slip in (0, 1):
+        people = [
+            {"first_name": first, "last_name": "Pasted", "patient_id": f"Q{at - slip}"}
+            for at, first in enumerate("ABCDE")
+        ]
+        sheets.append([list(map(person.get, FIELDS)) for person in people])
     rows = []
     for number, sheet in enumerate(sheets):
         pieces = dice.choices(INSTANTS, k=2)
