@@ -19,7 +19,6 @@ from sheetfold.functions.shapes import outline
 from sheetfold.functions.text import has_digit, is_value, strip
 from sheetfold.functions.wide import text_array, text_map
 from sheetfold.operators.align import SHEET
-from sheetfold.operators.joins import keyed_join
 from sheetfold.sources.catalog import Catalog
 from sheetfold.storage.scratch import stage
 from sheetfold.storage.versions import publish

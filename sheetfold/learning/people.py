@@ -99,10 +99,13 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
     """
     members, pairs = _first_blocks(profiles), []
     while True:
-        blocks = members.groupBy("block").agg(F.count("*").alias("size"), F.max("rank").alias("top"))
+        blocks = members.groupBy("block").agg(
+            F.count("*").alias("size"), F.max("rank").alias("top")
+        )
         members = stage(keyed_join(members, blocks.where("size > 1"), ["block"]), "blocks")
         small, crowded = members.where(F.col("size") <= CROWD), members.where(F.col("size") > CROWD)
-        fellows = small.select("block", "rank").join(small.selectExpr("block", "rank AS top"), "block")
+        ranks = small.select("block", "rank")
+        fellows = ranks.join(ranks.toDF("block", "top"), "block")
         pairs += [
             met.where("rank < top").selectExpr("rank.node", "top.node AS leader")
             for met in (fellows, crowded)
@@ -111,8 +114,8 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
         crowded = crowded.where("size != outer_size")
         if crowded.isEmpty():
             return reduce(DataFrame.union, pairs).distinct()
-        pieces = crowded.select("*", F.posexplode("parts").alias("at", "part")).dropna(subset="part")
-        members = pieces.selectExpr(
+        pieces = crowded.select("*", F.posexplode("parts").alias("at", "part"))
+        members = pieces.where("part IS NOT NULL").selectExpr(
             "xxhash64(block, at, part) AS block",
             "rank",
             "slice(parts, at + 2, size(parts)) AS parts",

@@ -32,7 +32,8 @@ def _field_at(place: Column) -> Column:
 
 
 def _fit(field: Column) -> Column:
-    return F.when(field == _OVERFLOW, _OVERFLOW_FIT).when(field.isNotNull(), CellModel.fit_in(field))
+    learned = F.when(field.isNotNull(), CellModel.fit_in(field))
+    return F.when(field == _OVERFLOW, _OVERFLOW_FIT).otherwise(learned)
 
 
 def _tallies(fit: Column) -> dict[str, Column]:
@@ -89,8 +90,8 @@ def _lanes(catalog: Catalog) -> Column:
 def _hops(suspects: DataFrame) -> DataFrame:
     """One row per lane, ``step`` and place: the ``cell_value``, and the field ``now`` and ``then``.
 
-    A move takes a lane's cells from one ``start`` on a step aside. ``is_free`` tells whether the one
-    from here would push no value off the lane and write over none.
+    A move takes a lane's cells from one ``start`` on a step aside. ``is_free`` tells whether the
+    one from here would push no value off the lane and write over none.
     """
     place, start, step = F.col("place"), F.col("start"), F.col("step")
     displaced = F.get("lane", F.when(step > 0, F.size("lane") - 1).otherwise(start))
@@ -121,7 +122,8 @@ def _best_moves(suspects: DataFrame, model: CellModel) -> DataFrame:
     now, then = (_tallies(F.when(is_cell, _fit(F.col(field)))) for field in ("now", "then"))
     from_the_end = Window.partitionBy(*_ROW, "lane_no", "step").orderBy("reach")
     after = {
-        name: F.col("before")[name] + F.sum(then[name] - now[name]).over(from_the_end) for name in now
+        name: F.col("before")[name] + F.sum(then[name] - now[name]).over(from_the_end)
+        for name in now
     }
     return (
         model.recall(_hops(suspects))
@@ -136,7 +138,8 @@ def _moved_cell(place: Column) -> Column:
     """The cell that a row's ``move`` brings to a place."""
     lane, step = F.get("lanes", "move.lane_no"), F.col("move.step")
     at, start = (F.array_position(lane, place) - 1).cast("int"), F.size(lane) - F.col("move.reach")
-    return F.get("cells", F.when(at < start, place).when(at - step >= start, F.get(lane, at - step)))
+    source = F.when(at < start, place).when(at - step >= start, F.get(lane, at - step))
+    return F.get("cells", source)
 
 
 def repair_shifted_rows(rows: DataFrame, catalog: Catalog) -> DataFrame:

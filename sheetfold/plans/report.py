@@ -146,7 +146,8 @@ def folded_id_report(cleaned: DataFrame) -> DataFrame:
     spellings carry full names and that these differ, so that two orders may have been fused.
     """
     order_id = F.col(ORDER_ID)
-    rows = order_rows(cleaned).withColumn("folded_id", F.coalesce(fold_order_id(order_id), order_id))
+    folded = F.coalesce(fold_order_id(order_id), order_id)
+    rows = order_rows(cleaned).withColumn("folded_id", folded)
     flaws = F.struct(
         order_id != strip(order_id), order_id.rlike("[a-z]"), -F.length(order_id), order_id
     )
@@ -154,7 +155,7 @@ def folded_id_report(cleaned: DataFrame) -> DataFrame:
     several_ids, several_names = (F.min(value) != F.max(value) for value in named)
     spellings = rows.groupBy("folded_id").agg(
         F.min_by(order_id, flaws).alias(ORDER_ID),
-        (several_ids & several_names).alias("names_disagree"),
+        (several_ids & several_names).eqNullSafe(True).alias("names_disagree"),
     )
     merged = consolidate(rows, ["folded_id"], without(FIELDS, ORDER_ID))
     orders = require_complete_keys(merged.join(spellings, "folded_id"))

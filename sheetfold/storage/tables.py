@@ -188,5 +188,6 @@ class BatchLog:
             top = list(islice(self._versions.newest_first(), self._merge_after))
             if len(top) < self._merge_after or level(top[0]) != level(top[-1]):
                 return
-            with self._versions.writing(f"level-{level(top[0]) + 1}-from-{top[-1].first}") as folder:
+            label = f"level-{level(top[0]) + 1}-from-{top[-1].first}"
+            with self._versions.writing(label) as folder:
                 self._scan(top).write.parquet(folder)

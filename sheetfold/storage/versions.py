@@ -22,7 +22,7 @@ _MARKER = "_COMMITTED_"
 class Version(NamedTuple):
     """A committed folder, and the label that tells what kind of write it holds.
 
-    A snapshot stands for all versions before it, and a label ending in ``-from-N`` for those from N.
+    A snapshot stands for all earlier versions, and a label ending in ``-from-N`` for those from N.
     """
 
     path: str

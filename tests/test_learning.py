@@ -192,7 +192,8 @@ def test_misplaced_words_are_flagged_however_many_are_commoner(spark):
         return spark.range(count).selectExpr(f"'{field}' AS field_name", spelt)
 
     misplaced = made_up("last_name", 6_000, "id")
-    towns, surnames = made_up("city", 180_000, "id % 6000"), made_up("last_name", 180_000, "id + 6000")
+    towns = made_up("city", 180_000, "id % 6000")
+    surnames = made_up("last_name", 180_000, "id + 6000")
     model = dislocation.CellModel(towns.union(surnames).union(misplaced))
     flagged = model.judge(misplaced).where(F.col("fit") < dislocation.UNUSUAL)
     assert bag(flagged.select("likely_field")) == {("city",): 6_000}

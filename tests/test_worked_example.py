@@ -242,8 +242,11 @@ def test_typed_report_and_its_figures(typed):
 
 
 def test_orders_awaiting_results(intake):
-    waiting = analysis.orders_awaiting_results(intake)
-    holds(waiting, "order_id days_waiting likely_order_id likely_result", ("007", 8, "7", "Negative"))
+    holds(
+        analysis.orders_awaiting_results(intake),
+        "order_id days_waiting likely_order_id likely_result",
+        ("007", 8, "7", "Negative"),
+    )
 
 
 def test_identities_and_households(cleaned):
@@ -255,8 +258,13 @@ def test_identities_and_households(cleaned):
         (*BO, *BO, 1),
         (*CY, *CY, 1),
     )
-    filled = identity.report_by_identity(cleaned)
-    holds(filled, "order_id zip extra_fields", ("T1", "12345", 1), ("T2", "12345", 1), ("007", None, 0))
+    holds(
+        identity.report_by_identity(cleaned),
+        "order_id zip extra_fields",
+        ("T1", "12345", 1),
+        ("T2", "12345", 1),
+        ("007", None, 0),
+    )
     holds(
         identity.household_groups(cleaned),
         "*",
@@ -268,10 +276,10 @@ def test_identities_and_households(cleaned):
 
 
 def test_a_column_pasted_one_row_too_low(spark):
-    names = [(first, "Reed") for first in "ABCDE"]
-    right = [record(1, n, None, name, ssn=f"S{n}", phone=f"P{n}") for n, name in enumerate(names)]
-    slid = [record(2, n, None, name, ssn=f"S{n - 1}", phone=f"P{n}") for n, name in enumerate(names)]
+    people = list(enumerate((first, "Reed") for first in "ABCDE"))
+    right = [record(1, n, None, name, ssn=f"S{n}", phone=f"P{n}") for n, name in people]
+    slid = [record(2, n, None, name, ssn=f"S{n - 1}", phone=f"P{n}") for n, name in people]
     # Without a third sheet on its side, the first would look just as shifted as the second.
-    confirming = [record(3, 2 * n, None, name, ssn=f"S{n}") for n, name in enumerate(names)]
+    confirming = [record(3, 2 * n, None, name, ssn=f"S{n}") for n, name in people]
     found = profiling.mispasted_columns(records(spark, *right, *slid, *confirming))
     holds(found, "*", (2, "ssn", 0, 4, 0))
