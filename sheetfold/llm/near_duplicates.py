@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetfold.functions.wide import quoted
@@ -31,10 +31,11 @@ from sheetfold.llm.batches import Words, bounds_of, chunks, list_array, map_text
 from sheetfold.llm.frames import join_ids
 from sheetfold.llm.tiles import links_within_groups
 from sheetfold.operators.components import connected_components, merged_roots
-from sheetfold.operators.joins import lookup
+from sheetfold.operators.joins import BROADCAST_ROWS, lookup
 from sheetfold.storage.scratch import stage
 
 _BITMAP_BITS = 1024
+_PROBE_ONE_IN = 64
 # A text weighs its bytes and so many more, which bounds the rows of a tile as well as its size.
 _ROW_WEIGHT = 2048
 
@@ -203,12 +204,27 @@ class BottomK:
         return root
 
 
+def _with_counts(postings: DataFrame) -> DataFrame:
+    """Add the exact ``count`` of each posting's ``value``.
+
+    A short list is counted in the task that it is dealt to, which takes a single shuffle. Lists
+    that a probe of the texts shows to be long are counted where their postings are.
+    """
+    probe = postings.where(F.xxhash64("node") % _PROBE_ONE_IN == 0).groupBy("value").count()
+    longest = probe.where("count > 2").orderBy(F.desc("count"), "value").limit(BROADCAST_ROWS)
+    common = F.broadcast(stage(longest.select("value"), "common_values"))
+    long_lists = postings.join(common, "value", "left_semi").groupBy("value").count()
+    short_lists = postings.join(common, "value", "left_anti")
+    return postings.join(F.broadcast(long_lists), "value").unionByName(
+        short_lists.withColumn("count", F.count("*").over(Window.partitionBy("value")))
+    )
+
+
 def _inverted_lists(sketches: DataFrame) -> DataFrame:
     """Each ``node`` under those of its values, as ``group``, that are shared but not commonest."""
     postings = sketches.select("node", "overlap", F.explode("indexed").alias("value"))
-    shared = stage(postings.groupBy("value").count().where("count > 1"), "shared_values")
-    counted = lookup(postings, shared, "value", load="count").where("count IS NOT NULL")
-    ranked = counted.groupBy("node").agg(
+    shared = _with_counts(postings).where("count > 1")
+    ranked = shared.groupBy("node").agg(
         F.sort_array(F.collect_list(F.struct("count", "value")))["value"].alias("values"),
         F.min("overlap").alias("overlap"),
     )
