@@ -69,6 +69,13 @@ def list_array(values: np.ndarray | pa.Array, lengths: Sequence[int] | np.ndarra
     return pa.ListArray.from_arrays(pa.array(bounds_of(lengths), pa.int32()), values)
 
 
+def string_buffers(strings: pa.Array) -> tuple[np.ndarray, pa.Buffer]:
+    """Where each string begins in the buffer of their bytes and the last one ends; that buffer."""
+    wide = strings.cast(pa.large_string())
+    _, offsets, data = wide.buffers()
+    return np.frombuffer(offsets, np.int64)[wide.offset :][: len(wide) + 1], data
+
+
 def positions_in(values: pa.Array, table: pa.Array) -> np.ndarray:
     """Each string's position in ``table``, or -1."""
     return pc.index_in(values, table.cast(values.type)).fill_null(-1).to_numpy()

@@ -9,7 +9,7 @@ appended without going back, and keeps all that was found before an edit.
 import base64
 import os
 from array import array
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetfold.llm.batches import bounds_of, list_array, map_texts, share, text_rows
+from sheetfold.llm.batches import bounds_of, list_array, map_texts, share, string_buffers, text_rows
 from sheetfold.llm.frames import unpacked
 
 # Splits a text into the pieces that are encoded separately, as the public 50k vocabularies expect.
@@ -26,7 +26,8 @@ PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Under that pattern, white space after anything else begins a piece, whatever stands around it.
 _SEAM = r"(?<=\S)\s"
 
-_REMEMBERED_PIECES = 400_000
+_REMEMBERED_PAIRS = 500_000
+_REMEMBERED_SPANS = 1_000_000
 _REMEMBERED_LENGTH = 40
 
 
@@ -38,6 +39,7 @@ class Vocabulary:
             raise ValueError("a byte-level vocabulary must hold all 256 bytes")
         self.ranks = dict(ranks)
         self._longest = max(map(len, ranks))
+        self._valid_pairs: dict[int, bool] = {}
         self.tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
         # Per token, when it is made, -1 for a byte, and the two tokens that it is made from.
         self._origins: list[tuple[int, int, int] | None] = [None] * len(self.tokens)
@@ -91,13 +93,21 @@ class Vocabulary:
 
         After an edit, cut the list down to the unchanged bytes and extend it again.
         """
-        token_at, never, known = self._beginnings.get, len(self.tokens), len(last_tokens)
-        earliest = max(known - self._longest, 0)
-        for end in range(known + 1, len(piece) + 1):
+        token_at, size, pairs = self._beginnings.get, len(self.tokens), self._valid_pairs
+        if len(pairs) > _REMEMBERED_PAIRS:
+            pairs.clear()
+        earliest = max(len(last_tokens) - self._longest, 0)
+        for end in range(len(last_tokens) + 1, len(piece) + 1):
             while (token := token_at(piece[earliest:end])) is None:
                 earliest += 1
             start = earliest
-            while token < 0 or start and not self._stay_apart(last_tokens[start - 1], token, never):
+            while start or token < 0:
+                if token >= 0:
+                    pair = last_tokens[start - 1] * size + token
+                    if (valid := pairs.get(pair)) is None:
+                        valid = pairs[pair] = self._stay_apart(*divmod(pair, size), until=size)
+                    if valid:
+                        break
                 start += 1
                 token = token_at(piece[start:end], -1)
             last_tokens.append(token)
@@ -112,31 +122,56 @@ class Vocabulary:
         return ids[::-1]
 
 
+def _spans(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut at seams, without a copy, and where each text's spans begin.
+
+    Only seams that two bytes prove are used: ASCII white space after a visible ASCII character or
+    after one from U+00C0 to U+07FF.
+    """
+    bounds, data = string_buffers(texts)
+    octets = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+    spaces = np.flatnonzero((octets[2:] == ord(" ")) | (octets[2:] == ord("\n"))) + 2
+    last, second_last = octets[spaces - 1], octets[spaces - 2]
+    seams = spaces[(last > 0x20) & (last < 0x7F) | (second_last >= 0xC3) & (second_last <= 0xDF)]
+    seams += bounds[0]
+    places = np.searchsorted(seams, bounds)
+    cuts = np.insert(seams, places, bounds)
+    spans = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+    return spans, places + np.arange(len(bounds))
+
+
 class _Codec(dict):
-    """Encodes and decodes in a worker, and remembers the packed IDs of the pieces it has met."""
+    """Encodes and decodes in a worker. Maps the spans of text it has met to their packed IDs."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._bytes = pa.array(vocabulary.tokens, pa.binary())
         self._pieces = regex.compile(PIECE)
 
-    def __missing__(self, piece: str) -> bytes:
-        vocabulary, data = self._vocabulary, piece.encode()
-        whole = vocabulary.ranks.get(data)
-        ids = vocabulary.unwind(vocabulary.extend([], data)) if whole is None else [whole]
-        packed = array("i", ids).tobytes()
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _REMEMBERED_LENGTH:
-            self[piece] = packed
+    def __missing__(self, span: str) -> bytes:
+        vocabulary, pieces = self._vocabulary, self._pieces.findall(span)
+        if len(pieces) == 1:
+            whole = vocabulary.ranks.get(data := span.encode())
+            ids = vocabulary.unwind(vocabulary.extend([], data)) if whole is None else [whole]
+            packed = array("i", ids).tobytes()
+        else:
+            packed = b"".join(map(self.__getitem__, pieces))
+        if len(self) >= _REMEMBERED_SPANS:
+            # The spans met first are mostly the common ones, and stay.
+            for _ in range(_REMEMBERED_SPANS // 10):
+                self.popitem()
+        if len(span) <= _REMEMBERED_LENGTH:
+            self[span] = packed
         return packed
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, self._pieces.findall(text))), np.int32)
-
     def encode(self, texts: pa.Array) -> pa.Array:
-        encoded = [self._ids(text) for text in texts.to_pylist()]
-        return list_array(np.concatenate(encoded), [len(ids) for ids in encoded])
+        spans, starts = _spans(texts)
+        coded = spans.dictionary_encode()
+        packed = list(map(self.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)))
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        lengths = np.fromiter(map(len, packed), np.int64) // ids.itemsize
+        by_span = list_array(ids, lengths).take(coded.indices)
+        return pa.ListArray.from_arrays(by_span.offsets.take(starts), by_span.values)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         flat = ids.flatten()
@@ -156,7 +191,7 @@ class _Codec(dict):
         left, right = before.start() if before else 0, stop + after.start() if after else len(text)
         offsets = [len(text[:end].encode()) for end in (left, right)]
         head, tail = np.searchsorted(bounds_of([len(token) for token in tokens]), offsets)
-        middle = self._ids(text[left:start] + inserted + text[stop:right])
+        middle = np.frombuffer(self[text[left:start] + inserted + text[stop:right]], np.int32)
         return np.concatenate([np.int32(ids[:head]), middle, np.int32(ids[tail:])])
 
 

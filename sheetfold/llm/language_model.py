@@ -25,6 +25,7 @@ from sheetfold.llm.batches import (
     map_texts,
     positions_in,
     share,
+    string_buffers,
     text_rows,
 )
 from sheetfold.llm.frames import unpacked
@@ -49,9 +50,8 @@ _WEIGHT_UNIT = 2.0**-20
 
 def _endings(words: pa.Array) -> np.ndarray:
     """Each word's class, by a hash of its last three bytes."""
-    _, offsets, data = words.cast(pa.large_binary()).buffers()
-    bounds = np.frombuffer(offsets, np.int64)[words.offset :][: len(words) + 1]
-    letters = np.frombuffer(data or b"", np.uint8)
+    bounds, data = string_buffers(words)
+    letters = np.frombuffer(data, np.uint8)
     last = np.zeros(len(words), np.int64)
     for back in (3, 2, 1):
         last = last << 8 | letters[np.maximum(bounds[1:] - back, bounds[:-1])]

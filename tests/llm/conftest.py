@@ -2,10 +2,16 @@
 
 import pytest
 
-from sheetfold.llm import frames
+from sheetfold.llm import batches, frames
 from sheetfold.operators import joins
 
 
+@pytest.fixture(autouse=True)
+def small_chunks(monkeypatch):
+    """Have tasks cut even a small batch of texts into several pieces."""
+    monkeypatch.setattr(batches, "_CHUNK_BYTES", 10_000)
+
+
 @pytest.fixture
 def tiny_broadcasts(monkeypatch, many_partitions):
     """Let just two keys be broadcast, so that all others are joined by a shuffle."""
