@@ -26,8 +26,9 @@ PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Under that pattern, white space after anything else begins a piece, whatever stands around it.
 _SEAM = r"(?<=\S)\s"
 
+# What a worker remembers, some 150 MB in all. Whatever it forgets is worked out again.
 _REMEMBERED_PAIRS = 500_000
-_REMEMBERED_SPANS = 1_000_000
+_REMEMBERED_SPANS = 600_000
 _REMEMBERED_LENGTH = 40
 
 
