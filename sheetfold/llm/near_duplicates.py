@@ -10,6 +10,7 @@ therefore share a known least number of retained values. The job goes:
    stays off the lists of its m - 1 commonest ones, which loses no pair and empties the lists of
    boilerplate. Members of a list whose sketches overlap enough form a neighbourhood.
 3. Within a neighbourhood, the union-sketch estimate filters and the exact Jaccard index verifies.
+   That is taken over all shingles of both texts, each known by its 64-bit hash.
 """
 
 import math
@@ -223,13 +224,11 @@ def _with_counts(postings: DataFrame) -> DataFrame:
 def _inverted_lists(sketches: DataFrame) -> DataFrame:
     """Each ``node`` under those of its values, as ``group``, that are shared but not commonest."""
     postings = sketches.select("node", "overlap", F.explode("indexed").alias("value"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "value")
     shared = _with_counts(postings).where("count > 1")
-    ranked = shared.groupBy("node").agg(
-        F.sort_array(F.collect_list(F.struct("count", "value")))["value"].alias("values"),
-        F.min("overlap").alias("overlap"),
-    )
-    rarest = "slice(values, 1, greatest(size(values) - overlap + 1, 0))"
-    return stage(ranked.selectExpr(f"explode({rarest}) AS group", "node", "1 AS weight"), "lists")
+    ranked = shared.withColumn("rank", F.row_number().over(commonest_first))
+    listed = ranked.where("rank >= overlap").selectExpr("value AS group", "node", "1 AS weight")
+    return stage(listed, "lists")
 
 
 def _verified_links(texts: DataFrame, sketches: DataFrame, method: BottomK) -> DataFrame:
@@ -244,7 +243,7 @@ def _verified_links(texts: DataFrame, sketches: DataFrame, method: BottomK) -> D
         "explode(array(node, component)) AS node", "component AS group"
     )
     neighbours = stage(neighbours.distinct(), "neighbours")
-    candidates = join_ids(texts, neighbours, "node", "inner")
+    candidates = join_ids(texts, neighbours, "node", "inner").distinct()
     weight = F.octet_length("text").cast("long") + _ROW_WEIGHT
     candidates = stage(candidates.withColumn("weight", weight), "candidates")
     return links_within_groups(
@@ -271,17 +270,18 @@ def near_duplicate_groups(
     node = F.col("row")[key].cast("long").alias("node")
     columns = "n_shingles long, digest binary, indexed array<long>, overlap int, bitmap binary"
     described = map_texts(rows, method.describe, columns).withColumn("node", node).drop("row")
-    described = stage(described, "sketches")
+    described = stage(described.withColumn("line", F.monotonically_increasing_id()), "sketches")
 
     sketches = described.where("n_shingles > 0 AND node IS NOT NULL")
-    sets = sketches.groupBy("digest").agg(F.min("node").alias("parent"), F.count("*").alias("size"))
+    first = F.min(F.struct("node", "line")).alias("first")
+    sets = sketches.groupBy("digest").agg(first, F.count("*").alias("size"))
     repeated = stage(sets.where("size > 1"), "repeated_sets")
-    copies = lookup(sketches.select("node", "digest"), repeated, "digest", load="size")
-    copies = stage(copies.where("node != parent").select("node", "digest", "parent"), "copies")
-    originals = join_ids(sketches, copies.drop("parent"), ["node", "digest"], "left_anti")
+    copies = lookup(sketches, repeated, "digest", load="size").where("line != first.line")
+    copies = stage(copies.selectExpr("line", "node", "first.node AS parent"), "copies")
+    originals = join_ids(sketches, copies.select("line"), "line", "left_anti")
 
     links = _verified_links(rows.select(node, "text"), originals, method)
-    components = connected_components(links.union(copies.drop("digest")))
+    components = connected_components(links.union(copies.drop("line")))
     component = F.coalesce("component", "node")
     return join_ids(described, components, "node", "left").select(
         F.col("node").alias(key),
