@@ -1,8 +1,4 @@
-"""Gradient-boosted trees for the logistic loss, with isotonic calibration.
-
-Features are signs of the label 1, so a split is made only where more of one raises the odds. With
-few examples, that rules out half of the patterns that chance could offer.
-"""
+"""Gradient-boosted trees for the logistic loss, with isotonic calibration."""
 
 from dataclasses import dataclass
 
@@ -27,9 +23,12 @@ def _thresholds(values: np.ndarray) -> np.ndarray:
 
 
 def _best_splits(
-    bins: np.ndarray, node: np.ndarray, nodes: int, slope: np.ndarray, curvature: np.ndarray
+    bins: np.ndarray, node: np.ndarray, nodes: int, loss: tuple[np.ndarray, ...], rising: bool
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the row of ``bins`` and the highest bin to send left; the last bin if none pays."""
+    """Per node, the row of ``bins`` and the highest bin to send left; the last bin if none pays.
+
+    ``loss`` holds each example's slope and curvature.
+    """
 
     def up_to_bin(amount: np.ndarray) -> np.ndarray:
         sums = [np.bincount(node * _BINS + row, amount, nodes * _BINS) for row in bins]
@@ -38,10 +37,11 @@ def _best_splits(
     def worth(total_slope: np.ndarray, total_curvature: np.ndarray) -> np.ndarray:
         return total_slope**2 / (total_curvature + _RIDGE)
 
-    left = np.stack([up_to_bin(slope), up_to_bin(curvature)])
+    left = np.stack([up_to_bin(amount) for amount in loss])
     right = left[..., -1:] - left
-    rises = right[0] * left[1] > left[0] * right[1]
-    allowed = rises & (np.minimum(left[1], right[1]) >= _MIN_CURVATURE)
+    allowed = np.minimum(left[1], right[1]) >= _MIN_CURVATURE
+    if rising:
+        allowed &= right[0] * left[1] > left[0] * right[1]
     gain = (allowed * (worth(*left) + worth(*right) - worth(*(left + right)))).reshape(nodes, -1)
     row, last_left = np.divmod(gain.argmax(axis=1), _BINS)
     return row, np.where(gain.max(axis=1) > 0, last_left, _BINS - 1)
@@ -57,8 +57,14 @@ class BoostedTrees:
     leaves: np.ndarray
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray, trees: int, seed: int) -> "BoostedTrees":
-        """Take Newton steps, each a tree over histograms of a random half of the features."""
+    def fit(
+        cls, rows: np.ndarray, labels: np.ndarray, trees: int, seed: int = 0, rising: bool = False
+    ) -> "BoostedTrees":
+        """Take Newton steps, each a tree over histograms of a random half of the features.
+
+        With ``rising``, a split is made only where more of a feature raises the odds. With few
+        examples, that rules out half of the patterns that chance could offer.
+        """
         edges = np.full((rows.shape[1], _BINS), np.inf)
         for own, values in zip(edges, rows.T):
             found = _thresholds(values)
@@ -73,15 +79,15 @@ class BoostedTrees:
         rng = np.random.default_rng(seed)
         for features, thresholds, leaves in zip(model.features, model.thresholds, model.leaves):
             chance = 1 / (1 + np.exp(-margins))
-            slope, curvature = labels - chance, chance * (1 - chance)
+            loss = labels - chance, chance * (1 - chance)
             offered = rng.permutation(len(bins))[: max(1, round(_FEATURE_SHARE * len(bins)))]
             node = np.zeros(len(rows), int)
             for nodes in 2 ** np.arange(_DEPTH):
-                row, last_left = _best_splits(bins[offered], node, nodes, slope, curvature)
+                row, last_left = _best_splits(bins[offered], node, nodes, loss, rising)
                 chosen, level = offered[row], slice(nodes - 1, 2 * nodes - 1)
                 features[level], thresholds[level] = chosen, edges[chosen, last_left]
                 node = 2 * node + (bins[chosen[node], everyone] > last_left[node])
-            slopes, curvatures = (np.bincount(node, by, len(leaves)) for by in (slope, curvature))
+            slopes, curvatures = (np.bincount(node, by, len(leaves)) for by in loss)
             leaves[:] = _LEARNING_RATE * slopes / (curvatures + _RIDGE)
             margins += leaves[node]
         return model
@@ -119,14 +125,14 @@ class CalibratedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, folds: np.ndarray, trees: int, seed: int = 0
+        cls, rows: np.ndarray, labels: np.ndarray, folds: np.ndarray, **options
     ) -> "CalibratedTrees":
         """Fit to all rows, and calibrate on margins from trees that did not see a row's fold."""
         unseen = np.zeros(len(rows))
         for fold in np.unique(folds):
             own = folds == fold
-            unseen[own] = BoostedTrees.fit(rows[~own], labels[~own], trees, seed).margins(rows[own])
-        return cls(BoostedTrees.fit(rows, labels, trees, seed), isotonic_steps(unseen, labels))
+            unseen[own] = BoostedTrees.fit(rows[~own], labels[~own], **options).margins(rows[own])
+        return cls(BoostedTrees.fit(rows, labels, **options), isotonic_steps(unseen, labels))
 
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
         """Each row's probability of the label 1; 0 if the model was fitted to no rows."""

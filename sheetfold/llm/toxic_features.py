@@ -12,8 +12,8 @@ from sheetfold.llm.batches import Words, positions_in
 
 # Common English terms of abuse by kind. Those of other languages are learned from the labels.
 SEED_LEXICONS = {
-    "insult": "clown coward creep cretin disgusting dumb fool freak idiot idiots imbecile jerk liar "
-    "loser losers moron morons pathetic scum stupid trash ugly useless worthless",
+    "insult": "clown coward creep cretin disgusting dumb fool freak idiot idiots imbecile jerk "
+    "liar loser losers moron morons pathetic scum stupid trash ugly useless worthless",
     "profanity": "arse ass asshole bastard bitch bullshit crap damn dick fuck fucking piss shit",
     "threat": "choke destroy die hate hurt kill murder punch shoot stab strangle",
 }
@@ -25,14 +25,14 @@ SECOND_PERSON = (
 _LOOK_ALIKES = str.maketrans("013457@$!", "oieastasi")
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
-# A word is flagged from the first of these learned weights, and counted again from each further one.
+# A word is flagged from the first of these learned weights on, and counted again from each other.
 WEIGHT_TIERS = (0.15, 0.35, 0.6)
 _DISGUISE = "|".join(
     [r"\pL[^\pL\pM'’]+\pL", r"[0-9@$]\pL", r"\pL[0-9]", *(3 * c for c in string.ascii_lowercase)]
 )
 
 FEATURES = (
-    "log_words",
+    "strong_hits",
     *(f"{kind}_density" for kind in SEED_LEXICONS),
     *(f"tier_{tier}_density" for tier in range(len(WEIGHT_TIERS))),
     "weighted_density",
@@ -69,8 +69,8 @@ def plain_forms(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pc.replace_substring(pc.replace_with_mask(bare, disguised, revealed), "'", ""), disguised
 
 
-def terms_of(forms: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The lexicon terms that words match, each beside the position of its word.
+def terms_of(forms: pa.Array) -> tuple[pa.Array, list[np.ndarray]]:
+    """The lexicon terms that words match, kind by kind, and per kind the positions of their words.
 
     A word matches itself, written with a closing space, and its stems, so that what is learned
     about one inflection carries over to the others.
@@ -81,7 +81,7 @@ def terms_of(forms: pa.Array) -> tuple[pa.Array, np.ndarray]:
     terms = [pc.binary_join_element_wise(forms.take(owners[0]), "", " ")]
     for length, long_enough in zip(_STEM_LENGTHS, owners[1:]):
         terms.append(pc.utf8_slice_codeunits(forms.take(long_enough), 0, length))
-    return pa.concat_arrays(terms), np.concatenate(owners)
+    return pa.concat_arrays(terms), owners
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,7 @@ class Lexicon:
     def weigh(self, forms: pa.Array) -> np.ndarray:
         """Per edition and word, the highest weight among the terms that the word matches."""
         terms, owners = terms_of(forms)
-        found = positions_in(terms, self.terms)
+        found, owners = positions_in(terms, self.terms), np.concatenate(owners)
         weighed = np.zeros((len(self.weights), len(forms)), np.float32)
         for own, weights in zip(weighed, self.weights):
             np.maximum.at(own, owners[found >= 0], weights[found[found >= 0]])
@@ -136,7 +136,7 @@ def features_of(texts: pa.Array, lexicon: Lexicon, editions: np.ndarray) -> np.n
     firsts = np.unique(words.owners(hits) * len(forms) + words.codes[hits], return_index=True)[1]
     addresses = places(among(SECOND_PERSON))
     columns = [
-        np.log1p(words.lengths),
+        words.count(hits[is_seed[words.codes[hits]] | (weights >= WEIGHT_TIERS[1])]),
         *[rate(places(listed)) for listed in seeded],
         *[rate(hits[weights >= tier]) for tier in WEIGHT_TIERS],
         rate(hits, weights**2),

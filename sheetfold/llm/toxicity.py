@@ -32,7 +32,7 @@ MAX_TERMS = 1_000_000
 
 _FOLDS = 5
 _BALLOTS = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(_FOLDS)]
-# A text casts a full vote for a term that makes up this share of its words, and less for a rarer one.
+# A text casts a full vote for a term that makes up this share of its words; otherwise, less.
 _FULL_VOTE_DENSITY = 0.01
 
 
@@ -54,11 +54,10 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = np.repeat(np.arange(len(chunk)), words.lengths)
         ballots = chunk["toxic"].to_numpy() * _FOLDS + chunk["fold"].to_numpy()
         votes = np.zeros((2 * _FOLDS, known), np.float32)
-        # Terms come in runs, one per stem length, in which no word stands twice.
-        runs = np.flatnonzero(np.diff(owners) <= 0) + 1
-        for run_terms, run_owners in zip(np.split(terms.indices.to_numpy(), runs), np.split(owners, runs)):
+        by_kind = np.split(terms.indices.to_numpy(), np.cumsum([len(kind) for kind in owners]))
+        for kind_terms, kind_owners in zip(by_kind, owners):
             term_of = np.full(len(words.vocabulary), -1)
-            term_of[run_owners] = run_terms
+            term_of[kind_owners] = kind_terms
             used = term_of[words.codes]
             pairs, counts = np.unique((texts * known + used)[used >= 0], return_counts=True)
             text, term = np.divmod(pairs, max(known, 1))
@@ -133,7 +132,7 @@ def train_toxicity_model(
     table = once.select("doc_id", "example.*").toArrow().sort_by("doc_id")
     matrix = np.stack([table[name].to_numpy() for name in FEATURES], axis=1)
     toxic, folds = table["toxic"].to_numpy(), table["fold"].to_numpy()
-    fitted = CalibratedTrees.fit(matrix, toxic, folds, trees, seed)
+    fitted = CalibratedTrees.fit(matrix, toxic, folds, trees=trees, seed=seed, rising=True)
     return ToxicityModel(Lexicon(lexicon.terms, lexicon.weights[-1:]), fitted)
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sheetfold.llm.boosting import CalibratedTrees, isotonic_steps
+from sheetfold.llm.boosting import BoostedTrees, CalibratedTrees, isotonic_steps
 from sheetfold.llm.toxic_features import FEATURES, Lexicon, features_of, plain_forms
 from sheetfold.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
@@ -49,6 +49,13 @@ def test_trees_learn_an_interaction_and_are_calibrated():
     assert abs(trees.probabilities(points[4000:]) - chance[4000:]).mean() < 0.04
 
 
+def test_rising_trees_ignore_a_feature_that_lowers_the_odds():
+    points = np.linspace(0, 1, 200)[:, None]
+    for labels, levels in [(points[:, 0] > 0.5, 2), (points[:, 0] < 0.5, 1)]:
+        trees = BoostedTrees.fit(points, labels.astype(int), trees=1, rising=True)
+        assert len(set(np.sign(trees.margins(points)))) == levels
+
+
 def test_isotonic_steps_pool_violators():
     margins, shares = isotonic_steps(np.array([1.0, 2, 3, 4, 4]), np.array([0, 1, 0, 1, 1]))
     assert (margins.tolist(), shares.tolist()) == ([1, 2.5, 4], [0, 0.5, 1])
