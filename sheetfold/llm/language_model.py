@@ -159,7 +159,8 @@ def train_language_model(
     for ending, *totals in counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect():
         tokens[ending], types[ending] = totals
     n_tokens, n_types = int(tokens.sum()), int(types.sum())
-    own_counts, own_endings = frequent.counts[: frequent.own], _endings(frequent.words[: frequent.own])
+    own_counts = frequent.counts[: frequent.own]
+    own_endings = _endings(frequent.words[: frequent.own])
     np.subtract.at(tokens, own_endings, own_counts)
     np.subtract.at(types, own_endings, own_counts > 0)
     masses = np.concatenate([own_counts, tokens + SMOOTHING * types]) + SMOOTHING
@@ -181,14 +182,17 @@ def score_texts(
     same logarithm under the smoothed counts alone. A null text is empty and has just its end.
     Repeated rows are each returned, and an empty table gives an empty result.
     """
-    shared = share(docs.sparkSession, (model.frequent, model.network, np.log10(model.symbol_masses)))
+    tables = model.frequent, model.network, np.log10(model.symbol_masses)
+    shared = share(docs.sparkSession, tables)
 
     def score(chunk: pa.RecordBatch) -> list:
         frequent, network, log_masses = shared.value
         words, ranks, symbols = frequent.read(chunk["text"])
         examples = np.stack([*contexts(symbols), symbols])
         blocks = np.hsplit(examples, range(_SCORED_AT_ONCE, len(symbols), _SCORED_AT_ONCE))
-        per_count = np.concatenate([network.log10(*block) for block in blocks]) - log_masses[symbols]
+        of_symbols = np.concatenate([network.log10(*block) for block in blocks])
+        # A token's probability is its smoothed count times this much of its symbol's.
+        per_count = of_symbols - log_masses[symbols]
 
         word_ranks = ranks[words.codes]
         unlisted = np.flatnonzero(word_ranks < 0)
@@ -205,8 +209,9 @@ def score_texts(
     columns = "n_tokens long, known long, log_counts double, per_count double, rare array<string>"
     partial = map_texts(text_rows(docs, keep, text), score, columns)
     partial = stage(partial.withColumn("line", F.monotonically_increasing_id()), "scores")
-    rare = partial.select("line", F.explode("rare").alias("word")).join(model.counts, "word", "left")
-    rare_sums = rare.groupBy("line").agg(
+    rare = partial.select("line", F.explode("rare").alias("word"))
+    counted = rare.join(model.counts, "word", "left")
+    rare_sums = counted.groupBy("line").agg(
         F.count("count").alias("rare_known"),
         F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("rare_log_counts"),
     )
@@ -217,4 +222,5 @@ def score_texts(
         "base_score": log_counts - F.col("n_tokens") * log_total,
         "score": log_counts + F.col("per_count"),
     }
-    return unpacked(partial.join(rare_sums, "line", "left").withColumns(scores), "n_tokens", *scores)
+    complete = partial.join(rare_sums, "line", "left").withColumns(scores)
+    return unpacked(complete, "n_tokens", *scores)

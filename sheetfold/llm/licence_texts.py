@@ -29,9 +29,9 @@ implied warranties, including, but not limited to, the implied warranties of mer
 fitness for a particular purpose are disclaimed. In no event shall the copyright holder or
 contributors be liable for any direct, indirect, incidental, special, exemplary, or consequential
 damages (including, but not limited to, procurement of substitute goods or services; loss of use,
-data, or profits; or business interruption) however caused and on any theory of liability, whether in
-contract, strict liability, or tort (including negligence or otherwise) arising in any way out of the
-use of this software, even if advised of the possibility of such damage.
+data, or profits; or business interruption) however caused and on any theory of liability, whether
+in contract, strict liability, or tort (including negligence or otherwise) arising in any way out of
+the use of this software, even if advised of the possibility of such damage.
 """
 
 # Whole licences. Long ones are better read from files, with ``read_licence_files``.

@@ -2,7 +2,8 @@
 
 The context's embeddings, each times the matrix of its position, add up to a predicted vector. A
 symbol scores the product of that with its own vector. Training is by noise-contrastive estimation
-(Mnih and Teh, "A Fast and Simple Algorithm for Training Neural Probabilistic Language Models", 2012).
+(Mnih and Teh, "A Fast and Simple Algorithm for Training Neural Probabilistic Language Models",
+2012).
 """
 
 from dataclasses import dataclass

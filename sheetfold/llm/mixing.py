@@ -57,13 +57,15 @@ def source_targets(sources: DataFrame, share: float, max_epochs: float) -> DataF
     size, total_weight = sources.agg(F.sum("source_size"), F.sum("weight")).first()
     wanted = sources.where("weight > 0").withColumn("lasts", capacity / F.col("weight"))
     ranked = with_totals_before(wanted, [], ["lasts", "source"], given=capacity, spent=weight)
-    levels = F.try_divide(share * (size or 0) - F.col("given"), (total_weight or 0) - F.col("spent"))
-    level = ranked.agg(F.max(levels)).first()[0] or 0.0
+    words_left = share * (size or 0) - F.col("given")
+    weight_left = (total_weight or 0) - F.col("spent")
+    level = ranked.agg(F.max(F.try_divide(words_left, weight_left))).first()[0] or 0.0
     return sources.withColumn("target", F.least(capacity, F.col("weight") * level))
 
 
 def _random_key(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), "doc_id", F.isnull("source"), "source", text_of("text"))
+    key = F.xxhash64(F.lit(seed), "doc_id", F.isnull("source"), "source", text_of("text"))
+    return key.alias("random_key")
 
 
 def plan_mix(
@@ -79,9 +81,8 @@ def plan_mix(
     A null text has no words, and nothing is taken of it. Null is a source and an ID like any other.
     Repeated rows each count. Other columns are ignored, and an empty table gives an empty plan.
     """
-    size = F.size(words(text_of("text"))).cast("long")
-    keyed = docs.select("doc_id", "source", _random_key(seed).alias("random_key"), size.alias("size"))
-    sized = stage(keyed, "sizes")
+    size = F.size(words(text_of("text"))).cast("long").alias("size")
+    sized = stage(docs.select("doc_id", "source", _random_key(seed), size), "sizes")
     sources = stage(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
     targets = source_targets(weigh(sources), share, max_epochs)
     ordered = with_totals_before(sized, ["source"], ["random_key", "doc_id"], before=F.col("size"))
@@ -109,8 +110,8 @@ def mix_documents(
     plan = plan_mix(docs, weigh, share, max_epochs, seed).where("taken > 0")
     identity = F.struct("doc_id", "random_key").alias("identity")
     amounts = plan.groupBy(identity).agg(F.sum("taken").alias("taken"), F.max("size").alias("size"))
-    rows = docs.select(carried(docs.columns), "doc_id", _random_key(seed).alias("random_key"))
-    distinct_rows = rows.select("row", identity).repartition("identity").dropDuplicates(["identity"])
+    rows = docs.select(carried(docs.columns), "doc_id", _random_key(seed))
+    distinct_rows = rows.select("row", identity).dropDuplicates(["identity"])
     copies = distinct_rows.join(amounts, "identity").selectExpr(
         "*", "explode(sequence(0, (taken - 1) div size)) AS epoch"
     )

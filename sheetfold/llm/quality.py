@@ -2,7 +2,7 @@
 
 Rules catch the worst documents one by one. A host whose documents often fail is likely to send
 junk that the rules miss, so its other documents go too. A small host's failure rate is mostly
-chance; it is therefore shrunk towards that of a typical host under a beta prior fitted to all hosts.
+chance; it is therefore shrunk towards that of a typical host under a beta prior fitted to them all.
 """
 
 from collections.abc import Mapping, Sequence
@@ -48,8 +48,10 @@ def _repeated_starts(phrases: Column) -> Column:
 
         return F.filter(ranked, has_twin)
 
-    placed = F.transform(phrases, lambda phrase, at: F.struct(phrase.alias("phrase"), at.alias("at")))
-    return F.sort_array(let(F.sort_array(placed), beside_a_twin)["at"])
+    def placed(phrase: Column, at: Column) -> Column:
+        return F.struct(phrase.alias("phrase"), at.alias("at"))
+
+    return F.sort_array(let(F.sort_array(F.transform(phrases, placed)), beside_a_twin)["at"])
 
 
 def _words_covered(starts: Column) -> Column:
@@ -152,7 +154,8 @@ def judge_documents(
     Without a host, only the rules decide. Repeated rows are each judged, counted and returned.
     An empty table gives an empty result.
     """
-    rows = docs.select(carried(keep), host.cast("string").alias("host"), text_of(text).alias("text"))
+    rows = docs.select(carried(keep), host.cast("string"), text_of(text))
+    rows = rows.toDF("row", "host", "text")
     failures = F.array(*[F.when(F.expr(fails), name) for name, fails in rules.items()])
     measured = stage(
         _with_signals(rows).withColumn("failed_rules", F.array_compact(failures)), "signals"

@@ -5,12 +5,14 @@
 - ``pages``: ``page_id``, ``url`` and ``html``.
 """
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetfold.llm.bpe import Tokenizer, Vocabulary
 from sheetfold.llm.capture_index import capture_index
-from sheetfold.llm.expressions import fold_of, text_of
+from sheetfold.llm.expressions import WORD, fold_of, text_of
 from sheetfold.llm.language_model import score_texts, train_language_model
 from sheetfold.llm.licences import scan_licences
 from sheetfold.llm.mixing import cycled_weights, plan_mix
@@ -51,6 +53,22 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(_documents(spark, folder), BottomK(shingle_words=2))
 
 
+NEAR_DUPLICATES_SQL = f"""WITH RECURSIVE
+    texts AS (SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''),
+        '{string.ascii_uppercase}', '{string.ascii_lowercase}'), '{WORD}') AS w FROM documents),
+    sets AS (SELECT doc_id, len(shingles) AS n_shingles, shingles FROM (SELECT doc_id,
+        if(len(w) < 2, w, list_distinct([w[i] || ' ' || w[i + 1] FOR i IN range(1, len(w))]))
+        AS shingles FROM texts)),
+    postings AS (SELECT doc_id, n_shingles, unnest(shingles) AS shingle FROM sets),
+    links AS (SELECT a.doc_id, b.doc_id AS other FROM postings a JOIN postings b USING (shingle)
+        GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+        HAVING 100 * count(*) >= 80 * (a.n_shingles + b.n_shingles - count(*))),
+    reach AS (SELECT doc_id, doc_id AS reached FROM documents
+        UNION SELECT r.doc_id, other FROM reach r JOIN links ON reached = links.doc_id)
+    SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
+    FROM sets JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles"""
+
+
 def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in shards of equal row counts, compact in source, language and size."""
     text = text_of("text")

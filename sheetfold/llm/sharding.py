@@ -82,8 +82,9 @@ def _quantised(points: DataFrame, dimensions: int, bits: int, count: int) -> lis
 
     Ranks are exact and cover all rows. Only the highest value of each cell is collected.
     """
-    values = points.selectExpr("posexplode(point) AS (axis, value)").groupBy("axis", "value").count()
-    ranked = with_totals_before(values, ["axis"], ["value"], before=F.col("count"))
+    values = points.selectExpr("posexplode(point) AS (axis, value)")
+    counts = values.groupBy("axis", "value").count()
+    ranked = with_totals_before(counts, ["axis"], ["value"], before=F.col("count"))
     cell = F.floor((F.col("before") + F.col("count") / 2) / max(count, 1) * (1 << bits))
     filled = ranked.where("value.number IS NOT NULL OR value.label IS NOT NULL")
     tops = filled.groupBy("axis", cell.alias("cell")).agg(F.max("value").alias("top")).collect()
@@ -135,7 +136,7 @@ def assign_shards(
         on_curve, [], ["curve_index", "tie"], rank=F.lit(1), before=F.col("weight")
     )
     middle = "CAST(2 * before + weight AS DECIMAL(25))"
-    cut = ranked.selectExpr("*", f"CAST({middle} * {shards} div {2 * (total or 1)} AS INT) AS shard")
+    cut = ranked.selectExpr("*", f"int({middle} * {shards} div {2 * (total or 1)}) AS shard")
     starts = cut.groupBy("shard").agg(F.min("rank").alias("start"))
     placed = cut.join(F.broadcast(starts), "shard").withColumn("slot", F.expr("rank - start"))
     return unpacked(placed, "curve_index", "shard", "slot")

@@ -67,11 +67,12 @@ def _remaining_visits(members: DataFrame, block_weight: int) -> DataFrame:
     inner_block = F.col("outer") + _random_block(F.col("inner"), 0)
     block = F.when(inside, inner_block).otherwise(_random_block(F.col("outer"), 0))
     partners = F.when(inside, F.col("outer")).otherwise(F.col("blocks"))
+    tile = F.xxhash64("group", F.least(block, "other"), F.greatest(block, "other"))
     return (
         lookup(members, split, "group", load="blocks")
         .where("blocks IS NOT NULL")
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .withColumn("tile", F.xxhash64("group", F.least(block, "other"), F.greatest(block, "other")))
+        .withColumn("tile", tile)
     )
 
 
@@ -83,15 +84,16 @@ def links_within_groups(
     ``members`` has ``group``, ``node`` and ``weight``. ``payloads`` has ``node`` and the columns
     that ``link`` needs. Both are read several times. A tile weighs about twice ``block_weight``.
     """
-    totals = members.groupBy("group").agg(F.count("*").alias("size"), F.sum("weight").alias("total"))
+    totals = members.groupBy("group").agg(
+        F.count("*").alias("size"), F.sum("weight").alias("total")
+    )
     fits = F.col("total") <= 2 * block_weight
     blocks = F.when(fits, 1).otherwise(F.ceil(F.col("total") / block_weight))
     groups = stage(totals.where("size > 1").select("group", blocks.alias("tiles")), "groups")
     placed = lookup(members, groups, "group", load="tiles").where("tiles IS NOT NULL")
     tiles = [F.xxhash64("group", _random_block(F.col("tiles"), draw)) for draw in (1, 2)]
-    visits = placed.select(
-        "node", F.col("node").alias("label"), F.explode(F.array_distinct(F.array(tiles))).alias("tile")
-    )
+    tile = F.explode(F.array_distinct(F.array(tiles))).alias("tile")
+    visits = placed.select("node", F.col("node").alias("label"), tile)
     edges = _compare(visits, payloads, link)
     large = groups.where("tiles > 1")
     if large.isEmpty():

@@ -23,7 +23,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "Two  WORDS",
-    "no break em\x1cfile\x85next ÉÈ İ ß \U0001f600 é",
+    "no\u00a0break\u2003em\x1cfile\x85next ÉÈ İ ß \U0001f600 e\u0301",
     "\x00 nul \x00",
     "it's we'll 12345 <|endoftext|> #*$%&|<>  \n\n  trailing  ",
     "line\r\nline\r\nline\n\nline\n \n",

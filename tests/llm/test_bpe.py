@@ -13,7 +13,7 @@ from sheetfold.llm.queries import VOCABULARY_FILE
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support.compare import rows
 
-FRAGMENTS = [*"aeinst01=-. \n\t'", "  ", "'s", "'ll", "the", "é", "ß", "日本", " ", "\x1c", "🙂"]
+FRAGMENTS = [*"aeinst01=-. \n\t'éß\xa0\x1c🙂", "  ", "'s", "'ll", "the", "日本"]
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
@@ -24,7 +24,8 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def library(vocabulary):
-    return tiktoken.Encoding("test", pat_str=PIECE, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    ranks = vocabulary.ranks
+    return tiktoken.Encoding("test", pat_str=PIECE, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +70,8 @@ def test_edits_and_appends_equal_a_fresh_encoding(spark, tokenizer, library):
 
 
 def test_unknown_ids_and_empty_tables(spark, tokenizer):
-    frame = spark.createDataFrame([(None,), ([],), ([-1],), ([10**6],), ([None],)], "ids array<int>")
+    odd = [(None,), ([],), ([-1],), ([10**6],), ([None],)]
+    frame = spark.createDataFrame(odd, "ids array<int>")
     decoded = rows(frame.select(tokenizer.decode(F.col("ids"))))
     assert decoded == [(None,), (b"",), (None,), (None,), (None,)]
     assert rows(tokenizer.encode(documents(spark, []))) == []

@@ -37,7 +37,8 @@ def test_samples_agree_as_often_as_the_weighted_bags_overlap(spark):
 
 
 def test_odd_rows(spark):
-    odd = [*enumerate(ODD_TEXTS), (None, "one"), (3, "one"), (50, "WORDS\nTwo"), (51, "a"), (51, "b")]
+    odd = [*enumerate(ODD_TEXTS), (None, "one"), (3, "one"), (50, "WORDS\nTwo")]
+    odd += [(51, "a"), (51, "b")]
     found = rows(fingerprint_texts(documents(spark, odd)))
     prints = dict(found)
     assert len(found) == len(set(odd))
@@ -49,6 +50,6 @@ def test_odd_rows(spark):
 
 def test_empty_table_and_null_fingerprint(spark):
     assert rows(fingerprint_texts(documents(spark, []))) == []
-    missing = F.lit(None).cast("string")
-    both_ways = spark.range(1).select(likeness(missing, F.lit("00ab")), likeness(F.lit("00ab"), missing))
+    missing, given = F.lit(None).cast("string"), F.lit("00ab")
+    both_ways = spark.range(1).select(likeness(missing, given), likeness(given, missing))
     assert rows(both_ways) == [(None, None)]

@@ -37,7 +37,7 @@ def test_guises_match_and_changed_terms_do_not(spark):
 
 
 def test_own_licence_files(spark, tmp_path):
-    (tmp_path / "House-1.0.txt").write_text("Copyright <year> <owner>\n\nUse this licence freely.\n")
+    (tmp_path / "House-1.0.txt").write_text("Copyright <year>\n\nUse this licence freely.\n")
     (tmp_path / "Blank.txt").write_text("---\n")
     known = read_licence_files(spark, str(tmp_path))
     docs = documents(spark, [(None, "USE this\nlicense, freely!"), (1, None)])

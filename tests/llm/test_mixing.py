@@ -5,7 +5,13 @@ from collections import Counter
 
 import pytest
 
-from sheetfold.llm.mixing import cycled_weights, mix_documents, named_weights, plan_mix, source_targets
+from sheetfold.llm.mixing import (
+    cycled_weights,
+    mix_documents,
+    named_weights,
+    plan_mix,
+    source_targets,
+)
 from tests.llm.support import ODD_TEXTS, documents, prose, split_words
 from tests.support.compare import bag, rows
 
@@ -28,7 +34,7 @@ def test_excess_is_shared_out_until_no_source_is_over_its_limit(spark):
 
 
 def test_weights_are_dealt_by_code_point_with_null_last(spark):
-    sources = spark.createDataFrame([(name,) for name in (None, "é", "a", "B", "")], "source string")
+    sources = spark.createDataFrame([(None,), ("é",), ("a",), ("B",), ("",)], "source string")
     assert dict(rows(cycled_weights(5, 2, 1)(sources))) == {"": 5, "B": 2, "a": 1, "é": 5, None: 2}
 
 

@@ -80,8 +80,8 @@ def test_a_crowd_of_linked_members_takes_linear_work(spark):
 
 def test_null_and_repeated_ids(spark):
     one, other, third = (prose(random.Random(seed), 50) for seed in range(3))
-    odd = [(None, one), (5, one), (7, one), (7, other), (9, other), (3, third), (3, third), (4, None)]
-    docs = documents(spark, odd)
+    odd = [(None, one), (5, one), (7, one), (7, other), (9, other), (3, third), (3, third)]
+    docs = documents(spark, [*odd, (4, None)])
     groups = near_duplicate_groups(docs).select("doc_id", "component_id", "kept")
     assert bag(groups) == {
         (None, None, True): 1,

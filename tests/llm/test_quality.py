@@ -16,7 +16,8 @@ def counted_signals(text):
     lines = [line for line in (text or "").split("\n") if split_words(line)]
     phrases = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     counts = Counter(phrases)
-    covered = {at + step for at, phrase in enumerate(phrases) if counts[phrase] > 1 for step in range(5)}
+    starts = [at for at, phrase in enumerate(phrases) if counts[phrase] > 1]
+    covered = {at + step for at in starts for step in range(5)}
     symbols = sum(char in "#*$%&|<>" for char in text or "")
     duplicates = len(lines) - len(set(lines))
     return len(words), len("".join(words)), symbols, len(lines), duplicates, len(covered)

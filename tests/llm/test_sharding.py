@@ -18,7 +18,8 @@ def test_the_curve_steps_through_every_cell_to_a_neighbour(spark, dimensions, bi
     cells = spark.range(2 ** (dimensions * bits)).select(hilbert_index(axes, bits), *axes)
     path = sorted(rows(cells))
     assert [cell[0] for cell in path] == list(range(len(path)))
-    assert {sum(abs(a - b) for a, b in zip(one[1:], other[1:])) for one, other in pairwise(path)} == {1}
+    for one, other in pairwise(path):
+        assert sum(abs(a - b) for a, b in zip(one[1:], other[1:])) == 1
 
 
 @pytest.mark.parametrize("weight", [None, "n_chars"])

@@ -73,7 +73,7 @@ def test_the_index_orders_and_numbers_every_history(spark, tmp_path):
         (rng.choice([0, 0, 0, rng.randrange(40)]), rng.randrange(50) * 86_400, page_id)
         for page_id in rng.sample(range(5000), 900)
     ]
-    data = [(page, f"https://s{site:02}.example/", f"<p>{page % 50}", at) for site, at, page in captures]
+    data = [(page, f"s{site:02}.example/", f"<p>{page % 50}", at) for site, at, page in captures]
     pages = spark.createDataFrame(data, f"{PAGES}, at long")
     collection = Collection(spark, str(tmp_path))
     collection.write(pages, F.timestamp_seconds("at"), archive_bytes=30_000)
@@ -83,8 +83,8 @@ def test_the_index_orders_and_numbers_every_history(spark, tmp_path):
     seen = Counter()
     for position, (entry, (site, at, page)) in enumerate(zip(index, sorted(captures), strict=True)):
         seen[site] += 1
-        assert (entry["position"], entry["capture_no"], entry["page_id"]) == (position, seen[site], page)
-        assert entry["url_key"] == f"example,s{site:02})/"
+        assert (entry["position"], entry["capture_no"]) == (position, seen[site])
+        assert (entry["url_key"], entry["page_id"]) == (f"example,s{site:02})/", page)
         assert entry["captured_at"] == datetime.fromtimestamp(at, UTC)
         stored = (tmp_path / entry["archive"]).read_bytes()[entry["offset"] :][: entry["length"]]
         assert b"\r\nPage-ID: %d\r\n" % page in gzip.decompress(stored)
