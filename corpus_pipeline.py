@@ -41,7 +41,8 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Only the text decides, so repeated rows share a fate. Without labels nothing is dropped.
     """
-    scored = score_toxicity(toxicity_model(spark, sf_dir), _documents(spark, docs), DOCUMENT_COLUMNS)
+    model = toxicity_model(spark, sf_dir)
+    scored = score_toxicity(model, _documents(spark, docs), DOCUMENT_COLUMNS)
     return scored.where(F.col("score") < TOXIC_FROM).select(*DOCUMENT_COLUMNS)
 
 
