@@ -261,7 +261,8 @@ class Collection:
 
         archives = self.manifest().select("archive")
         dealt = archives.repartitionByRange(max(archives.count(), 1), "archive")
-        return dealt.mapInArrow(run, from_arrow_schema(schema))
+        # Spark would take the rows to be as few as the manifest's, and broadcast them in a join.
+        return dealt.mapInArrow(run, from_arrow_schema(schema)).hint("merge")
 
     def records(self, with_payloads: bool = True) -> DataFrame:
         """Read every record back, and fail if one is cut short or does not match its digest.
