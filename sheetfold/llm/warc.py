@@ -13,7 +13,7 @@ import json
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import batched, chain, count
+from itertools import batched, chain
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -53,7 +53,7 @@ _RECORD = pa.schema(
 
 
 def url_key(url: Column) -> Column:
-    """A URL in sortable form: ``http://www.Example.org/A/?b=1&a=2`` is ``org,example)/a?a=2&b=1``."""
+    """A URL in sortable form: 'http://www.Example.org/A/?b=1&a=2' is 'org,example)/a?a=2&b=1'."""
     parts = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]*)([^?#]*)\??([^#]*)"
     host, path, query = (F.regexp_extract(F.lower(F.trim(url)), parts, at) for at in (1, 2, 3))
     port = F.regexp_extract(path, r"^(?!:(?:80|443)(?:/|$))(:\d+)", 1)
@@ -124,7 +124,8 @@ def _write_archive(uri: str, name: str, rows: Iterator[dict], most_bytes: int) -
             digest = _digest(row["payload"])
             record = _record(row["capture"], row["original"], row["payload"], digest)
             length = stream.write(gzip.compress(record, _COMPRESSION_LEVEL, mtime=0))
-            lines.append(_index_line(row, digest=digest, filename=name, offset=offset, length=length))
+            place = {"filename": name, "offset": offset, "length": length}
+            lines.append(_index_line(row, digest=digest, **place))
             offset += length
             if offset >= most_bytes or len(lines) >= _RECORDS_PER_ARCHIVE:
                 break
@@ -182,7 +183,8 @@ def _with_originals(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
     eligible = hashed.where(F.length("payload") >= min_revisit_bytes)
     contents = eligible.where("capture.page_id IS NOT NULL").groupBy("content")
     firsts = contents.agg(F.min("capture").alias("first"), F.count("*").alias("copies"))
-    joined = lookup(hashed, stage(firsts.where("copies > 1"), "originals"), "content", load="copies")
+    repeated = stage(firsts.where("copies > 1"), "originals")
+    joined = lookup(hashed, repeated, "content", load="copies")
     original = F.when(F.col("first.page_id") < F.col("capture.page_id"), F.col("first"))
     return joined.select(*rows.columns, original.alias("original"))
 
@@ -211,10 +213,8 @@ class Collection:
         that none revisits. Repeated rows each get a record, of the same type. Other columns are
         ignored. No rows give a collection without archives.
         """
-        seconds = F.unix_seconds(F.lit(None).cast("timestamp") if captured_at is None else captured_at)
-        utc = F.timestamp_add(
-            "SECOND", F.coalesce(seconds, F.lit(0)), F.lit("1970-01-01").cast("timestamp_ntz")
-        )
+        seconds = F.lit(0) if captured_at is None else F.zeroifnull(F.unix_seconds(captured_at))
+        utc = F.timestamp_add("SECOND", seconds, F.lit("1970-01-01").cast("timestamp_ntz"))
         url = F.coalesce("url", F.lit("about:blank"))
         capture = F.struct(
             F.col("page_id").cast("long").alias("page_id"),
@@ -231,7 +231,7 @@ class Collection:
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             task = TaskContext.get()
             remaining = chain.from_iterable(batch.to_pylist() for batch in batches)
-            for number, first in zip(count(), remaining):
+            for number, first in enumerate(remaining):
                 name = f"part-{task.partitionId():06}-{task.taskAttemptId()}-{number:04}.warc.gz"
                 entry = _write_archive(uri, name, chain([first], remaining), archive_bytes)
                 yield pa.RecordBatch.from_pylist([entry], _MANIFEST)
