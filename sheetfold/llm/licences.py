@@ -51,7 +51,10 @@ SPELLINGS = {
 _MARGIN = r"^[^\p{L}\p{N}©(]*+"
 _COPYRIGHT_LINE = r"(?:copyright\s*+(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)\s*+\d{4}).*"
 _LIST_NUMBER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{1,4})[.)]\s++(?!\d)"
+# Phrases in canonical form. The third clause of a BSD licence names its holder.
 _RIGHTS_RESERVED = "allrightsreserved"
+_END_OF_TERMS = "endoftermsandconditions"
+_NAMED_HOLDER = "(neitherthenameof).{1,80}?(northenamesof)"
 
 
 def _canonical_lines(text: Column) -> Column:
@@ -81,7 +84,7 @@ def _canonical_units(text: Column) -> Column:
         paragraphs = F.transform(
             F.split(F.concat_ws("\n", terms), "\n\n"), lambda part: F.replace(part, F.lit("\n"))
         )
-        return F.concat(F.array(entire), paragraphs, lines)
+        return F.concat(F.array(F.regexp_replace(entire, _NAMED_HOLDER, "$1$2")), paragraphs, lines)
 
     return let(_canonical_lines(text), units)
 
@@ -100,8 +103,14 @@ def read_licence_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def licence_digests(known: DataFrame) -> DataFrame:
-    """One row per ``digest`` of the known texts, with the lowest ``licence`` that has it."""
-    forms = known.select("licence", _canonical_units(text_of("text"))[0].alias("form"))
+    """One row per ``digest`` of the known texts, with the lowest ``licence`` that has it.
+
+    A licence that marks the end of its terms is also known without the appendix after that.
+    """
+    entire = known.select("licence", _canonical_units(text_of("text"))[0].alias("entire"))
+    terms = F.substring_index("entire", _END_OF_TERMS, 1)
+    variants = F.array("entire", terms, F.left("entire", F.length(terms) + len(_END_OF_TERMS)))
+    forms = entire.select("licence", F.explode(F.array_distinct(variants)).alias("form"))
     digests = forms.where("form != ''").groupBy(F.sha2("form", 256).alias("digest"))
     return digests.agg(F.min("licence").alias("licence"))
 

@@ -23,6 +23,7 @@ def test_guises_match_and_changed_terms_do_not(spark):
             "BSD-3-Clause",
             ["BSD-3-Clause", RIGHTS_RESERVED],
         ),
+        (bsd.replace("the copyright holder nor", "A Firm nor"), "BSD-3-Clause", ["BSD-3-Clause"]),
         (mit.replace("free of charge", "for a charge"), None, []),
         (mit + "Not for commercial use.", None, []),
         (f"import this\n\n{HEADERS['Apache-2.0']}\n\nan address", None, ["Apache-2.0"]),
@@ -37,7 +38,8 @@ def test_guises_match_and_changed_terms_do_not(spark):
 
 
 def test_own_licence_files(spark, tmp_path):
-    (tmp_path / "House-1.0.txt").write_text("Copyright <year>\n\nUse this licence freely.\n")
+    house = "Copyright <year>\n\nUse this licence freely.\nEND OF TERMS AND CONDITIONS\nAppendix"
+    (tmp_path / "House-1.0.txt").write_text(house)
     (tmp_path / "Blank.txt").write_text("---\n")
     known = read_licence_files(spark, str(tmp_path))
     docs = documents(spark, [(None, "USE this\nlicense, freely!"), (1, None)])
