@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from itertools import islice
+from itertools import batched, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,8 +17,10 @@ DELETED = "deleted"
 # A lookup key hashes to one of the slots. Each folder of a version holds a range of them, in order.
 _SLOTS = 1 << 24
 _BUCKETS = 8
-# Up to so many slots are named to the Parquet reader, which then skips all other pages.
-_NAMED_SLOTS = 2_000
+# Up to so many slots are named to the Parquet reader, which then skips all other pages. It goes by
+# single values only in short lists, and by the lowest and highest in longer ones.
+_NAMED_SLOTS = 500
+_SLOTS_PER_LIST = 10
 
 
 class _UpsertTable(ABC):
@@ -120,22 +122,32 @@ class KeyedTable(_UpsertTable):
         if among is not None:
             rows = rows.where(among)
         if versions and self._lookup_by:
-            slots = [slot for (slot,) in wanted.select(self._slot()).distinct().take(_NAMED_SLOTS)]
-            if len(slots) < _NAMED_SLOTS:
-                buckets = {slot * _BUCKETS // _SLOTS for slot in slots}
-                for column, values in {"hash_bucket": buckets, "hash_slot": slots}.items():
-                    rows = rows.where(f"{column} IN ({', '.join(map(str, values)) or 'NULL'})")
+            rows = self._in_slots_of(rows, wanted)
         rows = semi_join(rows, wanted, wanted.columns)
         return self._live(rows if len(versions) < 2 else self._newest(rows))
 
     def _slot(self) -> Column:
         return F.pmod(F.xxhash64(*self._lookup_by), _SLOTS).cast("int")
 
+    def _in_slots_of(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        slots = [slot for (slot,) in wanted.select(self._slot()).distinct().take(_NAMED_SLOTS + 1)]
+        if not 0 < len(slots) <= _NAMED_SLOTS:
+            return rows if slots else rows.limit(0)
+        buckets = {slot * _BUCKETS // _SLOTS for slot in slots}
+        lists = (", ".join(map(str, few)) for few in batched(slots, _SLOTS_PER_LIST))
+        named = " OR ".join(f"hash_slot IN ({listed})" for listed in lists)
+        return rows.where(F.col("hash_bucket").isin(buckets)).where(named)
+
     def _write(self, rows: DataFrame, label: str) -> Version:
         if self._lookup_by:
             bucket = (self._slot() / (_SLOTS // _BUCKETS)).cast("int")
             hashed = rows.withColumns({"hash_slot": self._slot(), "hash_bucket": bucket})
             together = hashed.hint("rebalance", *self._partition_by)
+            if label == SNAPSHOT:
+                # Slots are uniform, so each task gets an even range of them without sampling.
+                tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+                task = (F.col("hash_slot") / _SLOTS * tasks).cast("int")
+                together = hashed.repartitionById(tasks, task)
             rows = together.sortWithinPartitions(*self._partition_by, "hash_slot")
         return super()._write(rows, label)
 
