@@ -25,7 +25,7 @@ from sheetfold.operators.clean import (
     require_complete_keys,
     with_record_key,
 )
-from sheetfold.operators.joins import anti_join
+from sheetfold.operators.joins import anti_join, semi_join
 from sheetfold.operators.merge import (
     BY_ARRIVAL,
     BY_FILE_ARRIVAL,
@@ -84,10 +84,23 @@ class RecordStore(_MergedTables):
     def __init__(self, spark: SparkSession, path: str, fields: Sequence[str] = FIELDS):
         super().__init__(spark, path, fields, FillingTable)
 
-    def fold_in(self, cleaned: DataFrame, precedence: Precedence = BY_SHEET) -> None:
-        """Merge a load of cleaned records, then add its new keys and fill stored nulls."""
+    def fold_in(self, cleaned: DataFrame, precedence: Precedence = BY_SHEET) -> DataFrame:
+        """Merge a load of cleaned records, add its new keys and fill stored nulls; return it."""
         load = consolidate(with_record_key(cleaned), RECORD_KEY, self.fields, precedence)
-        self._merged.upsert(load)
+        return self._merged.upsert(load).drop("version")
+
+    def fold_in_with_effects(self, cleaned: DataFrame) -> DataFrame:
+        """Fold a load in and give its ``load_effects``. Only the keys it touches are compared."""
+        before = self._merged.read()
+        load = self.fold_in(cleaned)
+        gained = count_where("stored.{c} IS NULL AND {c} IS NOT NULL", self.fields) > 0
+        effect = F.when(F.isnull("stored"), "inserted").when(gained, "filled")
+        touched = (
+            _beside_stored(load, semi_join(before, load, RECORD_KEY))
+            .withColumn("effect", effect.otherwise("unchanged"))
+            .selectExpr("kind", "effect", *each_named("coalesce(stored.{c}, {c})", self.fields))
+        )
+        return _with_untouched(touched, before, load)
 
 
 class WorkbookStore(RecordStore):
@@ -159,12 +172,22 @@ class Ledger(_MergedTables):
         row_key = [*RECORD_KEY, "sheet_seq", "row_no"]
         self._rows = table_type(spark, f"{path}/rows", row_key, f"{_KEY_SCHEMA}, {RECORD_SCHEMA}")
 
-    def add(self, cleaned: DataFrame) -> None:
-        """Add cleaned records at the rank of their sheets, which can override stored values."""
+    def add(self, cleaned: DataFrame) -> DataFrame:
+        """Add cleaned records at the rank of their sheets, which can override stored values.
+
+        Returns the merged rows of the keys that they touch.
+        """
         is_first_load = not self._rows.exists()
         added = self._rows.upsert(with_record_key(cleaned))
         rows = added if is_first_load else self._rows.lookup(added.select(*RECORD_KEY))
-        self._merged.upsert(consolidate(rows, RECORD_KEY))
+        return self._merged.upsert(consolidate(rows, RECORD_KEY)).select(*RECORD_KEY, *FIELDS)
+
+    def add_with_effects(self, cleaned: DataFrame) -> DataFrame:
+        """Add records and give their ``load_effects``. Only the keys they touch are compared."""
+        before = self._merged.read()
+        merged = self.add(cleaned)
+        touched = load_effects(semi_join(before, merged, RECORD_KEY), merged.drop("record_key"))
+        return _with_untouched(touched, before, merged)
 
     def withdraw(self, day: date) -> DataFrame:
         """Take back the rows received on a UTC day, and return the keys that had such rows.
@@ -199,6 +222,11 @@ def _beside_stored(after: DataFrame, before: DataFrame) -> DataFrame:
     return joined.withColumn("_differs", values != F.col("stored"))
 
 
+def _with_untouched(effects: DataFrame, before: DataFrame, load: DataFrame) -> DataFrame:
+    untouched = anti_join(before, load, RECORD_KEY).withColumn("effect", F.lit("unchanged"))
+    return effects.unionByName(untouched.select(effects.columns))
+
+
 def load_effects(before: DataFrame, after: DataFrame) -> DataFrame:
     """The tables ``read`` after a load, with its ``effect`` on each row that was read before it.
 

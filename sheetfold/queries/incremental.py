@@ -26,9 +26,7 @@ def incremental_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     first, second = two_loads(Dataset(spark, sf_dir).cleaned())
     store = incremental.RecordStore(spark, scratch_path(spark, "store"))
     store.fold_in(first)
-    before = store.read()
-    store.fold_in(second)
-    return incremental.load_effects(before, store.read())
+    return store.fold_in_with_effects(second)
 
 
 INCREMENTAL_INGEST_SQL = f"""{_WITH_FIRST_LOAD}
@@ -53,9 +51,7 @@ def late_sheet_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     stored, late = two_loads(order_rows(Dataset(spark, sf_dir).cleaned()))
     ledger = incremental.Ledger(spark, scratch_path(spark, "ledger"))
     ledger.add(stored)
-    before = ledger.read()
-    ledger.add(late)
-    return incremental.load_effects(before, ledger.read()).drop("kind")
+    return ledger.add_with_effects(late).drop("kind")
 
 
 _LOST = sql.listed("(s.{c} IS NOT NULL AND s.{c} IS DISTINCT FROM n.{c})", FIELDS, " OR ")
