@@ -9,7 +9,7 @@ from sheetfold.operators.joins import keyed_join
 from sheetfold.operators.merge import BY_PATH
 from sheetfold.operators.ordered import in_sequence
 from sheetfold.plans.export import export_report
-from sheetfold.plans.report import build_report
+from sheetfold.plans.report import staged_report
 from sheetfold.plans.search import search_report
 from sheetfold.sources.catalog import Catalog
 from sheetfold.sources.folders import list_files
@@ -58,7 +58,7 @@ def run_folder_report(
     With ``files=1``, a report that fits on one sheet is a single workbook.
     """
     catalog = Catalog.read(spark, catalog_file).checked()
-    report = build_report(_folder_records(spark, root, catalog, output), catalog.fields, BY_PATH)
+    report = staged_report(_folder_records(spark, root, catalog, output), catalog.fields, BY_PATH)
     export_report(report, catalog, f"{output}/report", files=files)
 
 

@@ -11,12 +11,14 @@ from sheetfold.functions.text import fold_order_id, strip, tuple_key
 from sheetfold.functions.wide import count_where, literal, packed, quoted, text_array
 from sheetfold.operators.align import Source, align_sheets, project_report_columns, union_sources
 from sheetfold.operators.clean import (
+    RECORD_KEY,
     clean_records,
     has_full_name,
     normalize_names,
     order_rows,
     person_rows,
     require_complete_keys,
+    with_record_key,
 )
 from sheetfold.operators.joins import keyed_join
 from sheetfold.operators.merge import (
@@ -34,6 +36,7 @@ from sheetfold.operators.merge import (
 )
 from sheetfold.schema import FIELDS, NAME, ORDER_ID, without
 from sheetfold.sources.catalog import Catalog
+from sheetfold.storage.scratch import stage
 from sheetfold.storage.versions import publish
 
 REPORT_ORDER = (*NAME, ORDER_ID)
@@ -66,6 +69,19 @@ def build_report(
     return enrich_orders(orders, consolidate_people(cleaned, fields, precedence))
 
 
+def staged_report(
+    cleaned: DataFrame, fields: Sequence[str] = FIELDS, precedence: Precedence = BY_SHEET
+) -> DataFrame:
+    """As ``build_report``, for jobs that write all its columns in order.
+
+    Orders and people are merged in one pass and staged. The input is then read once, and sorting
+    repeats only the join to find its ranges.
+    """
+    merged = consolidate(with_record_key(cleaned), RECORD_KEY, fields, precedence).select(*fields)
+    named = stage(merged.where(has_full_name()), "merged")
+    return enrich_orders(order_rows(named), person_rows(named).drop(ORDER_ID))
+
+
 def sort_report(report: DataFrame) -> DataFrame:
     """Sort by first name, last name and order ID, each by code point."""
     return report.orderBy(*REPORT_ORDER)
@@ -73,13 +89,13 @@ def sort_report(report: DataFrame) -> DataFrame:
 
 def run_report(records: DataFrame, output: str, precedence: Precedence = BY_SHEET) -> DataFrame:
     """Publish the sorted report of a table of records on the standard template."""
-    return publish(sort_report(build_report(clean_records(records), FIELDS, precedence)), output)
+    return publish(sort_report(staged_report(clean_records(records), FIELDS, precedence)), output)
 
 
 def run_sources_report(sources: Sequence[Source], fields: Sequence[str], output: str) -> DataFrame:
     """Publish the sorted report of ordinary tables, each of which outranks those after it."""
     cleaned = clean_records(union_sources(sources, fields), fields)
-    return publish(sort_report(build_report(cleaned, fields, BY_SOURCE)), output)
+    return publish(sort_report(staged_report(cleaned, fields, BY_SOURCE)), output)
 
 
 def sheets_report(rows: DataFrame, catalog: Catalog) -> DataFrame:

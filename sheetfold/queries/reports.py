@@ -102,7 +102,7 @@ def write_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report, exported as sorted workbooks and read back from them."""
     data, output = Dataset(spark, sf_dir), scratch_path(spark, "export")
     catalog = data.catalog()
-    export_report(data.report(), catalog, output)
+    export_report(report.staged_report(data.cleaned()), catalog, output)
     return read_export(spark, output, catalog.fields)
 
 
@@ -113,4 +113,5 @@ WRITE_REPORT_SQL = f"""{WITH_REPORT}
 def export_reports_by_location(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The index of an export that gives each testing location its own folder of workbooks."""
     data = Dataset(spark, sf_dir)
-    return run_location_export(data.report(), data.catalog(), scratch_path(spark, "export"))
+    merged = report.staged_report(data.cleaned())
+    return run_location_export(merged, data.catalog(), scratch_path(spark, "export"))
