@@ -33,10 +33,10 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(model))
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each piece has a few megabytes of ``text`` at most."""
+def chunks(batches: Iterable[pa.RecordBatch], size: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows into pieces of a few megabytes of ``text``, or of about ``size``."""
     for batch in batches:
-        piece = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _CHUNK_BYTES
+        piece = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // (size or _CHUNK_BYTES)
         for start, stop in pairwise([*np.unique(piece, return_index=True)[1], len(batch)]):
             yield batch.slice(start, stop - start)
 
@@ -47,13 +47,16 @@ def text_rows(docs: DataFrame, keep: Sequence[str], text: str) -> DataFrame:
 
 
 def map_texts(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], results: str
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Sequence],
+    results: str,
+    chunk_size: int | None = None,
 ) -> DataFrame:
     """Turn ``text_rows`` into ``row`` and the columns ``results``, computed per chunk."""
     schema = StructType([rows.schema["row"], *StructType.fromDDL(results)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, chunk_size):
             yield pa.record_batch([chunk["row"], *compute(chunk)], names=schema.names)
 
     return rows.mapInArrow(run, schema)

@@ -26,10 +26,12 @@ PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Under that pattern, white space after anything else begins a piece, whatever stands around it.
 _SEAM = r"(?<=\S)\s"
 
-# What a worker remembers, some 150 MB in all. Whatever it forgets is worked out again.
-_REMEMBERED_PAIRS = 500_000
-_REMEMBERED_SPANS = 600_000
+# What a worker remembers, some 70 MB in all. Whatever it forgets is worked out again.
+_REMEMBERED_PAIRS = 300_000
+_REMEMBERED_SPANS = 170_000
 _REMEMBERED_LENGTH = 40
+# Encoding takes some twenty times the memory of its text.
+_BYTES_AT_ONCE = 2 << 20
 
 
 class Vocabulary:
@@ -222,7 +224,7 @@ class Tokenizer:
             return [ids, codec.value.decode(ids)] if round_trip else [ids]
 
         columns = "ids array<int>, decoded binary" if round_trip else "ids array<int>"
-        encoded = map_texts(text_rows(docs, keep, text), encode, columns)
+        encoded = map_texts(text_rows(docs, keep, text), encode, columns, _BYTES_AT_ONCE)
         return unpacked(encoded, *encoded.columns[1:])
 
     def decode(self, ids: Column) -> Column:
