@@ -36,7 +36,7 @@ from sheetfold.operators.joins import BROADCAST_ROWS, lookup
 from sheetfold.storage.scratch import stage
 
 _BITMAP_BITS = 1024
-_PROBE_ONE_IN = 64
+_LONG_LIST = 128
 # A text weighs its bytes and so many more, which bounds the rows of a tile as well as its size.
 _ROW_WEIGHT = 2048
 
@@ -208,17 +208,15 @@ class BottomK:
 def _with_counts(postings: DataFrame) -> DataFrame:
     """Add the exact ``count`` of each posting's ``value``.
 
-    A short list is counted in the task that it is dealt to, which takes a single shuffle. Lists
-    that a probe of the texts shows to be long are counted where their postings are.
+    The lengths of the longest lists are broadcast, and their postings are salted by text. Every
+    other list is counted in the task that it is dealt to.
     """
-    probe = postings.where(F.xxhash64("node") % _PROBE_ONE_IN == 0).groupBy("value").count()
-    longest = probe.where("count > 2").orderBy(F.desc("count"), "value").limit(BROADCAST_ROWS)
-    common = F.broadcast(stage(longest.select("value"), "common_values"))
-    long_lists = postings.join(common, "value", "left_semi").groupBy("value").count()
-    short_lists = postings.join(common, "value", "left_anti")
-    return postings.join(F.broadcast(long_lists), "value").unionByName(
-        short_lists.withColumn("count", F.count("*").over(Window.partitionBy("value")))
-    )
+    lengths = postings.groupBy("value").agg(F.count("*").alias("length"))
+    longest = lengths.where(F.col("length") > _LONG_LIST).orderBy(F.desc("length"), "value")
+    long_lists = F.broadcast(stage(longest.limit(BROADCAST_ROWS), "long_lists"))
+    salted = Window.partitionBy("value", F.when(F.isnotnull("length"), F.col("node")))
+    count = F.coalesce("length", F.count("*").over(salted))
+    return postings.join(long_lists, "value", "left").withColumn("count", count)
 
 
 def _inverted_lists(sketches: DataFrame) -> DataFrame:
