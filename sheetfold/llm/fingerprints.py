@@ -9,6 +9,7 @@ The sampler is that of Ioffe, "Improved Consistent Sampling, Weighted Minhash an
 t = floor(ln(weight) / r + b), and keeps the (word, t) with the least a = c / exp(r (t + 1 - b)).
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,10 @@ _UNIFORMS = {"u": (36, 28), "v": (24, 12), "x": (12, 12), "y": (0, 12)}
 
 
 def _weighted_terms(terms: Column) -> Column:
-    """Each ``term`` of a sorted array once, with its ``weight`` and the text's ``horizon``."""
+    """Each ``term`` of a sorted array once, with its ``weight`` and the text's ``horizon``.
+
+    The first term's horizon is endless, so that every sample has an entry and keeps its place.
+    """
 
     def runs(ends: Column) -> Column:
         def run(end: Column, at: Column) -> Column:
@@ -36,7 +40,7 @@ def _weighted_terms(terms: Column) -> Column:
             return F.struct(
                 terms[end].alias("term"),
                 weight.cast("double").alias("weight"),
-                (_HORIZON / F.size(terms)).alias("horizon"),
+                F.when(at == 0, math.inf).otherwise(_HORIZON / F.size(terms)).alias("horizon"),
             )
 
         return F.transform(ends, run)

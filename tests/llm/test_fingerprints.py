@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from sheetfold.llm import fingerprints
 from sheetfold.llm.fingerprints import fingerprint_texts, likeness
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, split_words
 from tests.support.compare import rows
@@ -48,6 +49,18 @@ def test_odd_rows(spark):
     assert len({prints[at] for at in range(2, len(ODD_TEXTS))}) == len(ODD_TEXTS) - 2
 
 
+def test_a_winner_beyond_the_horizon_moves_no_other_sample(spark, monkeypatch):
+    docs = documents(spark, [(1, prose(random.Random(3), 500))])
+
+    def fingerprint_within(horizon):
+        monkeypatch.setattr(fingerprints, "_HORIZON", horizon)
+        return fingerprint_texts(docs, samples=500).first().fingerprint
+
+    exact, narrow = fingerprint_within(10**9), fingerprint_within(3)
+    assert len(narrow) == len(exact) == 2000
+    assert 0.9 < spark.range(1).select(likeness(F.lit(exact), F.lit(narrow))).first()[0] < 1
+
+
 def test_empty_table_and_null_fingerprint(spark):
     assert rows(fingerprint_texts(documents(spark, []))) == []
     missing, given = F.lit(None).cast("string"), F.lit("00ab")
