@@ -15,7 +15,7 @@ from sheetfold.functions.wide import text_map
 from sheetfold.llm.expressions import let, text_of
 from sheetfold.llm.frames import carried, unpacked
 from sheetfold.llm.licence_texts import known_texts
-from sheetfold.operators.joins import BROADCAST_ROWS
+from sheetfold.operators import joins
 from sheetfold.storage.files import unglobbed
 from sheetfold.storage.scratch import stage
 
@@ -115,6 +115,19 @@ def licence_digests(known: DataFrame) -> DataFrame:
     return digests.agg(F.min("licence").alias("licence"))
 
 
+def _with_licence(units: DataFrame, digests: DataFrame) -> DataFrame:
+    """Add the ``licence`` of each unit's ``digest``, or null.
+
+    Known digests that are too many to broadcast meet each distinct digest of the units just once.
+    The answers for the commonest are then broadcast, so a line that many texts share is not hot.
+    """
+    if digests.count() <= joins.BROADCAST_ROWS:
+        return units.join(F.broadcast(digests), "digest", "left")
+    units = stage(units, "units")
+    answers = stage(units.groupBy("digest").count().join(digests, "digest", "left"), "answers")
+    return joins.lookup(units, answers, "digest", load="count")
+
+
 def scan_licences(
     docs: DataFrame,
     known: DataFrame | None = None,
@@ -133,16 +146,12 @@ def scan_licences(
     """
     known = builtin_licences(docs.sparkSession) if known is None else known
     digests = stage(licence_digests(known), "licences")
-    if digests.count() > BROADCAST_ROWS:
-        raise ValueError(f"at most {BROADCAST_ROWS} distinct licence texts can be known")
-
     hashed = F.transform(_canonical_units(text_of(text)), lambda unit: F.sha2(unit, 256))
     described = docs.select(carried(keep), hashed.alias("digests"))
     units = described.withColumn("text_digest", F.col("digests")[0]).select(
         "row", "text_digest", F.posexplode_outer("digests").alias("unit", "digest")
     )
-    looked_up = units.join(F.broadcast(digests), "digest", "left")
-    found = looked_up.where("unit = 0 OR licence IS NOT NULL")
+    found = _with_licence(units, digests).where("unit = 0 OR licence IS NOT NULL")
     scanned = found.groupBy("row", "text_digest").agg(
         F.min(F.when(F.col("unit") == 0, F.col("licence"))).alias("text_licence"),
         F.sort_array(F.collect_set("licence")).alias("licences"),

@@ -37,6 +37,17 @@ def test_guises_match_and_changed_terms_do_not(spark):
     assert rows(found) == [case[1:] for case in cases]
 
 
+def test_more_licences_than_can_be_broadcast(spark, tiny_broadcasts):
+    texts = [LICENCES["ISC"], "Some prose\nReleased under the MIT License", "Some prose", None]
+    found = scan_licences(documents(spark, list(enumerate(texts)))).orderBy("doc_id")
+    assert rows(found.select("text_licence", "licences")) == [
+        ("ISC", ["ISC"]),
+        (None, ["MIT"]),
+        (None, []),
+        (None, []),
+    ]
+
+
 def test_own_licence_files(spark, tmp_path):
     house = "Copyright <year>\n\nUse this licence freely.\nEND OF TERMS AND CONDITIONS\nAppendix"
     (tmp_path / "House-1.0.txt").write_text(house)
