@@ -31,6 +31,9 @@ from sheetfold.sources.requests import malformed_requests, valid_requests
 from sheetfold.storage.scratch import stage
 from sheetfold.storage.versions import publish
 
+# Up to so many rows of a name on an order are simply repeated for every choice that has the name.
+FEW_ROWS = 256
+
 
 def filter_by_names(records: DataFrame, requests: DataFrame) -> DataFrame:
     """The rows whose own name is requested. Repeated requests add no rows."""
@@ -92,6 +95,34 @@ def _deciding_rows(fragments: DataFrame) -> DataFrame:
     return semi_join(fragments, with_rivals, ["sheet_seq", "row_no"])
 
 
+def _rows_per_choice(fragments: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The fragments of each ``choice``'s names, less those of its busy name that cannot matter.
+
+    A name is busy if it has more rows than all ``others`` of the choice, which can hide it in no
+    more sheets than they have rows. Past that many of its rows with the same filled fields, it is
+    needed only in the others' sheets, where it may hide them.
+    """
+    sizes = fragments.groupBy(*KEY_FIELDS).agg(F.count("*").alias("size"))
+    if sizes.where(F.col("size") > FEW_ROWS).isEmpty():
+        return keyed_join(fragments, chosen, KEY_FIELDS)
+    version, member = [ORDER_ID, "choice"], [*KEY_FIELDS, "choice"]
+    sized = keyed_join(chosen, sizes, KEY_FIELDS)
+    totals = sized.groupBy(*version).agg(F.sum("size").alias("total"))
+    sized = keyed_join(sized, totals, version).withColumn("others", F.expr("total - size"))
+    sized, is_busy = stage(sized, "sizes"), F.col("size") > F.greatest("others", F.lit(FEW_ROWS))
+    quiet = keyed_join(fragments, sized.where(~is_busy).select(*member), KEY_FIELDS)
+    busy = sized.where(is_busy)
+
+    masked = semi_join(fragments, busy, KEY_FIELDS).withColumn("filled", filled_mask(FIELDS))
+    queued = with_totals_before(masked, [*KEY_FIELDS, "filled"], ["sheet_seq"], turn=F.lit(1))
+    turns = busy.select(*member, F.explode(F.sequence(F.lit(0), "others")).alias("turn"))
+    earliest = keyed_join(queued, turns, [*KEY_FIELDS, "turn"]).drop("filled", "turn")
+    sheets = quiet.select(*version, "sheet_seq").distinct()
+    shared = keyed_join(sheets, busy.select(*member), version)
+    beside = keyed_join(fragments, shared, [*KEY_FIELDS, "sheet_seq"])
+    return quiet.unionByName(earliest).unionByName(beside)
+
+
 def search_per_list(cleaned: DataFrame, requests: DataFrame) -> DataFrame:
     """For each ``list_id`` of the requests, the search report of that list alone.
 
@@ -108,7 +139,7 @@ def search_per_list(cleaned: DataFrame, requests: DataFrame) -> DataFrame:
     examples = choices.groupBy(*version).agg(F.min("list_id").alias("list_id"))
     chosen = keyed_join(asked, examples, ["list_id", ORDER_ID]).drop("list_id")
 
-    orders = consolidate(keyed_join(fragments, chosen, KEY_FIELDS), version)
+    orders = consolidate(_rows_per_choice(fragments, chosen), version)
     reports = stage(enrich_orders(orders, consolidate_people(rows)), "versions")
     return keyed_join(choices, reports, version).select("list_id", *FIELDS)
 

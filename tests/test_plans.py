@@ -1,5 +1,6 @@
 """The physical plans keep the properties that large inputs depend on."""
 
+import random
 import re
 from fractions import Fraction
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sheetfold.operators.merge import enrich_orders
 from sheetfold.operators.similar_sets import digest, similar_sets
+from sheetfold.plans import search
 from sheetfold.plans.search import search_per_list
 from sheetfold.queries import named_queries
 from sheetfold.schema import NAME
@@ -93,6 +95,37 @@ def test_a_placeholder_order_is_thinned_out_under_two_names(spark):
     assert bag(found) == {("Anonymous", "Own"): 10_000}
 
 
+def test_a_placeholder_name_below_another_name_in_every_sheet(spark):
+    # List n asks for the placeholder and for the name above it in sheet n, which hides it there.
+    sheet = F.col("sheet_seq").cast("string")
+    names = [("Ada", None), ("Anonymous", "Walkin")]
+    pair = records(spark, *[record(1, n, "PENDING", name) for n, name in enumerate(names)])
+    sheets = pair.withColumn("sheet_seq", F.expr("explode(sequence(1L, 20000L))")).withColumns(
+        {"last_name": F.coalesce("last_name", sheet), "city": F.when(F.col("row_no") == 1, sheet)}
+    )
+    lines = requests(spark, "anonymous walkin", "ada own")
+    lines = lines.withColumn("list_id", F.expr("explode(sequence(1L, 20000L))"))
+    lines = lines.withColumn("last_name", F.expr("if(line_no = 2, string(list_id), last_name)"))
+    found = search_per_list(sheets, lines).select("first_name", "city")
+    assert bag(found) == {("Ada", "2"): 1, ("Anonymous", "1"): 19_999}
+
+
+def test_leaving_out_rows_of_a_busy_name_changes_no_report(spark, monkeypatch):
+    rng, listed = random.Random(4), []
+    surnames = [f"Name{number}" for number in range(12)]
+    for sheet in range(80):
+        present = rng.sample(["Walkin", *rng.sample(surnames, 2)], 3)
+        for row, surname in enumerate([rng.choice(surnames), *present]):
+            values = {field: f"{sheet}/{row}" for field in ("city", "zip") if rng.random() < 0.4}
+            listed.append(record(sheet, row, "PENDING", ("Ada", surname), **values))
+    lines = requests(spark, *[f"ada {surname}" for surname in ["Walkin", *surnames]])
+    lines = lines.withColumn("list_id", F.expr("explode(sequence(1L, 200L))"))
+    lines = lines.where("line_no = 1 OR pmod(hash(list_id, line_no), 8) = 0")
+    every_row = bag(search_per_list(records(spark, *listed), lines))
+    monkeypatch.setattr(search, "FEW_ROWS", 0)
+    assert bag(search_per_list(records(spark, *listed), lines)) == every_row
+
+
 def test_a_needless_row_still_hides_the_rows_below_it(spark):
     ada, bo = ("Ada", "Stone"), ("Bo", "Reed")
     listed = [record(1, 1, "T1", ada), record(2, 1, "T1", ada), record(2, 2, "T1", bo, city="Elm")]
