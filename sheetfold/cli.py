@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import SparkSession
@@ -146,25 +146,29 @@ _COMMANDS = (
 )
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("sheetfold", description="Consolidate spreadsheets on Spark.")
+def command_parser(
+    program: str, description: str, functions: Sequence[Callable[..., str]]
+) -> argparse.ArgumentParser:
+    """A parser with a command per function, which it gives as ``run`` beside the arguments."""
+    parser = argparse.ArgumentParser(program, description=description)
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for function in _COMMANDS:
+    for function in functions:
         title, purpose = function.__name__.replace("_", "-"), function.__doc__
         command = commands.add_parser(title, help=purpose, description=purpose)
         command.set_defaults(run=function)
-        for name in list(inspect.signature(function).parameters)[1:]:
+        for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
             if name in _OPTIONS:
                 command.add_argument(f"--{name}", **_OPTIONS[name])
             else:
                 choices = sorted(named_queries()) if name == "name" else None
-                command.add_argument(name, metavar=name.upper(), choices=choices)
+                kind = parameter.annotation
+                command.add_argument(name, metavar=name.upper(), type=kind, choices=choices)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print where its result is."""
-    parser = _parser()
+    parser = command_parser("sheetfold", "Consolidate spreadsheets on Spark.", _COMMANDS)
     arguments = vars(parser.parse_args(argv))
     try:
         print(arguments.pop("run")(build_session(), **arguments))
