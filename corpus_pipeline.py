@@ -3,8 +3,13 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns of ``documents``; further input columns are ignored. A null text
 is empty, and an empty table stays empty through every stage.
+
+Run it as ``python corpus_pipeline.py TABLES OUTPUT``, or under ``spark-submit``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +20,7 @@ from sheetfold.llm.quality import judge_documents
 from sheetfold.llm.queries import SOURCE_WEIGHTS, TOXIC_FROM, VOCABULARY_FILE, toxicity_model
 from sheetfold.llm.toxicity import score_toxicity
 from sheetfold.queries.dataset import Dataset
-from sheetfold.session import tune
+from sheetfold.session import build_session, tune
 from sheetfold.storage.files import unglobbed
 from sheetfold.storage.scratch import scratch_path, scratch_scope
 
@@ -94,3 +99,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             apply(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(unglobbed(path))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages and keep their result, since scratch space goes with the application."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new path for the Parquet table of token IDs")
+    arguments = parser.parse_args(argv)
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
