@@ -1,4 +1,4 @@
-"""The ready-made corpus queries on realistic tables."""
+"""The ready-made corpus queries on realistic tables, and on tables without any word."""
 
 import base64
 import hashlib
@@ -6,12 +6,14 @@ import zlib
 from collections import Counter
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
 
 from sheetfold.llm import queries
 from sheetfold.llm.bpe import PIECE, Vocabulary
-from tests.llm.support import split_words
+from tests.llm.support import document_table, split_words
 from tests.support.compare import assert_same, run_sql
 
 
@@ -96,3 +98,29 @@ def test_archived_pages(beside):
     digests = [base64.b32encode(hashlib.sha1(html.encode()).digest()) for html in pages.html]
     assert [digest.encode() for digest in pages.payload_digest] == digests
     assert list(pages.url_key) == sorted(pages.url_key)
+
+
+@pytest.mark.parametrize(
+    ("query", "condition"),
+    [
+        (queries.near_duplicates, "n_shingles = 0 AND kept"),
+        (queries.hilbert_shards, "size = 1 AND text_crc32 = 0 AND slot = 0"),
+        (queries.language_scores, "n_tokens = 1 AND n_known = 1 AND score BETWEEN -9 AND 0"),
+        (queries.toxicity_scores, "score = 0 AND predicted = 0"),
+        (queries.source_mix, "size = 0 AND target = 0 AND taken = 0"),
+        (queries.host_quality, "n_words = 0 AND base_failed AND NOT kept"),
+        (queries.token_round_trip, "n_tokens = 0 AND decoded_sha256 = sha2('', 256)"),
+        (queries.document_licences, "size(licences) = 0"),
+        (queries.archived_pages, "payload_bytes = 0 AND refers_to <=> nullif(page_id - 1, 0)"),
+    ],
+)
+def test_tables_of_nothing_but_ids(spark, tmp_path, query, condition):
+    nothing = pa.nulls(2, pa.string())
+    tables = {
+        "documents": document_table([(1, None), (2, "")]),
+        "labels": pa.table({"doc_id": [1, 2], "toxic": [0, None]}),
+        "pages": pa.table({"page_id": [1, 2], "url": nothing, "html": nothing}),
+    }
+    for name, table in tables.items():
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+    assert query(spark, str(tmp_path)).where(condition).count() == 2
