@@ -57,6 +57,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 
 def test_an_empty_corpus(spark, tmp_path):
-    tokens = corpus_pipeline.run(spark, write_tables(tmp_path, [], set()))
+    corpus_pipeline.main([write_tables(tmp_path, [], set()), str(tmp_path / "tokens")])
+    tokens = spark.read.parquet(str(tmp_path / "tokens"))
     assert tokens.columns == ["doc_id", "lang", "source", "ids", "n_tokens"]
     assert tokens.isEmpty()
