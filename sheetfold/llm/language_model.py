@@ -1,14 +1,15 @@
 """Score texts by a neural language model that is trained on the corpus itself.
 
 Tokens are the words of a text, with A to Z lower-cased, and one end. The network predicts symbols:
-a frequent word is a symbol of its own, and other words share one by their last letters. Within a
-symbol, a word's share follows its smoothed count, and each shared symbol has room for an unseen
-word. Probabilities therefore add up to 1 over the whole vocabulary, which stays a Spark table.
+every word seen ``MIN_COUNT`` times is a symbol of its own, however many there are, and rarer words
+share one by their last letters. Within a symbol, a word's share follows its smoothed count, and
+each shared symbol has room for an unseen word. Probabilities therefore add up to 1 over the whole
+vocabulary. The counts stay a Spark table, while each task holds the whole network.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ from sheetfold.storage.scratch import stage
 
 # Added to the count of every token, and the count of one never seen.
 SMOOTHING = 0.1
+# A word seen less often gives too few examples to learn vectors from.
+MIN_COUNT = 5
 
 # No word holds white space, so this can stand for the end of a text.
 _END = "\n"
@@ -43,9 +46,13 @@ _ENDINGS = 512
 _ROUNDS = (0, 1, 4, 16)
 # Steps begin small, since a task may have few texts, and grow to this many tokens.
 _STEP_TOKENS = 8192
-_SCORED_AT_ONCE = 1 << 16
+_FIRST_STEP_TOKENS = 256
+_SCORED_AT_ONCE = 1 << 18
 # Weights are averaged as integers in this unit, so that the order of the sum plays no part.
 _WEIGHT_UNIT = 2.0**-20
+# Changes of weights travel in half precision, in blocks of this many consecutive rows.
+_BLOCK_ROWS = 2048
+_CHANGES = "block long, tokens long, rows binary, change binary"
 
 
 def _endings(words: pa.Array) -> np.ndarray:
@@ -95,20 +102,43 @@ def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"word": tokens, "ending": _endings(tokens), "count": counts})
 
 
-def _frequent_words(counts: DataFrame, own: int, listed: int) -> FrequentWords:
-    end_first = counts.orderBy(F.col("word") != _END, F.desc("count"), "word")
-    table = end_first.select("word", "count").limit(max(own, listed)).toArrow()
-    if not len(table):
+def _frequent_words(
+    counts: DataFrame, min_count: int, most: int | None, listed: int
+) -> FrequentWords:
+    is_own = (F.col("count") >= min_count) | (F.col("word") == _END)
+    own = counts.where(is_own).count()
+    if not own:
         return FrequentWords(pa.array([_END]), np.zeros(1, np.int64), 1)
+    end_first = counts.orderBy(F.col("word") != _END, F.desc("count"), "word")
+    chosen = end_first.where(is_own) if own > listed else end_first.limit(listed)
+    table = chosen.select("word", "count").toArrow()
     words = table["word"].combine_chunks()
-    return FrequentWords(words, table["count"].to_numpy(), min(own, len(table)))
+    return FrequentWords(words, table["count"].to_numpy(), min(own, most or own))
+
+
+def _packed_change(block: int, tokens: int, change: np.ndarray) -> pa.RecordBatch:
+    """The changed rows of one block as a row of ``_CHANGES``."""
+    rows, largest = np.flatnonzero(change.any(axis=1)), np.finfo(np.float16).max
+    values = change[rows].clip(-largest, largest).astype(np.float16)
+    packed = {"rows": [rows.astype(np.uint16).tobytes()], "change": [values.tobytes()]}
+    return pa.record_batch({"block": [block], "tokens": [tokens], **packed})
+
+
+def _unpacked_change(packed: dict, columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of a block's changed rows within it, and their changes."""
+    values = np.frombuffer(packed["change"], np.float16).astype(np.float32)
+    return np.frombuffer(packed["rows"], np.uint16), values.reshape(-1, columns)
 
 
 def _trained_further(
     model: LogBilinear, texts: DataFrame, frequent: FrequentWords, seed: int
 ) -> LogBilinear:
-    """Let every task go on from the model with its own texts, and average by tokens."""
+    """Let every task go on from the model with its own texts, and average by tokens.
+
+    A row is averaged over the tasks that changed it, so the others do not dilute a rare word.
+    """
     shared = share(texts.sparkSession, (model, frequent))
+    columns = model.state.shape[1]
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, words = shared.value
@@ -119,41 +149,62 @@ def _trained_further(
             examples = np.stack([*contexts(symbols), symbols])
             examples = examples.take(rng.permutation(len(symbols)), axis=1)
             while examples.size:
-                step, examples = np.hsplit(examples, [min(_STEP_TOKENS, 256 + tokens // 128)])
+                size = min(_STEP_TOKENS, _FIRST_STEP_TOKENS + tokens // 128)
+                step, examples = np.hsplit(examples, [size])
                 local.learn(*step, rng)
                 tokens += step.shape[1]
-        if tokens:
-            change = np.rint((local.state - start.state) / _WEIGHT_UNIT).astype(np.int64)
-            yield pa.record_batch({"tokens": [tokens], "change": list_array(change, [len(change)])})
-
-    changes = texts.mapInArrow(train, "tokens long, change array<long>")
-    cells = changes.select("tokens", F.posexplode("change").alias("place", "change"))
-    mean = F.expr("sum(CAST(change AS DECIMAL(19)) * tokens)").cast("double") / F.sum("tokens")
-    averaged = cells.groupBy("place").agg(mean.alias("change")).toArrow()
+        for block, at in enumerate(range(0, len(start.state), _BLOCK_ROWS)):
+            change = local.state[at : at + _BLOCK_ROWS] - start.state[at : at + _BLOCK_ROWS]
+            if change.any():
+                yield _packed_change(block, tokens, change)
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received = (packed for batch in batches for packed in batch.to_pylist())
+        for block, of_tasks in groupby(received, lambda packed: packed["block"]):
+            sums = np.zeros((_BLOCK_ROWS, columns), np.int64)
+            tokens = np.zeros((_BLOCK_ROWS, 1), np.int64)
+            for packed in of_tasks:
+                rows, change = _unpacked_change(packed, columns)
+                # Tokens count by the smallest step, which keeps the sums far from overflowing.
+                weight = -(-packed["tokens"] // _FIRST_STEP_TOKENS)
+                sums[rows] += np.rint(change / _WEIGHT_UNIT).astype(np.int64) * weight
+                tokens[rows] += weight
+            yield _packed_change(block, 0, sums / np.maximum(tokens, 1) * _WEIGHT_UNIT)
+
+    # Each task sends back up to a whole network, so there are no more tasks than can run at once.
+    dealt = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+    changes = dealt.mapInArrow(train, _CHANGES).repartition("block").sortWithinPartitions("block")
+    averaged = changes.mapInArrow(average, _CHANGES).toArrow()
+    shared.destroy()
     state = model.state.copy()
-    state[averaged["place"].to_numpy()] += averaged["change"].to_numpy() * _WEIGHT_UNIT
+    for batch in averaged.to_batches():
+        for packed in batch.to_pylist():
+            rows, change = _unpacked_change(packed, columns)
+            state[packed["block"] * _BLOCK_ROWS :][rows] += change
     return replace(model, state=state)
 
 
 def train_language_model(
     docs: DataFrame,
     text: str = "text",
-    own_symbols: int = 1024,
+    own_symbols: int | None = None,
     width: int = 16,
     listed_words: int = 1 << 16,
     seed: int = 0,
+    min_count: int = MIN_COUNT,
 ) -> LanguageModel:
     """Count the tokens of all texts, and train the network on every one of them once.
 
-    The ``own_symbols`` most frequent tokens are symbols of their own. Tasks are sent the counts of
-    the ``listed_words`` most frequent ones, and those of all others are joined, with equal results.
+    The end and all words seen ``min_count`` times have context and target vectors of their own,
+    unless the caller asks for just the ``own_symbols`` most frequent. Tasks are sent the counts of
+    those words, and of ``listed_words`` at least; all others are joined, with equal results.
     A null text is empty and has just its end. Repeated texts count each time. Without any text, all
     symbols are equally likely.
     """
     texts = text_rows(docs, [text], text).select("text")
     counted = texts.mapInArrow(_count_chunks, "word string, ending long, count long")
     counts = stage(counted.groupBy("word", "ending").agg(F.sum("count").alias("count")), "counts")
-    frequent = _frequent_words(counts, own_symbols, listed_words)
+    frequent = _frequent_words(counts, min_count, own_symbols, listed_words)
 
     tokens, types = np.zeros((2, _ENDINGS), np.int64)
     for ending, *totals in counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect():

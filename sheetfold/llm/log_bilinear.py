@@ -4,9 +4,13 @@ The context's embeddings, each times the matrix of its position, add up to a pre
 symbol scores the product of that with its own vector. Training is by noise-contrastive estimation
 (Mnih and Teh, "A Fast and Simple Algorithm for Training Neural Probabilistic Language Models",
 2012).
+
+A symbol's probability is that of its class times its own within the class. Both factors are learnt
+and normalised apart, so the work per token grows at most with the root of the number of symbols.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -16,6 +20,9 @@ BOUNDARY = 0
 _NOISE_SAMPLES = 8
 _GROUP = 16
 _LEARNING_RATE = 0.2
+_SCORES_AT_ONCE = 1 << 17
+# What follows the vector in a row of weights: its bias, and the roots of their AdaGrad sums.
+_BIAS, _VECTOR_ROOT, _BIAS_ROOT = -3, -2, -1
 
 
 def contexts(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -28,100 +35,197 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.maximum(values, -30)))
 
 
+def _summed(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and the sum of each one's rows."""
+    distinct, places = np.unique(keys, return_inverse=True)
+    sums = np.array([np.bincount(places, column) for column in rows.T], np.float32)
+    return distinct, sums.T
+
+
+def _log_partition(predicted: np.ndarray, vectors: np.ndarray, priors: np.ndarray) -> np.ndarray:
+    """For each predicted vector, the logarithm of the summed exponentials of all its scores."""
+    sums, masses = np.empty(len(predicted)), np.exp(priors).astype(np.float32)
+    batch = max(32, _SCORES_AT_ONCE // len(vectors))
+    with np.errstate(all="ignore"):
+        for start in range(0, len(predicted), batch):
+            scores = predicted[start : start + batch] @ vectors.T
+            sums[start : start + batch] = np.exp(scores, out=scores) @ masses
+        logs = np.log(sums)
+    # Sums near the ends of the range of single precision are taken again as logarithms.
+    for at in np.flatnonzero(~(np.abs(logs) < 70)):
+        logs[at] = np.logaddexp.reduce(vectors @ predicted[at] + priors)
+    return logs
+
+
+@dataclass(frozen=True)
+class Classes:
+    """Runs of symbols: class ``i`` is ``bounds[i]:bounds[i + 1]``, and ``of`` has each symbol's."""
+
+    of: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def balanced(cls, shares: np.ndarray) -> "Classes":
+        """Equal sums of the shares' roots, which takes the fewest scores for an average token."""
+        roots = np.sqrt(shares)
+        runs = np.append(0, np.cumsum(roots)[:-1]).astype(np.int64)
+        _, starts, of = np.unique(runs, return_index=True, return_inverse=True)
+        return cls(of.astype(np.min_scalar_type(len(starts))), np.append(starts, len(shares)))
+
+    def sort(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The order that sorts the symbols by class, and how many of them each class has."""
+        classes = self.of[symbols]
+        sizes = np.bincount(classes, minlength=len(self.bounds) - 1)
+        return np.argsort(classes, kind="stable"), sizes
+
+
 @dataclass
 class LogBilinear:
-    """The ``noise`` distribution, and in ``state`` all weights and their AdaGrad sums.
+    """The ``noise`` distribution with its running sum, and in ``state`` all weights.
 
-    One flat array makes the states that different tasks reach easy to average. Scores are relative
-    to the noise distribution, so an untrained model is a unigram model.
+    There is a row for each symbol as a target, each class, each symbol as context and each line of
+    the position matrices. A step touches only the rows of its own symbols. Scores are relative to
+    the noise distribution, so an untrained model is a unigram model.
     """
 
     noise: np.ndarray
+    cumulative: np.ndarray
+    classes: Classes
     width: int
     state: np.ndarray
 
     @classmethod
     def untrained(cls, noise: np.ndarray, width: int, seed: int) -> "LogBilinear":
         """A model with small random vectors of ``width`` numbers."""
-        size = (2 * width + 1) * len(noise) + 2 * width * width
-        model = cls(noise, width, np.repeat(np.float32([0, 1]), size))
-        embeddings, _, positions, _ = model._parts(model.state)
-        embeddings[:] = np.random.default_rng(seed).normal(0, 0.1, embeddings.shape)
-        positions[:] = np.eye(width)
+        classes = Classes.balanced(noise)
+        rows = 2 * len(noise) + len(classes.bounds) - 1 + 2 * width
+        state = np.zeros((rows, width - _BIAS), np.float32)
+        state[:, _VECTOR_ROOT:] = 1
+        model = cls(noise, np.append(0, np.cumsum(noise)), classes, width, state)
+        _, _, embeddings, positions = model._parts()
+        shape = (len(noise), width)
+        embeddings[:, :width] = 0.1 * np.random.default_rng(seed).standard_normal(shape, np.float32)
+        positions[:, :width] = np.tile(np.eye(width), (2, 1))
         return model
 
-    def _parts(self, flat: np.ndarray) -> list[np.ndarray]:
-        """Views of the context embeddings, target vectors, position matrices and biases."""
-        table = (len(self.noise), self.width)
-        shapes = [table, table, (2, self.width, self.width), table[:1]]
-        pieces = np.split(flat, np.cumsum([np.prod(shape) for shape in shapes]))
-        return [piece.reshape(shape) for piece, shape in zip(pieces, shapes)]
-
-    def _by_symbol(self, symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        sums = [np.bincount(symbols, column, len(self.noise)) for column in rows.T]
-        return np.stack(sums, axis=1, dtype=np.float32)
+    def _parts(self) -> list[np.ndarray]:
+        """Views of the rows of targets, classes, context embeddings and position matrices."""
+        sizes = [len(self.noise), len(self.classes.bounds) - 1, len(self.noise)]
+        return np.split(self.state, np.cumsum(sizes))
+
+    def _ascend(self, part: np.ndarray, places: np.ndarray, gradient: np.ndarray):
+        """Take an AdaGrad step in distinct rows. A column after the vector's is the bias's."""
+        rows, of_vectors = part.take(places, axis=0), gradient[:, : self.width]
+        squares = np.einsum("ij,ij->i", of_vectors, of_vectors) / self.width
+        rows[:, _VECTOR_ROOT] = np.sqrt(rows[:, _VECTOR_ROOT] ** 2 + squares)
+        rows[:, :_BIAS] += of_vectors * (_LEARNING_RATE / rows[:, _VECTOR_ROOT, None])
+        if gradient.shape[1] > self.width:
+            rows[:, _BIAS_ROOT] = np.sqrt(rows[:, _BIAS_ROOT] ** 2 + gradient[:, -1] ** 2)
+            rows[:, _BIAS] += _LEARNING_RATE * gradient[:, -1] / rows[:, _BIAS_ROOT]
+        part[places] = rows
+
+    def _contrast(
+        self,
+        part: np.ndarray,
+        predicted: np.ndarray,
+        true: np.ndarray,
+        chances: np.ndarray,
+        false: np.ndarray,
+        seats: np.ndarray,
+    ) -> np.ndarray:
+        """Move true rows towards the predictions, false ones away; give the predictions' gradient.
+
+        Each line of ``false`` is the noise for a group of consecutive ``seats``, which makes their
+        scores a matrix product. An empty seat is all zeros and so moves nothing. Among few rows,
+        noise often hits the true one; such hits count by their ``chances``, for a steadier step.
+        """
+        extended = np.column_stack([predicted, np.ones(len(true), np.float32)])
+        seated = np.zeros((len(false) * _GROUP, self.width + 1), np.float32)
+        seated[seats] = extended
+        grouped = seated.reshape(len(false), _GROUP, -1)
+        true_rows, false_rows = (part.take(at, axis=0)[..., :_VECTOR_ROOT] for at in (true, false))
+        odds = np.float32(np.log(_NOISE_SAMPLES))
+        pull = _sigmoid(odds - np.einsum("ij,ij->i", extended, true_rows))[:, None]
+        push = -_sigmoid(grouped @ false_rows.mT - odds)
+        wanted = np.full(len(seated), -1)
+        wanted[seats] = true
+        push *= wanted.reshape(-1, _GROUP, 1) != false[:, None]
+        pull -= np.float32(_NOISE_SAMPLES * chances[:, None]) * (1 - pull)
+
+        moves = np.concatenate([pull * extended, (push.mT @ grouped).reshape(false.size, -1)])
+        self._ascend(part, *_summed(np.append(true, false), moves))
+        away = (push @ false_rows).reshape(seated.shape).take(seats, axis=0)
+        return (pull * true_rows + away)[:, : self.width]
 
     def learn(self, near: np.ndarray, far: np.ndarray, true: np.ndarray, rng: np.random.Generator):
-        """Take one step towards telling the true symbols from noise.
-
-        A group of examples shares its noise samples, which makes their scores a matrix product.
-        """
-        weights, squares = np.split(self.state, 2)
-        embeddings, targets, positions, biases = self._parts(weights)
-        offsets = biases - np.float32(np.log(_NOISE_SAMPLES))
-        size, groups = len(true), -(-len(true) // _GROUP)
-        near_table, far_table = embeddings @ positions
-        grouped = np.zeros((groups, _GROUP, self.width), np.float32)
-        predicted = grouped.reshape(-1, self.width)[:size]
-        np.add(near_table.take(near, axis=0), far_table.take(far, axis=0), out=predicted)
-
-        false = np.searchsorted(np.cumsum(self.noise)[:-1], rng.random((groups, _NOISE_SAMPLES)))
-        true_vectors, false_vectors = targets.take(true, axis=0), targets.take(false, axis=0)
-        pull = _sigmoid(-np.einsum("ij,ij->i", predicted, true_vectors) - offsets[true])
-        push = _sigmoid(grouped @ false_vectors.mT + offsets[false][:, None])
-        push.reshape(-1, _NOISE_SAMPLES)[size:] = 0
-        away = (push @ false_vectors).reshape(-1, self.width)[:size]
-        correction = pull[:, None] * true_vectors - away
-
-        gradient = np.empty_like(weights)
-        of_embeddings, of_targets, of_positions, of_biases = self._parts(gradient)
-        of_tables = np.stack([self._by_symbol(near, correction), self._by_symbol(far, correction)])
-        of_embeddings[:] = (of_tables @ positions.mT).sum(axis=0)
-        of_positions[:] = embeddings.T @ of_tables / size
-        of_targets[:] = self._by_symbol(true, pull[:, None] * predicted)
-        of_targets -= self._by_symbol(false.ravel(), (push.mT @ grouped).reshape(-1, self.width))
-        of_biases[:] = np.bincount(true, pull, len(biases))
-        of_biases -= np.bincount(false.ravel(), push.sum(axis=1).ravel(), len(biases))
-        squares += gradient * gradient
-        weights += _LEARNING_RATE * gradient / np.sqrt(squares)
+        """Take one step towards telling true classes from noise, and true symbols within them."""
+        targets, class_targets, embeddings, positions = self._parts()
+        size, bounds = len(true), self.classes.bounds
+        edges = self.cumulative[bounds]
+        context = np.column_stack([near, far]).ravel()
+        embedded = embeddings.take(context, axis=0)[:, :_BIAS].reshape(size, -1)
+        predicted = embedded @ positions[:, :_BIAS]
+
+        false = np.searchsorted(edges[1:-1], rng.random((-(-size // _GROUP), _NOISE_SAMPLES)))
+        seats, classes = np.arange(size), self.classes.of[true]
+        chances = np.diff(edges)[classes]
+        correction = self._contrast(class_targets, predicted, classes, chances, false, seats)
+
+        # Here a group holds examples of one class, and draws its noise from that class.
+        order, sizes = self.classes.sort(true)
+        groups = -(-sizes // _GROUP)
+        empty = groups * _GROUP - sizes
+        seats[order] = np.arange(size) + np.repeat(np.cumsum(empty) - empty, sizes)
+        owner = np.repeat(np.arange(len(sizes)), groups)[:, None]
+        drawn = rng.uniform(edges[owner], edges[owner + 1], (len(owner), _NOISE_SAMPLES))
+        false = np.searchsorted(self.cumulative[1:-1], drawn, side="right")
+        chances = self.noise[true] / chances
+        correction += self._contrast(targets, predicted, true, chances, false, seats)
+
+        of_embedded = (correction @ positions[:, :_BIAS].T).reshape(-1, self.width)
+        self._ascend(embeddings, *_summed(context, of_embedded))
+        self._ascend(positions, np.arange(len(positions)), embedded.T @ correction / size)
 
     def normalised(self) -> "NormalisedModel":
-        """The model with its exact partition function for every context.
-
-        A score is a sum over the two positions, so its exponential is a product, and the sums over
-        all symbols for all pairs of context symbols are a single matrix product.
-        """
-        embeddings, targets, positions, biases = self._parts(self.state)
-        near, far = embeddings @ positions
-        priors = np.log(self.noise) + biases
-        by_near = np.exp(near @ targets.T + priors)
-        by_far = np.exp(far @ targets.T, dtype=np.float64)
-        return NormalisedModel(near, far, targets, priors, np.float32(np.log(by_near @ by_far.T)))
+        """The weights that scoring needs, with the noise distribution folded into the biases."""
+        parts = self._parts()
+        class_noise = np.add.reduceat(self.noise, self.classes.bounds[:-1])
+        return NormalisedModel(
+            self.classes,
+            *[part[:, :_BIAS].copy() for part in parts],
+            np.log(self.noise) + parts[0][:, _BIAS],
+            np.log(class_noise) + parts[1][:, _BIAS],
+        )
 
 
 @dataclass(frozen=True)
 class NormalisedModel:
     """A trained model whose probabilities add up to 1 in every context."""
 
-    near: np.ndarray
-    far: np.ndarray
+    classes: Classes
     targets: np.ndarray
+    class_targets: np.ndarray
+    embeddings: np.ndarray
+    positions: np.ndarray
     priors: np.ndarray
-    log_partition: np.ndarray
+    class_priors: np.ndarray
 
     def log10(self, near: np.ndarray, far: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The decimal logarithm of each symbol's probability in its context."""
-        predicted = self.near.take(near, axis=0)
-        predicted += self.far.take(far, axis=0)
-        scores = np.einsum("ij,ij->i", predicted, self.targets.take(symbols, axis=0))
-        return (scores + self.priors[symbols] - self.log_partition[near, far]) / np.log(10)
+        """The decimal logarithm of each symbol's probability in its context.
+
+        The sums over all classes and over all members of the symbol's class are exact.
+        """
+        embedded = self.embeddings.take(np.column_stack([near, far]), axis=0)
+        predicted = embedded.reshape(-1, len(self.positions)) @ self.positions
+        classes = self.classes.of[symbols]
+        vectors = self.targets.take(symbols, axis=0) + self.class_targets.take(classes, axis=0)
+        logs = self.priors[symbols] + self.class_priors[classes]
+        logs += np.einsum("ij,ij->i", predicted, vectors)
+        logs -= _log_partition(predicted, self.class_targets, self.class_priors)
+
+        order, sizes = self.classes.sort(symbols)
+        by_class = np.split(order, np.cumsum(sizes)[:-1])
+        for places, (start, stop) in zip(by_class, pairwise(self.classes.bounds)):
+            members = self.targets[start:stop], self.priors[start:stop]
+            logs[places] -= _log_partition(predicted.take(places, axis=0), *members)
+        return logs / np.log(10)

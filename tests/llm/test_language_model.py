@@ -69,6 +69,26 @@ def test_probabilities_add_up_to_one(model):
     assert masses[1:] == pytest.approx(model.symbol_masses[1:])
 
 
+def test_thousands_of_words_with_one_ending_each_predict_their_own_successor(spark):
+    # The words are made up, and their last letters do not tell them apart.
+    pairs = [f"a{n}ing b{n}ing" for n in range(1000)]
+    texts = [*pairs * 150, *["enough"] * 5, *["scarce"] * 4]
+    random.Random(7).shuffle(texts)
+    joined = [" ".join(texts[at : at + 50]) for at in range(0, len(texts), 50)]
+    wide = train_language_model(documents(spark, list(enumerate(joined))).coalesce(2))
+    docs = documents(spark, [(0, "a998ing b998ing"), (1, "a998ing b997ing")])
+    right, wrong = sorted(score_texts(wide, docs).collect())
+    assert right.base_score == pytest.approx(wrong.base_score)
+    assert right.score > wrong.score + 1
+
+    own = wide.frequent.words[: wide.frequent.own].to_pylist()
+    assert set(own) == {"\n", "enough", *" ".join(pairs).split()}
+    symbols = np.arange(len(wide.symbol_masses))
+    near = np.full_like(symbols, own.index("a998ing"))
+    logs = wide.network.log10(near, np.zeros_like(symbols), symbols)
+    assert (10**logs).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_the_network_learns_from_two_symbols_back():
     rng = np.random.default_rng(6)
     near, far = rng.integers(1, 10, (2, 500))
