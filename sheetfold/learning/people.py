@@ -8,6 +8,7 @@ fits two people can therefore join one of them but never fuse the two.
 """
 
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,21 +20,21 @@ from sheetfold.operators.clean import person_rows
 from sheetfold.operators.components import with_component
 from sheetfold.operators.joins import keyed_join
 from sheetfold.operators.merge import consolidate, enrich_orders
+from sheetfold.operators.near_text import edit_signatures
 from sheetfold.plans.report import reported_orders
 from sheetfold.schema import FIELDS, NAME, ORDER_ID, without
 from sheetfold.storage.scratch import stage
 
-# Two entries of one person nearly always agree on at least one of these combinations.
+_CONTACTS = ("phone", "email", "street_1")
+
+# Two entries of one person nearly always agree on at least one of these combinations, in which
+# "names" are the first and the last name in either order. The longer ones keep two entries
+# together where a shorter one is crowded.
 BLOCKS = (
-    ("first_name", "last_name"),
-    ("first_name", "date_of_birth"),
-    ("first_name", "phone"),
-    ("first_name", "email"),
-    ("first_name", "street_1"),
-    ("last_name", "date_of_birth"),
-    ("date_of_birth", "phone"),
-    ("date_of_birth", "email"),
-    ("date_of_birth", "street_1"),
+    ("names",),
+    *[(contact,) for contact in _CONTACTS],
+    *product(("names", *NAME), ("date_of_birth", *_CONTACTS, "zip")),
+    *product(("date_of_birth",), _CONTACTS),
 )
 
 # A block with more profiles than this is split.
@@ -58,10 +59,19 @@ def _corroborated() -> Column:
     return (
         (F.levenshtein(name, other, 2) >= 0)
         | (name == full_name("b.last_name", "b.first_name"))
-        | (count_where("a.{c} = b.{c}", ["phone", "email", "street_1"]) > 0)
+        | (count_where("a.{c} = b.{c}", _CONTACTS) > 0)
     )
 
 
+def _rank() -> Column:
+    """Orders profiles by their completeness."""
+    return F.struct(
+        F.col("profile.date_of_birth").isNotNull().alias("born"),
+        count_where("profile.{c} IS NOT NULL", PROFILE_FIELDS).alias("fields"),
+        "node",
+    ).alias("rank")
+
+
 def _first_blocks(profiles: DataFrame) -> DataFrame:
     """Each profile's ``rank`` in each of its blocks, with the ``parts`` that can split those.
 
@@ -69,27 +79,42 @@ def _first_blocks(profiles: DataFrame) -> DataFrame:
     """
     value = F.col("profile")
     names = [value[part] for part in NAME]
-    either_order = [F.least(*names), F.greatest(*names), value["date_of_birth"]]
-    keys = [[value[field] for field in block] for block in BLOCKS] + [either_order]
+    columns = {field: [value[field]] for field in PROFILE_FIELDS}
+    columns["names"] = [F.sort_array(F.array(*names))[at] for at in range(len(names))]
+    keys = [[column for field in block for column in columns[field]] for block in BLOCKS]
     blocks = [
         F.when(F.concat(*parts).isNotNull(), F.xxhash64(F.lit(number), *parts))
         for number, parts in enumerate(keys)
     ]
     details = [F.substring_index(value[field], "@", 1) for field in _DETAILS]
     parts = [end(detail, F.lit(5)) for detail in details for end in (F.left, F.right)]
-    completeness = F.struct(
-        value["date_of_birth"].isNotNull().alias("born"),
-        count_where("profile.{c} IS NOT NULL", PROFILE_FIELDS).alias("fields"),
-        "node",
-    )
     return profiles.select(
         F.explode(F.array_compact(F.array(*blocks))).alias("block"),
-        completeness.alias("rank"),
+        _rank(),
         F.array(*parts).alias("parts"),
         F.lit(0).cast("long").alias("outer_size"),
     )
 
 
+def _meet(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs within small blocks and with the top of crowded ones, and the latter's members."""
+    blocks = members.groupBy("block").agg(F.count("*").alias("size"), F.max("rank").alias("top"))
+    members = stage(keyed_join(members, blocks.where("size > 1"), ["block"]), "blocks")
+    small, crowded = members.where(F.col("size") <= CROWD), members.where(F.col("size") > CROWD)
+    ranks = small.select("block", "rank")
+    fellows = ranks.join(ranks.toDF("block", "top"), "block")
+    met = fellows.unionByName(crowded.select(*fellows.columns))
+    return met.where("rank < top").selectExpr("rank.node", "top.node AS leader"), crowded
+
+
+def _near_name_pairs(profiles: DataFrame) -> DataFrame:
+    """The pairs from blocks of one-edit signatures of the name, which need no equal detail."""
+    name = F.concat("profile.first_name", F.lit(" "), "profile.last_name")
+    named = profiles.select(_rank(), name.alias("name")).where("name IS NOT NULL")
+    signed = edit_signatures(named, "name", [0, 1], keep=["rank"])
+    return _meet(signed.selectExpr("_signature AS block", "rank"))[0]
+
+
 def candidate_pairs(profiles: DataFrame) -> DataFrame:
     """Each ``node`` with every more complete ``leader`` that it shares a small block with.
 
@@ -97,19 +122,10 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
     profiles stay together in each piece whose parts they share. Its members also meet its most
     complete one, which serves those that no part tells apart.
     """
-    members, pairs = _first_blocks(profiles), []
+    members, pairs = _first_blocks(profiles), [_near_name_pairs(profiles)]
     while True:
-        blocks = members.groupBy("block").agg(
-            F.count("*").alias("size"), F.max("rank").alias("top")
-        )
-        members = stage(keyed_join(members, blocks.where("size > 1"), ["block"]), "blocks")
-        small, crowded = members.where(F.col("size") <= CROWD), members.where(F.col("size") > CROWD)
-        ranks = small.select("block", "rank")
-        fellows = ranks.join(ranks.toDF("block", "top"), "block")
-        pairs += [
-            met.where("rank < top").selectExpr("rank.node", "top.node AS leader")
-            for met in (fellows, crowded)
-        ]
+        met, crowded = _meet(members)
+        pairs.append(met)
         # A piece as large as the block it came from would only repeat that block's other pieces.
         crowded = crowded.where("size != outer_size")
         if crowded.isEmpty():

@@ -1,12 +1,16 @@
 """An exact join of texts that are at most one edit apart."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SEGMENTS = 16
 
 
-def _signatures(texts: DataFrame, column: str, length_changes: list[int]) -> DataFrame:
+def edit_signatures(
+    texts: DataFrame, column: str, length_changes: list[int], keep: Sequence[str] = ()
+) -> DataFrame:
     """Hash each text once per segment, with that segment left out.
 
     Segments are cut for the length of the text to be found. What precedes a segment is measured
@@ -19,11 +23,11 @@ def _signatures(texts: DataFrame, column: str, length_changes: list[int]) -> Dat
     tail = (length - F.floor((segment + 1) * length / segments)).cast("int")
     signature = F.xxhash64(length, segment, F.left(text, head), F.right(text, tail))
     return (
-        texts.select(column)
+        texts.select(*keep, column)
         .distinct()
         .withColumn("_length", F.explode(lengths))
         .withColumn("_segment", F.explode(F.sequence(F.lit(0), segments - 1)))
-        .select(column, signature.alias("_signature"))
+        .select(*keep, column, signature.alias("_signature"))
     )
 
 
@@ -36,8 +40,8 @@ def within_one_edit(probes: DataFrame, probe: str, targets: DataFrame, target: s
     its length. Probes get three times as many signatures, so pass the smaller side as ``probes``.
     """
     # Size estimates ignore the rows that exploding adds, and so must not decide on a broadcast.
-    index = _signatures(targets, target, [0]).hint("merge")
-    candidates = _signatures(probes, probe, [-1, 0, 1]).join(index, "_signature")
+    index = edit_signatures(targets, target, [0]).hint("merge")
+    candidates = edit_signatures(probes, probe, [-1, 0, 1]).join(index, "_signature")
     return (
         candidates.select(probe, target)
         .distinct()

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from sheetfold.learning import dislocation, headers, matching, repair
+from sheetfold.learning import dislocation, headers, matching, people, repair
 from sheetfold.learning.people import candidate_pairs, report_by_learned_people
 from sheetfold.plans.headers import unknown_headers
 from sheetfold.plans.report import build_report, reported_orders
@@ -128,6 +128,38 @@ def test_entries_with_typos_match_beside_more_complete_namesakes(spark, data, na
     assert rows(report.select("order_id", "city")) == [("typos", "Own")]
 
 
+def profile_table(spark, entries):
+    """Profiles from a mapping of each node to the fields that it has."""
+    fields = ", ".join(f"{field}: string" for field in matching.PROFILE_FIELDS)
+    return spark.createDataFrame(list(entries.items()), f"node string, profile struct<{fields}>")
+
+
+def matches_among_all_pairs(profiles, matcher):
+    pairs = profiles.toDF("node", "a").crossJoin(F.broadcast(profiles.toDF("leader", "b")))
+    matches = pairs.where("node < leader").where(people._corroborated() & (matcher.score() >= 0.5))
+    return set(map(frozenset, rows(matches.select("node", "leader"))))
+
+
+def test_entries_without_a_birth_date_meet_despite_a_mistyped_or_swapped_name(spark, data):
+    # The people and their typos are made up.
+    entries = {}
+    for n, (first, last) in enumerate([("adelaide", "stone"), ("bruno", "reed"), ("cleo", "park")]):
+        contacts = {"phone": f"{n}" * 10, "email": f"{last}@example.org", "street_1": f"{n} {last}"}
+        name = {"first_name": first, "last_name": last}
+        entries[f"{n} roster"] = name | contacts | {"date_of_birth": f"19{n}0-01-02"}
+        del contacts[list(contacts)[n]]
+        entries[f"{n} typo"] = name | contacts | {"first_name": f"{first}x"}
+        entries[f"{n} swapped"] = contacts | {"first_name": last, "last_name": first}
+    entries["phone only"] = {"first_name": "dorian", "last_name": "winters", "phone": "5550100001"}
+    entries["zip only"] = {"first_name": "dorian", "last_name": "wintars", "zip": "20001"}
+    profiles = profile_table(spark, entries)
+    matches = matches_among_all_pairs(profiles, matching.Matcher.fit(data.table("reviewed_pairs")))
+    for fault in ("typo", "swapped"):
+        assert any({f"{n} roster", f"{n} {fault}"} in matches for n in range(3))
+    candidates = set(map(frozenset, rows(candidate_pairs(profiles))))
+    assert matches <= candidates and {"phone only", "zip only"} in candidates
+
+
 def test_a_placeholder_name_gives_few_candidates_per_profile(spark):
     # Pairing these made-up profiles would mean five billion comparisons.
     details = dict.fromkeys(matching.PROFILE_FIELDS, "string(NULL)") | {
