@@ -2,20 +2,20 @@
 
 Equal entries collapse into one profile. Profiles meet in blocks of equal key fields, where each is
 compared with every other. A crowded block, such as a placeholder name's, is split by parts of
-further fields until its pieces are small, so the work per profile stays bounded. A profile then
-follows only its single best match, which is always a more complete profile. A sparse entry that
-fits two people can therefore join one of them but never fuse the two.
+further fields until its pieces are small, and by their one-edit signatures, so the work per profile
+stays bounded. A profile then follows only its single best match, which is always a more complete
+profile. A sparse entry that fits two people can therefore join one of them but never fuse the two.
 """
 
 from functools import reduce
-from itertools import product
+from itertools import count, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.functions.text import full_name, tuple_key
 from sheetfold.functions.wide import count_where, packed
-from sheetfold.learning.matching import PROFILE_FIELDS, Matcher, profile
+from sheetfold.learning.matching import CAUTIOUS_MATCHER, PROFILE_FIELDS, Matcher, profile
 from sheetfold.operators.clean import person_rows
 from sheetfold.operators.components import with_component
 from sheetfold.operators.joins import keyed_join
@@ -115,16 +115,42 @@ def _near_name_pairs(profiles: DataFrame) -> DataFrame:
     return _meet(signed.selectExpr("_signature AS block", "rank"))[0]
 
 
-def candidate_pairs(profiles: DataFrame) -> DataFrame:
+def _matches(pairs: DataFrame, profiles: DataFrame, matcher: Matcher) -> DataFrame:
+    """The pairs of ``node`` and ``leader`` that are taken for one person, with their ``score``."""
+    for key, side in {"node": "a", "leader": "b"}.items():
+        pairs = keyed_join(pairs, profiles.select("node", "profile").toDF(key, side), [key])
+    scored = pairs.where(_corroborated()).select("node", "leader", matcher.score().alias("score"))
+    return scored.where("score >= 0.5")
+
+
+def _one_edit_pairs(crowded: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The pairs from splitting crowded blocks by each one-edit signature of each detail."""
+    members = crowded.select("block", "rank", "rank.node")
+    details = keyed_join(members, profiles.select("node", "profile"), ["node"]).select(
+        "block",
+        "rank",
+        F.posexplode(F.array(*[f"profile.{field}" for field in _DETAILS])).alias("at", "detail"),
+    )
+    known = details.where("detail IS NOT NULL")
+    pieces = edit_signatures(known, "detail", [0, 1], keep=["block", "rank", "at"])
+    return _meet(pieces.selectExpr("xxhash64(block, at, _signature) AS block", "rank"))[0]
+
+
+def candidate_pairs(profiles: DataFrame, matcher: Matcher = CAUTIOUS_MATCHER) -> DataFrame:
     """Each ``node`` with every more complete ``leader`` that it shares a small block with.
 
     A crowded block is split once by every part that comes after those already used, so two of its
-    profiles stay together in each piece whose parts they share. Its members also meet its most
-    complete one, which serves those that no part tells apart.
+    profiles stay together in each piece whose parts they share. A typo can spoil the only part that
+    sets two apart from the crowd, so the block is split by one-edit signatures as well. Most pairs
+    of those pieces are near by chance, and are returned only if the ``matcher`` accepts them.
+    Members of whatever is crowded also meet its most complete one.
     """
     members, pairs = _first_blocks(profiles), [_near_name_pairs(profiles)]
-    while True:
+    for depth in count():
         met, crowded = _meet(members)
+        if depth == 0 and not crowded.isEmpty():
+            near = _one_edit_pairs(crowded, profiles).distinct()
+            pairs.append(_matches(near, profiles, matcher).drop("score"))
         pairs.append(met)
         # A piece as large as the block it came from would only repeat that block's other pieces.
         crowded = crowded.where("size != outer_size")
@@ -141,14 +167,10 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
 
 def _best_matches(profiles: DataFrame, matcher: Matcher) -> DataFrame:
     """An edge from each profile to the candidate that it matches best, if it matches any."""
-    pairs = candidate_pairs(profiles)
-    for key, side in {"node": "a", "leader": "b"}.items():
-        pairs = keyed_join(pairs, profiles.select("node", "profile").toDF(key, side), [key])
     return (
-        pairs.where(_corroborated())
+        _matches(candidate_pairs(profiles, matcher), profiles, matcher)
         .groupBy("node")
-        .agg(F.max(F.struct(matcher.score().alias("score"), "leader")).alias("best"))
-        .where("best.score >= 0.5")
+        .agg(F.max(F.struct("score", "leader")).alias("best"))
         .select("node", "best.leader")
     )
 

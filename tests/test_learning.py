@@ -160,6 +160,24 @@ def test_entries_without_a_birth_date_meet_despite_a_mistyped_or_swapped_name(sp
     assert matches <= candidates and {"phone only", "zip only"} in candidates
 
 
+def test_a_mistyped_birth_day_matches_among_many_namesakes_of_that_year(spark):
+    # The people and the typo are made up.
+    name = {"first_name": "ada", "last_name": "stone"}
+    entries = {
+        f"other {n}": name | {"date_of_birth": f"1960-{10 + n % 3}-{10 + n // 3}", "zip": f"{n}"}
+        for n in range(2 * people.CROWD)
+    }
+    entries["own"] = name | {"date_of_birth": "1960-01-02"}
+    entries["typo"] = name | {"date_of_birth": "1960-01-03"}
+    signals = ("first_name_same", "last_name_same", "date_of_birth_near")
+    matcher = matching.Matcher(-5.0, dict.fromkeys(signals, 2.0))
+    profiles = profile_table(spark, entries)
+    person_ids = dict(rows(people.resolve_people(profiles, matcher)))
+    assert person_ids["own"] == person_ids["typo"] != person_ids["other 0"]
+    candidates = set(map(frozenset, rows(candidate_pairs(profiles, matcher))))
+    assert matches_among_all_pairs(profiles, matcher) <= candidates
+
+
 def test_a_placeholder_name_gives_few_candidates_per_profile(spark):
     # Pairing these made-up profiles would mean five billion comparisons.
     details = dict.fromkeys(matching.PROFILE_FIELDS, "string(NULL)") | {
