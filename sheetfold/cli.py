@@ -26,6 +26,7 @@ from sheetfold.streaming.job import read_feed
 _OPTIONS = {
     "files": {"type": int, "help": "number of workbooks to write (default: by the report's size)"},
     "every": {"help": "keep running at an interval such as '5 minutes' (default: catch up, stop)"},
+    "known": {"help": "folder of further licence texts, each in a file named after its licence"},
 }
 
 

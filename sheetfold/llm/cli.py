@@ -15,7 +15,7 @@ from sheetfold.llm.bpe import Tokenizer, Vocabulary
 from sheetfold.llm.capture_index import capture_index
 from sheetfold.llm.fingerprints import fingerprint_texts
 from sheetfold.llm.language_model import score_texts, train_language_model
-from sheetfold.llm.licences import scan_licences
+from sheetfold.llm.licences import builtin_licences, read_licence_files, scan_licences
 from sheetfold.llm.mixing import mix_documents, named_weights
 from sheetfold.llm.near_duplicates import drop_near_duplicates
 from sheetfold.llm.quality import judge_documents
@@ -54,9 +54,12 @@ def fingerprint(spark: SparkSession, documents: str, output: str) -> str:
     return _written(fingerprint_texts(spark.read.parquet(documents)), output)
 
 
-def licences(spark: SparkSession, documents: str, output: str) -> str:
+def licences(spark: SparkSession, documents: str, output: str, known: str | None = None) -> str:
     """List the licences that each document is or carries a notice of."""
-    return _written(scan_licences(spark.read.parquet(documents)), output)
+    texts = builtin_licences(spark)
+    if known is not None:
+        texts = texts.unionByName(read_licence_files(spark, known))
+    return _written(scan_licences(spark.read.parquet(documents), texts), output)
 
 
 def score(spark: SparkSession, training: str, documents: str, output: str) -> str:

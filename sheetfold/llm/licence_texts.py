@@ -1,5 +1,6 @@
-"""The wording of short public licences and of common licence notices, by SPDX identifier."""
+"""The wording of public licences and of common licence notices, by SPDX identifier."""
 
+from importlib.resources import files
 from itertools import product
 
 _ISC_DISCLAIMER = """
@@ -34,7 +35,7 @@ in contract, strict liability, or tort (including negligence or otherwise) arisi
 the use of this software, even if advised of the possibility of such damage.
 """
 
-# Whole licences. Long ones are better read from files, with ``read_licence_files``.
+# Whole licences without a title of their own. Others are in the folder ``licence_files``.
 LICENCES = {
     "MIT": """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -113,9 +114,16 @@ _VERBS = ("licensed under", "released under", "distributed under", "available un
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
+def packaged_licences() -> dict[str, str]:
+    """The whole licences that come with the library as files."""
+    paths = sorted((files("sheetfold.llm") / "licence_files").iterdir(), key=lambda path: path.name)
+    return {path.name.removesuffix(".txt"): path.read_text(encoding="utf-8") for path in paths}
+
+
 def known_texts() -> list[tuple[str, str]]:
     """Pairs of an identifier and one wording of that licence or of a notice of it."""
     texts = [*LICENCES.items(), *HEADERS.items(), (RIGHTS_RESERVED, "All rights reserved.")]
+    texts += packaged_licences().items()
     texts += [(licence, f"SPDX-License-Identifier: {licence}") for licence in NAMES | HEADERS]
     for licence, names in NAMES.items():
         titles = [" ".join(parts) for parts in product(("", "the"), names, ("", "license"))]

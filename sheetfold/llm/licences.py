@@ -90,7 +90,7 @@ def _canonical_units(text: Column) -> Column:
 
 
 def builtin_licences(spark: SparkSession) -> DataFrame:
-    """Short permissive licences and common notices, as ``licence`` and ``text``."""
+    """Whole public licences and common notices, as ``licence`` and ``text``."""
     licences, texts = zip(*known_texts())
     return spark.createDataFrame(pa.table({"licence": licences, "text": texts}))
 

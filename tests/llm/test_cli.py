@@ -56,6 +56,15 @@ def test_commands_that_describe_documents(run, corpus, tmp_path):
     assert max(column(run("toxicity", corpus, tmp_path / "labels.parquet"), "score")) < 0.3
 
 
+def test_a_licence_folder_adds_to_the_built_in_licences(run, tmp_path):
+    # The licence is made up for the test.
+    house, folder = "Use this freely within the house.", tmp_path / "known"
+    folder.mkdir()
+    (folder / "House-1.0.txt").write_text(house)
+    docs = document_table([(0, house, "a"), (1, LICENCES["MIT"], "a")])
+    assert column(run("licences", docs, "--known", folder), "text_licence") == ["House-1.0", "MIT"]
+
+
 def test_archiving_pages(run):
     urls = ["https://b.example/", "https://a.example/", "https://b.example/"]
     folder = run("archive", pa.table({"page_id": [1, 2, 3], "url": urls, "html": ["x", "y", "x"]}))

@@ -3,7 +3,7 @@
 import hashlib
 import textwrap
 
-from sheetfold.llm.licence_texts import HEADERS, LICENCES, RIGHTS_RESERVED
+from sheetfold.llm.licence_texts import HEADERS, LICENCES, RIGHTS_RESERVED, packaged_licences
 from sheetfold.llm.licences import read_licence_files, scan_licences
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support.compare import rows
@@ -37,6 +37,14 @@ def test_guises_match_and_changed_terms_do_not(spark):
     assert rows(found) == [case[1:] for case in cases]
 
 
+def test_long_licences_match_as_entire_texts(spark):
+    whole = packaged_licences()
+    assert {"Apache-2.0", "GPL-3.0-only", "MPL-2.0", "Unlicense", "CC-BY-SA-4.0"} <= set(whole)
+    cases = [*whole.items(), ("Apache-2.0", whole["Apache-2.0"].partition("APPENDIX")[0].upper())]
+    found = scan_licences(documents(spark, [(at, text) for at, (_, text) in enumerate(cases)]))
+    assert rows(found.orderBy("doc_id").select("text_licence")) == [case[:1] for case in cases]
+
+
 def test_more_licences_than_can_be_broadcast(spark, tiny_broadcasts):
     texts = [LICENCES["ISC"], "Some prose\nReleased under the MIT License", "Some prose", None]
     found = scan_licences(documents(spark, list(enumerate(texts)))).orderBy("doc_id")
