@@ -8,7 +8,7 @@ profile. A sparse entry that fits two people can therefore join one of them but
 """
 
 from functools import reduce
-from itertools import count, product
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from sheetfold.functions.wide import count_where, packed
 from sheetfold.learning.matching import CAUTIOUS_MATCHER, PROFILE_FIELDS, Matcher, profile
 from sheetfold.operators.clean import person_rows
 from sheetfold.operators.components import with_component
-from sheetfold.operators.joins import keyed_join
+from sheetfold.operators.joins import shuffled_join
 from sheetfold.operators.merge import consolidate, enrich_orders
 from sheetfold.operators.near_text import edit_signatures
 from sheetfold.plans.report import reported_orders
@@ -73,10 +73,7 @@ def _rank() -> Column:
 
 
 def _first_blocks(profiles: DataFrame) -> DataFrame:
-    """Each profile's ``rank`` in each of its blocks, with the ``parts`` that can split those.
-
-    A part is the start or the end of a detail. A typo spoils only one of the two.
-    """
+    """Each profile's ``rank`` in each of its blocks."""
     value = F.col("profile")
     names = [value[part] for part in NAME]
     columns = {field: [value[field]] for field in PROFILE_FIELDS}
@@ -86,47 +83,54 @@ def _first_blocks(profiles: DataFrame) -> DataFrame:
         F.when(F.concat(*parts).isNotNull(), F.xxhash64(F.lit(number), *parts))
         for number, parts in enumerate(keys)
     ]
-    details = [F.substring_index(value[field], "@", 1) for field in _DETAILS]
+    keyed = profiles.select(F.array(*blocks).alias("blocks"), _rank())
+    return keyed.select(F.explode_outer("blocks").alias("block"), "rank").where("block IS NOT NULL")
+
+
+def _parts() -> Column:
+    """The starts and ends of a profile's details, which can split a block. A typo spoils one."""
+    details = [F.substring_index(f"profile.{field}", "@", 1) for field in _DETAILS]
     parts = [end(detail, F.lit(5)) for detail in details for end in (F.left, F.right)]
-    return profiles.select(
-        F.explode(F.array_compact(F.array(*blocks))).alias("block"),
-        _rank(),
-        F.array(*parts).alias("parts"),
-        F.lit(0).cast("long").alias("outer_size"),
-    )
+    return F.array(*parts).alias("parts")
 
 
 def _meet(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The pairs within small blocks and with the top of crowded ones, and the latter's members."""
     blocks = members.groupBy("block").agg(F.count("*").alias("size"), F.max("rank").alias("top"))
-    members = stage(keyed_join(members, blocks.where("size > 1"), ["block"]), "blocks")
+    members = stage(shuffled_join(members, blocks.where("size > 1"), ["block"]), "blocks")
     small, crowded = members.where(F.col("size") <= CROWD), members.where(F.col("size") > CROWD)
     ranks = small.select("block", "rank")
-    fellows = ranks.join(ranks.toDF("block", "top"), "block")
+    fellows = ranks.join(ranks.toDF("block", "top").hint("merge"), "block")
     met = fellows.unionByName(crowded.select(*fellows.columns))
     return met.where("rank < top").selectExpr("rank.node", "top.node AS leader"), crowded
 
 
 def _near_name_pairs(profiles: DataFrame) -> DataFrame:
-    """The pairs from blocks of one-edit signatures of the name, which need no equal detail."""
+    """The pairs from blocks of one-edit signatures of the name, which need no equal detail.
+
+    The signatures that a name shares with no other all hold the same profiles, and make one block.
+    """
     name = F.concat("profile.first_name", F.lit(" "), "profile.last_name")
     named = profiles.select(_rank(), name.alias("name")).where("name IS NOT NULL")
-    signed = edit_signatures(named, "name", [0, 1], keep=["rank"])
-    return _meet(signed.selectExpr("_signature AS block", "rank"))[0]
+    signed = edit_signatures(named, "name", [0, 1])
+    shared = signed.groupBy("_signature").agg(F.count("*").alias("names")).where("names > 1")
+    blocks = signed.join(shared.hint("merge"), "_signature", "left").selectExpr(
+        "name", "if(names IS NULL, xxhash64(name), _signature) AS block"
+    )
+    return _meet(shuffled_join(named, stage(blocks.distinct(), "names"), ["name"]).drop("name"))[0]
 
 
 def _matches(pairs: DataFrame, profiles: DataFrame, matcher: Matcher) -> DataFrame:
     """The pairs of ``node`` and ``leader`` that are taken for one person, with their ``score``."""
     for key, side in {"node": "a", "leader": "b"}.items():
-        pairs = keyed_join(pairs, profiles.select("node", "profile").toDF(key, side), [key])
+        pairs = shuffled_join(pairs, profiles.select("node", "profile").toDF(key, side), [key])
     scored = pairs.where(_corroborated()).select("node", "leader", matcher.score().alias("score"))
     return scored.where("score >= 0.5")
 
 
-def _one_edit_pairs(crowded: DataFrame, profiles: DataFrame) -> DataFrame:
+def _one_edit_pairs(crowded: DataFrame) -> DataFrame:
     """The pairs from splitting crowded blocks by each one-edit signature of each detail."""
-    members = crowded.select("block", "rank", "rank.node")
-    details = keyed_join(members, profiles.select("node", "profile"), ["node"]).select(
+    details = crowded.select(
         "block",
         "rank",
         F.posexplode(F.array(*[f"profile.{field}" for field in _DETAILS])).alias("at", "detail"),
@@ -145,17 +149,15 @@ def candidate_pairs(profiles: DataFrame, matcher: Matcher = CAUTIOUS_MATCHER) ->
     of those pieces are near by chance, and are returned only if the ``matcher`` accepts them.
     Members of whatever is crowded also meet its most complete one.
     """
-    members, pairs = _first_blocks(profiles), [_near_name_pairs(profiles)]
-    for depth in count():
-        met, crowded = _meet(members)
-        if depth == 0 and not crowded.isEmpty():
-            near = _one_edit_pairs(crowded, profiles).distinct()
-            pairs.append(_matches(near, profiles, matcher).drop("score"))
-        pairs.append(met)
-        # A piece as large as the block it came from would only repeat that block's other pieces.
-        crowded = crowded.where("size != outer_size")
-        if crowded.isEmpty():
-            return reduce(DataFrame.union, pairs).distinct()
+    met, crowded = _meet(_first_blocks(profiles))
+    pairs = [met, _near_name_pairs(profiles)]
+    if not crowded.isEmpty():
+        members, details = crowded.select("*", "rank.node"), profiles.select("node", "profile")
+        crowded = stage(shuffled_join(members, details, ["node"]), "crowded")
+        near = _one_edit_pairs(crowded).distinct()
+        pairs.append(_matches(near, profiles, matcher).drop("score"))
+        crowded = crowded.select("block", "rank", "size", _parts())
+    while not crowded.isEmpty():
         pieces = crowded.select("*", F.posexplode("parts").alias("at", "part"))
         members = pieces.where("part IS NOT NULL").selectExpr(
             "xxhash64(block, at, part) AS block",
@@ -163,6 +165,11 @@ def candidate_pairs(profiles: DataFrame, matcher: Matcher = CAUTIOUS_MATCHER) ->
             "slice(parts, at + 2, size(parts)) AS parts",
             "size AS outer_size",
         )
+        met, crowded = _meet(members)
+        pairs.append(met)
+        # A piece as large as the block it came from would only repeat that block's other pieces.
+        crowded = crowded.where("size != outer_size")
+    return reduce(DataFrame.union, pairs).distinct()
 
 
 def _best_matches(profiles: DataFrame, matcher: Matcher) -> DataFrame:
@@ -184,12 +191,13 @@ def resolve_people(profiles: DataFrame, matcher: Matcher) -> DataFrame:
     profiles = profiles.withColumn("name", tuple_key(*[f"profile.{part}" for part in NAME]))
     is_bare = count_where("profile.{c} IS NOT NULL", _DETAILS) == 0
     detailed = profiles.where(~is_bare)
-    resolved = with_component(detailed.select("node", "name"), _best_matches(detailed, matcher))
+    nodes = detailed.select("node", "name").hint("merge")
+    resolved = with_component(nodes, _best_matches(detailed, matcher))
 
     bearers = resolved.groupBy("name").agg(
         F.when(F.min("component") == F.max("component"), F.min("component")).alias("sole")
     )
-    bare = profiles.where(is_bare).join(bearers, "name", "left")
+    bare = profiles.where(is_bare).join(bearers.hint("merge"), "name", "left")
     return resolved.selectExpr("node", "component AS person_id").unionByName(
         bare.selectExpr("node", "coalesce(sole, node) AS person_id")
     )
@@ -205,11 +213,11 @@ def report_by_learned_people(cleaned: DataFrame, matcher: Matcher) -> DataFrame:
     profiles = orders.select("node", "profile").union(rosters.select("node", "profile")).distinct()
     person_ids = stage(resolve_people(stage(profiles, "profiles"), matcher), "people")
 
-    rosters = keyed_join(rosters, person_ids, ["node"])
+    rosters = shuffled_join(rosters, person_ids, ["node"])
     people = consolidate(rosters, ["person_id"], without(FIELDS, ORDER_ID))
     report = enrich_orders(
-        keyed_join(orders, person_ids, ["node"]),
-        people.withColumn("found", F.lit(True)),
+        shuffled_join(orders, person_ids, ["node"]),
+        people.withColumn("found", F.lit(True)).hint("merge"),
         ["person_id"],
     )
     return report.select(*FIELDS, "person_id", F.isnotnull("found").alias("person_matched"))

@@ -39,6 +39,17 @@ def keyed_join(
     return joined.drop("_left_hash", "_right_hash", *twins.values())
 
 
+def shuffled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """As ``keyed_join``, for two sides that both grow with the input: neither is ever broadcast.
+
+    Spark judges a side by its compressed files and ignores the rows that exploding adds. What it
+    takes for a few megabytes can be hundreds by the time it is gathered for a broadcast.
+    """
+    return keyed_join(left, right.hint("merge"), keys, how)
+
+
 def semi_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The left rows whose key occurs on the right, however often."""
     return keyed_join(left, right.select(*keys).distinct(), keys, "left_semi")

@@ -13,6 +13,7 @@ from sheetfold.plans.report import build_report, reported_orders
 from sheetfold.queries import learned, sql
 from sheetfold.queries.dataset import Dataset
 from sheetfold.sources.catalog import KEY_MARKERS, Catalog
+from sheetfold.storage.scratch import stage
 from sheetfold.storage.versions import read_published
 from tests.support.compare import assert_same, bag, rows, run_sql
 from tests.support.odd_tables import table
@@ -191,6 +192,25 @@ def test_a_placeholder_name_gives_few_candidates_per_profile(spark):
     assert candidate_pairs(profiles.toDF("node", "profile")).count() < 20 * 100_000
 
 
+def test_learned_people_are_found_without_broadcasting_any_table(spark, monkeypatch, capsys):
+    def explained(frame, label):
+        frame.explain()
+        return stage(frame, label)
+
+    # The people are made up. There are enough namesakes to crowd their block.
+    name = ("Ada", "Stone")
+    namesakes = [
+        record(1, n, None, name, date_of_birth=f"{1900 + n}-01-02", city=f"City {n}")
+        for n in range(2 * people.CROWD)
+    ]
+    cleaned = records(spark, *namesakes, record(2, 1, "T1", name, date_of_birth="1907-01-02"))
+    monkeypatch.setattr(people, "stage", explained)
+    report = explained(report_by_learned_people(cleaned, matching.CAUTIOUS_MATCHER), "report")
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+    assert rows(report.select("order_id", "city")) == [("T1", "City 7")]
+
+
 def test_learned_people_recover_hidden_patient_ids_better_than_names(data):
     orders = reported_orders(data.cleaned()).where("patient_id RLIKE '[0-9]'")
     hidden = dict(rows(orders.select("order_id", "patient_id")))
