@@ -78,6 +78,13 @@ def list_files(spark: SparkSession, root: str, budget: int = ENTRIES_PER_TASK) -
         walk = partial(_walk, uri, budget)
 
 
+def deal_paths(listing: DataFrame) -> DataFrame:
+    """Deal a listing out to as many tasks as its ``size_bytes`` call for, and drop that column."""
+    total_bytes = listing.agg(F.sum("size_bytes")).first()[0] or 0
+    tasks = max(listing.sparkSession.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
+    return listing.drop("size_bytes").repartition(tasks)
+
+
 def read_files(listing: DataFrame, root: str, missing_ok: bool = False) -> DataFrame:
     """Replace a listing's ``size_bytes`` by the ``file_bytes``. Contents are never shuffled.
 
@@ -96,9 +103,7 @@ def read_files(listing: DataFrame, root: str, missing_ok: bool = False) -> DataF
                     content = stream.read()
                 yield batch.slice(at, 1).append_column("file_bytes", pa.array([content]))
 
-    total_bytes = listing.agg(F.sum("size_bytes")).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
-    paths = listing.drop("size_bytes").repartition(tasks)
+    paths = deal_paths(listing)
     return paths.mapInArrow(fetch, f"{paths.schema.toDDL()}, file_bytes binary")
 
 

@@ -1,11 +1,16 @@
 """Workbooks as tables of raw sheet rows."""
 
 import lzma
+import pickle
+import shutil
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import batched, chain, islice
+from tempfile import SpooledTemporaryFile
+from typing import BinaryIO
 from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
@@ -16,12 +21,14 @@ from pyspark.sql.types import StructType
 
 from sheetfold.functions.wide import packed
 from sheetfold.schema import without
-from sheetfold.sources.folders import list_files, read_files
+from sheetfold.sources.folders import deal_paths, list_files, read_files
 from sheetfold.sources.xlsx import Workbook
+from sheetfold.storage.files import Folder, task_file_system
 
 UNREADABLE_SHEET = -1
 
-_ROWS_PER_BATCH = 8_192
+_ROWS_PER_BATCH = 1_024
+_BYTES_IN_MEMORY = 1 << 20
 _TEXTS = pa.list_(pa.string())
 _ROW = pa.struct({"row_no": pa.int64(), "cells": _TEXTS})
 _SHEET = pa.struct(
@@ -59,30 +66,67 @@ def read_workbook_files(spark: SparkSession, root: str) -> DataFrame:
     return read_files(only_workbooks(list_files(spark, root)), root)
 
 
-def _chunks(content: bytes) -> Iterator[tuple[tuple, pa.StructArray]]:
-    """A workbook's rows in compact Arrow chunks, each with the description of its sheet."""
-    for index, (name, rows) in enumerate(Workbook(content).sheets()):
-        top = list(islice(rows, 1))
-        headers = top.pop()[1] if top and top[0][0] == 1 else []
-        for chunk in batched(chain([(1, None)], top, rows), _ROWS_PER_BATCH):
-            yield (index, name, headers, None), pa.array(chunk, _ROW)
+def _chunks(content: bytes | BinaryIO) -> Iterator[tuple[tuple, pa.StructArray]]:
+    """A workbook's rows in compact Arrow chunks, each with the description of its sheet.
 
-
-def _all_or_nothing(content: bytes) -> list[tuple[tuple, pa.StructArray]]:
-    """The chunks of a workbook whose every sheet has proved readable, or else its problem."""
+    Damage ends them with a chunk that names the problem.
+    """
     try:
-        return list(_chunks(content))
+        for index, (name, rows) in enumerate(Workbook(content).sheets()):
+            top = list(islice(rows, 1))
+            headers = top.pop()[1] if top and top[0][0] == 1 else []
+            for chunk in batched(chain([(1, None)], top, rows), _ROWS_PER_BATCH):
+                yield (index, name, headers, None), pa.array(chunk, _ROW)
     except _DAMAGE as error:
         # Only the kind of error is kept, because its message can quote a patient's data.
-        return [((UNREADABLE_SHEET, None, None, type(error).__name__), pa.array([{}], _ROW))]
+        yield (UNREADABLE_SHEET, None, None, type(error).__name__), pa.array([{}], _ROW)
+
+
+def _all_or_nothing(content: bytes | BinaryIO) -> Iterator[tuple[tuple, pa.StructArray]]:
+    """The chunks of a workbook whose every sheet has proved readable, or else its problem.
+
+    Those of a large workbook wait for that proof on the task's local disk.
+    """
+    with SpooledTemporaryFile(_BYTES_IN_MEMORY) as waiting:
+        for sheet, rows in _chunks(content):
+            if sheet[0] == UNREADABLE_SHEET:
+                yield sheet, rows
+                return
+            pickle.dump((sheet, rows), waiting)
+        end = waiting.tell()
+        waiting.seek(0)
+        while waiting.tell() < end:
+            yield pickle.load(waiting)
+
+
+def _row_batches(file: pa.StructScalar, content: bytes | BinaryIO) -> Iterator[pa.RecordBatch]:
+    for sheet, rows in _all_or_nothing(content):
+        shared = [pa.repeat(value, len(rows)) for value in (file, pa.scalar(sheet, _SHEET))]
+        yield pa.record_batch([*shared, rows], ["file", "sheet", "row"])
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file, content in zip(batch["file"], batch["file_bytes"]):
-            for sheet, rows in _all_or_nothing(content.as_py()):
-                shared = [pa.repeat(value, len(rows)) for value in (file, pa.scalar(sheet, _SHEET))]
-                yield pa.record_batch([*shared, rows], ["file", "sheet", "row"])
+            yield from _row_batches(file, content.as_py() or b"")
+
+
+def _fetch_and_decode(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, folder = task_file_system(uri)
+    for file in chain.from_iterable(batch["file"] for batch in batches):
+        # Copying first keeps a failure of the store from being taken for a damaged workbook.
+        with SpooledTemporaryFile(_BYTES_IN_MEMORY) as content:
+            with system.open_input_file(f"{folder}/{file['file_path'].as_py()}") as stream:
+                shutil.copyfileobj(stream, content, _BYTES_IN_MEMORY)
+            yield from _row_batches(file, content)
+
+
+def _decoded(files: DataFrame, decode: Callable, *contents: str) -> DataFrame:
+    file = packed(without(files.columns, *contents)).alias("file")
+    workbooks = only_workbooks(files).select(file, *contents)
+    added = from_arrow_schema(pa.schema({"sheet": _SHEET, "row": _ROW}))
+    decoded = workbooks.mapInArrow(decode, StructType([workbooks.schema["file"], *added]))
+    return decoded.select("file.*", "sheet.*", "row.*")
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
@@ -95,11 +139,13 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     Decoding is the costliest step of a run, and the optimizer cannot tell how much it gives.
     Write the result before joining it or using it twice.
     """
-    file = packed(without(files.columns, "file_bytes")).alias("file")
-    workbooks = only_workbooks(files).select(file, "file_bytes")
-    added = from_arrow_schema(pa.schema({"sheet": _SHEET, "row": _ROW}))
-    decoded = workbooks.mapInArrow(_decode, StructType([workbooks.schema["file"], *added]))
-    return decoded.select("file.*", "sheet.*", "row.*")
+    return _decoded(files, _decode, "file_bytes")
+
+
+def decode_listed_workbooks(listing: DataFrame, root: str) -> DataFrame:
+    """As ``decode_workbooks``, for a listing of files that are too large to hold as one value."""
+    uri = Folder(listing.sparkSession, root).uri
+    return _decoded(deal_paths(listing), partial(_fetch_and_decode, uri))
 
 
 def data_rows(decoded: DataFrame) -> DataFrame:

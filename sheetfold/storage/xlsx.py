@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sheetfold.functions.wide import literal, quoted
-from sheetfold.sources.folders import read_files
-from sheetfold.sources.workbooks import data_rows, decode_workbooks
+from sheetfold.sources.workbooks import data_rows, decode_listed_workbooks
 from sheetfold.storage.files import task_file_system, unglobbed, whole_file
 from sheetfold.storage.versions import Versions
 
@@ -146,11 +145,17 @@ def _write_workbook(
     return pa.RecordBatch.from_pylist([entry], _INDEX_ENTRY)
 
 
+def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[_Row]:
+    """The rows of the batches, of which only a few at a time become Python objects."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_PER_WRITE):
+            yield from map(_Row, *batch.slice(start, _ROWS_PER_WRITE).to_pydict().values())
+
+
 def _write_partition(
     uri: str, header: str, max_rows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    all_rows = chain.from_iterable(map(_Row, *batch.to_pydict().values()) for batch in batches)
-    for group, rows in groupby(all_rows, attrgetter("folder_name", "group_value")):
+    for group, rows in groupby(_rows_of(batches), attrgetter("folder_name", "group_value")):
         # Each workbook draws on the same iterator, so the next starts where it stopped.
         for part, first in enumerate(rows):
             yield _write_workbook(uri, header, *group, part, islice(chain([first], rows), max_rows))
@@ -211,6 +216,6 @@ def read_export(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFr
     so_far = F.sum("row_count").over(Window.partitionBy("folder_name").orderBy("file_path"))
     skipped = (so_far - F.col("row_count")).alias("skipped")
     listing = _index_at(spark, uri).select("file_path", "size_bytes", skipped)
-    rows = data_rows(decode_workbooks(read_files(listing, uri)))
+    rows = data_rows(decode_listed_workbooks(listing, uri))
     cells = [f"get(cells, {place}) AS {quoted(field)}" for place, field in enumerate(fields)]
     return rows.selectExpr("skipped + row_no - 1 AS report_row", *cells)

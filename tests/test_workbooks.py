@@ -1,5 +1,8 @@
 """Reading workbooks and folder trees, against a second decoder and SQL."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
@@ -7,7 +10,7 @@ from pyspark.errors import PythonException
 from sheetfold.queries import incremental, sql, streams, workbooks
 from sheetfold.queries.dataset import Dataset
 from sheetfold.sources.folders import list_files, read_files, write_files
-from sheetfold.sources.workbooks import data_rows, decode_workbooks, unreadable_files
+from sheetfold.sources.workbooks import _decode, data_rows, decode_workbooks, unreadable_files
 from sheetfold.sources.xlsx import Workbook
 from tests.support.compare import assert_same, bag, rows, run_sql
 from tests.support.odd_tables import table
@@ -96,6 +99,31 @@ def test_no_single_flipped_byte_stops_a_run(spark):
     assert seen.count() == len(copies)
 
 
+def batches_of_long_workbook(ending=""):
+    """Decode 30,000 rows of a kilobyte each, as a task does."""
+    sheet = '<row><c t="s"><v>0</v></c></row>' * 30_000 + ending
+    content = raw_workbook({"Tab": sheet}, f"<si><t>{'x' * 1_000}</t></si>")
+    return _decode([pa.record_batch({"file": [{"file_path": "a.xlsx"}], "file_bytes": [content]})])
+
+
+def test_a_long_workbook_is_never_held_in_memory():
+    batches, before = batches_of_long_workbook(), pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        lengths, in_arrow = zip(*[(len(batch), pa.total_allocated_bytes()) for batch in batches])
+        _, in_python = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sum(lengths) == 30_000
+    assert max(in_arrow) - before + in_python < 12_000_000
+
+
+def test_damage_at_the_end_of_a_long_workbook_gives_no_rows():
+    # The damage is made up for the test.
+    (batch,) = batches_of_long_workbook(ending="<row>")
+    assert [sheet["problem"] for sheet in batch["sheet"].to_pylist()] == ["ParseError"]
+
+
 @pytest.mark.parametrize("budget", [0, 1_000])
 def test_a_folder_tree_reads_back_whole(spark, odd_tables, tmp_path, budget):
     files, root = Dataset(spark, odd_tables).table("workbook_files"), str(tmp_path / "in [1] 5%")
