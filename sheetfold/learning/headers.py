@@ -5,6 +5,7 @@ ending or a common value. A multinomial logistic regression learns these descrip
 columns whose header the catalog knows. It never sees a header, a path or a sheet name.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -17,8 +18,9 @@ from pyspark.sql.types import StructType
 
 from sheetfold.functions.shapes import outline
 from sheetfold.functions.text import has_digit, is_value, strip
-from sheetfold.functions.wide import text_array, text_map
+from sheetfold.functions.wide import each, text_array, text_map
 from sheetfold.operators.align import SHEET
+from sheetfold.operators.joins import shuffled_join
 from sheetfold.sources.catalog import Catalog
 from sheetfold.storage.scratch import stage
 from sheetfold.storage.versions import publish
@@ -30,27 +32,36 @@ COLUMN = (*SHEET, "column_no")
 FEATURES = 8_192
 
 
-def _traits(cell: Column) -> Column:
-    text = F.lower(strip(cell))
-    traits = {
+def _traits(text: Column) -> dict[str, Column]:
+    return {
         "outline": outline(text),
         "word": F.when(~has_digit(text), text),
         "start": F.substring(text, 1, 3),
         "initial": F.concat(F.substring(text, 1, 1), F.length(text).cast("string")),
         "ending": F.when(~has_digit(F.substring(text, -2, 2)), F.substring(text, -2, 2)),
     }
-    return F.array(
-        *[F.when(F.isnotnull(v), F.xxhash64(F.lit(kind), v)) for kind, v in traits.items()]
-    )
+
+
+def _with_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a ``_hash`` to group by before the keys: it sorts faster than paths that begin alike."""
+    return rows.withColumn("_hash", F.xxhash64(*keys))
 
 
 def describe_columns(rows: DataFrame) -> DataFrame:
     """One row per sheet column that has a value, with its traits' shares as ``features``."""
     cells = rows.select(*SHEET, F.posexplode("cells").alias("place", "cell"))
-    cells = cells.where(is_value(F.col("cell"))).withColumn("column_no", F.col("place") + 1)
-    traits = cells.select(*COLUMN, F.explode(_traits(F.col("cell"))).alias("trait")).dropna()
-    counts = traits.groupBy(*COLUMN, F.pmod("trait", FEATURES).alias("feature")).count()
-    described = counts.groupBy(*COLUMN).agg(
+    # The text and its traits are columns of their own, or Spark would work them out at every use.
+    texts = cells.where(is_value(F.col("cell"))).select(
+        *SHEET, (F.col("place") + 1).alias("column_no"), F.lower(strip(F.col("cell"))).alias("text")
+    )
+    # This one shuffle serves both aggregations, and spreads the columns of a long sheet.
+    keys, kinds = ["_hash", *COLUMN], _traits(F.col("text"))
+    dealt = _with_hash(texts, COLUMN).repartition("_hash")
+    stacked = f"stack({len(kinds)}, {', '.join(each('{name}, {c}', kinds))}) AS (kind, trait)"
+    traits = dealt.withColumns(kinds).selectExpr(*keys, stacked)
+    feature = F.pmod(F.xxhash64("kind", "trait"), FEATURES).alias("feature")
+    counts = traits.where("trait IS NOT NULL").groupBy(*keys, feature).count()
+    described = counts.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("feature", "count"))).alias("traits")
     )
     # JSON is the one way from arrays to a sparse vector that stays within the JVM.
@@ -64,15 +75,16 @@ def describe_columns(rows: DataFrame) -> DataFrame:
 
 
 def _labelled_columns(rows: DataFrame, catalog: Catalog, held_out_from: datetime) -> DataFrame:
+    rows = rows.dropna(subset=SHEET)
     top = F.min_by(F.struct("received_at", "headers"), "row_no").alias("top")
+    tops = _with_hash(rows, SHEET).groupBy("_hash", *SHEET).agg(top).drop("_hash")
     split = (
         F.when(F.isnull("known_marker"), "unknown")
         .when(F.col("top.received_at") < held_out_from, "train")
         .otherwise("test")
     )
     return (
-        describe_columns(rows)
-        .join(rows.groupBy(*SHEET).agg(top), list(SHEET))
+        shuffled_join(describe_columns(rows), tops, SHEET)
         .withColumn("header_text", F.try_element_at("top.headers", "column_no"))
         .withColumn("known_marker", text_map(catalog.markers)[F.col("header_text")])
         .select(*COLUMN, "header_text", "known_marker", split.alias("split"), "features")
@@ -93,7 +105,10 @@ def propose_markers(rows: DataFrame, catalog: Catalog, held_out_from: datetime)
     regression = LogisticRegression(
         family="multinomial", standardization=False, regParam=1e-5, maxIter=40
     )
-    model = regression.fit(columns.where(is_training).withColumn("label", label))
+    # In every pass each task sends a whole gradient, and all wait for the slowest.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    examples = columns.where(is_training).select("features", label.alias("label"))
+    model = regression.fit(examples.repartition(cores).sortWithinPartitions("label"))
     return model.transform(columns).select(
         *columns.drop("features").columns,
         F.get(text_array(markers), F.col("prediction").cast("int")).alias("predicted_marker"),

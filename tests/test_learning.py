@@ -45,6 +45,18 @@ def test_header_mapping_is_accurate_on_later_sheets(spark, data, medium_tables,
     assert len(agreeing) > 0.7 * len(misspelt) > 5
 
 
+def test_describing_columns_folds_each_cell_once_and_shuffles_once(spark, capsys):
+    cells = [[" Yes", "yes", "12"], ["N/A", "YES\t", None]]
+    listed = [("a.xlsx", 0, "Tab", n, march(1), [], row) for n, row in enumerate(cells)]
+    described = headers.describe_columns(spark.createDataFrame(table("sheet_rows", listed)))
+    described.explain()
+    plan = capsys.readouterr().out
+    assert [plan.count(step) for step in ("lower(", "regexp_replace(", "Exchange")] == [1, 1, 1]
+    features = {row.column_no: row.features for row in described.collect()}
+    assert features[1] == features[2]
+    assert [features[column].numNonzeros() for column in (1, 3)] == [5, 3]
+
+
 def test_header_mapping_predicts_nothing_without_training_columns(spark, odd_tables):
     data = Dataset(spark, odd_tables)
     proposals = headers.propose_markers(data.table("sheet_rows"), data.catalog(), march(1))
